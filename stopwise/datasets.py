@@ -14,7 +14,10 @@ from stopwise.sources.parquet import read_table
 from stopwise.workspace import materialize
 
 # These are small beside the pings that they take to compute, and most of their users read them more than once.
-ALWAYS_KEPT = ("daily_lines", "stop_registry", "next_stop_edges", "parsed_zones")
+ALWAYS_KEPT = ("daily_lines", "scheduled_trips", "stop_registry", "next_stop_edges", "parsed_zones")
+
+# What is worth keeping when trips are rebuilt, which takes both the visits and the moves.
+FOR_TRIPS = ("processed_pings", "route_endpoints")
 
 
 def _dataset(build: Callable[[Datasets], DataFrame]) -> cached_property[DataFrame]:
@@ -127,9 +130,16 @@ class Datasets:
     def stop_visits(self) -> DataFrame:
         return visits.stop_visits(self.stop_events, self.scheduled_trips, self.line_stops)
 
+    @_dataset
+    def end_visits(self) -> DataFrame:
+        """The visits at the stops where a direction of their line begins or ends."""
+        ends = trips.end_stops(self.route_endpoints)
+        stops = self.line_stops.join(ends, [*network.LINE_DAY, "stop_id"], "left_semi")
+        return visits.stop_visits(self.stop_events, self.scheduled_trips, stops)
+
     @_dataset
     def observed_trips(self) -> DataFrame:
-        return trips.observed_trips(trips.pair_trip_events(self.stop_visits, self.route_endpoints), self.moved_to_edges)
+        return trips.observed_trips(trips.pair_trip_events(self.end_visits, self.route_endpoints), self.moved_to_edges)
 
     @_dataset
     def hourly_snapshots(self) -> DataFrame:

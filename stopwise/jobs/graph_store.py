@@ -123,7 +123,7 @@ EdgeFamily = Callable[[Datasets, build.Tables], build.Tables]
 EDGE_FAMILIES: tuple[EdgeFamily, ...] = (calendar_edges, network_edges, event_edges)
 
 # The datasets that several tables of the graph are built from.
-SHARED_BY_TABLES = ("processed_pings", "line_stops", "route_endpoints", "scheduled_trips")
+SHARED_BY_TABLES = ("processed_pings", "line_stops", "route_endpoints")
 
 
 def import_graph(data: Datasets, store: GraphStore, families: Iterable[EdgeFamily] = EDGE_FAMILIES) -> Graph:
@@ -165,13 +165,15 @@ def import_map(data: Datasets, store: GraphStore) -> Graph:
 def export_graph(graph: Graph, folder: str) -> Graph:
     """Write one folder of headed CSV per label and edge type, and return the graph as read back from them.
 
-    Daily tables are split by day. The export first overwrites ``folder`` with the list of its
-    datasets, so nothing of an older export remains.
+    Daily tables are split by day. The folders ``vertices`` and ``edges`` are first overwritten with the
+    list of their datasets, so nothing of an older export remains. Nothing else in ``folder`` is touched.
     """
     tables = graph.tables()
     spark = tables[0].rows.sparkSession
-    entries = (F.struct(F.lit(table.kind).alias("kind"), F.lit(table.name).alias("dataset")) for table in tables)
-    write_csv(spark.range(1, numPartitions=1).select(F.inline(F.array(*entries))), folder, keep_other_partitions=False)
+    for kind, subfolder in FOLDERS.items():
+        names = F.lit([table.name for table in tables if table.kind == kind]).cast("array<string>")
+        listing = spark.range(1, numPartitions=1).select(F.explode(names).alias("dataset"))
+        write_csv(listing, f"{folder}/{subfolder}", keep_other_partitions=False)
 
     def export(table: GraphTable) -> GraphTable:
         path = f"{folder}/{FOLDERS[table.kind]}/{table.name}"

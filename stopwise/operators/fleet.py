@@ -11,7 +11,6 @@ from stopwise.functions.clock import Day, as_date, seconds_between
 from stopwise.functions.hexgrid import HexGrid
 from stopwise.operators.hexes import CELL, with_cell
 from stopwise.operators.lines import line_names
-from stopwise.operators.moves import speed_hundredths
 from stopwise.operators.network import LINE_DAY
 from stopwise.operators.ordering import top_k, union_all, with_group_totals, with_row_number
 from stopwise.operators.pings import TRACK, time_slot
@@ -125,10 +124,11 @@ def area_traffic(moved_to: DataFrame, centres: DataFrame, key: str, radius_m: fl
     """
     starts = moved_to.withColumnsRenamed({"start_lon": "lon", "start_lat": "lat"})
     area_day = [key, "service_date"]
+    hundredths = F.rint(F.col("speed_kmh") * 100).cast("long")
     per_vehicle = (
         distance_join(starts, as_centres(centres, key), radius_m)
         .groupBy(*area_day, F.hour("start_ts").alias("hour_of_day"), "vehicle")
-        .agg(F.count("*").alias("moves"), F.count("speed_kmh").alias("speeds"), F.sum(speed_hundredths()).alias("sum"))
+        .agg(F.count("*").alias("moves"), F.count("speed_kmh").alias("speeds"), F.sum(hundredths).alias("sum"))
     )
     per_vehicle = materialize(per_vehicle, "area-traffic")
     mean_speed = F.try_divide(F.sum("sum"), F.sum("speeds") * 100)

@@ -154,7 +154,7 @@ def _search_by_joins(links: DataFrame, sources: DataFrame, by_position: bool) ->
         per_path = (worth + F.col("beyond")) / F.col("paths")
         offers = farther.select("source", "backward", F.col("id").alias("dst"), per_path.alias("per_path"))
         taken = offers.join(links, ["backward", "dst"]).groupBy(*cell).agg(F.sum("per_path").alias("per_path"))
-        level = taken.join(levels[depth], cell).withColumn("beyond", F.col("paths") * F.col("per_path"))
+        level = levels[depth].join(taken, cell, "left").withColumn("beyond", F.col("paths") * F.zeroifnull("per_path"))
         farther = materialize(level.drop("per_path"), "search-credit")
         credits.append(farther.select("id", (factor * F.col("beyond")).alias("credit")))
     return credits

@@ -20,7 +20,7 @@ def shortest_distances(edges: DataFrame, pairs: DataFrame, directed: bool = Fals
     targets, it forgets whatever lies beyond the farthest of them, so a search for nearby targets
     stays local in a large graph.
     """
-    vertices = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    vertices = edges.select(F.explode(F.array("src", "dst")).alias("id")).union(pairs.select("source")).distinct()
     stays = vertices.select("id", F.col("id").alias("dst"), F.lit(0.0).alias("length"))
     moves = (edges if directed else both_ways(edges)).select(F.col("src").alias("id"), "dst", "length")
     steps = moves.unionByName(stays).groupBy("id", "dst").agg(F.min("length").alias("length"))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.clock import at_second, second_of_day
-from stopwise.operators.pings import STOPPED, time_slot
+from stopwise.operators.pings import STOPPED, slot_of
 
 MAX_GAP_SECONDS = 1_200
 
@@ -30,35 +30,27 @@ def moved_to_edges(processed: DataFrame, max_gap_s: int = MAX_GAP_SECONDS) -> Da
     """The moves of at most ``max_gap_s`` that end at a stop event of their own line, with their start position."""
     moves = _moves(processed, include_start=True)
     linked = moves.where(F.col("ends_on_line") & (F.col("seconds") <= max_gap_s))
-    return linked.select(
-        *_MOVE_KEY, F.col("start.lat").alias("start_lat"), F.col("start.lon").alias("start_lon"), *_MEASURES
-    )
-
-
-def speed_hundredths(speed: str = "speed_kmh") -> Column:
-    """A move's two-decimal speed as a whole number, so that sums of speeds are exact."""
-    return F.rint(F.col(speed) * 100).cast("long")
+    return linked.select(*_MOVE_KEY, "start_lat", "start_lon", *_MEASURES)
 
 
 def _moves(processed: DataFrame, include_start: bool) -> DataFrame:
     """Hand each ping to the one or two moves that cover it and add them up. No range join is needed."""
     now = F.col("second")
-    at_halt = F.col("at_halt")
-    arriving = F.struct(
-        F.col("halt_before").alias("start_s"), F.when(at_halt, now).otherwise(F.col("halt_after")).alias("end_s")
-    )
-    leaving = F.struct(F.when(at_halt, now).alias("start_s"), F.col("halt_after").alias("end_s"))
+    at_halt = F.col("halt_so_far") == now
+    current = F.struct(F.col("halt_so_far").alias("start_s"), F.col("halt_after").alias("end_s"))
+    just_ended = F.struct(F.when(at_halt, F.col("halt_before_that")).alias("start_s"), now.alias("end_s"))
     shares = (
         _with_surrounding_halts(processed)
-        .select("*", F.inline(F.array(arriving, leaving)))
+        .select("*", F.inline(F.array(current, just_ended)))
         .where(F.col("start_s").isNotNull() & F.col("end_s").isNotNull())
     )
-    opens = F.col("stopped") & (now == F.col("start_s"))
+    opens = F.col("first_event") & (now == F.col("start_s"))
     measured = F.lit(include_start) | (now > F.col("start_s"))
     totals = shares.groupBy(*_VEHICLE_DAY, "line_code", "start_s", "end_s").agg(
         F.bool_or(opens).alias("starts_on_line"),
-        F.bool_or(F.col("stopped") & (now == F.col("end_s"))).alias("ends_on_line"),
-        F.min(F.when(opens, F.struct("lat", "lon"))).alias("start"),
+        F.bool_or(F.col("first_event") & (now == F.col("end_s"))).alias("ends_on_line"),
+        F.max(F.when(opens, F.col("lat"))).alias("start_lat"),
+        F.max(F.when(opens, F.col("lon"))).alias("start_lon"),
         F.coalesce(F.sum(F.when(measured, F.col("delta_m"))), F.lit(0.0)).alias("metres"),
         F.round(F.avg(F.when(measured, F.col("speed_kmh"))), 2).alias("speed_kmh"),
     )
@@ -72,14 +64,16 @@ def _moves(processed: DataFrame, include_start: bool) -> DataFrame:
 
 
 def _with_surrounding_halts(processed: DataFrame) -> DataFrame:
-    """Add the nearest *halts* before and after each ping: seconds in which its vehicle stood, on any line.
+    """Add the *halts* around each ping: seconds in which its vehicle had a stop event, on any line.
 
-    They are looked for inside the ping's time slot first, then in a summary of one row per slot.
+    These are the latest halt up to the ping's own second, the one before that, and the first one
+    after. They are looked for inside the ping's time slot, then in a summary of one row per slot.
+    ``first_event`` marks the stop event with the smallest position of its line and second.
     """
-    pings = processed.withColumns(
-        {"second": second_of_day("ts"), "slot": time_slot(), "stopped": F.col("status") == STOPPED}
-    )
-    halt = F.when(F.col("stopped"), F.col("second"))
+    now, stopped = F.col("second"), F.col("stopped")
+    halt = F.when(stopped, now)
+    pings = processed.withColumns({"second": second_of_day("ts"), "stopped": F.col("status") == STOPPED})
+    pings = pings.withColumn("slot", slot_of(now))
 
     other_slots = Window.partitionBy(*_VEHICLE_DAY).rowsBetween(Window.unboundedPreceding, -1)
     around_slot = (
@@ -93,14 +87,29 @@ def _with_surrounding_halts(processed: DataFrame) -> DataFrame:
         )
     )
 
-    slot = Window.partitionBy(*_VEHICLE_DAY, "slot")
-    up_to_now = slot.orderBy("second").rangeBetween(Window.unboundedPreceding, 0)
-    earlier = slot.orderBy("second").rangeBetween(Window.unboundedPreceding, -1)
-    later = slot.orderBy(F.desc("second")).rangeBetween(Window.unboundedPreceding, -1)
-    return pings.join(around_slot, [*_VEHICLE_DAY, "slot"], "left").withColumns(
+    # Within a second the stop events come first, so the first row of a second tells whether it is a halt.
+    slot = Window.partitionBy(*_VEHICLE_DAY, "slot").orderBy(now, stopped.desc(), "line_code", "lat", "lon")
+    earlier_rows = slot.rowsBetween(Window.unboundedPreceding, -1)
+    up_to_here = slot.rowsBetween(Window.unboundedPreceding, 0)
+    new_second = ~F.lag(now).over(slot).eqNullSafe(now)
+    new_line = F.lag("line_code").over(slot) != F.col("line_code")
+    marked = pings.withColumns(
+        {
+            "new_halt": F.when(new_second, halt),
+            "first_event": stopped & (new_second | new_line),
+            "earlier_halt": F.max(halt).over(earlier_rows),
+        }
+    )
+    within_slot = marked.withColumns(
+        {
+            "replaced_halt": F.max(F.when(F.col("new_halt").isNotNull(), F.col("earlier_halt"))).over(up_to_here),
+            "next_halt": F.expr("lead(new_halt) IGNORE NULLS").over(slot),
+        }
+    )
+    return within_slot.join(around_slot, [*_VEHICLE_DAY, "slot"], "left").withColumns(
         {
-            "at_halt": F.max(halt).over(up_to_now).eqNullSafe(F.col("second")),
-            "halt_before": F.coalesce(F.max(halt).over(earlier), "before_slot"),
-            "halt_after": F.coalesce(F.min(halt).over(later), "after_slot"),
+            "halt_so_far": F.coalesce(halt, "earlier_halt", "before_slot"),
+            "halt_before_that": F.coalesce("replaced_halt", "before_slot"),
+            "halt_after": F.coalesce("next_halt", "after_slot"),
         }
     )

@@ -5,7 +5,7 @@ Inputs are feed tables with a ``service_date``. Text is compared exactly and nev
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.columns import filled
@@ -60,14 +60,14 @@ def route_segments(line_points: DataFrame, daily_lines: DataFrame, drop_loops: b
 def route_endpoints(line_points: DataFrame, daily_lines: DataFrame) -> DataFrame:
     """The stops at the lowest and the highest ``seq`` of every active direction, one row per combination."""
     points = _of_active_lines(route_points(line_points), daily_lines)
-    bounded = with_group_totals(points, ROUTE, origin_seq=F.min("seq"), destination_seq=F.max("seq"))
 
-    def stops_at(end: str) -> DataFrame:
-        return bounded.where(F.col("seq") == F.col(f"{end}_seq")).select(
+    def stops_at(end: str, order: Column) -> DataFrame:
+        ranked = points.withColumn("place", F.rank().over(Window.partitionBy(*ROUTE).orderBy(order)))
+        return ranked.where(F.col("place") == 1).select(
             *ROUTE, F.col("stop_id").alias(f"{end}_stop"), F.col("stop_name").alias(f"{end}_name")
         )
 
-    return stops_at("origin").join(stops_at("destination"), ROUTE)
+    return stops_at("origin", F.asc("seq")).join(stops_at("destination", F.desc("seq")), ROUTE)
 
 
 def route_paths(line_points: DataFrame, daily_lines: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,9 +28,14 @@ MOVING_ABOVE_KMH = 15.0
 SLOT_SECONDS = 900
 
 
+def slot_of(second: Column) -> Column:
+    """The number of the slot that holds a second of the day."""
+    return (second / SLOT_SECONDS).cast("int")
+
+
 def time_slot(ts: str = "ts") -> Column:
     """The number of the slot of the day that holds ``ts``."""
-    return (second_of_day(ts) / SLOT_SECONDS).cast("int")
+    return slot_of(second_of_day(ts))
 
 
 def check_pings(raw: DataFrame) -> DataFrame:
@@ -47,7 +54,7 @@ def check_pings(raw: DataFrame) -> DataFrame:
 
 def accepted_pings(checked: DataFrame) -> DataFrame:
     """The valid rows of ``check_pings``, typed. ``service_date`` is the ping's own date, not its file's."""
-    return checked.where(F.col("problem").isNull()).select(
+    typed = checked.where(F.col("problem").isNull()).select(
         F.col("ts").cast("date").alias("service_date"),
         "line_code",
         "vehicle",
@@ -55,6 +62,9 @@ def accepted_pings(checked: DataFrame) -> DataFrame:
         F.col("fix_lat").alias("lat"),
         F.col("fix_lon").alias("lon"),
     )
+    # This drops no row. It keeps later joins from each adding null checks of their own, which would
+    # make the plans of the pings differ and stop Spark from sharing their shuffles.
+    return typed.where(reduce(and_, (F.col(name).isNotNull() for name in PING_COLUMNS)))
 
 
 def rejected_pings(checked: DataFrame) -> DataFrame:

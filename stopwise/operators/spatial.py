@@ -17,6 +17,7 @@ TIE_M = 0.001
 
 _AXES = ("x", "y", "z")
 _CELL = [f"_cell_{axis}" for axis in _AXES]
+_CUBE_RADII = 4
 _ROUNDING_MARGIN_M = 0.001
 
 # The search tree of nearest_join: cubes of 8 m at the bottom, eight times wider at each level above.
@@ -44,17 +45,24 @@ def distance_join(
     ``points`` has ``lon`` and ``lat``; ``centres`` comes from ``as_centres``. ``on`` names columns
     that must also be equal, and ``inclusive`` admits pairs exactly on the radius.
 
-    Space is cut into cubes twice as wide as the radius. A point lies in one cube and a centre is
-    copied to the eight that its circle can touch, so pass the smaller table as ``centres``.
+    Space is cut into cubes a few radii wide. A point lies in one cube and a centre is copied to the
+    at most eight that its circle can touch, so pass the smaller table as ``centres``. Only pairs that
+    are within reach in a straight line have their distance over the surface computed.
     """
     reach = radius_m + _ROUNDING_MARGIN_M
-    width = 2 * reach
-    cubes = {f"_cell_{axis}": F.floor(metres / width) for axis, metres in cartesian_m("lon", "lat").items()}
-    for axis, metres in cartesian_m("centre_lon", "centre_lat").items():
-        touched = F.sequence(F.floor((metres - reach) / width), F.floor((metres + reach) / width))
-        centres = centres.withColumn(f"_cell_{axis}", F.explode(touched))
-    pairs = computed_once(points, **cubes).join(centres, [*on, *_CELL]).drop(*_CELL)
-    measured = computed_once(pairs, metres=metres_to_centre())
+    width = _CUBE_RADII * reach
+    located = computed_once(points, **{f"_{axis}": metres for axis, metres in cartesian_m("lon", "lat").items()})
+    around = computed_once(
+        centres, **{f"_centre_{axis}": metres for axis, metres in cartesian_m("centre_lon", "centre_lat").items()}
+    )
+    gaps = []
+    for axis, cell in zip(_AXES, _CELL):
+        point, centre = F.col(f"_{axis}"), F.col(f"_centre_{axis}")
+        touched = F.sequence(F.floor((centre - reach) / width), F.floor((centre + reach) / width))
+        located, around = located.withColumn(cell, F.floor(point / width)), around.withColumn(cell, F.explode(touched))
+        gaps.append(point - centre)
+    pairs = located.join(around, [*on, *_CELL]).where(_length(gaps) <= reach)
+    measured = computed_once(pairs.select(*dict.fromkeys(points.columns + centres.columns)), metres=metres_to_centre())
     return measured.where(F.col("metres") <= radius_m if inclusive else F.col("metres") < radius_m)
 
 

@@ -86,6 +86,8 @@ def profile(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     columns = list(columns or rows.columns)
     numeric = [name for name in columns if isinstance(rows.schema[name].dataType, NumericType)]
     textual = [name for name in columns if name not in numeric]
+    # One row of nulls changes no statistic, and gives even an empty table a result per column.
+    rows = rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
     parts = []
     if numeric:
         parts.append(_number_profile(_stacked(rows, (), numeric, "double")))

@@ -10,30 +10,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.clock import at_second, due_minute, second_of_day, seconds_between
-from stopwise.operators.moves import speed_hundredths
 from stopwise.operators.network import LINE_DAY, ROUTE
-from stopwise.operators.ordering import smallest_row
-from stopwise.operators.pings import TRACK
+from stopwise.operators.ordering import top_k
+from stopwise.operators.pings import TRACK, time_slot
+from stopwise.workspace import materialize
 
 MIN_TRIP_KM = 1.0
 
 RUN = [*ROUTE, "vehicle"]
 
 
+def end_stops(endpoints: DataFrame) -> DataFrame:
+    """Each ``stop_id`` at an end of a direction, and whether that end ``is_origin``."""
+    roles = F.array(
+        F.struct(F.col("origin_stop").alias("stop_id"), F.lit(True).alias("is_origin")),
+        F.struct(F.col("destination_stop").alias("stop_id"), F.lit(False).alias("is_origin")),
+    )
+    return endpoints.select(*ROUTE, F.inline(roles)).distinct()
+
+
 def origin_destination_pairs(visits: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Each time a vehicle stood at the origin of a direction, with its first later time at the destination.
 
     The direction of the visits themselves is ignored: a terminal is the end of one direction and the
     start of the next.
     """
-    roles = F.array(
-        F.struct(F.col("origin_stop").alias("stop_id"), F.lit(True).alias("is_origin")),
-        F.struct(F.col("destination_stop").alias("stop_id"), F.lit(False).alias("is_origin")),
-    )
-    ends = endpoints.select(*ROUTE, F.inline(roles)).distinct()
     at_ends = (
         visits.select(*TRACK, "stop_id", "ts")
-        .join(ends, [*LINE_DAY, "stop_id"])
+        .join(end_stops(endpoints), [*LINE_DAY, "stop_id"])
         .groupBy(*RUN, "ts")
         .agg(F.bool_or("is_origin").alias("at_origin"), F.bool_or(~F.col("is_origin")).alias("at_destination"))
     )
@@ -50,71 +54,51 @@ def pair_trip_events(visits: DataFrame, endpoints: DataFrame) -> DataFrame:
     return pairs.groupBy(*RUN, "end_ts").agg(F.min("start_ts").alias("start_ts"))
 
 
-def along_unbroken_moves(spans: DataFrame, moved_to: DataFrame) -> DataFrame:
-    """The spans that a chain of moves covers without a break, with the totals of those moves.
+def along_unbroken_moves(spans: DataFrame, moved_to: DataFrame, **aggregates: Column) -> DataFrame:
+    """The spans that a chain of moves covers without a break, with ``seconds`` and ``aggregates`` of those moves.
 
-    Adds ``seconds``, ``metres``, ``moves``, ``speeds`` (how many have a speed) and
-    ``speed_hundredths``. Each total is a difference of two running sums, so no path is walked. The
-    moves of a track never overlap, so a chain is unbroken exactly if its seconds fill the span.
+    A move's own times are called ``left_ts`` and ``reached_ts`` here. No path is walked: the moves of
+    a track never overlap, so a chain is unbroken exactly if its seconds fill the span. Spans are cut
+    into time slots, so a move meets only the spans around its time.
     """
-    amounts = {
-        "seconds": F.col("seconds"),
-        "metres": F.col("metres"),
-        "moves": F.lit(1),
-        "speeds": F.col("speed_kmh").isNotNull().cast("int"),
-        "speed_hundredths": speed_hundredths(),
-    }
-    in_order = Window.partitionBy(*TRACK).orderBy("start_ts")
-
-    def running_sums(time: str, through: int) -> DataFrame:
-        frame = in_order.rowsBetween(Window.unboundedPreceding, through)
-        sums = (F.zeroifnull(F.sum(amount).over(frame)).alias(f"{name}_at_{time}") for name, amount in amounts.items())
-        return moved_to.select(*TRACK, time, *sums)
-
-    totals = ((F.col(f"{name}_at_end_ts") - F.col(f"{name}_at_start_ts")).alias(name) for name in amounts)
-    return (
-        spans.join(running_sums("start_ts", -1), [*TRACK, "start_ts"])
-        .join(running_sums("end_ts", 0), [*TRACK, "end_ts"])
-        .select(*spans.columns, *totals)
-        .where(F.col("seconds") == seconds_between("start_ts", "end_ts"))
+    slots = spans.withColumn("slot", F.explode(F.sequence(time_slot("start_ts"), time_slot("end_ts"))))
+    moves = moved_to.withColumnsRenamed({"start_ts": "left_ts", "end_ts": "reached_ts"})
+    inside = (F.col("left_ts") >= F.col("start_ts")) & (F.col("reached_ts") <= F.col("end_ts"))
+    covered = moves.withColumn("slot", time_slot("left_ts")).join(slots, [*TRACK, "slot"]).where(inside)
+    totals = covered.groupBy(*spans.columns).agg(
+        F.sum("seconds").alias("seconds"), *(column.alias(name) for name, column in aggregates.items())
     )
+    return totals.where(F.col("seconds") == seconds_between("start_ts", "end_ts"))
 
 
 def observed_trips(pairs: DataFrame, moved_to: DataFrame, min_km: float | None = MIN_TRIP_KM) -> DataFrame:
     """Duration, length and mean speed of the candidate trips that are unbroken and longer than ``min_km``."""
-    trips = along_unbroken_moves(pairs, moved_to)
+    trips = along_unbroken_moves(
+        materialize(pairs, "candidate-trips"),
+        moved_to,
+        metres=F.sum("metres"),
+        speed_kmh=F.avg("speed_kmh"),
+        event_count=F.count("*") + 1,
+    )
     if min_km is not None:
         trips = trips.where(F.col("metres") > min_km * 1000)
-    return trips.select(
-        *RUN,
-        "start_ts",
-        "end_ts",
-        (F.col("seconds") / 60).alias("minutes"),
-        (F.col("metres") / 1000).alias("km"),
-        F.try_divide("speed_hundredths", F.col("speeds") * 100).alias("speed_kmh"),
-        (F.col("moves") + 1).alias("event_count"),
-    )
+    minutes, km = (F.col("seconds") / 60).alias("minutes"), (F.col("metres") / 1000).alias("km")
+    return trips.select(*RUN, "start_ts", "end_ts", minutes, km, "speed_kmh", "event_count")
 
 
 def fastest_paths(visits: DataFrame, endpoints: DataFrame, moved_to: DataFrame) -> DataFrame:
     """The quickest unbroken run from origin to destination within each clock hour, one row per stop event.
 
-    Ties go to the earliest start, then the smallest vehicle. Moves form a simple chain, so the best
-    path from an origin time always ends at its first destination time.
+    Ties go to the earliest start, then the smallest vehicle. Moves form a simple chain, so only a path
+    from the last origin time before a destination time to that time can be the quickest.
     """
-    same_hour = origin_destination_pairs(visits, endpoints).where(F.hour("start_ts") == F.hour("end_ts"))
-    paths = along_unbroken_moves(same_hour, moved_to).withColumn("hour_of_day", F.hour("start_ts"))
-    fastest = smallest_row(paths, [*ROUTE, "hour_of_day"], ["seconds", "start_ts", "vehicle", "end_ts"])
-
-    arrivals = moved_to.select(*TRACK, F.hour("end_ts").alias("hour_of_day"), F.col("end_ts").alias("arrival_ts"))
-    on_path = (
-        fastest.join(arrivals, [*TRACK, "hour_of_day"])
-        .where((F.col("arrival_ts") > F.col("start_ts")) & (F.col("arrival_ts") <= F.col("end_ts")))
-        .groupBy(*RUN, "hour_of_day", "start_ts")
-        .agg(F.sort_array(F.collect_list("arrival_ts")).alias("arrivals"))
-    )
+    pairs = origin_destination_pairs(visits, endpoints).groupBy(*RUN, "end_ts").agg(F.max("start_ts").alias("start_ts"))
+    same_hour = materialize(pairs.where(F.hour("start_ts") == F.hour("end_ts")), "candidate-paths")
     # A path stays within one hour, so it has at most 3,600 nodes.
-    nodes = on_path.select("*", F.posexplode(F.array_prepend("arrivals", F.col("start_ts"))).alias("step", "ts"))
+    paths = along_unbroken_moves(same_hour, moved_to, reached=F.sort_array(F.collect_list("reached_ts")))
+    hourly = paths.withColumn("hour_of_day", F.hour("start_ts"))
+    fastest = top_k(hourly, ["seconds", "start_ts", "vehicle"], 1, [*ROUTE, "hour_of_day"])
+    nodes = fastest.select("*", F.posexplode(F.array_prepend("reached", F.col("start_ts"))).alias("step", "ts"))
     cost = seconds_between("start_ts", "ts").alias("cost_s")
     return nodes.select(*ROUTE, "hour_of_day", "step", "vehicle", "ts", cost)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.clock import SECONDS_PER_DAY, due_minute, second_of_day
 from stopwise.operators.network import ROUTE
-from stopwise.operators.pings import PING_COLUMNS, PING_KEY, SLOT_SECONDS, TRACK, time_slot
+from stopwise.operators.pings import PING_COLUMNS, PING_KEY, TRACK, slot_of, time_slot
 from stopwise.operators.spatial import as_centres, distance_join
 from stopwise.operators.timetable import TRIP_KEY
 
@@ -69,7 +69,7 @@ def match_events_to_trips(events: DataFrame, trips: DataFrame, slack_s: int = 0,
     """
     opens = F.greatest(due_minute("start_time") * 60 - slack_s, F.lit(0))
     closes = F.least(due_minute("end_time") * 60 + slack_s - (0 if closed else 1), F.lit(SECONDS_PER_DAY - 1))
-    slots = F.sequence(*((F.col(name) / SLOT_SECONDS).cast("int") for name in ("_opens", "_closes")))
+    slots = F.sequence(slot_of(F.col("_opens")), slot_of(F.col("_closes")))
     spans = (
         trips.withColumns({"_opens": opens, "_closes": closes})
         .where(F.col("_opens") <= F.col("_closes"))

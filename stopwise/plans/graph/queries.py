@@ -68,14 +68,14 @@ def next_stop_edges(
 
 def moved_to_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links between consecutive stop events of a vehicle on one line, at most twenty minutes apart."""
-    return Datasets.in_folder(spark, data_dir, keep=["processed_pings"]).moved_to_edges
+    return Datasets.in_folder(spark, data_dir).moved_to_edges
 
 
 def graph_vertices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, start: Day | None = None, end: Day | None = None
 ) -> DataFrame:
     """Import lines, stops, directions, scheduled trips, vehicles, stop events and the calendar as vertices."""
-    data = Datasets.in_folder(spark, data_dir, start, end, keep=["stop_events", "scheduled_trips"])
+    data = Datasets.in_folder(spark, data_dir, start, end, keep=["stop_events"])
     return import_graph(data, _store(spark, out_dir), families=[]).all_vertices()
 
 
@@ -83,7 +83,7 @@ def graph_network_edges(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, start: Day | None = None, end: Day | None = None
 ) -> DataFrame:
     """Import the vertices, then the edges that describe the network and its timetable."""
-    data = Datasets.in_folder(spark, data_dir, start, end, keep=["stop_events", "route_endpoints", "scheduled_trips"])
+    data = Datasets.in_folder(spark, data_dir, start, end, keep=["stop_events", "route_endpoints"])
     return import_graph(data, _store(spark, out_dir), [graph_store.network_edges]).all_edges().select(*_EDGE_IDENTITY)
 
 
@@ -143,7 +143,7 @@ def graph_detach_delete(
 
 def graph_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of vertices per label and year, with totals."""
-    data = Datasets.in_folder(spark, data_dir, keep=["stop_events", "scheduled_trips"])
+    data = Datasets.in_folder(spark, data_dir, keep=["stop_events"])
     return model.graph_census(Graph(graph_store.core_vertices(data)))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.operators import hexes, layers
+from stopwise.operators import global_hexes, hexes, layers
 from stopwise.operators.zones import parse_zones
 from stopwise.sources.parquet import read_table
 from stopwise.workspace import materialize
@@ -55,6 +55,17 @@ def hex_density_coarse(spark: SparkSession, data_dir: str) -> DataFrame:
     return coarsened(layers.smooth_density(filled), 9).unionByName(coarsened(filled, 8))
 
 
+def global_hex_index(spark: SparkSession, data_dir: str, resolution: int = 9, parents: int = 3) -> DataFrame:
+    """Every map point with its worldwide H3 cell id and those of the cells above it; null without a position."""
+    points = read_table(spark, data_dir, "map_points")
+    coarser = range(resolution - 1, max(resolution - parents, 0) - 1, -1)
+    return global_hexes.with_global_cell(points, resolution).select(
+        *points.columns,
+        global_hexes.cell_text("cell").alias("cell_id"),
+        *(global_hexes.cell_text(global_hexes.parent_cell("cell", level)).alias(f"parent_{level}") for level in coarser),
+    )
+
+
 def _noise_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "map_points").where(F.col("layer") == "noise")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.datasets import Datasets
+from stopwise.datasets import FOR_TRIPS, Datasets
 from stopwise.functions.clock import Day, as_date
 from stopwise.operators import learning
 from stopwise.operators.trips import RUN
@@ -21,7 +21,7 @@ def predict_trip_minutes(
 
     The error, beside that of a constant guess, is written to ``out_dir`` as CSV.
     """
-    data = Datasets.in_folder(spark, data_dir, keep=["processed_pings", "moved_to_edges", "line_stops", "observed_trips"])
+    data = Datasets.in_folder(spark, data_dir, keep=[*FOR_TRIPS, "line_stops", "observed_trips"])
     trips = data.observed_trips.select(*RUN, "start_ts", "minutes")
     held_out = F.col("service_date") >= as_date(held_out_from)
     model = learning.TripTimeModel.fit(trips.where(~held_out), data.line_stops)

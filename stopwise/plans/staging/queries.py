@@ -59,7 +59,7 @@ def stop_moves(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, start: Day | None = None, end: Day | None = None
 ) -> DataFrame:
     """Time, distance and mean speed from each stop event of a vehicle to its next."""
-    return _stage(Datasets.in_folder(spark, data_dir, start, end, keep=["processed_pings"]).stop_moves, out_dir)
+    return _stage(Datasets.in_folder(spark, data_dir, start, end).stop_moves, out_dir)
 
 
 def stop_visits(

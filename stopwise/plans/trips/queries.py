@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopwise.datasets import Datasets
+from stopwise.datasets import FOR_TRIPS, Datasets
 from stopwise.operators import timetable, trips, visits
 
 
 def schedule_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled trips of each vehicle on a line and day, numbered in time order."""
-    return timetable.schedule_board(Datasets.in_folder(spark, data_dir, keep=["scheduled_trips"]).scheduled_trips)
+    return timetable.schedule_board(Datasets.in_folder(spark, data_dir).scheduled_trips)
 
 
 def scheduled_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trips each vehicle is due to run per direction, and how many vehicles share that direction."""
-    return timetable.scheduled_fleet(Datasets.in_folder(spark, data_dir, keep=["scheduled_trips"]).scheduled_trips)
+    return timetable.scheduled_fleet(Datasets.in_folder(spark, data_dir).scheduled_trips)
 
 
 def published_service(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,22 +25,22 @@ def published_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_in_trips(spark: SparkSession, data_dir: str, slack_s: int = visits.TRIP_SLACK_SECONDS) -> DataFrame:
     """The stop events around each scheduled trip. A trip without any was not run."""
-    data = Datasets.in_folder(spark, data_dir, keep=["scheduled_trips"])
+    data = Datasets.in_folder(spark, data_dir)
     return visits.events_in_trips(data.stop_events, data.scheduled_trips, slack_s)
 
 
 def observed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs from origin to destination that the pings show, with their duration, length and speed."""
-    return Datasets.in_folder(spark, data_dir, keep=["processed_pings", "moved_to_edges"]).observed_trips
+    return Datasets.in_folder(spark, data_dir, keep=FOR_TRIPS).observed_trips
 
 
 def fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quickest run of each direction within every hour, stop event by stop event."""
-    data = Datasets.in_folder(spark, data_dir, keep=["processed_pings", "moved_to_edges"])
-    return trips.fastest_paths(data.stop_visits, data.route_endpoints, data.moved_to_edges)
+    data = Datasets.in_folder(spark, data_dir, keep=FOR_TRIPS)
+    return trips.fastest_paths(data.end_visits, data.route_endpoints, data.moved_to_edges)
 
 
 def schedule_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How early or late each observed trip arrived against the closest time in the timetable."""
-    data = Datasets.in_folder(spark, data_dir, keep=["processed_pings", "moved_to_edges", "scheduled_trips"])
+    data = Datasets.in_folder(spark, data_dir, keep=FOR_TRIPS)
     return trips.schedule_adherence(data.observed_trips, data.scheduled_trips)

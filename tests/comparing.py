@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from stopwise.plans.plain_sql import PlainSql
 from stopwise.sources.schemas import TABLES
@@ -62,3 +65,34 @@ def _in_order(table: pa.Table) -> pa.Table:
     keys = {field.name: table[field.name] for field in plain if not pa.types.is_floating(field.type)}
     keys |= {field.name: pc.round(table[field.name], 7) for field in plain if field.name not in keys}
     return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or the given columns of them, as sorted tuples with nulls first."""
+    found = [tuple(row) for row in (rows.select(*columns) if columns else rows).collect()]
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+class Prefetched:
+    """Runs named queries a few at a time in the background, because small Spark jobs mostly wait."""
+
+    def __init__(self, queries: Mapping[str, Callable[..., DataFrame]], spark: SparkSession, data_dir: str) -> None:
+        self._pool = ThreadPoolExecutor(4)
+        self._results = {
+            name: self._pool.submit(lambda query=query: query(spark, data_dir).toArrow()) for name, query in queries.items()
+        }
+
+    def __getitem__(self, name: str) -> pa.Table:
+        return self._results[name].result()
+
+    def __enter__(self) -> Prefetched:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._pool.shutdown(cancel_futures=True)
+
+
+def selected_names(request: pytest.FixtureRequest) -> list[str]:
+    """The values of the parameter ``name`` among the selected tests of the requesting module."""
+    own = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
+    return list(dict.fromkeys(item.callspec.params["name"] for item in own))
