@@ -47,7 +47,7 @@ class Datasets:
     ) -> None:
         self.table = table
         self.kept = {*ALWAYS_KEPT, *keep}
-        self._in_range = in_date_range("service_date", start, end)
+        self.in_range = in_date_range("service_date", start, end)
 
     @classmethod
     def in_folder(
@@ -62,11 +62,11 @@ class Datasets:
 
     def feed(self, name: str) -> DataFrame:
         """The rows of a daily feed within the range, with their file date as ``service_date``."""
-        return self.table(name).withColumn("service_date", file_date("file_name")).where(self._in_range)
+        return self.table(name).withColumn("service_date", file_date("file_name")).where(self.in_range)
 
     @_dataset
     def valid_pings(self) -> DataFrame:
-        return pings.normalize_pings(self.table("gps_pings")).where(self._in_range)
+        return pings.normalize_pings(self.table("gps_pings")).where(self.in_range)
 
     @_dataset
     def processed_pings(self) -> DataFrame:
@@ -77,10 +77,10 @@ class Datasets:
         return pings.stop_events(self.processed_pings)
 
     @_dataset
-    def sightings(self) -> DataFrame:
-        """Rows that name every track. Each track has a stop event, so any kept table of pings will do."""
+    def tracks(self) -> DataFrame:
+        """Which vehicle reported on which line and day. Each track has a stop event, so any kept pings will do."""
         kept = [name for name in ("stop_events", "processed_pings") if name in self.kept]
-        return getattr(self, kept[0] if kept else "valid_pings").select(*pings.TRACK)
+        return getattr(self, kept[0] if kept else "valid_pings").select(*pings.TRACK).distinct()
 
     @_dataset
     def stop_moves(self) -> DataFrame:
@@ -92,7 +92,7 @@ class Datasets:
 
     @_dataset
     def daily_lines(self) -> DataFrame:
-        return network.active_lines(self.feed("bus_lines"), self.sightings)
+        return network.active_lines(self.feed("bus_lines"), self.tracks)
 
     @_dataset
     def line_stops(self) -> DataFrame:
@@ -102,6 +102,11 @@ class Datasets:
     def route_segments(self) -> DataFrame:
         return network.route_segments(self.feed("line_points"), self.daily_lines)
 
+    @_dataset
+    def active_segments(self) -> DataFrame:
+        """The route segments of active lines, not multiplied by the different listings of a line."""
+        return network.route_segments(self.feed("line_points"), network.main_listings(self.daily_lines))
+
     @_dataset
     def route_endpoints(self) -> DataFrame:
         return network.route_endpoints(self.feed("line_points"), self.daily_lines)
@@ -116,7 +121,7 @@ class Datasets:
 
     @_dataset
     def next_stop_edges(self) -> DataFrame:
-        return network.next_stop_edges(self.route_segments, self.stop_registry)
+        return network.next_stop_edges(self.active_segments, self.stop_registry)
 
     @_dataset
     def scheduled_trips(self) -> DataFrame:
@@ -124,7 +129,7 @@ class Datasets:
 
     @_dataset
     def vehicle_registry(self) -> DataFrame:
-        return fleet.vehicle_registry(self.sightings, self.scheduled_trips)
+        return fleet.vehicle_registry(self.tracks, self.scheduled_trips)
 
     @_dataset
     def stop_visits(self) -> DataFrame:

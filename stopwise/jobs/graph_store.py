@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Container, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,14 @@ from stopwise.datasets import Datasets
 from stopwise.operators import lines, places, visits
 from stopwise.operators.graph import build
 from stopwise.operators.graph.calendar import time_tree
-from stopwise.operators.graph.model import Graph, GraphTable, new_rows, require_no_dangling_edges
+from stopwise.operators.graph.model import Graph, GraphTable, detach_delete, new_rows, require_no_dangling_edges
 from stopwise.sources.delimited import read_csv, write_csv
 from stopwise.sources.files import exists, matching_paths
 from stopwise.sources.parquet import days_of
 from stopwise.workspace import materialize, run_side_by_side
 
 FOLDERS = {"vertex": "vertices", "edge": "edges"}
+EXPORT_FOLDERS = {"vertex": "vertex_csv", "edge": "edge_csv"}
 
 
 class GraphStore:
@@ -60,6 +62,20 @@ class GraphStore:
         """Overwrite the tables that ``graph`` has, and return them. ``graph`` must not read from this store."""
         return self._for_each(graph, lambda table: self._write(table, "overwrite"))
 
+    def detach_delete(self, label: str | None = None, edge_type: str | None = None) -> Graph:
+        """Remove a label's vertices with their edges, or an edge type, from the store, and return what remains.
+
+        Only tables that lose rows are rewritten, and edges before vertices, so no edge ever dangles.
+        """
+        stored = self.read()
+        remaining = detach_delete(stored, label, edge_type)
+        at_label = stored.all_edges().where((F.col("src_label") == label) | (F.col("dst_label") == label))
+        shrinking = {edge_type, *(row.edge_type for row in at_label.select("edge_type").distinct().collect())}
+        self.replace(Graph(edges={name: materialize(remaining.edges[name], "edges") for name in shrinking if name}))
+        if label:
+            self.replace(Graph({label: materialize(remaining.vertices[label], "vertices")}))
+        return self.read()
+
     def _for_each(self, graph: Graph, write: Callable[[GraphTable], None]) -> Graph:
         def written(table: GraphTable) -> GraphTable:
             write(table)
@@ -119,25 +135,37 @@ def calendar_edges(_: Datasets, vertices: build.Tables) -> build.Tables:
     return edges
 
 
-EdgeFamily = Callable[[Datasets, build.Tables], build.Tables]
-EDGE_FAMILIES: tuple[EdgeFamily, ...] = (calendar_edges, network_edges, event_edges)
+class EdgeFamily(NamedTuple):
+    """Edge types that are built together, and the vertex ``labels`` that they connect."""
+
+    build: Callable[[Datasets, build.Tables], build.Tables]
+    labels: tuple[str, ...]
+
+
+CALENDAR = EdgeFamily(calendar_edges, ("Year", "Month", "Day", "Hour"))
+NETWORK = EdgeFamily(network_edges, ("Day", "Line", "Direction", "BusStop", "Schedule", "Vehicle"))
+EVENTS = EdgeFamily(event_edges, ("Hour", "Line", "Vehicle", "BusStop", "StopEvent"))
 
 # The datasets that several tables of the graph are built from.
 SHARED_BY_TABLES = ("processed_pings", "line_stops", "route_endpoints")
 
 
-def import_graph(data: Datasets, store: GraphStore, families: Iterable[EdgeFamily] = EDGE_FAMILIES) -> Graph:
-    """Merge the days of ``data`` into the store: the vertices first, then the edges of ``families``.
+def import_vertices(data: Datasets, store: GraphStore, labels: Container[str] | None = None) -> Graph:
+    """Merge the vertices of ``data``, or only those of ``labels``, into the store, and return their stored tables."""
+    vertices = {label: rows for label, rows in core_vertices(data).items() if labels is None or label in labels}
+    return store.merge(Graph(vertices))
+
+
+def import_graph(data: Datasets, store: GraphStore, families: Sequence[EdgeFamily] = (CALENDAR, NETWORK, EVENTS)) -> Graph:
+    """Merge the days of ``data`` into the store: the vertices that ``families`` connect first, then their edges.
 
     An edge is left out if one of its ends is not stored, and the result is checked for dangling edges.
     Importing a day again adds nothing. Returns the stored tables that the import covers.
     """
-    vertices = store.merge(Graph(core_vertices(data))).vertices
+    vertices = import_vertices(data, store, {"BusStop", *(label for each in families for label in each.labels)}).vertices
     data.stop_registry = vertices["BusStop"].select(*data.stop_registry.columns)
-    edges = {name: rows for family in families for name, rows in family(data, vertices).items()}
-    graph = Graph(vertices, store.merge(Graph(edges=edges)).edges)
-    require_no_dangling_edges(graph)
-    return graph
+    edges = {name: rows for family in families for name, rows in family.build(data, vertices).items()}
+    return _checked(Graph(vertices, store.merge(Graph(edges=edges)).edges), data)
 
 
 def import_map(data: Datasets, store: GraphStore) -> Graph:
@@ -157,27 +185,32 @@ def import_map(data: Datasets, store: GraphStore) -> Graph:
         data.walk_edges,
         visits.stops_at_edges(data.stop_events, data.stop_registry),
     )
-    graph = Graph(vertices, store.merge(Graph(edges=edges)).edges)
-    require_no_dangling_edges(graph)
-    return graph
+    return _checked(Graph(vertices, store.merge(Graph(edges=edges)).edges), data)
 
 
 def export_graph(graph: Graph, folder: str) -> Graph:
     """Write one folder of headed CSV per label and edge type, and return the graph as read back from them.
 
-    Daily tables are split by day. The folders ``vertices`` and ``edges`` are first overwritten with the
+    Daily tables are split by day. ``vertex_csv`` and ``edge_csv`` are first overwritten with the
     list of their datasets, so nothing of an older export remains. Nothing else in ``folder`` is touched.
     """
     tables = graph.tables()
     spark = tables[0].rows.sparkSession
-    for kind, subfolder in FOLDERS.items():
+    for kind, subfolder in EXPORT_FOLDERS.items():
         names = F.lit([table.name for table in tables if table.kind == kind]).cast("array<string>")
         listing = spark.range(1, numPartitions=1).select(F.explode(names).alias("dataset"))
         write_csv(listing, f"{folder}/{subfolder}", keep_other_partitions=False)
 
     def export(table: GraphTable) -> GraphTable:
-        path = f"{folder}/{FOLDERS[table.kind]}/{table.name}"
+        path = f"{folder}/{EXPORT_FOLDERS[table.kind]}/{table.name}"
         write_csv(table.rows, path, partition_by=table.partitions, keep_other_partitions=False)
         return table._replace(rows=read_csv(spark, path, table.rows.schema).select(*table.rows.columns))
 
     return Graph.of(run_side_by_side(spark, export, tables))
+
+
+def _checked(graph: Graph, data: Datasets) -> Graph:
+    """Make sure that no edge dangles, reading only the imported days of the daily tables."""
+    imported = [t._replace(rows=t.rows.where(data.in_range)) if t.partitions else t for t in graph.tables()]
+    require_no_dangling_edges(Graph.of(imported))
+    return graph

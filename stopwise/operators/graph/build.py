@@ -81,12 +81,14 @@ def edge_table(
 ) -> DataFrame:
     """The distinct edges that ``rows`` name, leaving out those with an end that ``vertices`` lacks.
 
-    An edge at a daily vertex comes from the same rows as that vertex, so that end is not looked up.
+    Where several rows name one edge, it gets the least value of each property. An edge at a daily
+    vertex comes from the same rows as that vertex, so that end is not looked up.
     """
     day = ["service_date"] if src.label in DAILY_LABELS or dst.label in DAILY_LABELS else []
     identity = [F.lit(src.label), src.id, F.lit(dst.label), dst.id, _joined(*qualifier)]
     edges = rows.select(*identity, *properties, *day).toDF(*EDGE_COLUMNS, *properties, *day)
-    edges = smallest_row(edges, [*EDGE_COLUMNS, *day], properties) if properties else edges.distinct()
+    least = [F.min(name).alias(name) for name in properties]
+    edges = edges.groupBy(*EDGE_COLUMNS, *day).agg(*least) if least else edges.distinct()
     for column, end in (("src_id", src), ("dst_id", dst)):
         if vertices is not None and end.label not in DAILY_LABELS:
             edges = edges.join(vertices[end.label].select(F.col("vertex_id").alias(column)), column, "left_semi")

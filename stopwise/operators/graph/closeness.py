@@ -12,6 +12,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopwise.functions.columns import ColumnOrName
 from stopwise.operators.graph.links import HOPS_PER_JOB, neighbourhoods
 from stopwise.workspace import LoopState, materialize
 
@@ -22,17 +23,19 @@ _WORD_BITS = 64
 _WORDS = [f"word_{place}" for place in range(4)]
 
 
-def closeness(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def closeness(vertices: DataFrame, edges: DataFrame, locality: ColumnOrName = "id") -> DataFrame:
     """Per vertex: the others ``reached``, their ``total_hops``, and ``closeness`` and ``harmonic`` centrality.
 
     Closeness is reached over total hops (Freeman, 1978). Harmonic centrality is the sum of one over
     the hops, divided by the number of other vertices (Marchiori and Latora, 2000). All are 0 for a
     vertex that reaches nothing.
 
-    Balls are exact bit sets, cut into rows of 256 members (Then et al., 2014). The work still grows
-    with the square of the largest connected piece; beyond that, use ``approx_harmonic``.
+    Balls are exact bit sets, cut into rows of 256 members (Then et al., 2014). Members share a row in
+    the order of ``locality``, so a key that keeps connected vertices together keeps the rows few. The
+    work still grows with the square of the largest piece; beyond that, use ``approx_harmonic``.
     """
-    numbered = materialize(vertices.select("id", F.monotonically_increasing_id().alias("number")), "numbered")
+    numbered = vertices.orderBy(locality).select("id", F.monotonically_increasing_id().alias("number"))
+    numbered = materialize(numbered, "numbered")
     word = F.call_function("div", F.col("number"), F.lit(_WORD_BITS))
     own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("number", F.lit(_WORD_BITS)).cast("int"))
     balls = numbered.select(

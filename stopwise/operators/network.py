@@ -26,6 +26,11 @@ def active_lines(lines: DataFrame, pings: DataFrame) -> DataFrame:
     return listed.join(reporting, LINE_DAY, "left").withColumn("is_active", F.col("is_active").isNotNull())
 
 
+def main_listings(daily_lines: DataFrame) -> DataFrame:
+    """One listing per active line and day: the smallest by its attributes, nulls last."""
+    return smallest_row(daily_lines.where("is_active"), [*LINE_DAY, "is_active"], LINE_ATTRIBUTES)
+
+
 def line_stops(line_points: DataFrame, daily_lines: DataFrame) -> DataFrame:
     """The distinct stop listings of every direction of the active lines. Unreadable positions become null."""
     listings = _of_active_lines(line_points.where(filled("line_code", "direction", "stop_id")), daily_lines)

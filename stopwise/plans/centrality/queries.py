@@ -59,7 +59,7 @@ def approx_betweenness(spark: SparkSession, data_dir: str, samples: int = betwee
 
 def stop_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How few hops each bus stop is from the others, as closeness and harmonic centrality."""
-    return _on_network(Datasets.in_folder(spark, data_dir), closeness.closeness)
+    return _on_network(Datasets.in_folder(spark, data_dir), closeness.closeness, locality=z_order("lon", "lat"))
 
 
 def approx_harmonic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicles_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many vehicles ran on each line per day, marking the ten busiest lines."""
-    counted = fleet.vehicles_per_line(Datasets.in_folder(spark, data_dir).sightings)
+    counted = fleet.vehicles_per_line(Datasets.in_folder(spark, data_dir).tracks)
     return mark_top_k(counted, ["line_code"], {"in_top10": [F.desc("vehicles")]}, 10, ["service_date"])
 
 
@@ -60,7 +60,7 @@ def fleet_change(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, before: Day = DAY_BEFORE, after: Day = DAY_AFTER
 ) -> DataFrame:
     """How the fleet of each line with at least five vehicles changed, written as CSV with the largest loss first."""
-    change = materialize(fleet.fleet_change(Datasets.in_folder(spark, data_dir).sightings, before, after), "change")
+    change = materialize(fleet.fleet_change(Datasets.in_folder(spark, data_dir).tracks, before, after), "change")
     ordered = change.orderBy(F.desc_nulls_last("vehicles_lost"), "line_code")
     return publish_csv(ordered, out_dir or new_folder(spark, "fleet-change"))
 

@@ -51,9 +51,8 @@ def vehicle_registry(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, start: Day | None = None, end: Day | None = None
 ) -> DataFrame:
     """The lasting table of the vehicles that ever reported or were given a trip."""
-    data = Datasets.in_folder(spark, data_dir, start, end)
-    data.sightings = materialize(data.sightings.distinct(), "tracks")
-    return registries.merge_vehicles(data.sightings, data.scheduled_trips, out_dir or new_folder(spark, "vehicles"))
+    data = Datasets.in_folder(spark, data_dir, start, end, keep=["tracks"])
+    return registries.merge_vehicles(data.tracks, data.scheduled_trips, out_dir or new_folder(spark, "vehicles"))
 
 
 def next_stop_edges(
@@ -63,7 +62,7 @@ def next_stop_edges(
     data = Datasets.in_folder(spark, data_dir, start, end)
     out_dir = out_dir or new_folder(spark, "network")
     stops = registries.merge_stops(data.line_stops, f"{out_dir}/stops")
-    return registries.merge_next_stop_edges(data.route_segments, stops, f"{out_dir}/edges")
+    return registries.merge_next_stop_edges(data.active_segments, stops, f"{out_dir}/edges")
 
 
 def moved_to_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,23 +75,23 @@ def graph_vertices(
 ) -> DataFrame:
     """Import lines, stops, directions, scheduled trips, vehicles, stop events and the calendar as vertices."""
     data = Datasets.in_folder(spark, data_dir, start, end, keep=["stop_events"])
-    return import_graph(data, _store(spark, out_dir), families=[]).all_vertices()
+    return graph_store.import_vertices(data, _store(spark, out_dir)).all_vertices()
 
 
 def graph_network_edges(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, start: Day | None = None, end: Day | None = None
 ) -> DataFrame:
-    """Import the vertices, then the edges that describe the network and its timetable."""
-    data = Datasets.in_folder(spark, data_dir, start, end, keep=["stop_events", "route_endpoints"])
-    return import_graph(data, _store(spark, out_dir), [graph_store.network_edges]).all_edges().select(*_EDGE_IDENTITY)
+    """Import the edges that describe the network and its timetable, after the vertices that they connect."""
+    data = Datasets.in_folder(spark, data_dir, start, end, keep=["tracks", "route_endpoints"])
+    return import_graph(data, _store(spark, out_dir), [graph_store.NETWORK]).all_edges().select(*_EDGE_IDENTITY)
 
 
 def graph_event_edges(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, start: Day | None = None, end: Day | None = None
 ) -> DataFrame:
-    """Import the vertices, then the edges that say when, where and to which vehicle each stop event happened."""
+    """Import the edges that say when, where and to which vehicle each stop event happened, after their vertices."""
     data = Datasets.in_folder(spark, data_dir, start, end, keep=SHARED_BY_TABLES)
-    return import_graph(data, _store(spark, out_dir), [graph_store.event_edges]).all_edges().select(*_EDGE_IDENTITY)
+    return import_graph(data, _store(spark, out_dir), [graph_store.EVENTS]).all_edges().select(*_EDGE_IDENTITY)
 
 
 def graph_map_edges(

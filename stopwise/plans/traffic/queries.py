@@ -46,7 +46,7 @@ def bus_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many buses and lines used each stretch of the network per day."""
     data = Datasets.in_folder(spark, data_dir)
-    return traffic.segment_usage(data.stop_visits, data.route_segments)
+    return traffic.segment_usage(data.stop_visits, data.active_segments)
 
 
 def approx_stop_vehicles(

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     # Graph loops run the same stage many times; this lets them share its compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The default of up to 64 MB per sort or aggregation dominates the run time of small stages.
+    "spark.buffer.pageSize": "4m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -59,6 +59,14 @@ def test_deleting_a_label_spares_equal_ids_of_other_labels(small_graph):
         model.detach_delete(small_graph, label="Vehicles")
 
 
+def test_deleting_from_the_store_rewrites_only_what_changes(spark, small_graph, tmp_path):
+    store = GraphStore(spark, str(tmp_path))
+    line_files = store.merge(small_graph).vertices["Line"].inputFiles()
+    remaining = store.detach_delete(label="Vehicle")
+    assert tuples(model.table_sizes(remaining)) == [("vertex", "Line", 2)]
+    assert remaining.vertices["Line"].inputFiles() == line_files
+
+
 def test_patterns_follow_edges_both_ways(small_graph):
     hops = [Hop("HAS_VEHICLE", backward=True), Hop("HAS_VEHICLE", where=F.col("dst_id") != "7")]
     matches = model.expand(small_graph, "Vehicle", hops, where=F.col("vertex_id") == "7")
