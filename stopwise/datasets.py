@@ -2,23 +2,39 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Iterable
 from functools import cached_property, wraps
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stopwise.functions.clock import Day, file_date, in_date_range
 from stopwise.operators import fleet, moves, network, pings, places, timetable, trips, visits, zones
 from stopwise.operators.graph import calendar, snapshots
-from stopwise.sources.parquet import read_table
+from stopwise.sources.files import matching_paths
+from stopwise.sources.parquet import read_days, read_table
 from stopwise.workspace import materialize
 
+# The datasets that a backfill stores by day. Each group builds on the groups before it.
+DAILY_STAGES = (
+    ("processed_pings",),
+    ("daily_lines", "stop_events", "stop_moves"),
+    ("line_stops", "route_segments", "route_endpoints"),
+    ("scheduled_trips",),
+    ("stop_visits",),
+)
+
 # These are small beside the pings that they take to compute, and most of their users read them more than once.
 ALWAYS_KEPT = ("daily_lines", "scheduled_trips", "stop_registry", "next_stop_edges", "parsed_zones")
 
 # What is worth keeping when trips are rebuilt, which takes both the visits and the moves.
 FOR_TRIPS = ("processed_pings", "route_endpoints")
 
+# What is worth keeping when visits meet the network, since both follow from the pings.
+FOR_VISITS_ON_NETWORK = ("stop_events",)
+
 
 def _dataset(build: Callable[[Datasets], DataFrame]) -> cached_property[DataFrame]:
     @wraps(build)
@@ -35,7 +51,6 @@ class Datasets:
     ``table`` returns an input table by name. ``start`` and ``end`` limit the daily feeds to a date
     range; a ping counts under its own date, whichever file brought it. The datasets named in ``keep``
     are written to the shared folder when first used, which pays off if they are read several times.
-    Assigning to a dataset, such as its stored copy, makes all later ones build on that.
     """
 
     def __init__(
@@ -53,8 +68,27 @@ class Datasets:
     def in_folder(
         cls, spark: SparkSession, data_dir: str, start: Day | None = None, end: Day | None = None, keep: Iterable[str] = ()
     ) -> Datasets:
-        """The datasets of the Parquet input tables in ``data_dir``."""
-        return cls(lambda name: read_table(spark, data_dir, name), start, end, keep)
+        """The datasets of the Parquet tables in ``data_dir``. Those that a backfill stored there are not rebuilt."""
+        data = cls(lambda name: read_table(spark, data_dir, name), start, end, keep)
+        for path in matching_paths(spark, f"{data_dir}/{{{','.join(chain(*DAILY_STAGES))}}}"):
+            if matching_paths(spark, f"{path}/year=*"):
+                data.use(posixpath.basename(path), read_days(spark, path, start, end))
+        return data
+
+    def use(self, name: str, stored: DataFrame) -> None:
+        """Let a stored copy stand in for a dataset, so that all later ones build on it."""
+        setattr(self, name, stored)
+        self.kept.add(name)
+
+    def for_matching(self) -> Datasets:
+        """Take every listed line as active, which saves one pass over the pings.
+
+        This is only for visits and what follows from them: those need a ping of their own line and
+        day anyway, so they come out the same. The network and the timetable alone would not.
+        """
+        if "daily_lines" not in vars(self):
+            self.use("daily_lines", network.listed_lines(self.feed("bus_lines")).withColumn("is_active", F.lit(True)))
+        return self
 
     def plan(self, name: str) -> DataFrame:
         """A dataset as an unwritten plan, for callers that store it themselves."""
@@ -172,7 +206,7 @@ class Datasets:
 
     @_dataset
     def health_units(self) -> DataFrame:
-        return self.located_places.where(self.located_places["kind"] == places.HEALTH_UNIT)
+        return self.located_places.where(F.col("kind") == places.HEALTH_UNIT)
 
     @_dataset
     def walk_edges(self) -> DataFrame:

@@ -15,7 +15,7 @@ from stopwise.operators.graph import build
 from stopwise.operators.graph.calendar import time_tree
 from stopwise.operators.graph.model import Graph, GraphTable, detach_delete, new_rows, require_no_dangling_edges
 from stopwise.sources.delimited import read_csv, write_csv
-from stopwise.sources.files import exists, matching_paths
+from stopwise.sources.files import exists, grouped_for_writing, matching_paths
 from stopwise.sources.parquet import days_of
 from stopwise.workspace import materialize, run_side_by_side
 
@@ -84,7 +84,7 @@ class GraphStore:
         return Graph.of(run_side_by_side(self.spark, written, graph.tables()))
 
     def _write(self, table: GraphTable, mode: str) -> None:
-        rows = table.rows.hint("rebalance", *table.partitions) if table.partitions else table.rows
+        rows = grouped_for_writing(table.rows, table.partitions)
         writer = rows.write.partitionBy(*table.partitions).option("partitionOverwriteMode", "static")
         writer.parquet(self._path(table), mode=mode)
 
@@ -163,7 +163,7 @@ def import_graph(data: Datasets, store: GraphStore, families: Sequence[EdgeFamil
     Importing a day again adds nothing. Returns the stored tables that the import covers.
     """
     vertices = import_vertices(data, store, {"BusStop", *(label for each in families for label in each.labels)}).vertices
-    data.stop_registry = vertices["BusStop"].select(*data.stop_registry.columns)
+    data.use("stop_registry", vertices["BusStop"].select(*data.stop_registry.columns))
     edges = {name: rows for family in families for name, rows in family.build(data, vertices).items()}
     return _checked(Graph(vertices, store.merge(Graph(edges=edges)).edges), data)
 
@@ -178,7 +178,7 @@ def import_map(data: Datasets, store: GraphStore) -> Graph:
         | build.code_vertices(lines.dimensions(data.feed("itinerary_sections")))
     )
     vertices = store.merge(Graph(vertices)).vertices
-    data.stop_registry = vertices["BusStop"].select(*data.stop_registry.columns)
+    data.use("stop_registry", vertices["BusStop"].select(*data.stop_registry.columns))
     of_stops, of_places = build.zone_edges("BusStop", data.stop_zones), build.zone_edges("Place", data.located_places)
     edges = {name: rows.unionByName(of_places[name]) for name, rows in of_stops.items()} | build.proximity_edges(
         places.link_terminals(data.stop_registry, data.table("places")),

@@ -110,8 +110,10 @@ def dangling_ends(graph: Graph) -> DataFrame:
 
 def require_no_dangling_edges(graph: Graph) -> None:
     """Raise ``ValueError`` if an edge starts or ends at a vertex that the graph lacks."""
-    if graph.edges and (examples := dangling_ends(graph).take(3)):
-        raise ValueError(f"edges dangle, for example at {[tuple(row) for row in examples]}")
+    if graph.edges:
+        missing, example = dangling_ends(graph).agg(F.count("*"), F.min(F.concat_ws(" ", "label", "vertex_id"))).first()
+        if missing:
+            raise ValueError(f"edges dangle at {missing} missing vertices, such as {example}")
 
 
 def filter_by_edge(graph: Graph, label: str, edge_type: str, exists: bool = True) -> DataFrame:

@@ -19,11 +19,15 @@ STOP_ATTRIBUTES = ["stop_name", "stop_type", "lat", "lon"]
 EDGE_KEY = ["line_code", "direction", "from_stop", "to_stop"]
 
 
+def listed_lines(lines: DataFrame) -> DataFrame:
+    """Every distinct listing of a line on a day."""
+    return lines.where(filled("line_code")).select(*LINE_DAY, *LINE_ATTRIBUTES).distinct()
+
+
 def active_lines(lines: DataFrame, pings: DataFrame) -> DataFrame:
-    """Every distinct listing of a line, with ``is_active`` telling whether a vehicle reported on it that day."""
-    listed = lines.where(filled("line_code")).select(*LINE_DAY, *LINE_ATTRIBUTES).distinct()
+    """``listed_lines``, with ``is_active`` telling whether a vehicle reported on the line that day."""
     reporting = pings.select(*LINE_DAY).distinct().withColumn("is_active", F.lit(True))
-    return listed.join(reporting, LINE_DAY, "left").withColumn("is_active", F.col("is_active").isNotNull())
+    return listed_lines(lines).join(reporting, LINE_DAY, "left").fillna(False, ["is_active"])
 
 
 def main_listings(daily_lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.datasets import Datasets
+from stopwise.datasets import FOR_VISITS_ON_NETWORK, Datasets
 from stopwise.functions.geo import z_order
 from stopwise.operators.graph import betweenness, build, closeness, communities, links, rank, snapshots
 from stopwise.operators.ordering import mark_top_k, top_k, with_group_totals
@@ -32,7 +32,7 @@ def stop_article_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PageRank of the visited bus stops in the graph that links each stop event to the stops it visited."""
-    visits = Datasets.in_folder(spark, data_dir).stop_visits
+    visits = Datasets.in_folder(spark, data_dir).for_matching().stop_visits
     event = F.concat(F.lit("event "), build.vertex("StopEvent").id)
     edges = materialize(visits.select(event.alias("src"), F.concat(F.lit("stop "), "stop_id").alias("dst"), "stop_id"))
     vertices = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
@@ -80,12 +80,12 @@ def network_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_snapshot_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time-varying graph: the stop network of every hour, weighted by that hour's halts."""
-    return Datasets.in_folder(spark, data_dir).hourly_snapshots
+    return Datasets.in_folder(spark, data_dir, keep=FOR_VISITS_ON_NETWORK).hourly_snapshots
 
 
 def hourly_degree(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """The weighted degree of the ``top`` best-connected bus stops, hour by hour."""
-    data = Datasets.in_folder(spark, data_dir)
+    data = Datasets.in_folder(spark, data_dir, keep=FOR_VISITS_ON_NETWORK)
     stops = top_k(_on_network(data, links.degree), [F.desc("degree"), "stop_id"], top)
     stops = materialize(stops.join(data.stop_registry, "stop_id"), "followed-stops")
     snapshot = snapshots.snapshot_graph(data.stop_visits.join(stops, "stop_id", "left_semi"), data.next_stop_edges)
@@ -94,12 +94,13 @@ def hourly_degree(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame
 
 def temporal_pagerank(spark: SparkSession, data_dir: str, same_line: bool = False) -> DataFrame:
     """The weighted PageRank of the bus stops in every hourly slice of the time-varying graph."""
-    return snapshots.snapshot_ranks(Datasets.in_folder(spark, data_dir).hourly_snapshots, same_line=same_line)
+    data = Datasets.in_folder(spark, data_dir, keep=FOR_VISITS_ON_NETWORK)
+    return snapshots.snapshot_ranks(data.hourly_snapshots, same_line=same_line)
 
 
 def peak_hub_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most important bus stops of each morning and midday peak, with their lines, vehicles and halts."""
-    data = Datasets.in_folder(spark, data_dir)
+    data = Datasets.in_folder(spark, data_dir, keep=FOR_VISITS_ON_NETWORK)
     slices = ["service_date", "peak"]
     visits = materialize(snapshots.in_peaks(data.stop_visits), "peak-visits")
     ranks = snapshots.snapshot_ranks(snapshots.snapshot_graph(visits, data.next_stop_edges, slices), slices)

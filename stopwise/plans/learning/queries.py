@@ -21,7 +21,7 @@ def predict_trip_minutes(
 
     The error, beside that of a constant guess, is written to ``out_dir`` as CSV.
     """
-    data = Datasets.in_folder(spark, data_dir, keep=[*FOR_TRIPS, "line_stops", "observed_trips"])
+    data = Datasets.in_folder(spark, data_dir, keep=[*FOR_TRIPS, "line_stops", "observed_trips"]).for_matching()
     trips = data.observed_trips.select(*RUN, "start_ts", "minutes")
     held_out = F.col("service_date") >= as_date(held_out_from)
     model = learning.TripTimeModel.fit(trips.where(~held_out), data.line_stops)
@@ -36,6 +36,7 @@ def cluster_stop_profiles(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     The size and the mean profile of each cluster are written to ``out_dir``.
     """
-    clustered = learning.cluster_profiles(learning.stop_profiles(Datasets.in_folder(spark, data_dir).stop_visits), k)
+    visits = Datasets.in_folder(spark, data_dir).for_matching().stop_visits
+    clustered = learning.cluster_profiles(learning.stop_profiles(visits), k)
     write_compacted(learning.cluster_summary(clustered), out_dir or new_folder(spark, "clusters"))
     return clustered

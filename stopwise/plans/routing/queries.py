@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.datasets import Datasets
+from stopwise.datasets import FOR_VISITS_ON_NETWORK, Datasets
 from stopwise.functions.clock import at_second, due_minute, seconds_between
 from stopwise.operators import places
 from stopwise.operators.graph import links, paths, snapshots
@@ -35,7 +35,7 @@ def nearest_unit_by_network(
 
 def earliest_arrivals(spark: SparkSession, data_dir: str, leave_at: str = "07:00") -> DataFrame:
     """How early a rider who waits at the best-connected stop from ``leave_at`` could be at each stop, per day."""
-    data = Datasets.in_folder(spark, data_dir, keep=["stop_visits"])
+    data = Datasets.in_folder(spark, data_dir, keep=[*FOR_VISITS_ON_NETWORK, "stop_visits"])
     degrees = links.degree(snapshots.stop_vertices(data.stop_registry), snapshots.stop_links(data.next_stop_edges))
     hub = top_k(degrees, [F.desc("degree"), "id"], 1).select(F.col("id").alias("stop_id"))
     leaving = at_second("service_date", due_minute(F.lit(leave_at)) * 60)

@@ -66,7 +66,7 @@ def stop_visits(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, start: Day | None = None, end: Day | None = None
 ) -> DataFrame:
     """Stop events during a scheduled trip, matched to the bus stops of its direction within 60 metres."""
-    return _stage(Datasets.in_folder(spark, data_dir, start, end).stop_visits, out_dir)
+    return _stage(Datasets.in_folder(spark, data_dir, start, end).for_matching().stop_visits, out_dir)
 
 
 def _stage(rows: DataFrame, out_dir: str | None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.datasets import Datasets
+from stopwise.datasets import FOR_VISITS_ON_NETWORK, Datasets
 from stopwise.functions.clock import Day
 from stopwise.operators import statistics, traffic
 from stopwise.sources.delimited import publish_csv
@@ -15,12 +15,12 @@ from stopwise.workspace import new_folder
 
 def stop_visits_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The halts at each bus stop per hour, line and direction, beside those of the whole direction."""
-    return traffic.stop_visits_by_hour(Datasets.in_folder(spark, data_dir).stop_visits)
+    return traffic.stop_visits_by_hour(Datasets.in_folder(spark, data_dir).for_matching().stop_visits)
 
 
 def stop_heat_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A daily heat map of how many different buses served each stop, written as one CSV dataset per year."""
-    data = Datasets.in_folder(spark, data_dir)
+    data = Datasets.in_folder(spark, data_dir, keep=FOR_VISITS_ON_NETWORK)
     heat = statistics.heat_weights(traffic.stop_heat(data.stop_visits, data.stop_registry), "vehicles", ["service_date"])
     yearly = heat.withColumn("year", F.year("service_date"))
     return publish_csv(yearly, out_dir or new_folder(spark, "heat-map"), partition_by=["year"]).drop("year")
@@ -28,24 +28,24 @@ def stop_heat_map(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def route_activity(spark: SparkSession, data_dir: str, origin_only: bool = False) -> DataFrame:
     """The hourly traffic of all lines at the stops along each line, or only at its origins."""
-    data = Datasets.in_folder(spark, data_dir)
+    data = Datasets.in_folder(spark, data_dir, keep=FOR_VISITS_ON_NETWORK)
     return traffic.route_activity(data.stop_visits, data.route_paths, origin_only)
 
 
 def stop_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bus stops that no bus was ever matched to, or that lie outside all neighbourhoods or sections."""
-    data = Datasets.in_folder(spark, data_dir)
+    data = Datasets.in_folder(spark, data_dir, keep=FOR_VISITS_ON_NETWORK)
     return traffic.coverage_gaps(data.stop_registry, data.stop_visits, data.stop_zones)
 
 
 def bus_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headways at every stop of a direction, and how many buses came right behind another."""
-    return traffic.bus_bunching(traffic.stop_arrivals(Datasets.in_folder(spark, data_dir).stop_visits))
+    return traffic.bus_bunching(traffic.stop_arrivals(Datasets.in_folder(spark, data_dir).for_matching().stop_visits))
 
 
 def segment_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many buses and lines used each stretch of the network per day."""
-    data = Datasets.in_folder(spark, data_dir)
+    data = Datasets.in_folder(spark, data_dir).for_matching()
     return traffic.segment_usage(data.stop_visits, data.active_segments)
 
 
@@ -54,6 +54,7 @@ def approx_stop_vehicles(
 ) -> DataFrame:
     """Store a sketch of the buses per stop and day, and estimate monthly and yearly counts from all stored days."""
     path = out_dir or new_folder(spark, "sketches")
-    sketches = traffic.daily_vehicle_sketches(Datasets.in_folder(spark, data_dir, start, end).stop_visits)
+    visits = Datasets.in_folder(spark, data_dir, start, end).for_matching().stop_visits
+    sketches = traffic.daily_vehicle_sketches(visits)
     write_partitioned(sketches, path)
     return traffic.vehicles_per_period(read_days(spark, path, schema=sketches.schema))

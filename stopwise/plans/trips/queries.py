@@ -31,16 +31,16 @@ def events_in_trips(spark: SparkSession, data_dir: str, slack_s: int = visits.TR
 
 def observed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs from origin to destination that the pings show, with their duration, length and speed."""
-    return Datasets.in_folder(spark, data_dir, keep=FOR_TRIPS).observed_trips
+    return Datasets.in_folder(spark, data_dir, keep=FOR_TRIPS).for_matching().observed_trips
 
 
 def fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quickest run of each direction within every hour, stop event by stop event."""
-    data = Datasets.in_folder(spark, data_dir, keep=FOR_TRIPS)
+    data = Datasets.in_folder(spark, data_dir, keep=FOR_TRIPS).for_matching()
     return trips.fastest_paths(data.end_visits, data.route_endpoints, data.moved_to_edges)
 
 
 def schedule_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How early or late each observed trip arrived against the closest time in the timetable."""
-    data = Datasets.in_folder(spark, data_dir, keep=FOR_TRIPS)
+    data = Datasets.in_folder(spark, data_dir, keep=FOR_TRIPS).for_matching()
     return trips.schedule_adherence(data.observed_trips, data.scheduled_trips)

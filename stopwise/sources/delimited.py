@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stopwise.sources.files import Paths, path_list
+from stopwise.sources.files import Paths, grouped_for_writing, path_list
 
 _DIALECT = {
     "header": True,
@@ -34,9 +34,12 @@ def read_csv(
 
 
 def read_csv_files(spark: SparkSession, paths: Paths, schema: StructType | str, multi_line: bool = True) -> DataFrame:
-    """``read_csv`` of all files at any depth under ``paths``, with the path of each row's file as ``file_name``."""
+    """``read_csv`` of all files at any depth under ``paths``, with the path of each row's file as ``file_name``.
+
+    A folder of parts, as Spark writes it, counts as one file.
+    """
     rows = _reader(spark, schema, multi_line).csv(path_list(paths), recursiveFileLookup=True)
-    return rows.withColumn("file_name", F.col("_metadata.file_path"))
+    return rows.withColumn("file_name", F.regexp_replace("_metadata.file_path", r"/part-\d+-[^/]*\z", ""))
 
 
 def write_csv(
@@ -51,10 +54,7 @@ def write_csv(
 
     With ``partition_by``, each value gets its own folder, and by default only those folders are replaced.
     """
-    if files:
-        rows = rows.repartition(files)
-    elif partition_by:
-        rows = rows.hint("rebalance", *partition_by)
+    rows = rows.repartition(files) if files else grouped_for_writing(rows, partition_by)
     replacing = "dynamic" if keep_other_partitions else "static"
     writer = rows.write.options(**_DIALECT, sep=sep, partitionOverwriteMode=replacing)
     writer.partitionBy(*partition_by).csv(path, mode="overwrite")

@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Paths = str | Sequence[str]
 
+_WRITERS_PER_FOLDER = 8
+
 
 def path_list(paths: Paths) -> list[str]:
     """One path or several, as a list."""
@@ -43,3 +46,14 @@ def leave_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file whose presence records that a step is complete."""
     filesystem, hadoop_path = locate(spark, path)
     filesystem.createNewFile(hadoop_path)
+
+
+def grouped_for_writing(rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
+    """Regroup rows by the folder that they will be written to, so that files are neither tiny nor huge.
+
+    Each folder is salted over a few tasks. Spark merges those that are small and splits those that are large.
+    """
+    if not partitions:
+        return rows
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_WRITERS_PER_FOLDER)))
+    return salted.hint("rebalance", *partitions, "_salt").drop("_salt")

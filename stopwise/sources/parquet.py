@@ -9,24 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from stopwise.functions.clock import Day, in_date_range
-from stopwise.sources.files import leave_marker, matching_paths
+from stopwise.sources.files import exists, grouped_for_writing, leave_marker, matching_paths
 from stopwise.sources.schemas import TABLES
 
 DAY_PARTITIONS = ["year", "month", "day"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The input table ``<folder>/<name>.parquet``, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    """The declared columns of the input table ``<folder>/<name>.parquet``, or of ``<folder>/<name>`` as jobs write it."""
+    path = f"{folder}/{name}.parquet"
+    if not exists(spark, path):
+        path = f"{folder}/{name}"
+    return spark.read.schema(TABLES[name]).parquet(path).drop(*DAY_PARTITIONS)
 
 
 def write_partitioned(rows: DataFrame, path: str) -> None:
-    """Write by year, month and day of ``service_date``, replacing only the days that ``rows`` has.
-
-    Rows are regrouped by day first, and Spark splits large days, so files are neither tiny nor huge.
-    """
+    """Write by year, month and day of ``service_date``, replacing only the days that ``rows`` has."""
     dated = rows.withColumns({part: F.extract(F.lit(part), "service_date") for part in DAY_PARTITIONS})
-    writer = dated.hint("rebalance", *DAY_PARTITIONS).write.partitionBy(*DAY_PARTITIONS)
+    writer = grouped_for_writing(dated, DAY_PARTITIONS).write.partitionBy(*DAY_PARTITIONS)
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
 
