@@ -66,7 +66,9 @@ class Datasets:
 
     @classmethod
     def in_folder(
-        cls, spark: SparkSession, data_dir: str, start: Day | None = None, end: Day | None = None, keep: Iterable[str] = ()
+        cls, spark: SparkSession, data_dir: str, start: Day | None = None, end: Day | None = None, keep: Iterable[
+            str
+        ] = ()
     ) -> Datasets:
         """The datasets of the Parquet tables in ``data_dir``. Those that a backfill stored there are not rebuilt."""
         data = cls(lambda name: read_table(spark, data_dir, name), start, end, keep)

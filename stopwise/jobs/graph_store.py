@@ -156,13 +156,16 @@ def import_vertices(data: Datasets, store: GraphStore, labels: Container[str] |
     return store.merge(Graph(vertices))
 
 
-def import_graph(data: Datasets, store: GraphStore, families: Sequence[EdgeFamily] = (CALENDAR, NETWORK, EVENTS)) -> Graph:
+def import_graph(
+    data: Datasets, store: GraphStore, families: Sequence[EdgeFamily] = (CALENDAR, NETWORK, EVENTS)
+) -> Graph:
     """Merge the days of ``data`` into the store: the vertices that ``families`` connect first, then their edges.
 
     An edge is left out if one of its ends is not stored, and the result is checked for dangling edges.
     Importing a day again adds nothing. Returns the stored tables that the import covers.
     """
-    vertices = import_vertices(data, store, {"BusStop", *(label for each in families for label in each.labels)}).vertices
+    labels = {"BusStop", *(label for family in families for label in family.labels)}
+    vertices = import_vertices(data, store, labels).vertices
     data.use("stop_registry", vertices["BusStop"].select(*data.stop_registry.columns))
     edges = {name: rows for family in families for name, rows in family.build(data, vertices).items()}
     return _checked(Graph(vertices, store.merge(Graph(edges=edges)).edges), data)

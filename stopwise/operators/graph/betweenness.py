@@ -51,8 +51,9 @@ def approx_betweenness(
     pieces = materialize(connected_pieces(vertices, edges), "pieces")
     both_searches = F.explode(F.array(F.lit(False), F.lit(True)))
     links = _links_by_piece(edges, pieces).withColumn("backward", both_searches)
+    src, dst, backward = F.col("src"), F.col("dst"), F.col("backward")
     links = links.withColumns(
-        {end: F.when(F.col("backward"), F.col(other)).otherwise(F.col(end)) for end, other in [("src", "dst"), ("dst", "src")]}
+        {"src": F.when(backward, dst).otherwise(src), "dst": F.when(backward, src).otherwise(dst)}
     )
     sources = top_k(pieces, [F.xxhash64("id"), "id"], samples, ["piece"]).withColumn("backward", both_searches)
     credits = _search(links, sources, max_task_links, by_position=True)

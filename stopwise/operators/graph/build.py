@@ -64,7 +64,8 @@ def vertex_table(label: str, rows: DataFrame, properties: Sequence[str] = (), ca
     """One vertex per id. Of several rows, the earliest wins, then the smallest by ``properties``."""
     dates = [F.col(name) for name in ("first_date", "service_date") if name in rows.columns]
     values = [name for name in (*properties, *VERTEX_KEYS[label]) if name != "service_date"]
-    named = rows.withColumns({"vertex_id": vertex(label).id, "first_date": F.coalesce(*dates, F.lit(None).cast("date"))})
+    first_date = F.coalesce(*dates, F.lit(None).cast("date"))
+    named = rows.withColumns({"vertex_id": vertex(label).id, "first_date": first_date})
     first = smallest_row(named, ["vertex_id"], ["first_date", *values])
     captioned = first.withColumn("caption", F.col(caption) if caption else F.lit(None).cast("string"))
     day = [F.col("first_date").alias("service_date")] if label in DAILY_LABELS else []
@@ -133,8 +134,9 @@ def calendar_graph(tree: DataFrame, depth: str = "Hour") -> Graph:
 def line_edges(daily_lines: DataFrame, next_stop: DataFrame, vertices: Tables) -> Tables:
     """The days on which each line ran, and the network that the lines form."""
     stops = vertex("BusStop", stop_id="from_stop"), vertex("BusStop", stop_id="to_stop")
+    active = daily_lines.where("is_active")
     return {
-        "EXISTS_LINE": edge_table(daily_lines.where("is_active"), moment("Day", "service_date"), vertex("Line"), vertices),
+        "EXISTS_LINE": edge_table(active, moment("Day", "service_date"), vertex("Line"), vertices),
         "NEXT_STOP": edge_table(
             next_stop,
             *stops,
@@ -181,7 +183,9 @@ def event_stop_edges(visits: DataFrame, moved_to: DataFrame, vertices: Tables) -
     """From each stop event to the bus stops that it visited, and to the event that came next."""
     start, end = vertex("StopEvent", ts="start_ts"), vertex("StopEvent", ts="end_ts")
     return {
-        "EVENT_STOP": edge_table(visits, vertex("StopEvent"), vertex("BusStop"), vertices, ["direction"], ["distance_m"]),
+        "EVENT_STOP": edge_table(
+            visits, vertex("StopEvent"), vertex("BusStop"), vertices, qualifier=["direction"], properties=["distance_m"]
+        ),
         "MOVED_TO": edge_table(moved_to, start, end, properties=["seconds", "metres", "speed_kmh"]),
     }
 

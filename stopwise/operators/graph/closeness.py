@@ -72,7 +72,8 @@ def _grow(
 ) -> DataFrame:
     """Grow all balls until none gains a member, adding up the gains of each row."""
     near = materialize(neighbourhoods(edges).withColumnRenamed("src", "id"), "neighbourhoods")
-    tallies = {"members": size, "reached": F.lit(0).cast("long"), "total_hops": F.lit(0).cast("long"), "nearness": F.lit(0.0)}
+    zero = F.lit(0).cast("long")
+    tallies = {"members": size, "reached": zero, "total_hops": zero, "nearness": F.lit(0.0)}
     merged = [union.alias(name) for name, union in unions.items()]
     merged += [F.max(F.when(F.col("id") == F.col("dst"), F.col(name)).otherwise(0)).alias(name) for name in tallies]
     gain = F.col("gain")

@@ -105,7 +105,8 @@ def _move_nodes(strength: dict[int, int], links: list[list[int]], total_strength
             ties = defaultdict(int, {home: 0})
             for other, weight in neighbours[node]:
                 ties[community[other]] += weight
-            best = max(ties, key=lambda found: (ties[found] * total_strength - own * volume[found], found == home, -found))
+            gains = {option: weight * total_strength - own * volume[option] for option, weight in ties.items()}
+            best = max([home, *sorted(gains)], key=gains.get)
             community[node] = best
             volume[best] += own
             moved |= best != home

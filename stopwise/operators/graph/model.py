@@ -32,11 +32,11 @@ class Graph:
 
     def all_vertices(self) -> DataFrame:
         """The vertices of every ``label``, without their own properties."""
-        return union_all([rows.select(F.lit(name).alias("label"), *VERTEX_COLUMNS) for name, rows in self.vertices.items()])
+        return _stacked(self.vertices, "label", VERTEX_COLUMNS)
 
     def all_edges(self) -> DataFrame:
         """The edges of every ``edge_type``, without their own properties."""
-        return union_all([rows.select(F.lit(name).alias("edge_type"), *EDGE_COLUMNS) for name, rows in self.edges.items()])
+        return _stacked(self.edges, "edge_type", EDGE_COLUMNS)
 
     def tables(self) -> list[GraphTable]:
         """Every table of the graph, vertices first."""
@@ -169,5 +169,9 @@ def graph_census(graph: Graph) -> DataFrame:
     return totals.where(F.col("period").isNotNull()).select("period", "label", "vertices")
 
 
+def _stacked(tables: dict[str, DataFrame], name_column: str, columns: Sequence[str]) -> DataFrame:
+    return union_all([rows.select(F.lit(name).alias(name_column), *columns) for name, rows in tables.items()])
+
+
 def _end(side: str) -> Column:
     return F.struct(F.col(f"{side}_label").alias("label"), F.col(f"{side}_id").alias("vertex_id"))

@@ -20,7 +20,9 @@ DAMPING = 0.85
 _ITERATIONS_PER_JOB = 10
 
 
-def pagerank(vertices: DataFrame, edges: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
+def pagerank(
+    vertices: DataFrame, edges: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
+) -> DataFrame:
     """The ``score`` of every vertex. Parallel edges count once and self-links are kept."""
     shares = _with_out_degree(edges).withColumn("share", 1 / F.col("out_degree"))
     return _propagate(vertices, shares, (), iterations, damping)

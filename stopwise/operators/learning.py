@@ -48,7 +48,7 @@ class TripTimeModel:
         return cls(tuple(factors))
 
     def predict(self, trips: DataFrame, line_stops: DataFrame) -> DataFrame:
-        """Add ``predicted_minutes`` from each trip's route and ``start_ts``; null if there was nothing to learn from."""
+        """Add ``predicted_minutes`` from each trip's route and ``start_ts``; null without any training trip."""
         rows = _with_features(trips, line_stops).withColumn("predicted_minutes", F.col("route_stops"))
         for factor in self.factors:
             scaled = F.col("predicted_minutes") * F.exp("effect")

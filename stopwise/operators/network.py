@@ -98,8 +98,8 @@ def stop_registry(stops: DataFrame) -> DataFrame:
 
 def next_stop_edges(segments: DataFrame, registry: DataFrame) -> DataFrame:
     """The network over all days: one edge per pair of consecutive registered stops, line and direction."""
-    sightings = segments.where("is_active").withColumns(dict.fromkeys(["first_date", "last_date"], F.col("service_date")))
-    edges = combine_edge_sightings(sightings)
+    day = F.col("service_date")
+    edges = combine_edge_sightings(segments.where("is_active").withColumns({"first_date": day, "last_date": day}))
     located = edges
     for end in ("from", "to"):
         position = registry.select("stop_id", "lon", "lat").toDF(f"{end}_stop", f"{end}_lon", f"{end}_lat")

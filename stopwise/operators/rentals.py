@@ -69,8 +69,8 @@ def duration_histogram(rentals: DataFrame, cuts: Mapping[str, Cut], by: str = "u
     def minutes_at(edge: Column) -> Column:
         return (F.col("low") + edge * F.col("span") / F.col("bins")) / 60
 
-    binned = bounded.groupBy("cut", by, "bins", "low", "span", bin_no.alias("bin_no")).agg(F.sum("trips").alias("trips"))
-    return binned.select(
+    binned = bounded.groupBy("cut", by, "bins", "low", "span", bin_no.alias("bin_no"))
+    return binned.agg(F.sum("trips").alias("trips")).select(
         "cut",
         by,
         "bin_no",

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.clock import seconds_between
+from stopwise.operators.moves import MAX_GAP_SECONDS
 from stopwise.operators.network import LINE_DAY, ROUTE
-from stopwise.operators.ordering import with_group_totals
+from stopwise.operators.ordering import with_group_totals, with_previous
 from stopwise.operators.pings import PING_KEY
 from stopwise.workspace import materialize
 
@@ -73,11 +74,50 @@ def coverage_gaps(registry: DataFrame, visits: DataFrame, stop_zones: DataFrame)
 
 
 def stop_arrivals(visits: DataFrame, new_after_s: int = NEW_ARRIVAL_AFTER_SECONDS) -> DataFrame:
-    """A vehicle's first visit at a stop, and every one more than ``new_after_s`` after its previous visit there."""
-    times = visits.select(*_ROUTE_STOP, "vehicle", "ts").distinct()
-    previous = F.lag("ts").over(Window.partitionBy("vehicle", *_ROUTE_STOP).orderBy("ts"))
-    timed = times.withColumn("away_s", seconds_between(previous, "ts"))
-    return timed.where(F.col("away_s").isNull() | (F.col("away_s") > new_after_s)).drop("away_s")
+    """One row per stay of a vehicle at a stop: its first visit ``ts`` and its last, ``left_ts``.
+
+    A visit more than ``new_after_s`` after the vehicle's previous one there begins a new stay.
+    """
+    in_order = Window.partitionBy("vehicle", *_ROUTE_STOP).orderBy("ts")
+    continues = seconds_between(F.lag("ts").over(in_order), "ts") <= new_after_s
+    return (
+        visits.select(*_ROUTE_STOP, "vehicle", "ts")
+        .distinct()
+        .withColumn("begins", ~continues.eqNullSafe(True))
+        .withColumn("stay", F.count_if("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*_ROUTE_STOP, "vehicle", "stay")
+        .agg(F.min("ts").alias("ts"), F.max("ts").alias("left_ts"))
+        .drop("stay")
+    )
+
+
+def dwell_times(arrivals: DataFrame) -> DataFrame:
+    """Per day, stop and hour of arrival: the stays, and how many seconds they lasted on average and at most."""
+    seconds = seconds_between("ts", "left_ts")
+    return arrivals.groupBy("service_date", "stop_id", F.hour("ts").alias("hour_of_day")).agg(
+        F.count("*").alias("stays"), F.avg(seconds).alias("mean_dwell_s"), F.max(seconds).alias("max_dwell_s")
+    )
+
+
+def segment_travel_times(arrivals: DataFrame, segments: DataFrame, max_gap_s: int = MAX_GAP_SECONDS) -> DataFrame:
+    """Per day, hour of departure and stretch: how long buses took from leaving one stop to reaching the next.
+
+    A run is two consecutive stays of a vehicle at the two ends of a segment of its direction, more than
+    0 and at most ``max_gap_s`` seconds apart.
+    """
+    previous = {"from_stop": "stop_id", "departed_ts": "left_ts"}
+    runs = (
+        with_previous(arrivals, ["vehicle", *ROUTE], ["ts", "stop_id"], F.hour("ts"), previous)
+        .withColumns({"to_stop": F.col("stop_id"), "seconds": seconds_between("departed_ts", "ts")})
+        .where(F.col("seconds").between(1, max_gap_s))
+        .join(segments, [*ROUTE, "from_stop", "to_stop"], "left_semi")
+    )
+    return runs.groupBy("service_date", F.hour("departed_ts").alias("hour_of_day"), "from_stop", "to_stop").agg(
+        F.count("*").alias("runs"),
+        F.min("seconds").alias("min_travel_s"),
+        F.avg("seconds").alias("mean_travel_s"),
+        F.max("seconds").alias("max_travel_s"),
+    )
 
 
 def bus_bunching(arrivals: DataFrame, bunched_below: float = BUNCHED_BELOW_SHARE) -> DataFrame:
@@ -99,7 +139,9 @@ def bus_bunching(arrivals: DataFrame, bunched_below: float = BUNCHED_BELOW_SHARE
         F.lit(1).cast("long").alias("buses"),
     )
     trailing = F.struct(
-        F.lit(0).cast("long").alias("headway_s"), F.lit(True).alias("follows_other"), (F.col("buses") - 1).alias("buses")
+        F.lit(0).cast("long").alias("headway_s"), F.lit(True).alias("follows_other"), (F.col("buses") - 1).alias(
+            "buses"
+        )
     )
     headways = (
         per_second.withColumn("leading", leading)

@@ -108,5 +108,5 @@ def peak_hub_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 
 def _on_network(data: Datasets, algorithm: Callable[..., DataFrame], **options: object) -> DataFrame:
-    result = algorithm(snapshots.stop_vertices(data.stop_registry), snapshots.stop_links(data.next_stop_edges), **options)
-    return result.withColumnRenamed("id", "stop_id")
+    vertices, edges = snapshots.stop_vertices(data.stop_registry), snapshots.stop_links(data.next_stop_edges)
+    return algorithm(vertices, edges, **options).withColumnRenamed("id", "stop_id")

@@ -135,7 +135,8 @@ def graph_detach_delete(
         target = {"label": name} if name in graph.vertices else {"edge_type": name}
         remaining = GraphStore(spark, f"{out_dir}/without_{name}").replace(model.detach_delete(graph, **target))
         sizes = before.join(model.table_sizes(remaining), ["kind", "dataset"], "left")
-        return sizes.select(F.lit(name).alias("deletion"), *before.columns, F.zeroifnull("row_count").alias("rows_after"))
+        rows_after = F.zeroifnull("row_count").alias("rows_after")
+        return sizes.select(F.lit(name).alias("deletion"), *before.columns, rows_after)
 
     return union_all([compare(name) for name in deletions])
 

@@ -59,11 +59,9 @@ def global_hex_index(spark: SparkSession, data_dir: str, resolution: int = 9, pa
     """Every map point with its worldwide H3 cell id and those of the cells above it; null without a position."""
     points = read_table(spark, data_dir, "map_points")
     coarser = range(resolution - 1, max(resolution - parents, 0) - 1, -1)
-    return global_hexes.with_global_cell(points, resolution).select(
-        *points.columns,
-        global_hexes.cell_text("cell").alias("cell_id"),
-        *(global_hexes.cell_text(global_hexes.parent_cell("cell", level)).alias(f"parent_{level}") for level in coarser),
-    )
+    cells = {"cell_id": "cell"} | {f"parent_{level}": global_hexes.parent_cell("cell", level) for level in coarser}
+    written = {name: global_hexes.cell_text(cell) for name, cell in cells.items()}
+    return global_hexes.with_global_cell(points, resolution).withColumns(written).drop("cell")
 
 
 def _noise_reports(spark: SparkSession, data_dir: str) -> DataFrame:

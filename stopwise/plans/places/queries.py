@@ -62,8 +62,6 @@ def nearest_health_unit(spark: SparkSession, data_dir: str, out_dir: str | None
     nearest = places.nearest_poi(stops.select("stop_id", "stop_name", "section_id", "lon", "lat"), units)
     nearest = materialize(nearest, "nearest")
     scopes = {"name": ["stop_name"], "section_and_name": ["section_id", "stop_name"]}
-    closest = [
-        places.closest_per(nearest, by).select(F.lit(scope).alias("scope"), "stop_id", "place_id", "stop_name", "metres")
-        for scope, by in scopes.items()
-    ]
-    return publish_csv(union_all(closest), out_dir or new_folder(spark, "nearest-units"), sep=";")
+    closest = [places.closest_per(nearest, by).withColumn("scope", F.lit(scope)) for scope, by in scopes.items()]
+    report = union_all(closest).select("scope", "stop_id", "place_id", "stop_name", "metres")
+    return publish_csv(report, out_dir or new_folder(spark, "nearest-units"), sep=";")

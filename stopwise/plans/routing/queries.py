@@ -16,7 +16,9 @@ from stopwise.workspace import new_folder
 _LOCATED = ["located_stops", "health_units", "walk_edges"]
 
 
-def network_distances(spark: SparkSession, data_dir: str, out_dir: str | None = None, directed: bool = False) -> DataFrame:
+def network_distances(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, directed: bool = False
+) -> DataFrame:
     """The shortest ride-and-walk distance from each bus stop to every health unit of its section, written as CSV."""
     distances = _distances(Datasets.in_folder(spark, data_dir, keep=_LOCATED), directed)
     return publish_csv(distances, out_dir or new_folder(spark, "network-distances"), sep=";")
@@ -28,7 +30,8 @@ def nearest_unit_by_network(
     """The health unit of its section that each bus stop reaches by the shortest way, written as CSV."""
     data = Datasets.in_folder(spark, data_dir, keep=_LOCATED)
     nearest = places.closest_per(_distances(data, directed), ["stop_id"])
-    named = nearest.join(data.located_stops, "stop_id").join(data.health_units.select("place_id", "place_name"), "place_id")
+    units = data.health_units.select("place_id", "place_name")
+    named = nearest.join(data.located_stops, "stop_id").join(units, "place_id")
     report = named.select("stop_id", "place_id", "stop_name", "section_name", "neighbourhood", "place_name", "metres")
     return publish_csv(report, out_dir or new_folder(spark, "nearest-units"), sep=";")
 
@@ -45,4 +48,6 @@ def earliest_arrivals(spark: SparkSession, data_dir: str, leave_at: str = "07:00
 
 
 def _distances(data: Datasets, directed: bool) -> DataFrame:
-    return paths.network_distance(data.located_stops, data.health_units, data.next_stop_edges, data.walk_edges, directed)
+    return paths.network_distance(
+        data.located_stops, data.health_units, data.next_stop_edges, data.walk_edges, directed
+    )

@@ -21,8 +21,8 @@ def stop_visits_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_heat_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A daily heat map of how many different buses served each stop, written as one CSV dataset per year."""
     data = Datasets.in_folder(spark, data_dir, keep=FOR_VISITS_ON_NETWORK)
-    heat = statistics.heat_weights(traffic.stop_heat(data.stop_visits, data.stop_registry), "vehicles", ["service_date"])
-    yearly = heat.withColumn("year", F.year("service_date"))
+    counted = traffic.stop_heat(data.stop_visits, data.stop_registry)
+    yearly = statistics.heat_weights(counted, "vehicles", ["service_date"]).withColumn("year", F.year("service_date"))
     return publish_csv(yearly, out_dir or new_folder(spark, "heat-map"), partition_by=["year"]).drop("year")
 
 
@@ -43,6 +43,17 @@ def bus_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.bus_bunching(traffic.stop_arrivals(Datasets.in_folder(spark, data_dir).for_matching().stop_visits))
 
 
+def stop_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long buses stood at each stop, hour by hour."""
+    return traffic.dwell_times(traffic.stop_arrivals(Datasets.in_folder(spark, data_dir).for_matching().stop_visits))
+
+
+def segment_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long buses really took over each stretch of the network, hour by hour."""
+    data = Datasets.in_folder(spark, data_dir).for_matching()
+    return traffic.segment_travel_times(traffic.stop_arrivals(data.stop_visits), data.active_segments)
+
+
 def segment_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many buses and lines used each stretch of the network per day."""
     data = Datasets.in_folder(spark, data_dir).for_matching()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 Paths = str | Sequence[str]
 
-_WRITERS_PER_FOLDER = 8
+WRITERS_PER_DAY = 8
 
 
 def path_list(paths: Paths) -> list[str]:
@@ -48,12 +48,12 @@ def leave_marker(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(hadoop_path)
 
 
-def grouped_for_writing(rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
+def grouped_for_writing(rows: DataFrame, partitions: Sequence[str], writers: int = WRITERS_PER_DAY) -> DataFrame:
     """Regroup rows by the folder that they will be written to, so that files are neither tiny nor huge.
 
-    Each folder is salted over a few tasks. Spark merges those that are small and splits those that are large.
+    Each folder is salted over ``writers`` tasks. Spark merges those that are small and splits those that are large.
     """
     if not partitions:
         return rows
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_WRITERS_PER_FOLDER)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(writers)))
     return salted.hint("rebalance", *partitions, "_salt").drop("_salt")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stopwise.functions.columns import finite
 from stopwise.sources import schemas
@@ -51,6 +52,21 @@ def read_places(spark: SparkSession, paths: Paths) -> DataFrame:
     return read_csv(spark, paths, schemas.PLACES)
 
 
+def read_published_list(spark: SparkSession, paths: Paths, kind: str) -> DataFrame:
+    """A list of health units, terminals, sections or neighbourhoods as published, as rows of ``places`` or ``zones``.
+
+    Columns are found by their header. Such lists have no ids, so each distinct row gets a hash of its values.
+    """
+    headers = (schemas.PUBLISHED_PLACES | schemas.PUBLISHED_ZONES)[kind]
+    id_field, *fields = StructType.fromDDL(schemas.PLACES if kind in schemas.PUBLISHED_PLACES else schemas.ZONES)
+    known = {"kind": F.lit(kind)} | {column: F.col(header) for column, header in headers.items()}
+    listed = spark.read.csv(path_list(paths), header=True, escape='"', multiLine=True)
+    rows = listed.select(
+        *(known.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in fields)
+    )
+    return rows.distinct().select(F.xxhash64(F.to_json(F.struct(*rows.columns))).alias(id_field.name), "*")
+
+
 def read_bike_stations(spark: SparkSession, paths: Paths) -> DataFrame:
     """Quarterly station lists from headed CSV. Their paths must sort by quarter."""
     return read_csv_files(spark, paths, schemas.BIKE_STATIONS)

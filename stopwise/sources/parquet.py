@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from stopwise.functions.clock import Day, in_date_range
-from stopwise.sources.files import exists, grouped_for_writing, leave_marker, matching_paths
+from stopwise.sources.files import WRITERS_PER_DAY, exists, grouped_for_writing, leave_marker, matching_paths
 from stopwise.sources.schemas import TABLES
 
 DAY_PARTITIONS = ["year", "month", "day"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The declared columns of the input table ``<folder>/<name>.parquet``, or of ``<folder>/<name>`` as jobs write it."""
+    """The input table ``<folder>/<name>.parquet``, or ``<folder>/<name>`` as jobs write it."""
     path = f"{folder}/{name}.parquet"
     if not exists(spark, path):
         path = f"{folder}/{name}"
@@ -26,7 +26,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_partitioned(rows: DataFrame, path: str) -> None:
     """Write by year, month and day of ``service_date``, replacing only the days that ``rows`` has."""
     dated = rows.withColumns({part: F.extract(F.lit(part), "service_date") for part in DAY_PARTITIONS})
-    writer = grouped_for_writing(dated, DAY_PARTITIONS).write.partitionBy(*DAY_PARTITIONS)
+    replace_partitions(dated, path, DAY_PARTITIONS)
+
+
+def replace_partitions(rows: DataFrame, path: str, partitions: Sequence[str], writers: int = WRITERS_PER_DAY) -> None:
+    """Write by the columns ``partitions``, replacing only the partitions that ``rows`` has."""
+    writer = grouped_for_writing(rows, partitions, writers).write.partitionBy(*partitions)
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
 

@@ -129,6 +129,32 @@ PLACES = (
     "address string, neighbourhood string, section_name string, stop_alias string"
 )
 ZONES = "zone_id bigint, kind string, zone_name string, section_name string, shape string, density double"
+
+# The headers under which the city publishes its lists of places and of areas, per kind.
+PUBLISHED_PLACES = {
+    "health_unit": {
+        "category": "categoria",
+        "place_name": "nome",
+        "lat": "latitude",
+        "lon": "longitude",
+        "elevation": "elevacao",
+        "address": "endereco",
+        "neighbourhood": "bairro",
+        "section_name": "distrito",
+    },
+    "terminal": {
+        "lon": "LONGITUDE",
+        "lat": "LATITUDE",
+        "place_name": "NOME_MAPA",
+        "neighbourhood": "BAIRRO",
+        "section_name": "REGIONAL",
+    },
+}
+PUBLISHED_ZONES = {
+    "section": {"shape": "WKT", "zone_name": "NOME"},
+    "neighbourhood": {"shape": "WKT", "zone_name": "NOME", "section_name": "NM_REGIONAL"},
+}
+
 BIKE_STATIONS = "station_id bigint, station_name string, lat double, lon double, row_no int"
 BIKE_TRIPS = "trip_id bigint, from_station_id bigint, to_station_id bigint, user_type string, trip_seconds bigint"
 

@@ -77,10 +77,11 @@ class Prefetched:
     """Runs named queries a few at a time in the background, because small Spark jobs mostly wait."""
 
     def __init__(self, queries: Mapping[str, Callable[..., DataFrame]], spark: SparkSession, data_dir: str) -> None:
+        def fetch(name: str) -> pa.Table:
+            return queries[name](spark, data_dir).toArrow()
+
         self._pool = ThreadPoolExecutor(4)
-        self._results = {
-            name: self._pool.submit(lambda query=query: query(spark, data_dir).toArrow()) for name, query in queries.items()
-        }
+        self._results = {name: self._pool.submit(fetch, name) for name in queries}
 
     def __getitem__(self, name: str) -> pa.Table:
         return self._results[name].result()

@@ -22,7 +22,8 @@ def tangle(seed=4):
     """Two pieces and an isolated vertex, with parallel edges and self-links."""
     chance = random.Random(seed)
     large, small = [f"v{n}" for n in range(14)], ["x", "y", "z"]
-    edges = [(chance.choice(large), chance.choice(large)) for _ in range(34)] + [("x", "y"), ("y", "z"), ("x", "y"), ("z", "z")]
+    edges = [(chance.choice(large), chance.choice(large)) for _ in range(34)]
+    edges += [("x", "y"), ("y", "z"), ("x", "y"), ("z", "z")]
     return [*large, *small, "alone"], edges
 
 
@@ -43,7 +44,9 @@ def test_rank_flows_along_a_link_and_parallel_edges_count_once(graph):
 
 
 def test_slices_do_not_affect_each_other(table):
-    edges = table("hour int, src string, dst string, weight long", [(1, "a", "b", 3), (1, "a", "c", 1), (2, "b", "a", 0)])
+    edges = table(
+        "hour int, src string, dst string, weight long", [(1, "a", "b", 3), (1, "a", "c", 1), (2, "b", "a", 0)]
+    )
     scores = {(hour, vertex): score for hour, vertex, score in tuples(rank.temporal_pagerank(edges, ["hour"], 2))}
     expected = {(1, "a"): 0, (1, "b"): 0.75, (1, "c"): 0.25, (2, "a"): 0, (2, "b"): 0}
     assert scores == pytest.approx({key: 0.15 + 0.1275 * share for key, share in expected.items()})
@@ -52,7 +55,8 @@ def test_slices_do_not_affect_each_other(table):
 def test_snapshot_weight_is_events_times_parallel_edges(table):
     day = date(2019, 5, 2)
     visits = table(
-        "service_date date, hour_of_day int, stop_id string, line_code string, vehicle string, ts int, lat int, lon int",
+        "service_date date, hour_of_day int, stop_id string, line_code string, "
+        "vehicle string, ts int, lat int, lon int",
         [(day, 7, "a", line, "V", second, 0, 0) for line, second in [("1", 1), ("1", 1), ("1", 2), ("9", 3)]],
     )
     edges = table("line_code string, from_stop string, to_stop string", [("1", "a", "b"), ("2", "a", "b")])
@@ -81,7 +85,9 @@ def test_sampled_betweenness_is_the_same_however_it_is_searched(graph):
 
 def test_sampled_betweenness_is_close_on_a_large_network(graph):
     network = graph(*street_grid(50))
-    exact, estimate = (dict(tuples(measure(*network))) for measure in (betweenness.betweenness, betweenness.approx_betweenness))
+    exact, estimate = (
+        dict(tuples(measure(*network))) for measure in (betweenness.betweenness, betweenness.approx_betweenness)
+    )
     assert sum(abs(estimate[vertex] - value) for vertex, value in exact.items()) <= 0.2 * sum(exact.values())
     assert all(estimate[vertex] == 0 for vertex, value in exact.items() if value == 0)
 

@@ -19,7 +19,9 @@ def small_graph(table):
         "Line": build.vertex_table("Line", rows),
         "Vehicle": build.vertex_table("Vehicle", rows.where(F.col("vehicle") != "unknown")),
     }
-    return Graph(vertices, {"HAS_VEHICLE": build.edge_table(rows, build.vertex("Line"), build.vertex("Vehicle"), vertices)})
+    return Graph(
+        vertices, {"HAS_VEHICLE": build.edge_table(rows, build.vertex("Line"), build.vertex("Vehicle"), vertices)}
+    )
 
 
 def test_the_calendar_has_leap_days_and_chains_across_parents(table):

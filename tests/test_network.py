@@ -16,7 +16,9 @@ CALLS = "service_date date, line_code string, vehicle string, block_code string,
 
 @pytest.fixture
 def daily_lines(table):
-    listed = table(LINES, [(day, code, "name", None, "red", "N") for code in ("run", "idle") for day in (DAY, NEXT_DAY)])
+    listed = table(
+        LINES, [(day, code, "name", None, "red", "N") for code in ("run", "idle") for day in (DAY, NEXT_DAY)]
+    )
     reporting = table("service_date date, line_code string", [(DAY, "run"), (NEXT_DAY, "run"), (DAY, "unlisted")])
     return network.active_lines(listed, reporting)
 

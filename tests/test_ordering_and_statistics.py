@@ -15,13 +15,17 @@ RENTALS = "from_station_id long, to_station_id long, user_type string, trip_seco
 @pytest.fixture(scope="module")
 def skewed(table):
     chance = random.Random(2)
-    rows = [(chance.choice("aaaabc"), place, chance.choice([None, 1, 1, 2, chance.randrange(99)])) for place in range(400)]
+    rows = [
+        (chance.choice("aaaabc"), place, chance.choice([None, 1, 1, 2, chance.randrange(99)])) for place in range(400)
+    ]
     return table("key string, place int, value int", [*rows, ("single", 0, 5), ("empty", 0, None)])
 
 
 def test_previous_values_equal_a_plain_window(skewed):
     found = ordering.with_previous(skewed, ["key"], ["place"], F.floor(F.col("place") / 7), {"before": "value"})
-    assert_same_rows(found, skewed.withColumn("before", F.lag("value").over(Window.partitionBy("key").orderBy("place"))))
+    assert_same_rows(
+        found, skewed.withColumn("before", F.lag("value").over(Window.partitionBy("key").orderBy("place")))
+    )
 
 
 @pytest.mark.parametrize("block_rows", [None, 7])
@@ -45,7 +49,12 @@ def test_top_rows_break_ties_by_key(table):
     rows = table("id string, score int", [("b", 1), ("a", 1), ("c", 2), ("d", 0)])
     assert tuples(ordering.top_k(rows, [F.desc("score"), "id"], 2), "id") == [("a",), ("c",)]
     marked = ordering.mark_top_k(rows, ["id"], {"high": [F.desc("score")], "low": ["score"]}, 2)
-    assert tuples(marked, "id", "high", "low") == [("a", True, True), ("b", False, False), ("c", True, False), ("d", False, True)]
+    assert tuples(marked, "id", "high", "low") == [
+        ("a", True, True),
+        ("b", False, False),
+        ("c", True, False),
+        ("d", False, True),
+    ]
 
 
 def test_the_earliest_snapshot_wins_even_with_nulls(table):
@@ -63,7 +72,8 @@ def test_profile_of_ties_and_of_columns_without_values(table):
 
 
 def test_profile_of_an_empty_table_still_lists_its_columns(table):
-    assert tuples(statistics.profile(table("n long, word string", [])), "column_name", "value_count") == [("n", 0), ("word", 0)]
+    described = statistics.profile(table("n long, word string", []))
+    assert tuples(described, "column_name", "value_count") == [("n", 0), ("word", 0)]
 
 
 def test_the_longest_rental_falls_into_the_last_bin(table):
@@ -78,7 +88,12 @@ def test_station_heat_map_includes_unused_and_unlisted_stations(table):
         [(1, "renamed", 9.0, 9.0, 1, "q4"), (1, "first", 1.0, 2.0, 7, "q3"), (2, "unused", 3.0, None, 8, "q3")],
     )
     rides = [(1, 1, "Customer", 181), (1, 1, None, 999), (1, 1, "Subscriber", 999), (3, 3, "Customer", 999)]
-    ignored = [(1, 1, "Customer", 180), (1, 1, "Dependent", 999), (1, 2, "Customer", 999), (None, None, "Customer", 999)]
+    ignored = [
+        (1, 1, "Customer", 180),
+        (1, 1, "Dependent", 999),
+        (1, 2, "Customer", 999),
+        (None, None, "Customer", 999),
+    ]
     assert tuples(rentals.station_heat_map(stations, table(RENTALS, rides + ignored))) == [
         (1, "first", 1.0, 2.0, 3, 1, 1, 0.75, 2.0, 2.0),
         (2, "unused", 3.0, None, 0, 0, 0, 0.0, 2.0, 2.0),

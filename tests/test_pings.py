@@ -23,7 +23,9 @@ def track(table):
     """Processed pings of one vehicle from (seconds, metres north) or (seconds, metres north, line)."""
 
     def build(*fixes):
-        rows = [(DAY, line[0] if line else "A", "V", at(s), north * DEGREES_PER_METRE, 1.0) for s, north, *line in fixes]
+        rows = [
+            (DAY, line[0] if line else "A", "V", at(s), north * DEGREES_PER_METRE, 1.0) for s, north, *line in fixes
+        ]
         return pings.process_pings(table(TYPED, rows))
 
     return build
@@ -39,10 +41,13 @@ def test_each_kind_of_bad_row_is_named(table):
     bad_times += ["02/05/2019 24:00:00", "02/05/2019 06:00:60", "02/05/2019 06:00:00\n", "2019-05-02 06:00:00"]
     cases += [({"ping_time": value}, "bad_time") for value in bad_times]
     bad_latitudes = [None, "", "-20,5", "NaN", "1e1", "+20", "20.", ".5", "90.1", "-20.5\n", "\t-20.5"]
-    cases += [({"lat": value}, "bad_position") for value in bad_latitudes] + [({"lat": "-0.0", "lon": "0"}, "bad_position")]
+    cases += [({"lat": value}, "bad_position") for value in bad_latitudes]
+    cases += [({"lat": "-0.0", "lon": "0"}, "bad_position")]
 
     raw = table(f"{RAW}, case_no int", [(*(good | change).values(), n) for n, (change, _) in enumerate(cases)])
-    assert tuples(pings.check_pings(raw), "case_no", "problem") == [(n, problem) for n, (_, problem) in enumerate(cases)]
+    assert tuples(pings.check_pings(raw), "case_no", "problem") == [
+        (n, problem) for n, (_, problem) in enumerate(cases)
+    ]
 
 
 def test_repeats_are_found_after_typing(table):
@@ -135,6 +140,7 @@ def test_a_hot_track_is_spread_over_tasks(spark):
         F.sin("id").alias("lat"),
         F.cos("id").alias("lon"),
     )
-    shares = pings.ping_kinematics(hot).groupBy(F.spark_partition_id()).agg(F.count("prev_ts").alias("linked")).collect()
+    per_task = pings.ping_kinematics(hot).groupBy(F.spark_partition_id())
+    shares = per_task.agg(F.count("prev_ts").alias("linked")).collect()
     assert sum(row.linked for row in shares) == 172_799
     assert max(row.linked for row in shares) < 172_800 * 0.6

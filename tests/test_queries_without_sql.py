@@ -180,7 +180,9 @@ def test_every_held_out_trip_gets_a_positive_prediction(results, awkward_sql):
 
 def test_trip_model_beats_the_constant_guess_on_held_out_days(spark, medium_dir, tmp_path):
     rows = predict_trip_minutes(spark, medium_dir, str(tmp_path)).collect()
-    earlier = [trip for trip in SqlResults(medium_dir).rows("observed_trips") if str(trip["service_date"]) < "2020-05-07"]
+    earlier = [
+        trip for trip in SqlResults(medium_dir).rows("observed_trips") if str(trip["service_date"]) < "2020-05-07"
+    ]
     constant = statistics.median(trip["minutes"] for trip in earlier)
     model_error = statistics.mean(abs(row.minutes - row.predicted_minutes) for row in rows)
     constant_error = statistics.mean(abs(row.minutes - constant) for row in rows)

@@ -1,10 +1,12 @@
 import json
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from stopwise.jobs.slices import answer_slice_query
+from stopwise.operators.places import locate_places
 from stopwise.operators.zones import parse_zones
 from stopwise.sources import catalog, delimited, feeds, layers, parquet
 from stopwise.sources.schemas import BUS_LINES, GPS_PINGS, feed_named
@@ -18,10 +20,15 @@ def test_feeds_are_read_in_both_spellings_and_layouts_at_any_depth(spark, tmp_pa
     # The cut-off line is made up for the test.
     deep = tmp_path / "2011_11_11_backup" / "a b" / "x=1"
     deep.mkdir(parents=True)
-    (deep / "2020_02_28_linhas.json").write_text('[{"COD": "001", "NOME": " Á ", "cod": "x"}, {"COD": "", "OBS": "?"}]')
+    array = '[{"COD": "001", "NOME": " Á ", "cod": "x"}, {"COD": "", "OBS": "?"}]'
+    (deep / "2020_02_28_linhas.json").write_text(array)
     (tmp_path / "2020_02_29_linhas.json").write_text('{"LINE_CODE": "2"}\r\n\n{"LINE_CODE": "3", "NO')
     found = feeds.read_feed(spark, str(tmp_path), BUS_LINES)
-    assert tuples(found, "service_date", "line_code", "line_name") == [(DAYS[0], "", None), (DAYS[0], "001", " Á "), (DAYS[1], "2", None)]
+    assert tuples(found, "service_date", "line_code", "line_name") == [
+        (DAYS[0], "", None),
+        (DAYS[0], "001", " Á "),
+        (DAYS[1], "2", None),
+    ]
     assert found.count() == 3
     broken = feeds.read_feed(spark, str(tmp_path), BUS_LINES, keep_broken=True).dropna(subset=["broken_record"])
     assert tuples(broken, "line_code", "broken_record") == [(None, '{"LINE_CODE": "3", "NO')]
@@ -45,7 +52,8 @@ def test_the_manifest_covers_a_chosen_range(table):
 
 @pytest.mark.parametrize("sep", [",", ";"])
 def test_csv_keeps_every_value(table, tmp_path, sep):
-    texts = [None, "", " ", " a ", '"', '""', 'a"b', "a,b;c", "\\", '\\"', "\\N", "null", "a\nb", "a\r\nb", "\r", "#", "007", "é😀"]
+    texts = [None, "", " ", " a ", '"', '""', 'a"b', "a,b;c", "\\", '\\"']
+    texts += ["\\N", "null", "a\nb", "a\r\nb", "\r", "#", "007", "é😀"]
     ts = datetime(2018, 11, 4, 0, 30)
     rows = table("text string, n int, x double, ts timestamp_ntz", [(t, n, n / 7, ts) for n, t in enumerate(texts)])
     rows = rows.union(table("text string, n int, x double, ts timestamp_ntz", [(None, None, None, None)]))
@@ -89,8 +97,11 @@ def test_a_registered_table_finds_later_days_and_reads_only_the_slice(spark, tab
         parquet.write_partitioned(table(DATED, [(day, day.day)]), path)
         catalog.register_table(spark, "dated_values", path)
     # Made up for the test: a file that fails any scan that opens it.
-    (tmp_path / "it's a table" / "year=2020" / "month=3" / "day=1" / "part-unreadable.parquet").write_text("not parquet")
-    query = "SELECT value FROM IDENTIFIER(:pings_table) WHERE array_contains(:years, year) AND array_contains(:months, month)"
+    Path(path, "year=2020", "month=3", "day=1", "part-unreadable.parquet").write_text("not parquet")
+    query = """
+        SELECT value FROM IDENTIFIER(:pings_table)
+        WHERE array_contains(:years, year) AND array_contains(:months, month)
+    """
     answer = answer_slice_query(spark, str(tmp_path / "answer"), [2020], [2], query=query, pings_table="dated_values")
     assert tuples(answer) == [(28,), (29,)]
     spark.sql("DROP TABLE dated_values")
@@ -98,13 +109,19 @@ def test_a_registered_table_finds_later_days_and_reads_only_the_slice(spark, tab
 
 def test_sql_parameters_are_bound_and_not_pasted(spark, table):
     names = table("name string", [("it's",), ("other",)])
-    found = catalog.run_sql(spark, "SELECT name FROM some_names WHERE name = :wanted", {"some_names": names}, wanted="it's")
+    found = catalog.run_sql(
+        spark, "SELECT name FROM some_names WHERE name = :wanted", {"some_names": names}, wanted="it's"
+    )
     assert tuples(found) == [("it's",)]
 
 
 def test_zones_read_alike_from_all_formats(spark, tmp_path):
     geometry = {"type": "Polygon", "coordinates": [[[0, 0], [2.5, 0], [1, 1], [0, 0]]]}
-    feature = {"type": "Feature", "properties": {"zone_id": 7, "kind": "tract", "zone_name": "007"}, "geometry": geometry}
+    feature = {
+        "type": "Feature",
+        "properties": {"zone_id": 7, "kind": "tract", "zone_name": "007"},
+        "geometry": geometry,
+    }
     texts = {
         "csv": 'zone_id,kind,zone_name,section_name,shape,density\r\n7,tract,007,,"POLYGON((0 0,2.5 0,1 1,0 0))",\r\n',
         "geojson": json.dumps({"type": "FeatureCollection", "features": [feature]}, indent=2),
@@ -116,6 +133,17 @@ def test_zones_read_alike_from_all_formats(spark, tmp_path):
         assert tuples(parsed, "zone_id", "zone_name", "points", "max_lon") == [(7, "007", 4, 2.5)]
 
 
+def test_published_lists_are_read_by_their_headers(spark, tmp_path):
+    (tmp_path / "terminals").write_text(
+        "LONGITUDE,LATITUDE,WKT,NOME_MAPA,BAIRRO,REGIONAL\n1,0.5,POINT (1 0.5),T,b,old\n"
+    )
+    (tmp_path / "sections").write_text('WKT,AREA,NOME\n"POLYGON((0 0,2 0,1 1,0 0))",1,SUL\n')
+    terminals = layers.read_published_list(spark, str(tmp_path / "terminals"), "terminal")
+    sections = parse_zones(layers.read_published_list(spark, str(tmp_path / "sections"), "section"))
+    located = locate_places(terminals, sections)
+    assert tuples(located, "kind", "place_name", "neighbourhood", "section_name") == [("terminal", "T", "b", "SUL")]
+
+
 def test_raster_cells_without_data_are_skipped(spark, tmp_path):
     (tmp_path / "heights.xyz").write_text("1 2 -1000\n1 2 -999.5\n1 2 NaN\n1 2\nx y z\n")
     assert tuples(layers.read_xyz(spark, str(tmp_path))) == [(1, 2, -999.5)]

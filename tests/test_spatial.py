@@ -21,7 +21,10 @@ HARD_PLACES = [(-30.4, -20.4, 0.03), (180.0, 10.0, 0.03), (0.0, 90.0, 180.0), (5
 def scatter(seed, per_place):
     chance = random.Random(seed)
     spots = [
-        ((lon + chance.uniform(-spread, spread) + 180) % 360 - 180, max(-90.0, min(90.0, lat + chance.uniform(-0.03, 0.03))))
+        (
+            (lon + chance.uniform(-spread, spread) + 180) % 360 - 180,
+            max(-90.0, min(90.0, lat + chance.uniform(-0.03, 0.03))),
+        )
         for lon, lat, spread in HARD_PLACES
         for _ in range(per_place)
     ]
@@ -58,7 +61,8 @@ def test_distance_join_finds_every_pair_anywhere(table, radius_m):
     expected = [(p, c) for p, *here in points for c, *there in centres if brute_force.metres(*here, *there) < radius_m]
     unlocated = [(-1, None, None)]
     around = spatial.as_centres(table(POINTS, centres + unlocated), F.col("id").alias("centre"))
-    assert tuples(spatial.distance_join(table(POINTS, points + unlocated), around, radius_m), "id", "centre") == expected
+    found = spatial.distance_join(table(POINTS, points + unlocated), around, radius_m)
+    assert tuples(found, "id", "centre") == expected
 
 
 def test_nearest_join_reaches_any_distance_and_keeps_ties(table):
@@ -68,7 +72,9 @@ def test_nearest_join_reaches_any_distance_and_keeps_ties(table):
     for point, *here in points:
         lengths = {centre: brute_force.metres(*here, *there) for centre, *there in centres}
         expected += [(point, centre) for centre, length in lengths.items() if length - min(lengths.values()) <= 0.001]
-    found = spatial.nearest_join(table(POINTS, points), spatial.as_centres(table(POINTS, centres), F.col("id").alias("c")))
+    found = spatial.nearest_join(
+        table(POINTS, points), spatial.as_centres(table(POINTS, centres), F.col("id").alias("c"))
+    )
     assert tuples(found, "id", "c") == expected
 
 
@@ -107,7 +113,9 @@ def test_zones_of_any_size_and_detail_match_ray_casting(table):
     sizes = [(0.0002, 7), (0.01, 2_000), (0.02, 12), (1.0, 40), (60.0, 9)]
     rings = [star(*size) for size in sizes]
     spots = [(-30 + chance.gauss(0, r / 2), -20 + chance.gauss(0, r / 2)) for r, _ in sizes for _ in range(60)]
-    expected = [(p, z) for p, spot in enumerate(spots) for z, ring in enumerate(rings) if brute_force.is_inside(*spot, [ring])]
+    expected = [
+        (p, z) for p, spot in enumerate(spots) for z, ring in enumerate(rings) if brute_force.is_inside(*spot, [ring])
+    ]
     parsed = zones.parse_zones(table(ZONES, [(n, "section", "z", wkt(ring)) for n, ring in enumerate(rings)]))
     points = table(POINTS, [(number, *spot) for number, spot in enumerate(spots)])
     assert tuples(zones.containing_zones(points, parsed), "id", "zone_id") == expected
@@ -134,7 +142,7 @@ def test_terminal_aliases_match_literally_anywhere(table):
 
 def test_labels_are_repaired_only_by_a_single_match(table):
     # The damaged names are made up for the test.
-    official = table("name string", [("REGIONAL PORTÃO",), ("REGIONAL PORTÃO",), ("REGIONAL SUL",), ("REGIONAL SAL",)])
+    official = table("name string", [(f"REGIONAL {name}",) for name in ("PORTÃO", "PORTÃO", "SUL", "SAL")])
     stored = [" port�o ", "S�L", "Portao", None, "REGIONAL SUL", ""]
     repaired = labels.repair_labels(table("id int, label string", enumerate(stored)), "label", official)
     assert [row[1:] for row in tuples(repaired, "id", "candidates", "repaired_name")] == [
@@ -150,4 +158,9 @@ def test_labels_are_repaired_only_by_a_single_match(table):
 def test_the_first_fitting_rule_recodes_a_label(table):
     rows = table("area string, label string", [("a", "old"), ("b", "old"), ("c", "fine"), ("d", None)])
     rules = [Recode("special", where=F.col("area") == "b"), Recode("new", old="old")]
-    assert tuples(labels.recode_labels(rows, "label", rules)) == [("a", "new"), ("b", "special"), ("c", "fine"), ("d", None)]
+    assert tuples(labels.recode_labels(rows, "label", rules)) == [
+        ("a", "new"),
+        ("b", "special"),
+        ("c", "fine"),
+        ("d", None),
+    ]

@@ -49,7 +49,9 @@ def moved(table):
 
 @pytest.fixture
 def endpoints(table):
-    return table(f"{ON_LINE}, direction string, origin_stop string, destination_stop string", [(DAY, "A", "out", "a", "z")])
+    return table(
+        f"{ON_LINE}, direction string, origin_stop string, destination_stop string", [(DAY, "A", "out", "a", "z")]
+    )
 
 
 def test_a_trip_includes_its_start_but_not_its_end(events, scheduled):
@@ -79,7 +81,7 @@ def test_every_stop_of_the_direction_in_range_is_visited(table, events, schedule
         + [(DAY, "A", "out", "nowhere", None, None)],
     )
     found = visits.stop_visits(events("06:10:00"), scheduled(("06:00", "06:35")), stops)
-    assert [(stop, round(metres)) for stop, metres in tuples(found, "stop_id", "distance_m")] == [("edge", 59), ("near", 20)]
+    assert tuples(found, "stop_id", "distance_m") == [("edge", pytest.approx(59)), ("near", pytest.approx(20))]
 
 
 def test_a_trip_runs_from_the_first_origin_time_and_the_fastest_path_from_the_last(visited, moved, endpoints):
@@ -106,7 +108,15 @@ def test_the_earlier_of_two_equally_close_due_times_counts(visited, scheduled, e
 
 
 def test_bunching_counts_other_buses_right_behind(visited):
-    calls = [("06:00", "V"), ("06:04", "V"), ("06:20", "W"), ("06:40", "V"), ("06:40", "X"), ("07:00", "W"), ("07:01", "V")]
+    calls = [
+        ("06:00", "V"),
+        ("06:04", "V"),
+        ("06:20", "W"),
+        ("06:40", "V"),
+        ("06:40", "X"),
+        ("07:00", "W"),
+        ("07:01", "V"),
+    ]
     report = traffic.bus_bunching(traffic.stop_arrivals(visited(*(("a", *call) for call in calls), ("z", "06:00"))))
     assert tuples(report, "stop_id", "arrivals", "min_headway_s", "median_headway_s", "bunched") == [
         ("a", 6, 0, 1200, 2),
@@ -117,13 +127,17 @@ def test_bunching_counts_other_buses_right_behind(visited):
 def test_a_vanished_line_gets_no_loss_figure(table):
     after = date(2020, 5, 7)
     fleets = [(DAY, "gone", 6), (DAY, "grown", 5), (after, "grown", 7), (DAY, "small", 4), (after, "new", 9)]
-    seen = table(f"{ON_LINE}, vehicle string", [(day, line, f"V{n}") for day, line, size in fleets for n in range(size)])
+    seen = table(
+        f"{ON_LINE}, vehicle string", [(day, line, f"V{n}") for day, line, size in fleets for n in range(size)]
+    )
     assert tuples(fleet.fleet_change(seen, DAY, after)) == [("gone", 6, None, None), ("grown", 5, 7, -2)]
 
 
 def test_sketches_count_a_vehicle_seen_on_many_days_once(spark):
     many = spark.range(60_000).selectExpr(
-        "date_add(DATE '2019-05-01', int(id / 20000)) AS service_date", "'a' AS stop_id", "string(id % 30000) AS vehicle"
+        "date_add(DATE '2019-05-01', int(id / 20000)) AS service_date",
+        "'a' AS stop_id",
+        "string(id % 30000) AS vehicle",
     )
     for row in traffic.vehicles_per_period(traffic.daily_vehicle_sketches(many)).collect():
         assert row.visit_days == 3
