@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.clock import Day, as_date, seconds_between
 from stopwise.functions.hexgrid import HexGrid
-from stopwise.operators.hexes import CELL, with_cell
+from stopwise.operators.hexes import CELL
 from stopwise.operators.lines import line_names
 from stopwise.operators.network import LINE_DAY
 from stopwise.operators.ordering import top_k, union_all, with_group_totals, with_row_number
@@ -142,7 +142,7 @@ def area_traffic(moved_to: DataFrame, centres: DataFrame, key: str, radius_m: fl
 
 def speed_heat_map(moved_to: DataFrame, grid: HexGrid) -> DataFrame:
     """Per day and hexagon, the moves with a speed that start there, their vehicles and their mean speed."""
-    placed = with_cell(moved_to.where(F.col("speed_kmh").isNotNull()), grid, "start_lon", "start_lat")
+    placed = grid.with_cell(moved_to.where(F.col("speed_kmh").isNotNull()), "start_lon", "start_lat")
     return placed.groupBy("service_date", *CELL).agg(
         F.count("*").alias("moves"),
         F.count_distinct("vehicle").alias("vehicles"),

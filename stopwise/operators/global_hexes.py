@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.functions.columns import ColumnOrName, as_column, computed_once
+from stopwise.functions.columns import ColumnOrName, as_column, computed_once, finite
 from stopwise.functions.geo import cartesian_m
-from stopwise.functions.hexgrid import nearest_centre
+from stopwise.functions.hexgrid import with_nearest_centre
 
 FINEST_RESOLUTION = 15
 
@@ -58,11 +58,10 @@ HOME_FACES = """
 
 # The digit of a step at 0, 60, ... 300 degrees. The twelve pentagons have no children at 240 degrees:
 # counted anticlockwise from the home face, their five sectors lie at these multiples of 60.
-DIGITS = (4, 6, 2, 3, 1, 5)
+DIGITS = "462315"
 PENTAGON_SECTORS = (3, 5, 0, 1, 2)
 
 OMEGA = cmath.rect(1, 2 * math.pi / 3)
-_STEPS = ((1, 0), (1, 1), (0, 1), (-1, 0), (-1, -1), (0, -1))
 _CORNERS = tuple(2 * OMEGA**turn for turn in range(3))
 _BASE_SPACING = (3 - math.sqrt(5)) / 2
 
@@ -71,30 +70,22 @@ def with_global_cell(points: DataFrame, resolution: int, name: str = "cell") ->
     """Add the id of the cell that holds ``lon``, ``lat`` as a number; null if that is no position on Earth."""
     if not 0 <= resolution <= FINEST_RESOLUTION:
         raise ValueError(f"the resolution must lie between 0 and {FINEST_RESOLUTION}")
-    rows = _on_lattice(points, resolution)
-    a, b = F.col("_a"), F.col("_b")
-    for level in range(resolution, 0, -1):
-        # A lattice is its parent's times 2 - OMEGA at odd levels and times 3 + OMEGA at even ones.
-        omega_mod_7, parent = (2, (3 * a - b, a + 2 * b)) if level & 1 else (4, (2 * a + b, 3 * b - a))
-        step_of = {(da + db * omega_mod_7) % 7: step for step, (da, db) in enumerate(_STEPS)}
-        step = F.get(F.lit([step_of.get(rest) for rest in range(7)]), F.pmod(a + b * omega_mod_7, F.lit(7)).cast("int"))
-        parent_a, parent_b = (F.rint(sevenfold / 7).cast("long") for sevenfold in parent)
-        rows = rows.withColumns({f"_step_{level}": step, "_a": parent_a, "_b": parent_b})
-
-    steps = [F.col(f"_step_{level}") for level in range(1, resolution + 1)]
-    turn = F.get("_turns", F.coalesce(*steps, F.lit(0))).cast("int")
-    cell = F.lit(1 << 59 | resolution << 52 | _unused_digits(resolution)) + F.shiftleft("_base", 45)
-    for level, step in enumerate(steps, start=1):
-        digit = F.zeroifnull(F.get(F.lit(list(DIGITS)), F.pmod(step + turn, F.lit(6))))
-        cell += F.shiftleft(digit.cast("long"), 3 * (FINEST_RESOLUTION - level))
+    positions = points.select(F.struct(*points.columns).alias("point"), "lon", "lat")
+    climbed = _climb(_on_lattice(positions, resolution), resolution)
     # The table has a fixed 320 rows.
-    base_cells = F.broadcast(points.sparkSession.createDataFrame(_base_cells()))
-    return rows.join(base_cells, ["_face", "_a", "_b"], "left").select(*points.columns, cell.alias(name))
+    based = climbed.join(F.broadcast(points.sparkSession.createDataFrame(_base_cells())), ["face", "a", "b"], "left")
+    steps = F.conv(F.col("steps").cast("long"), 10, 8)
+    spelling = F.get("spellings", F.substring(steps, 1, 1).cast("int"))
+    digits = F.conv(F.call_function("translate", steps, F.lit(DIGITS), spelling), 8, 10).cast("long")
+    cell = parent_cell((1 << 59) + F.shiftleft("base", 45) + digits, resolution)
+    on_earth = (F.abs("point.lat") <= 90) & (F.abs("point.lon") <= 180)
+    return based.select("point.*", F.when(on_earth, cell).alias(name))
 
 
 def parent_cell(cell: ColumnOrName, resolution: int) -> Column:
     """The ancestor of a cell at a coarser ``resolution``."""
-    return as_column(cell).bitwiseAND(~(15 << 52)).bitwiseOR(resolution << 52 | _unused_digits(resolution))
+    unused_digits = (1 << 3 * (FINEST_RESOLUTION - resolution)) - 1
+    return as_column(cell).bitwiseAND(~(15 << 52)).bitwiseOR(resolution << 52 | unused_digits)
 
 
 def cell_text(cell: ColumnOrName) -> Column:
@@ -102,32 +93,42 @@ def cell_text(cell: ColumnOrName) -> Column:
     return F.translate(F.hex(cell), "ABCDEF", "abcdef")
 
 
-def _unused_digits(resolution: int) -> int:
-    return (1 << 3 * (FINEST_RESOLUTION - resolution)) - 1
-
-
 def _on_lattice(points: DataFrame, resolution: int) -> DataFrame:
-    """Add the nearest ``_face`` and the nearest lattice point ``_a``, ``_b`` on it."""
-    on_earth = (F.abs("lat") <= 90) & (F.abs("lon") <= 180)
-    position = {f"_{axis}": F.when(on_earth, metres) for axis, metres in cartesian_m("lon", "lat").items()}
-
-    def along(vector: list) -> Column:
-        return sum(F.col(axis) * component for axis, component in zip(position, vector))
+    """Add the nearest ``face``, and the nearest lattice point ``a``, ``b`` on it."""
+    lon, lat = (F.coalesce(F.when(finite(name), F.col(name)), F.lit(0.0)) for name in ("lon", "lat"))
+    position = cartesian_m(lon, lat)
 
     def along_own(vectors: np.ndarray) -> Column:
-        return along([F.get(F.lit(components), "_face") for components in vectors.T.tolist()])
+        products = F.zip_with(F.array(*position), F.get(F.lit(vectors.tolist()), "face"), lambda a, b: a * b)
+        return F.aggregate(products, F.lit(0.0), lambda total, term: total + term)
 
     centres, planes = _face_frames()
-    nearness = [along(centre) for centre in centres.tolist()]
-    face = F.array_position(F.array(*nearness), F.greatest(*nearness)).cast("int") - 1
-    scaled = planes / _BASE_SPACING * 7 ** (resolution // 2) * (2 - OMEGA) ** (resolution & 1)
-    projected = computed_once(
-        computed_once(computed_once(points, **position), _face=face),
-        _east=along_own(scaled.real) / along_own(centres),
-        _north=along_own(scaled.imag / OMEGA.imag) / along_own(centres),
+    heights = (sum(F.col(axis) * part for axis, part in zip(position, centre)) for centre in centres.tolist())
+    faced = computed_once(
+        points.withColumns(position).withColumn("heights", F.array(*heights)),
+        height=F.array_max("heights"),
+        face=F.array_position("heights", F.array_max("heights")).cast("int") - 1,
     )
-    cell = nearest_centre(F.col("_east"), F.col("_north"))
-    return computed_once(projected, _a=cell["q"] + cell["r"], _b=cell["r"])
+    scaled = planes / _BASE_SPACING * 7 ** (resolution // 2) * (2 - OMEGA) ** (resolution & 1)
+    east, north = (along_own(axes) / F.col("height") for axes in (scaled.real, scaled.imag / OMEGA.imag))
+    q, r = (F.coalesce(name, F.lit(0.0)) for name in ("q", "r"))
+    return with_nearest_centre(faced, east, north).withColumns({"a": q + r, "b": r})
+
+
+def _climb(rows: DataFrame, resolution: int) -> DataFrame:
+    """Replace ``a``, ``b`` by their ancestor at the top, and note the ``steps`` down from it as octal digits."""
+    a, b, up_a, up_b = map(F.col, ("a", "b", "up_a", "up_b"))
+    rows = rows.withColumn("steps", F.lit(0.0))
+    for level in range(resolution, 0, -1):
+        # A lattice is its parent's times 2 - OMEGA at odd levels and times 3 + OMEGA at even ones.
+        m, n = (2, -1) if level & 1 else (3, 1)
+        parent = {"up_a": F.rint((a * (m - n) + b * n) * (1 / 7)), "up_b": F.rint((b * m - a * n) * (1 / 7))}
+        step_a, step_b = a - (up_a * m - up_b * n), b - (up_a * n + up_b * (m - n))
+        code = 4 * step_a + 2 * step_b
+        digit = F.when(code < 0, code + 7).otherwise(code)
+        noted = F.col("steps") + digit * 8.0 ** (FINEST_RESOLUTION - level)
+        rows = rows.withColumns(parent).withColumns({"a": up_a, "b": up_b, "steps": noted})
+    return rows
 
 
 @cache
@@ -142,10 +143,10 @@ def _face_frames() -> tuple[np.ndarray, np.ndarray]:
 
 @cache
 def _base_cells() -> pa.Table:
-    """Per face and top-level lattice point on or just beside it: the base cell, and how to turn its digits.
+    """Per face and top-level lattice point on or just beside it: the base cell, and how to spell its digits.
 
-    ``_turns`` lists the sixths of a circle to turn by for each direction of the first step. Only at
-    a pentagon does that direction matter.
+    Steps are turned from the face's axes to those of the cell's home face. ``spellings`` says what
+    ``DIGITS`` become, for each value of the first digit other than 0, which matters only at a pentagon.
     """
     centres, planes = _face_frames()
     lattice = {(a, b): a + b * OMEGA for a, b in product(range(-2, 3), repeat=2)}
@@ -185,5 +186,7 @@ def _base_cells() -> pa.Table:
         is_pentagon = any(cmath.isclose(spot, corner) for corner in _CORNERS)
         if is_pentagon or abs(spot) < 1.9:
             turns = pentagon_turns(face, homes[base], base) if is_pentagon else hexagon_turns(face, homes[base])
-            rows.append({"_face": face, "_a": a, "_b": b, "_base": base, "_turns": turns})
+            turned = {first: DIGITS[turn:] + DIGITS[:turn] for first, turn in zip(DIGITS, turns)}
+            spellings = [turned.get(str(first), DIGITS) for first in range(7)]
+            rows.append({"face": face, "a": float(a), "b": float(b), "base": base, "spellings": spellings})
     return pa.Table.from_pylist(rows)

@@ -66,7 +66,9 @@ def _links_by_piece(edges: DataFrame, pieces: DataFrame) -> DataFrame:
 
 
 def _total(vertices: DataFrame, credits: DataFrame) -> DataFrame:
-    summed = vertices.join(credits.groupBy("id").agg(F.sum("credit").alias("credit")), "id", "left")
+    # Decimals add up to the same total in any order, so a rerun gives the very same numbers.
+    credit = F.sum(F.col("credit").cast("decimal(36, 14)")).cast("double").alias("credit")
+    summed = vertices.join(credits.groupBy("id").agg(credit), "id", "left")
     return summed.select("id", (F.zeroifnull("credit") * F.col("scale")).alias("betweenness"))
 
 

@@ -7,7 +7,6 @@ balls. What a ball gains in hop ``h`` lies exactly ``h`` hops away, so no table
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from stopwise.workspace import LoopState, materialize
 BALL_SKETCH_BITS = 11
 
 _WORD_BITS = 64
-_WORDS = [f"word_{place}" for place in range(4)]
+_WORDS = [f"word_{place}" for place in range(8)]
 
 
 def closeness(vertices: DataFrame, edges: DataFrame, locality: ColumnOrName = "id") -> DataFrame:
@@ -30,7 +29,7 @@ def closeness(vertices: DataFrame, edges: DataFrame, locality: ColumnOrName = "i
     the hops, divided by the number of other vertices (Marchiori and Latora, 2000). All are 0 for a
     vertex that reaches nothing.
 
-    Balls are exact bit sets, cut into rows of 256 members (Then et al., 2014). Members share a row in
+    Balls are exact bit sets, cut into rows of 512 members (Then et al., 2014). Members share a row in
     the order of ``locality``, so a key that keeps connected vertices together keeps the rows few. The
     work still grows with the square of the largest piece; beyond that, use ``approx_harmonic``.
     """
@@ -70,35 +69,35 @@ def approx_harmonic(vertices: DataFrame, edges: DataFrame, bits: int = BALL_SKET
 def _grow(
     balls: DataFrame, edges: DataFrame, parts: Sequence[str], unions: Mapping[str, Column], size: Column
 ) -> DataFrame:
-    """Grow all balls until none gains a member, adding up the gains of each row."""
-    near = materialize(neighbourhoods(edges).withColumnRenamed("src", "id"), "neighbourhoods")
+    """Grow all balls until none gains a member, adding up the gains of each row.
+
+    Only a row that has just grown is sent to its neighbours. The others pass through the outer join.
+    """
+    near = neighbourhoods(edges).withColumnRenamed("src", "id").withColumn("grew", F.lit(True))
+    near = materialize(near, "neighbourhoods")
     zero = F.lit(0).cast("long")
     tallies = {"members": size, "reached": zero, "total_hops": zero, "nearness": F.lit(0.0)}
+    receiver = F.coalesce("dst", "id")
     merged = [union.alias(name) for name, union in unions.items()]
-    merged += [F.max(F.when(F.col("id") == F.col("dst"), F.col(name)).otherwise(0)).alias(name) for name in tallies]
-    gain = F.col("gain")
+    merged += [F.max(F.when(receiver == F.col("id"), F.col(name)).otherwise(0)).alias(name) for name in tallies]
+    # The hop is counted in a column and not as a literal, so that every hop runs the same compiled code.
+    merged.append((F.max("hop") + 1).alias("hop"))
+    gain, hop = F.col("gain"), F.col("hop")
+    updated = {
+        "grew": gain > 0,
+        "members": F.col("members") + gain,
+        "reached": F.col("reached") + gain,
+        "total_hops": F.col("total_hops") + gain * hop,
+        "nearness": F.col("nearness") + gain / hop,
+    }
 
     state = LoopState("balls")
-    balls = balls.withColumns(tallies)
-    for hop in count(1):
-        balls = (
-            balls.join(near, "id")
-            .groupBy(F.col("dst").alias("id"), *parts)
-            .agg(*merged)
-            .withColumn("gain", F.greatest(size - F.col("members"), F.lit(0)))
-            .withColumns(
-                {
-                    "members": F.col("members") + gain,
-                    "reached": F.col("reached") + gain,
-                    "total_hops": F.col("total_hops") + gain * hop,
-                    "nearness": F.col("nearness") + gain / hop,
-                }
-            )
-        )
-        if hop % HOPS_PER_JOB == 0:
-            balls = state.save(balls)
-            if balls.where(gain > 0).isEmpty():
-                break
+    balls = balls.withColumns({**tallies, "hop": F.lit(0), "grew": F.lit(True)})
+    while not balls.where("grew").isEmpty():
+        for _ in range(HOPS_PER_JOB):
+            united = balls.join(near, ["id", "grew"], "left").groupBy(receiver.alias("id"), *parts).agg(*merged)
+            balls = united.withColumn("gain", F.greatest(size - F.col("members"), zero)).withColumns(updated)
+        balls = state.save(balls)
     return balls
 
 

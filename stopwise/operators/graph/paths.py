@@ -2,63 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.operators.graph.links import both_ways, connected_pieces
 from stopwise.operators.pings import TRACK
+from stopwise.operators.spatial import TIE_M
 from stopwise.workspace import LoopState, materialize
 
-_RELAXATIONS_PER_JOB = 4
+_RELAXATIONS_PER_JOB = 3
 
 
 def shortest_distances(edges: DataFrame, pairs: DataFrame, directed: bool = False) -> DataFrame:
     """The rows of ``pairs`` whose ``target`` can be reached from their ``source``, with the least total ``cost``.
 
-    ``edges`` has a ``length`` that is never negative. All sources are searched together, and only
-    costs that have just improved are passed on (Bellman-Ford). Once a source has reached all its
-    targets, it forgets whatever lies beyond the farthest of them, so a search for nearby targets
-    stays local in a large graph.
+    ``edges`` has a ``length`` that is never negative.
     """
-    vertices = edges.select(F.explode(F.array("src", "dst")).alias("id")).union(pairs.select("source")).distinct()
-    stays = vertices.select("id", F.col("id").alias("dst"), F.lit(0.0).alias("length"))
-    moves = (edges if directed else both_ways(edges)).select(F.col("src").alias("id"), "dst", "length")
-    steps = moves.unionByName(stays).groupBy("id", "dst").agg(F.min("length").alias("length"))
-    steps = materialize(steps.withColumn("improved", F.lit(True)), "route-steps")
-
-    # A target in another piece would never be reached, and would keep its source searching everywhere.
-    pieces = connected_pieces(steps.select("id").distinct(), steps.select(F.col("id").alias("src"), "dst"))
-    connected = pairs.join(pieces.toDF("source", "piece"), "source").join(
-        pieces.toDF("target", "piece"), ["target", "piece"]
-    )
-    wanted = materialize(connected.select(*pairs.columns).withColumn("id", F.col("target")), "route-pairs")
+    targets = pairs.withColumnRenamed("source", "search")
+    sources = targets.select("search", F.col("search").alias("source")).distinct()
+    return _search(edges, sources, targets, directed, tolerance=None).select(*pairs.columns, "cost")
 
-    state = LoopState("route-costs")
-    costs = wanted.select("source").distinct().withColumns(
-        {"id": F.col("source"), "cost": F.lit(0.0), "improved": F.lit(True), "horizon": F.lit(float("inf"))}
-    )
-    while True:
-        for _ in range(_RELAXATIONS_PER_JOB):
-            costs = _relax(costs, steps)
-        costs = state.save(costs.drop("horizon"))
-        found = wanted.join(costs, ["source", "id"], "left")
-        if costs.where("improved").isEmpty():
-            return found.where(F.col("cost").isNotNull()).select(*pairs.columns, "cost")
-        horizons = found.groupBy("source").agg(F.max(F.coalesce("cost", F.lit(float("inf")))).alias("horizon"))
-        costs = costs.join(horizons, "source")
 
+def nearest_sources(
+    edges: DataFrame, sources: DataFrame, targets: DataFrame, directed: bool = False, tolerance: float = 0.0
+) -> DataFrame:
+    """Each reachable ``target`` with the closest ``source`` of the same ``search``, its ``cost``, and its ties.
 
-def _relax(costs: DataFrame, steps: DataFrame) -> DataFrame:
-    """One more hop. Costs that did not improve match no step, and pass through the outer join as they are."""
-    arrival = F.coalesce("dst", "id")
-    offer = F.col("cost") + F.zeroifnull("length")
-    known = F.min(F.when(arrival == F.col("id"), offer))
-    return (
-        costs.join(steps, ["id", "improved"], "left")
-        .where(offer <= F.col("horizon"))
-        .groupBy("source", "horizon", arrival.alias("id"))
-        .agg(F.min(offer).alias("cost"), (~F.min(offer).eqNullSafe(known)).alias("improved"))
-    )
+    The sources of one search compete for every vertex on the way, so no table of all their pairs with
+    the targets ever exists.
+    """
+    return _search(edges, sources, targets, directed, tolerance)
 
 
 def network_distance(
@@ -69,19 +42,23 @@ def network_distance(
     A path may leave the section and pass other places. With ``directed``, buses are ridden only
     their way and a walk only leads from a stop to a place. Unreachable pairs give no row.
     """
-
-    def stop(column: str):
-        return F.concat(F.lit("stop "), column)
-
-    place = F.concat(F.lit("place "), F.col("place_id").cast("string"))
-    # There are fewer places than stops, so the search starts at the places and runs against the edges.
-    rides = next_stop.select(stop("to_stop"), stop("from_stop"), "metres")
-    edges = rides.union(walks.select(place, stop("stop_id"), "metres")).toDF("src", "dst", "length")
     pairs = stops.select("stop_id", "section_id").join(units.select("place_id", "section_id"), "section_id")
-    found = shortest_distances(edges, pairs.withColumns({"source": place, "target": stop("stop_id")}), directed)
+    named = pairs.withColumns({"source": _place(), "target": _stop()})
+    found = shortest_distances(_ways_from_places(next_stop, walks), named, directed)
     return found.select("stop_id", "place_id", "section_id", F.col("cost").alias("metres"))
 
 
+def nearest_poi_by_network(
+    stops: DataFrame, units: DataFrame, next_stop: DataFrame, walks: DataFrame, directed: bool = False
+) -> DataFrame:
+    """The smallest ``network_distance`` of each bus stop and its ties, found without computing the others."""
+    section = F.col("section_id").alias("search")
+    sources = units.select(section, _place().alias("source"), "place_id")
+    targets = stops.select(section, _stop().alias("target"), "stop_id")
+    found = nearest_sources(_ways_from_places(next_stop, walks), sources, targets, directed, TIE_M)
+    return found.join(sources, ["search", "source"]).select("stop_id", "place_id", F.col("cost").alias("metres"))
+
+
 def earliest_arrivals(visits: DataFrame, departures: DataFrame) -> DataFrame:
     """The earliest ``arrival_ts`` per day at every stop that a rider can reach on the buses that ran.
 
@@ -102,3 +79,70 @@ def earliest_arrivals(visits: DataFrame, departures: DataFrame) -> DataFrame:
         improved = ~F.min("ts").eqNullSafe(F.min("known_ts"))
         reached = state.save(compared.agg(F.min("ts").alias("arrival_ts"), improved.alias("improved")))
     return reached.drop("improved")
+
+
+def _stop(column: str = "stop_id") -> Column:
+    return F.concat(F.lit("stop "), column)
+
+
+def _place() -> Column:
+    return F.concat(F.lit("place "), F.col("place_id").cast("string"))
+
+
+def _ways_from_places(next_stop: DataFrame, walks: DataFrame) -> DataFrame:
+    """There are fewer places than stops, so searches start at the places and run against the edges."""
+    rides = next_stop.select(_stop("to_stop"), _stop("from_stop"), "metres")
+    return rides.union(walks.select(_place(), _stop(), "metres")).toDF("src", "dst", "length")
+
+
+def _search(
+    edges: DataFrame, sources: DataFrame, targets: DataFrame, directed: bool, tolerance: float | None
+) -> DataFrame:
+    """Run all searches together, passing on only the costs that have just improved (Bellman-Ford).
+
+    Once a search has reached all its targets, it forgets whatever lies beyond the farthest of them,
+    its *horizon*. A search for nearby targets therefore stays local in a large graph.
+    """
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("id")).union(sources.select("source"))
+    stays = ends.select("id", F.col("id").alias("dst"), F.lit(0.0).alias("length"))
+    moves = (edges if directed else both_ways(edges)).select(F.col("src").alias("id"), "dst", "length")
+    steps = moves.unionByName(stays).groupBy("id", "dst").agg(F.min("length").alias("length"))
+    steps = materialize(steps.withColumn("improved", F.lit(True)), "route-steps")
+
+    # A target in another piece would never be reached, and would keep its search from ever getting a horizon.
+    pieces = connected_pieces(steps.select("id").distinct(), steps.select(F.col("id").alias("src"), "dst"))
+    seeds = sources.select("search", "source", F.col("source").alias("id"))
+    located = targets.withColumn("id", F.col("target")).join(pieces, "id")
+    wanted = materialize(located.join(seeds.join(pieces, "id"), ["search", "piece"], "left_semi"), "route-targets")
+
+    unbounded = F.lit(float("inf"))
+    state = LoopState("route-costs")
+    costs = seeds.join(wanted, "search", "left_semi").withColumns(
+        {"cost": F.lit(0.0), "improved": F.lit(True), "horizon": unbounded}
+    )
+    while True:
+        for _ in range(_RELAXATIONS_PER_JOB):
+            costs = _relax(costs, steps, tolerance)
+        costs = state.save(costs.drop("horizon"))
+        if costs.where("improved").isEmpty():
+            return wanted.join(costs, ["search", "id"]).select(*targets.columns, "source", "cost")
+        farthest = F.max(F.coalesce("cost", unbounded)) + (tolerance or 0.0)
+        horizons = wanted.join(costs, ["search", "id"], "left").groupBy("search").agg(farthest.alias("horizon"))
+        costs = costs.join(horizons, "search")
+
+
+def _relax(costs: DataFrame, steps: DataFrame, tolerance: float | None) -> DataFrame:
+    """One more hop. Costs that did not improve match no step, and pass through the outer join as they are."""
+    arrival = F.coalesce("dst", "id")
+    offer = F.col("cost") + F.zeroifnull("length")
+    known = F.min(F.when(arrival == F.col("id"), offer))
+    relaxed = (
+        costs.join(steps, ["id", "improved"], "left")
+        .where(offer <= F.col("horizon"))
+        .groupBy("search", "source", "horizon", arrival.alias("id"))
+        .agg(F.min(offer).alias("cost"), (~F.min(offer).eqNullSafe(known)).alias("improved"))
+    )
+    if tolerance is None:
+        return relaxed
+    behind = F.col("cost") - F.min("cost").over(Window.partitionBy("id", "search"))
+    return relaxed.withColumn("behind", behind).where(F.col("behind") <= tolerance).drop("behind")

@@ -41,9 +41,7 @@ class TripTimeModel:
         rows = materialize(rows, "training")
         factors = []
         for keys in EFFECTS:
-            trust = F.count("*") / (F.count("*") + PRIOR_TRIPS) if keys else 1
-            effect = (F.percentile_approx("rest", 0.5) * trust).alias("effect")
-            factors.append(materialize(rows.groupBy(*keys).agg(effect), "factor"))
+            factors.append(materialize(_median_effect(rows, keys), "factor"))
             rows = _with_effect(rows, factors[-1]).withColumn("rest", F.col("rest") - F.col("effect")).drop("effect")
         return cls(tuple(factors))
 
@@ -95,6 +93,14 @@ def _with_features(trips: DataFrame, line_stops: DataFrame) -> DataFrame:
     return trips.join(sizes, ROUTE, "left").fillna(1, ["route_stops"]).withColumn("hour_of_day", F.hour("start_ts"))
 
 
+def _median_effect(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    medians = column_quantile(rows, {"effect": "rest"}, 0.5, keys)
+    if not keys:
+        return medians
+    trust = rows.groupBy(*keys).agg((F.count("*") / (F.count("*") + PRIOR_TRIPS)).alias("trust"))
+    return medians.join(trust, list(keys)).select(*keys, (F.col("effect") * F.col("trust")).alias("effect"))
+
+
 def _with_effect(rows: DataFrame, factor: DataFrame) -> DataFrame:
     keys = [name for name in factor.columns if name != "effect"]
     return rows.join(factor, keys, "left").fillna(0.0, ["effect"]) if keys else with_single_row(rows, factor)

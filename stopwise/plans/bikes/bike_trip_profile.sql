@@ -8,7 +8,8 @@ WITH numbers AS (
     GROUP BY ALL
 ), measured AS (
     SELECT column_name, count(v) AS value_count, avg(v) AS mean_value, stddev_samp(v) AS std_value, min(v) AS min_value,
-           quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max_value
+           quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
+               max(v) AS max_value
     FROM numbers GROUP BY column_name
     UNION ALL BY NAME
     SELECT column_name, sum(copies)::BIGINT AS value_count, nullif(count(v), 0) AS distinct_count,

@@ -1,7 +1,8 @@
 -- uses: next_stop_edges
 WITH RECURSIVE shares AS MATERIALIZED (
     SELECT from_stop, to_stop,
-           1 / (count(*) OVER (PARTITION BY from_stop) + count(*) OVER () / (SELECT count(*) FROM stop_registry)) AS share
+           1 / (count(*) OVER (PARTITION BY from_stop) + count(*) OVER () / (SELECT count(*) FROM stop_registry))
+               AS share
     FROM (SELECT DISTINCT from_stop, to_stop FROM next_stop_edges)
     UNION ALL SELECT stop_id, stop_id, 0 FROM stop_registry
 ), scores(step, stop_id, score) AS (

@@ -1,5 +1,6 @@
 WITH judged AS (
-    SELECT strptime(file_name[:10], '%Y_%m_%d')::DATE AS service_date, try_strptime(ping_time, '%d/%m/%Y %H:%M:%S') AS ts,
+    SELECT strptime(file_name[:10], '%Y_%m_%d')::DATE AS service_date,
+           try_strptime(ping_time, '%d/%m/%Y %H:%M:%S') AS ts,
            TRY_CAST(trim(lat, ' ') AS DOUBLE) AS y, TRY_CAST(trim(lon, ' ') AS DOUBLE) AS x,
            CASE WHEN coalesce(line_code, '') = '' THEN 'no_line'
                 WHEN coalesce(vehicle, '') = '' THEN 'no_vehicle'

@@ -1,6 +1,7 @@
 -- uses: moved_to_edges
 WITH projected AS MATERIALIZED (
-    SELECT row_number() OVER () AS point, service_date, vehicle, speed_kmh, 104000 * start_lon AS x, 111000 * start_lat AS y
+    SELECT row_number() OVER () AS point, service_date, vehicle, speed_kmh, 104000 * start_lon AS x,
+           111000 * start_lat AS y
     FROM moved_to_edges WHERE speed_kmh IS NOT NULL
 ), nearest AS (
     SELECT *, floor(y / 262.5)::BIGINT + dr AS r, floor(x / (sqrt(3) * 175) - r / 2)::BIGINT + dq AS q

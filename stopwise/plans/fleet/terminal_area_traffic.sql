@@ -1,6 +1,7 @@
 -- uses: moved_to_edges, typed_places
 WITH near AS (
-    SELECT place_id, service_date, hour(start_ts)::INTEGER AS hour_of_day, vehicle, round(speed_kmh * 100)::BIGINT AS hundredths
+    SELECT place_id, service_date, hour(start_ts)::INTEGER AS hour_of_day, vehicle,
+           round(speed_kmh * 100)::BIGINT AS hundredths
     FROM (SELECT *, start_lat AS lat, start_lon AS lon FROM moved_to_edges) m
     JOIN typed_places p ON m.lat BETWEEN p.lat - 0.014 AND p.lat + 0.014
     WHERE kind = 'terminal' AND 12742000 * asin(sqrt(pow(sin(radians(p.lat - m.lat) / 2), 2)

@@ -6,7 +6,8 @@ WITH extremes AS (
     SELECT 'fewest', * FROM pings_per_vehicle
     QUALIFY row_number() OVER (PARTITION BY service_date ORDER BY ping_times, line_code, vehicle) = 1
 )
-SELECT service_date, extreme, (row_number() OVER trace)::INTEGER AS recency, line_code, line_name, vehicle, ts, lat, lon,
+SELECT service_date, extreme, (row_number() OVER trace)::INTEGER AS recency, line_code, line_name, vehicle, ts, lat,
+       lon,
        date_diff('second', lead(ts) OVER trace, ts) AS gap_s
 FROM extremes
 JOIN trusted_pings USING (service_date, line_code, vehicle)

@@ -2,7 +2,8 @@
 WITH named(edge_type, src_label, src_id, dst_label, dst_id, qualifier) AS (
     SELECT 'EXISTS_STOP', 'Hour', strftime(ts, '%Y-%m-%d %H'), 'StopEvent', concat_ws('|', line_code, vehicle, ts), ''
     FROM stop_events
-    UNION SELECT 'STOPPED_AT', 'Vehicle', vehicle, 'StopEvent', concat_ws('|', line_code, vehicle, ts), '' FROM stop_events
+    UNION SELECT 'STOPPED_AT', 'Vehicle', vehicle, 'StopEvent', concat_ws('|', line_code, vehicle, ts), ''
+        FROM stop_events
     UNION SELECT 'HAS_VEHICLE', 'Line', line_code, 'Vehicle', vehicle, '' FROM stop_events
     UNION SELECT 'EVENT_STOP', 'StopEvent', concat_ws('|', line_code, vehicle, ts), 'BusStop', stop_id, direction
           FROM stop_visits

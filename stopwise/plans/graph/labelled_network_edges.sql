@@ -10,7 +10,8 @@ WITH schedules AS (
     UNION SELECT 'ENDS_ON_POINT', 'Direction', line_code || '|' || direction, 'BusStop', destination_stop, ''
           FROM route_endpoints
     UNION SELECT 'HAS_BUS_STOP', 'Direction', line_code || '|' || direction, 'BusStop', stop_id, '' FROM line_stops
-    UNION SELECT 'NEXT_STOP', 'BusStop', from_stop, 'BusStop', to_stop, line_code || '|' || direction FROM next_stop_edges
+    UNION SELECT 'NEXT_STOP', 'BusStop', from_stop, 'BusStop', to_stop, line_code || '|' || direction
+        FROM next_stop_edges
     UNION SELECT 'HAS_SCHEDULE_AT', 'Direction', line_code || '|' || direction, 'Schedule', id, '' FROM schedules
     UNION SELECT 'HAS_VEHICLE_SCHEDULED', 'Schedule', id, 'Vehicle', vehicle, '' FROM schedules
 )

@@ -1,7 +1,8 @@
 -- uses: zone_borders, checked_zones
 WITH cell_rows AS (
     SELECT *, 175 / sqrt(7) AS e,
-           unnest(generate_series(floor(min_lat * 111000 / (1.5 * e))::BIGINT, ceil(max_lat * 111000 / (1.5 * e))::BIGINT)) AS r
+           unnest(generate_series(floor(min_lat * 111000 / (1.5 * e))::BIGINT,
+               ceil(max_lat * 111000 / (1.5 * e))::BIGINT)) AS r
     FROM checked_zones WHERE is_valid AND kind = 'tract'
 ), cells AS (
     SELECT zone_id, e, r, unnest(generate_series(floor(min_lon * 104000 / (sqrt(3) * e) - r / 2)::BIGINT,

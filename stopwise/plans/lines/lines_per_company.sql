@@ -10,6 +10,7 @@ UNION ALL
 SELECT 'category', service_date, company, category, count(DISTINCT line_code)
 FROM operated
 JOIN (SELECT DISTINCT category_code, category FROM itinerary_sections) USING (category_code)
-JOIN (SELECT strptime(file_name[:10], '%Y_%m_%d')::DATE AS service_date, line_code FROM bus_lines) USING (service_date, line_code)
+JOIN (SELECT strptime(file_name[:10], '%Y_%m_%d')::DATE AS service_date, line_code FROM bus_lines)
+    USING (service_date, line_code)
 WHERE category_code <> '' AND category <> ''
 GROUP BY ALL

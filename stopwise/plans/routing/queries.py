@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stopwise.datasets import FOR_VISITS_ON_NETWORK, Datasets
 from stopwise.functions.clock import at_second, due_minute, seconds_between
-from stopwise.operators import places
 from stopwise.operators.graph import links, paths, snapshots
 from stopwise.operators.ordering import top_k, with_single_row
 from stopwise.sources.delimited import publish_csv
@@ -20,7 +19,7 @@ def network_distances(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, directed: bool = False
 ) -> DataFrame:
     """The shortest ride-and-walk distance from each bus stop to every health unit of its section, written as CSV."""
-    distances = _distances(Datasets.in_folder(spark, data_dir, keep=_LOCATED), directed)
+    distances = paths.network_distance(*_ride_and_walk(Datasets.in_folder(spark, data_dir, keep=_LOCATED)), directed)
     return publish_csv(distances, out_dir or new_folder(spark, "network-distances"), sep=";")
 
 
@@ -29,7 +28,7 @@ def nearest_unit_by_network(
 ) -> DataFrame:
     """The health unit of its section that each bus stop reaches by the shortest way, written as CSV."""
     data = Datasets.in_folder(spark, data_dir, keep=_LOCATED)
-    nearest = places.closest_per(_distances(data, directed), ["stop_id"])
+    nearest = paths.nearest_poi_by_network(*_ride_and_walk(data), directed)
     units = data.health_units.select("place_id", "place_name")
     named = nearest.join(data.located_stops, "stop_id").join(units, "place_id")
     report = named.select("stop_id", "place_id", "stop_name", "section_name", "neighbourhood", "place_name", "metres")
@@ -47,7 +46,5 @@ def earliest_arrivals(spark: SparkSession, data_dir: str, leave_at: str = "07:00
     return arrivals.withColumn("travel_s", seconds_between(leaving, "arrival_ts"))
 
 
-def _distances(data: Datasets, directed: bool) -> DataFrame:
-    return paths.network_distance(
-        data.located_stops, data.health_units, data.next_stop_edges, data.walk_edges, directed
-    )
+def _ride_and_walk(data: Datasets) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    return data.located_stops, data.health_units, data.next_stop_edges, data.walk_edges

@@ -8,7 +8,8 @@ WITH files AS (
                || feed || '.json.xz' AS expected_path
     FROM (SELECT DISTINCT depot FROM files),
          unnest(['linhas', 'pontosLinha', 'tabelaLinha', 'tabelaVeiculo', 'trechosItinerarios', 'veiculos']) f(feed),
-         (SELECT unnest(generate_series(min(file_date), max(file_date), INTERVAL 1 DAY))::DATE AS service_date FROM files)
+         (SELECT unnest(generate_series(min(file_date), max(file_date), INTERVAL 1 DAY))::DATE AS service_date
+             FROM files)
 )
 SELECT owed.*, archive_path IS NOT NULL AS is_present, octet_length(payload) AS archive_bytes
 FROM owed LEFT JOIN feed_archives ON archive_path = expected_path

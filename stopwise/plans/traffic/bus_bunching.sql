@@ -8,10 +8,12 @@ WITH arrived AS (
     FROM arrived
     WINDOW queue AS (PARTITION BY service_date, line_code, direction, stop_id ORDER BY ts, vehicle)
 )
-SELECT service_date, line_code, direction, stop_id, count(*) AS arrivals, min(headway) AS min_headway_s, median_headway_s,
+SELECT service_date, line_code, direction, stop_id, count(*) AS arrivals, min(headway) AS min_headway_s,
+       median_headway_s,
        count(*) FILTER (ahead <> vehicle AND headway < median_headway_s / 4) AS bunched
 FROM (
-    SELECT *, median(headway::DOUBLE) OVER (PARTITION BY service_date, line_code, direction, stop_id) AS median_headway_s
+    SELECT *, median(headway::DOUBLE) OVER (PARTITION BY service_date, line_code, direction, stop_id)
+           AS median_headway_s
     FROM spaced
 )
 GROUP BY ALL

@@ -3,7 +3,8 @@ WITH boards AS (
            count(DISTINCT due_time) AS departures, min(due_time) AS first_time, max(due_time) AS last_time,
            list_sort(list(DISTINCT TRY_CAST(due_time[:2] AS INTEGER) * 60 + TRY_CAST(due_time[4:] AS INTEGER))) AS times
     FROM line_timetable
-    WHERE line_code <> '' AND day_code <> '' AND stop_id <> '' AND regexp_full_match(due_time, '([01]\d|2[0-3]):[0-5]\d')
+    WHERE line_code <> '' AND day_code <> '' AND stop_id <> ''
+        AND regexp_full_match(due_time, '([01]\d|2[0-3]):[0-5]\d')
     GROUP BY ALL
 )
 SELECT * EXCLUDE (times), (times[-1] - times[1]) / nullif(departures - 1, 0) AS mean_wait_minutes,

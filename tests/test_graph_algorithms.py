@@ -146,6 +146,17 @@ def test_shortest_distances_take_long_cheap_detours(table, directed):
     assert {(source, target): cost for source, target, cost in tuples(found)} == pytest.approx(expected)
 
 
+def test_the_nearest_unit_by_network_is_in_the_stops_own_section_and_ties_stay(table):
+    stops = table("stop_id string, section_id long", [("a", 1), ("b", 1), ("c", 2), ("cut off", 1), ("nowhere", None)])
+    units = table("place_id long, section_id long", [(10, 1), (11, 1), (12, 1), (20, 2), (30, None)])
+    rides = table("from_stop string, to_stop string, metres double", [("a", "b", 100.0), ("b", "c", 100.0)])
+    walks = [("a", 10, 50.0), ("a", 11, 50.0005), ("a", 12, 50.002), ("b", 20, 1.0), ("nowhere", 30, 1.0)]
+    network = stops, units, rides, table("stop_id string, place_id long, metres double", walks)
+    either_way = paths.nearest_poi_by_network(*network)
+    assert tuples(either_way, "stop_id", "place_id") == [("a", 10), ("a", 11), ("b", 10), ("b", 11), ("c", 20)]
+    assert tuples(paths.nearest_poi_by_network(*network, directed=True)) == [("a", 10, 50.0), ("a", 11, 50.0005)]
+
+
 def test_a_rider_changes_buses_at_once_but_never_back_in_time(table):
     day = date(2019, 5, 2)
 

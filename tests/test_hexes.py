@@ -24,7 +24,7 @@ def test_a_position_belongs_to_the_nearest_centre(table):
         return min(product(range(-8, 9), repeat=2), key=gap)
 
     unusable = [(-1, None, 0.0), (-2, math.nan, 0.0), (-3, 0.0, math.inf)]
-    found = hexes.with_cell(table("id int, lon double, lat double", spots + unusable), HexGrid())
+    found = HexGrid().with_cell(table("id int, lon double, lat double", spots + unusable))
     assert tuples(found, "id", "q", "r") == [(n, *nearest(lon, lat)) for n, lon, lat in spots]
 
 
