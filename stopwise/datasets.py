@@ -66,9 +66,12 @@ class Datasets:
 
     @classmethod
     def in_folder(
-        cls, spark: SparkSession, data_dir: str, start: Day | None = None, end: Day | None = None, keep: Iterable[
-            str
-        ] = ()
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        start: Day | None = None,
+        end: Day | None = None,
+        keep: Iterable[str] = (),
     ) -> Datasets:
         """The datasets of the Parquet tables in ``data_dir``. Those that a backfill stored there are not rebuilt."""
         data = cls(lambda name: read_table(spark, data_dir, name), start, end, keep)
@@ -102,14 +105,17 @@ class Datasets:
 
     @_dataset
     def valid_pings(self) -> DataFrame:
+        """Typed pings, repeats included."""
         return pings.normalize_pings(self.table("gps_pings")).where(self.in_range)
 
     @_dataset
     def processed_pings(self) -> DataFrame:
+        """Distinct pings with their speed and status."""
         return pings.process_pings(self.valid_pings)
 
     @_dataset
     def stop_events(self) -> DataFrame:
+        """The pings at which a vehicle stood or crawled."""
         return pings.stop_events(self.processed_pings)
 
     @_dataset
@@ -120,22 +126,27 @@ class Datasets:
 
     @_dataset
     def stop_moves(self) -> DataFrame:
+        """From each stop event to the vehicle's next."""
         return moves.stop_to_stop_moves(self.processed_pings)
 
     @_dataset
     def moved_to_edges(self) -> DataFrame:
+        """The moves that stay on one line and take at most twenty minutes."""
         return moves.moved_to_edges(self.processed_pings)
 
     @_dataset
     def daily_lines(self) -> DataFrame:
+        """The listings of lines per day, and whether the line ran."""
         return network.active_lines(self.feed("bus_lines"), self.tracks)
 
     @_dataset
     def line_stops(self) -> DataFrame:
+        """The stops of each direction of the lines that ran."""
         return network.line_stops(self.feed("line_points"), self.daily_lines)
 
     @_dataset
     def route_segments(self) -> DataFrame:
+        """Consecutive stops of each direction, once per listing of its line."""
         return network.route_segments(self.feed("line_points"), self.daily_lines)
 
     @_dataset
@@ -145,30 +156,37 @@ class Datasets:
 
     @_dataset
     def route_endpoints(self) -> DataFrame:
+        """The origin and destination of each direction that ran."""
         return network.route_endpoints(self.feed("line_points"), self.daily_lines)
 
     @_dataset
     def route_paths(self) -> DataFrame:
+        """The stops of each unbroken direction, in order."""
         return network.route_paths(self.feed("line_points"), self.daily_lines)
 
     @_dataset
     def stop_registry(self) -> DataFrame:
+        """Each bus stop once, as it was on its first day."""
         return network.stop_registry(self.line_stops)
 
     @_dataset
     def next_stop_edges(self) -> DataFrame:
+        """The stop network over all days."""
         return network.next_stop_edges(self.active_segments, self.stop_registry)
 
     @_dataset
     def scheduled_trips(self) -> DataFrame:
+        """The end-to-end runs that each vehicle is due to make."""
         return timetable.scheduled_trips(timetable.timetable_legs(self.feed("vehicle_timetable")), self.route_endpoints)
 
     @_dataset
     def vehicle_registry(self) -> DataFrame:
+        """Each vehicle that was seen or scheduled, once."""
         return fleet.vehicle_registry(self.tracks, self.scheduled_trips)
 
     @_dataset
     def stop_visits(self) -> DataFrame:
+        """Stop events matched to the stops of their scheduled direction."""
         return visits.stop_visits(self.stop_events, self.scheduled_trips, self.line_stops)
 
     @_dataset
@@ -180,36 +198,45 @@ class Datasets:
 
     @_dataset
     def observed_trips(self) -> DataFrame:
+        """The runs from origin to destination that really took place."""
         return trips.observed_trips(trips.pair_trip_events(self.end_visits, self.route_endpoints), self.moved_to_edges)
 
     @_dataset
     def hourly_snapshots(self) -> DataFrame:
+        """The stop network of each hour, weighted by its visits."""
         return snapshots.snapshot_graph(self.stop_visits, self.next_stop_edges)
 
     @_dataset
     def calendar_tree(self) -> DataFrame:
+        """The years, months, days and hours that the line feed spans."""
         return calendar.time_tree(self.feed("bus_lines"))
 
     @_dataset
     def parsed_zones(self) -> DataFrame:
+        """All zones, with the outlines of the valid ones."""
         return zones.parse_zones(self.table("zones"))
 
     @_dataset
     def stop_zones(self) -> DataFrame:
+        """The neighbourhood and section of each bus stop."""
         return zones.assign_zone(self.stop_registry, self.parsed_zones, "stop_id")
 
     @_dataset
     def located_stops(self) -> DataFrame:
+        """The stop registry with each stop's zones."""
         return self.stop_registry.join(self.stop_zones, "stop_id")
 
     @_dataset
     def located_places(self) -> DataFrame:
+        """Health units and terminals with their position and zones."""
         return places.locate_places(self.table("places"), self.parsed_zones)
 
     @_dataset
     def health_units(self) -> DataFrame:
+        """The located places that are health units."""
         return self.located_places.where(F.col("kind") == places.HEALTH_UNIT)
 
     @_dataset
     def walk_edges(self) -> DataFrame:
+        """The bus stops and health units within a walk of each other."""
         return places.walk_edges(self.stop_registry, places.typed_places(self.table("places"), places.HEALTH_UNIT))

@@ -65,7 +65,8 @@ class GraphStore:
     def detach_delete(self, label: str | None = None, edge_type: str | None = None) -> Graph:
         """Remove a label's vertices with their edges, or an edge type, from the store, and return what remains.
 
-        Only tables that lose rows are rewritten, and edges before vertices, so no edge ever dangles.
+        Only tables that lose rows are rewritten, and edges before vertices, so no edge ever dangles. If the
+        application dies while a table is being rewritten, import its other rows again.
         """
         stored = self.read()
         remaining = detach_delete(stored, label, edge_type)

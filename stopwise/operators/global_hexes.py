@@ -98,6 +98,7 @@ def _on_lattice(points: DataFrame, resolution: int) -> DataFrame:
     lon, lat = (F.coalesce(F.when(finite(name), F.col(name)), F.lit(0.0)) for name in ("lon", "lat"))
     position = cartesian_m(lon, lat)
 
+    # A lambda ends the generated method here. All in one, it would be too long for the JVM to compile.
     def along_own(vectors: np.ndarray) -> Column:
         products = F.zip_with(F.array(*position), F.get(F.lit(vectors.tolist()), "face"), lambda a, b: a * b)
         return F.aggregate(products, F.lit(0.0), lambda total, term: total + term)
@@ -124,6 +125,7 @@ def _climb(rows: DataFrame, resolution: int) -> DataFrame:
         m, n = (2, -1) if level & 1 else (3, 1)
         parent = {"up_a": F.rint((a * (m - n) + b * n) * (1 / 7)), "up_b": F.rint((b * m - a * n) * (1 / 7))}
         step_a, step_b = a - (up_a * m - up_b * n), b - (up_a * n + up_b * (m - n))
+        # Modulo 7, this is the entry of DIGITS for the step's direction, or 0 for no step.
         code = 4 * step_a + 2 * step_b
         digit = F.when(code < 0, code + 7).otherwise(code)
         noted = F.col("steps") + digit * 8.0 ** (FINEST_RESOLUTION - level)

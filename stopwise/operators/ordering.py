@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopwise.functions.columns import ColumnOrName, as_column, nulls_last
+from stopwise.functions.columns import ColumnOrName, nulls_last
 from stopwise.workspace import materialize
 
 Order = Sequence[ColumnOrName]
@@ -45,9 +45,15 @@ def with_previous(
 
 
 def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Order, amount: ColumnOrName, name: str, block: Column | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    amount: ColumnOrName,
+    name: str,
+    block: Column | None = None,
+    final: str | None = None,
 ) -> DataFrame:
-    """Add the sum of ``amount`` up to and including each row, within non-null ``keys``.
+    """Add the sum of ``amount`` up to and including each row within non-null ``keys``, and the whole sum as ``final``.
 
     ``rows`` is read twice. Without a ``block`` expression, a range partitioning supplies blocks of
     about equal size, and is written down so that both reads see the same blocks.
@@ -57,16 +63,18 @@ def with_running_total(
         blocked = materialize(spread, "ordered")
     else:
         blocked = rows.withColumn("_block", block)
-    amount = as_column(amount)
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        blocked.groupBy(*keys, "_block")
-        .agg(F.sum(amount).alias("_total"))
-        .select(*keys, "_block", F.coalesce(F.sum("_total").over(earlier_blocks), F.lit(0)).alias("_offset"))
+    block_total = F.sum(amount)
+    all_blocks = Window.partitionBy(*keys)
+    earlier_blocks = all_blocks.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocked.groupBy(*keys, "_block").agg(
+        F.zeroifnull(F.sum(block_total).over(earlier_blocks)).alias("_offset"),
+        F.sum(block_total).over(all_blocks).alias("_final"),
     )
     so_far = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.col("_offset") + F.sum(amount).over(so_far)
-    return blocked.join(offsets, [*keys, "_block"]).select(*rows.columns, total.alias(name))
+    totals = [(F.col("_offset") + block_total.over(so_far)).alias(name)]
+    if final:
+        totals.append(F.col("_final").alias(final))
+    return blocked.join(offsets, [*keys, "_block"]).select(*rows.columns, *totals)
 
 
 def with_row_number(

@@ -32,8 +32,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, fractions:
     here the distinct values are counted and then ranked across the cluster.
     """
     counted = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    counted = with_group_totals(materialize(counted, "value-counts"), keys, _n=F.sum("_copies"))
-    ranked = with_running_total(counted, keys, [value], "_copies", "_through")
+    ranked = with_running_total(counted, keys, [value], "_copies", "_through", final="_n")
 
     def quantile(fraction: float) -> Column:
         position = F.lit(Decimal(str(fraction))) * (F.col("_n") - 1)

@@ -73,7 +73,7 @@ def run_side_by_side(spark: SparkSession, job: Callable[[Item], Result], items:
 
 def _write_scratch(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    rows.write.parquet(folder)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
     filesystem, path = locate(spark, folder)
     filesystem.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
