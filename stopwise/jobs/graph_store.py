@@ -99,12 +99,12 @@ class GraphStore:
 def core_vertices(data: Datasets) -> build.Tables:
     """Lines, bus stops, directions, scheduled trips, vehicles, stop events and the calendar."""
     entities = build.entity_vertices(
-        data.daily_lines,
-        data.stop_registry,
-        data.route_endpoints,
-        data.scheduled_trips,
-        data.vehicle_registry,
-        data.stop_events,
+        Line=data.daily_lines,
+        BusStop=data.stop_registry,
+        Direction=data.route_endpoints,
+        Schedule=data.scheduled_trips,
+        Vehicle=data.vehicle_registry,
+        StopEvent=data.stop_events,
     )
     return entities | build.calendar_graph(data.calendar_tree).vertices
 
@@ -174,9 +174,8 @@ def import_graph(
 
 def import_map(data: Datasets, store: GraphStore) -> Graph:
     """Merge zones, places, companies and categories into the store, with the edges that place stops on the map."""
-    core = core_vertices(data)
     vertices = (
-        {label: core[label] for label in ("BusStop", "StopEvent")}
+        build.entity_vertices(BusStop=data.stop_registry, StopEvent=data.stop_events)
         | build.zone_vertices(data.parsed_zones)
         | build.place_vertices(data.located_places)
         | build.code_vertices(lines.dimensions(data.feed("itinerary_sections")))

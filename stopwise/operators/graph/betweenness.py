@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stopwise.operators.graph.links import connected_pieces, simple_links
 from stopwise.operators.ordering import top_k, union_all
 from stopwise.shipping import ship_with_tasks
-from stopwise.workspace import materialize
+from stopwise.workspace import materialize, task_count
 
 ship_with_tasks(__name__)
 
@@ -105,10 +105,7 @@ def _search_in_tasks(links: DataFrame, sources: DataFrame, by_position: bool) ->
             credit += _credits_from(origins[first : first + together], offsets, heads[order], by_position)
         return pd.DataFrame({"id": ids, "credit": credit})
 
-    # Batches are small in bytes but slow to search, so Spark must not merge their partitions.
-    spark = links.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    batches = work.repartition(tasks, *_SEARCH, "batch").groupBy(*_SEARCH, "batch")
+    batches = work.repartition(task_count(links.sparkSession), *_SEARCH, "batch").groupBy(*_SEARCH, "batch")
     return batches.applyInPandas(search_batch, f"id {sources.schema['id'].dataType.simpleString()}, credit double")
 
 

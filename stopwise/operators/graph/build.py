@@ -16,7 +16,7 @@ from stopwise.functions.columns import ColumnOrName, as_column, filled
 from stopwise.functions.geo import wkt_point
 from stopwise.operators.graph.calendar import ID_LENGTHS, calendar_id
 from stopwise.operators.graph.model import EDGE_COLUMNS, VERTEX_COLUMNS, Graph
-from stopwise.operators.network import LINE_ATTRIBUTES
+from stopwise.operators.network import LINE_ATTRIBUTES, STOP_ATTRIBUTES
 from stopwise.operators.ordering import smallest_row
 from stopwise.operators.pings import PING_KEY
 from stopwise.operators.timetable import TRIP_KEY
@@ -39,6 +39,15 @@ VERTEX_KEYS = {
     "Category": ["code"],
 }
 
+# What the vertices of the transit network hold beside their key, and which of it serves as their caption.
+PROPERTIES = {
+    "Line": LINE_ATTRIBUTES,
+    "BusStop": [*STOP_ATTRIBUTES, "wkt"],
+    "Schedule": ["end_time", "end_stop"],
+    "StopEvent": ["lat", "lon"],
+}
+CAPTIONS = {"Line": "line_name", "BusStop": "stop_name"}
+
 # Vertices that belong to one day. They and their edges keep a service_date and are stored by it.
 DAILY_LABELS = ("Schedule", "StopEvent", "Position")
 
@@ -96,22 +105,11 @@ def edge_table(
     return edges.select(*EDGE_COLUMNS, *properties, *day)
 
 
-def entity_vertices(
-    daily_lines: DataFrame,
-    registry: DataFrame,
-    endpoints: DataFrame,
-    trips: DataFrame,
-    vehicles: DataFrame,
-    events: DataFrame,
-) -> Tables:
-    """Lines, bus stops, directions, scheduled trips, vehicles and stop events."""
+def entity_vertices(**sources: DataFrame) -> Tables:
+    """The vertices of each label named as an argument, from the dataset given for it."""
     return {
-        "Line": vertex_table("Line", daily_lines, LINE_ATTRIBUTES, caption="line_name"),
-        "BusStop": vertex_table("BusStop", registry, ["stop_name", "stop_type", "lat", "lon", "wkt"], "stop_name"),
-        "Direction": vertex_table("Direction", endpoints),
-        "Schedule": vertex_table("Schedule", trips, ["end_time", "end_stop"]),
-        "Vehicle": vertex_table("Vehicle", vehicles),
-        "StopEvent": vertex_table("StopEvent", events, ["lat", "lon"]),
+        label: vertex_table(label, rows, PROPERTIES.get(label, ()), CAPTIONS.get(label))
+        for label, rows in sources.items()
     }
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.columns import ColumnOrName, as_column
 from stopwise.operators.ordering import union_all
+from stopwise.workspace import task_count
 
 # The labels from the top down, with the length of their ids: 2020, 2020-02, 2020-02-29, 2020-02-29 07 and so on.
 ID_LENGTHS = {"Year": 4, "Month": 7, "Day": 10, "Hour": 13, "Minute": 16, "Second": 19}
@@ -34,7 +35,7 @@ def time_tree(days: DataFrame, depth: str = "Hour") -> DataFrame:
     for parent, label in zip([None, *labels], labels[: labels.index(depth) + 1]):
         step = F.expr(f"INTERVAL 1 {label}")
         if label == "Minute":
-            nodes = nodes.repartition(days.sparkSession.sparkContext.defaultParallelism)
+            nodes = nodes.repartition(task_count(days.sparkSession))
         if parent:
             numbered = nodes.withColumn("place", F.explode(F.sequence(F.lit(0), per_parent[label] - 1)))
             nodes = numbered.select("last_year", (F.col("start") + step * F.col("place")).alias("start"))

@@ -1,7 +1,7 @@
 """Nested communities by the Louvain method (Blondel et al., 2008), run block by block.
 
 At each level the nodes are cut into blocks of at most ``block_size`` neighbours. Nodes move between
-the communities of their own block, judged with the degrees and the total weight of the whole graph.
+the communities of their own block, weighed by the degrees and the total weight of the whole graph.
 Blocks share no community, so every gain is exact and modularity cannot fall, as it can when all
 nodes move at once. Spark then contracts the communities to the nodes of the next level, whose blocks
 cover wider areas and have their borders elsewhere.

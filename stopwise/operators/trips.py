@@ -1,7 +1,7 @@
 """The trips that vehicles really ran, rebuilt from their visits and moves.
 
-Every window here runs over one row per second of a single track, so no partition can hold more than
-86,400 rows, however much a vehicle reported.
+Visits and moves are reduced to one row per second of a track before they are ordered, so no group can
+hold more than 86,400 rows, however much a vehicle reported.
 """
 
 from __future__ import annotations

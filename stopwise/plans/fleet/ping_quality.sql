@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT strptime(file_name[:10], '%Y_%m_%d')::DATE AS service_date,
            try_strptime(ping_time, '%d/%m/%Y %H:%M:%S') AS ts,
            TRY_CAST(trim(lat, ' ') AS DOUBLE) AS y, TRY_CAST(trim(lon, ' ') AS DOUBLE) AS x,
@@ -12,4 +12,4 @@ WITH judged AS (
     FROM gps_pings
 )
 SELECT service_date, verdict, count(*) AS row_count, count(*) / sum(count(*)) OVER (PARTITION BY service_date) AS share
-FROM judged GROUP BY service_date, verdict
+FROM checked GROUP BY service_date, verdict

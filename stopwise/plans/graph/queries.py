@@ -148,9 +148,9 @@ def graph_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each line ends, and which lines begin at that very stop, found by matching a pattern in the graph."""
+    """The stops where each line ends, whether it begins there again, and how many other lines do."""
     data = Datasets.in_folder(spark, data_dir, keep=["route_endpoints"])
-    vertices = graph_store.core_vertices(data)
+    vertices = build.entity_vertices(Line=data.daily_lines, BusStop=data.stop_registry, Direction=data.route_endpoints)
     graph = Graph(vertices, build.direction_edges(data.route_endpoints, data.line_stops, vertices))
 
     def lines_at_stops(edge_type: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.datasets import FOR_VISITS_ON_NETWORK, Datasets
-from stopwise.functions.clock import at_second, due_minute, seconds_between
+from stopwise.functions.clock import at_second, seconds_between
 from stopwise.operators.graph import links, paths, snapshots
 from stopwise.operators.ordering import top_k, with_single_row
 from stopwise.sources.delimited import publish_csv
@@ -40,7 +42,8 @@ def earliest_arrivals(spark: SparkSession, data_dir: str, leave_at: str = "07:00
     data = Datasets.in_folder(spark, data_dir, keep=[*FOR_VISITS_ON_NETWORK, "stop_visits"])
     degrees = links.degree(snapshots.stop_vertices(data.stop_registry), snapshots.stop_links(data.next_stop_edges))
     hub = top_k(degrees, [F.desc("degree"), "id"], 1).select(F.col("id").alias("stop_id"))
-    leaving = at_second("service_date", due_minute(F.lit(leave_at)) * 60)
+    clock = time.fromisoformat(leave_at)
+    leaving = at_second("service_date", F.lit(clock.hour * 3600 + clock.minute * 60 + clock.second))
     days = data.stop_visits.select("service_date").distinct()
     arrivals = paths.earliest_arrivals(data.stop_visits, with_single_row(days, hub).withColumn("arrival_ts", leaving))
     return arrivals.withColumn("travel_s", seconds_between(leaving, "arrival_ts"))

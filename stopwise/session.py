@@ -11,7 +11,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Feeds compress about tenfold: judge broadcasts by that size, and give even a small file several tasks.
+    # Feeds compress about tenfold: decide broadcasts by that size, and give even a small file several tasks.
     "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     # Graph loops run the same stage many times; this lets them share its compiled code.

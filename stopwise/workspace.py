@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared folder.
+"""Intermediate tables in the cluster's shared folder, and helpers for sharing work out.
 
 Work that is read several times, and the state of every loop, is written there as Parquet. A
 written table survives the loss of any executor, cuts lineage, and tells Spark its true size, so
@@ -71,6 +71,11 @@ def run_side_by_side(spark: SparkSession, job: Callable[[Item], Result], items:
         return [future.result() for future in running]
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to spread work over that is slow for its size, which Spark would otherwise merge into few."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _write_scratch(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
