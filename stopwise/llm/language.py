@@ -46,7 +46,7 @@ def fit_languages(
 ) -> list[Language]:
     """Build one automaton per language of (text, lang), the commonest language first.
 
-    Per language, the ``max_documents`` distinct texts with the lowest hash take turns to give passages to a
+    Per language, up to ``max_documents`` distinct texts with the lowest hash take turns to give passages to a
     sample of at most ``sample_bytes``. An automaton has at most three edges per byte, so the model is bounded
     by these and by ``max_languages``; more languages than that are refused.
 
@@ -58,14 +58,15 @@ def fit_languages(
     sizes = dict(labelled.groupBy("lang").count().limit(max_languages + 1).collect())
     if len(sizes) > max_languages:
         raise ValueError(f"there are more than {max_languages} languages")
+    if not sizes:
+        return []
 
-    # Spark applies the limit within each task before it shuffles, so a dominant language is no hot key.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = labelled.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= max_documents)
-    sample = labelled.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").distinct()
+    # Every language sends about twice the documents that it needs, so a dominant one is no hot key.
+    shares = F.map_from_arrays(F.lit(list(sizes)), F.lit([2 * max_documents / size for size in sizes.values()]))
+    sample = labelled.where(F.col("draw") / 2.0**64 + 0.5 <= shares[F.col("lang")]).distinct()
 
     def build(texts: pa.Table) -> pa.Table:
-        text = _sample_text(texts.sort_by("draw")["text"].combine_chunks(), sample_bytes)
+        text = _sample_text(texts.sort_by("draw")["text"][:max_documents].combine_chunks(), sample_bytes)
         return pa.table({"lang": texts["lang"][:1], "sample_bytes": [len(text)], "edges": [suffix_automaton(text)]})
 
     built = sample.groupBy("lang").applyInArrow(build, "lang string, sample_bytes long, edges binary").collect()
