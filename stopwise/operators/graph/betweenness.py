@@ -1,165 +1,183 @@
 """Betweenness centrality over one-way links of length 1, not normalised (Brandes, 2001).
 
-Betweenness is a sum of one search per source, and a search never leaves its connected piece. So the
-work is shared out by piece and by batch of sources. A piece whose links are counted to be within
-``max_task_links`` is copied to each of its batches and searched inside the task. A larger piece is
-searched with one join per level, so that no task ever holds it.
+Betweenness is a sum of one search per source. The network is cut into tiles of a fixed number of vertices and
+the sources into batches, and a task searches one tile for one batch. Where a link leaves its tile, the task
+sends on how far and by how many paths each source got there, and the next tile replies with what lies beyond.
+This repeats until no message changes. The tiling decides how often that is, never the result.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from stopwise.functions.columns import ColumnOrName, as_column
 from stopwise.operators.graph.links import connected_pieces, simple_links
-from stopwise.operators.ordering import top_k, union_all
+from stopwise.operators.ordering import top_k, union_all, with_group_totals, with_row_number
 from stopwise.shipping import ship_with_tasks
-from stopwise.workspace import materialize, task_count
+from stopwise.workspace import LoopState, materialize, task_count
 
 ship_with_tasks(__name__)
 
-MAX_TASK_LINKS = 500_000
-SAMPLED_SOURCES = 256
+TILE_SIZE = 1024
+DEFAULT_ERROR = 0.12
+FAILURE_CHANCE = 0.1
+
+_SOURCES_PER_BATCH = 256
+# Only the messages of one wave of batches exist at a time.
+_BATCHES_PER_WAVE = 64
 
-_SOURCES_PER_BATCH = 128
-_CELLS_PER_SEARCH = 1 << 18
+# An offer's amount is a number of paths, a reply's the credit beyond per path, and a credit's a share of the result.
+_OFFER, _REPLY, _CREDIT = range(3)
+_MESSAGES = "kind long, batch long, tile long, sender long, source long, vertex long, depth long, amount double"
 
-# A search runs within one piece, along the links or against them.
-_SEARCH = ["piece", "backward"]
 
+def betweenness(
+    vertices: DataFrame, edges: DataFrame, locality: ColumnOrName = "id", tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """Per vertex, the share of shortest paths that pass it, summed over all ordered pairs of other vertices.
 
-def betweenness(vertices: DataFrame, edges: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
-    """Per vertex, the share of shortest paths that pass it, summed over all ordered pairs of other vertices."""
-    pieces = materialize(connected_pieces(vertices, edges), "pieces")
-    links = _links_by_piece(edges, pieces).withColumn("backward", F.lit(False))
-    sources = pieces.withColumn("backward", F.lit(False))
-    credits = _search(links, sources, max_task_links, by_position=False)
-    return _total(pieces.withColumn("scale", F.lit(1.0)), credits)
+    Tiles are runs in the order of ``locality``, which should put likely neighbours together, like ``z_order``.
+    """
+    numbers = _numbers(vertices, locality)
+    credits = _search(_numbered_links(edges, numbers), numbers.select("vertex"), tile_size, by_position=False)
+    return _total(numbers, credits, F.lit(1.0))
 
 
 def approx_betweenness(
-    vertices: DataFrame, edges: DataFrame, samples: int = SAMPLED_SOURCES, max_task_links: int = MAX_TASK_LINKS
+    vertices: DataFrame,
+    edges: DataFrame,
+    error: float = DEFAULT_ERROR,
+    locality: ColumnOrName = "id",
+    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
-    """An unbiased estimate of ``betweenness`` from at most ``samples`` vertices per piece, chosen by hash.
+    """An unbiased estimate of ``betweenness`` from a sample of each connected piece, chosen by hash.
 
-    Each sampled vertex is searched from and towards. A path credits a vertex in proportion to how
-    far along it lies, so the neighbours of a sample are not overrated (Geisberger, Sanders and
-    Schultes, 2008). A piece of at most ``samples`` vertices gets its exact values.
+    The sample is as large as Hoeffding's bound asks so that, but for ``FAILURE_CHANCE``, no estimate is off by
+    more than ``error`` times the most that one sample can give. Usual errors are far smaller.
+
+    Each sampled vertex is searched from and towards. A path credits a vertex in proportion to how far along it
+    lies, so the neighbours of a sample are not overrated (Geisberger, Sanders and Schultes, 2008).
     """
-    pieces = materialize(connected_pieces(vertices, edges), "pieces")
-    both_searches = F.explode(F.array(F.lit(False), F.lit(True)))
-    links = _links_by_piece(edges, pieces).withColumn("backward", both_searches)
-    src, dst, backward = F.col("src"), F.col("dst"), F.col("backward")
-    links = links.withColumns(
-        {"src": F.when(backward, dst).otherwise(src), "dst": F.when(backward, src).otherwise(dst)}
-    )
-    sources = top_k(pieces, [F.xxhash64("id"), "id"], samples, ["piece"]).withColumn("backward", both_searches)
-    credits = _search(links, sources, max_task_links, by_position=True)
-    scales = pieces.groupBy("piece").agg(F.greatest(F.count("*") / samples, F.lit(1.0)).alias("scale"))
-    return _total(pieces.join(scales, "piece"), credits)
+    numbers = _numbers(vertices, locality)
+    samples = math.ceil(math.log(2 * max(1, numbers.count()) / FAILURE_CHANCE) / (2 * error**2))
+    pieces = materialize(connected_pieces(vertices, edges).join(numbers, "id"), "pieces")
+    sampled = top_k(pieces, [F.xxhash64("id"), "id"], samples, ["piece"])
+    # Searches against the links run in a mirror image of the network, whose vertices are negative.
+    links = _numbered_links(edges, numbers)
+    mirrored = links.union(links.select(-F.col("head"), -F.col("tail")))
+    sources = materialize(sampled.select(F.explode(F.array("vertex", -F.col("vertex"))).alias("vertex")), "sources")
+    scaled = with_group_totals(pieces, ["piece"], scale=F.greatest(F.count("*") / samples, F.lit(1.0)))
+    return _total(scaled, _search(mirrored, sources, tile_size, by_position=True), F.col("scale"))
+
+
+def _numbers(vertices: DataFrame, locality: ColumnOrName) -> DataFrame:
+    ordered = vertices.select("id", as_column(locality).alias("place"))
+    return materialize(with_row_number(ordered, [], ["place", "id"], "vertex").drop("place"), "numbers")
 
 
-def _links_by_piece(edges: DataFrame, pieces: DataFrame) -> DataFrame:
-    return simple_links(edges).join(pieces.toDF("src", "piece"), "src")
+def _numbered_links(edges: DataFrame, numbers: DataFrame) -> DataFrame:
+    named = simple_links(edges).join(numbers.toDF("src", "tail"), "src")
+    return named.join(numbers.toDF("dst", "head"), "dst").select("tail", "head")
 
 
-def _total(vertices: DataFrame, credits: DataFrame) -> DataFrame:
+def _total(vertices: DataFrame, credits: DataFrame, scale: Column) -> DataFrame:
     # Decimals add up to the same total in any order, so a rerun gives the very same numbers.
-    credit = F.sum(F.col("credit").cast("decimal(36, 14)")).cast("double").alias("credit")
-    summed = vertices.join(credits.groupBy("id").agg(credit), "id", "left")
-    return summed.select("id", (F.zeroifnull("credit") * F.col("scale")).alias("betweenness"))
-
-
-def _search(links: DataFrame, sources: DataFrame, max_task_links: int, by_position: bool) -> DataFrame:
-    """Rows of ``id`` and ``credit`` that add up to what the searches from ``sources`` give each vertex."""
-    sizes = links.groupBy(*_SEARCH).agg((F.count("*") <= max_task_links).alias("fits"))
-    batches = sources.groupBy(*_SEARCH).agg(F.ceil(F.count("*") / _SOURCES_PER_BATCH).alias("batches"))
-    searches = materialize(sizes.join(batches, _SEARCH), "searches")
-    small, large = searches.where("fits"), searches.where(~F.col("fits"))
-    credits = [_search_in_tasks(links.join(small, _SEARCH), sources.join(small, _SEARCH), by_position)]
-    if not large.isEmpty():
-        links, sources = (rows.join(large, _SEARCH, "left_semi").drop("piece") for rows in (links, sources))
-        credits += _search_by_joins(materialize(links, "search-links"), sources, by_position)
+    credit = F.sum(F.col("amount").cast("decimal(36, 14)")).cast("double").alias("credit")
+    summed = vertices.join(credits.groupBy(F.abs("vertex").alias("vertex")).agg(credit), "vertex", "left")
+    return summed.select("id", (F.zeroifnull("credit") * scale).alias("betweenness"))
+
+
+def _search(links: DataFrame, sources: DataFrame, tile_size: int, by_position: bool) -> DataFrame:
+    """Rows of ``vertex`` and ``amount`` that add up to what the searches from ``sources`` give each vertex."""
+    spark = links.sparkSession
+    by_tile = links.groupBy(F.floor(F.col("tail") / tile_size).alias("tile"))
+    tiles = by_tile.agg(F.sort_array(F.collect_list(F.struct("tail", "head"))).alias("links"))
+    tiles = materialize(tiles.select("tile", "links.tail", "links.head"), "tiles")
+    batches = max(1, math.ceil(sources.count() / _SOURCES_PER_BATCH))
+    tile, batch = F.floor(F.col("vertex") / tile_size), F.pmod(F.xxhash64("vertex"), F.lit(batches))
+    nothing = spark.createDataFrame([], _MESSAGES).limit(0)
+    starts = nothing.union(sources.select(F.lit(_OFFER), batch, tile, tile, "vertex", "vertex", F.lit(0), F.lit(1.0)))
+
+    def search_tile(key: tuple[int, int], inbox: pd.DataFrame, own_links: pd.DataFrame) -> pd.DataFrame:
+        return _search_tile(key[1], tile_size, inbox, own_links, by_position).assign(batch=key[0], sender=key[1])
+
+    def spread(rows: DataFrame) -> GroupedData:
+        return rows.repartition(task_count(spark), "batch", "tile").groupBy("batch", "tile")
+
+    state, credits = LoopState("messages"), []
+    for first in range(0, batches, _BATCHES_PER_WAVE):
+        own_starts = starts.where(F.col("batch").between(first, first + _BATCHES_PER_WAVE - 1))
+        inbox, fingerprints = own_starts, [None]
+        while len(fingerprints) < 2 or fingerprints[-1] != fingerprints[-2]:
+            copies = inbox.select("batch", "tile").distinct().toDF("batch", "tile").join(tiles, "tile")
+            results = state.save(spread(inbox).cogroup(spread(copies)).applyInPandas(search_tile, _MESSAGES))
+            sent = results.where(F.col("kind") != _CREDIT)
+            fingerprints.append(sent.agg(F.bit_xor(F.xxhash64(*sent.columns))).first()[0])
+            inbox = own_starts.union(sent)
+        credits.append(materialize(results.where(F.col("kind") == _CREDIT).select("vertex", "amount"), "credits"))
     return union_all(credits)
 
 
-def _search_in_tasks(links: DataFrame, sources: DataFrame, by_position: bool) -> DataFrame:
-    copies = links.select(*_SEARCH, F.explode(F.sequence(F.lit(0), F.col("batches") - 1)).alias("batch"), "src", "dst")
-    starts = sources.select(*_SEARCH, F.pmod(F.hash("id"), "batches").alias("batch"), F.col("id").alias("src"))
-    work = copies.withColumn("is_source", F.lit(False)).unionByName(
-        starts.withColumns({"dst": F.col("src"), "is_source": F.lit(True)})
-    )
-
-    def search_batch(rows: pd.DataFrame) -> pd.DataFrame:
-        numbers, ids = pd.factorize(pd.concat([rows["src"], rows["dst"]]), sort=True)
-        tails, heads = numbers.reshape(2, -1)
-        is_source = rows["is_source"].to_numpy()
-        origins, tails, heads = np.sort(tails[is_source]), tails[~is_source], heads[~is_source]
-        order = np.lexsort((heads, tails))
-        offsets = np.searchsorted(tails[order], np.arange(len(ids) + 1))
-        together = max(1, _CELLS_PER_SEARCH // len(ids))
-        credit = np.zeros(len(ids))
-        for first in range(0, len(origins), together):
-            credit += _credits_from(origins[first : first + together], offsets, heads[order], by_position)
-        return pd.DataFrame({"id": ids, "credit": credit})
-
-    batches = work.repartition(task_count(links.sparkSession), *_SEARCH, "batch").groupBy(*_SEARCH, "batch")
-    return batches.applyInPandas(search_batch, f"id {sources.schema['id'].dataType.simpleString()}, credit double")
-
-
-def _credits_from(origins: np.ndarray, offsets: np.ndarray, heads: np.ndarray, by_position: bool) -> np.ndarray:
-    """Search from several origins in step. Cell ``i * n + v`` is vertex ``v`` as origin ``i`` sees it."""
-    n = len(offsets) - 1
-    paths = np.zeros(len(origins) * n)
-    frontier = np.arange(len(origins)) * n + origins
-    paths[frontier] = 1
-    levels = []
-    while frontier.size:
+def _search_tile(tile: int, size: int, inbox: pd.DataFrame, links: pd.DataFrame, by_position: bool) -> pd.DataFrame:
+    """Search from all sources of a batch in step. Cell ``i * n + v`` is vertex ``v`` as source ``i`` sees it."""
+    tails, heads = (np.concatenate([np.zeros(0, np.int64), *links[end]]) for end in ("tail", "head"))
+    vertices, sources = np.unique(np.concatenate([tails, heads, inbox["vertex"]])), np.unique(inbox["source"])
+    n = len(vertices)
+    inbox["cell"] = np.searchsorted(sources, inbox["source"]) * n + np.searchsorted(vertices, inbox["vertex"])
+    offers = inbox[inbox["kind"] == _OFFER].sort_values(["depth", "cell", "sender"])
+    first_links = np.searchsorted(tails, np.append(vertices, vertices[-1] + 1))
+    depth, paths, levels = _count_paths(offers, first_links, np.searchsorted(vertices, heads), len(sources) * n)
+
+    def on_time(messages: pd.DataFrame) -> pd.DataFrame:
+        return messages[messages["depth"].to_numpy() == depth[messages["cell"]]]
+
+    abroad = np.tile(vertices // size != tile, len(sources))
+    targets = (depth > 0) & ~abroad
+    position = np.where(targets, depth if by_position else 1, 0)
+    worth, beyond = np.divide(1, paths * position, out=np.zeros_like(paths), where=targets), np.zeros_like(paths)
+    replies = on_time(inbox[inbox["kind"] == _REPLY])
+    worth[replies["cell"]] = replies["amount"]
+    for tail, head in reversed(levels):
+        np.add.at(beyond, tail, worth[head] + beyond[head])
+
+    leaving = np.flatnonzero(abroad & (depth > 0))
+    vertex = vertices[leaving % n]
+    onward = {"source": sources[leaving // n], "vertex": vertex, "depth": depth[leaving], "amount": paths[leaving]}
+    taken = on_time(offers[offers["depth"] > 0])
+    credits = {"vertex": vertices, "amount": (position * paths * beyond).reshape(-1, n).sum(axis=0)}
+    results = [
+        pd.DataFrame(onward).assign(kind=_OFFER, tile=vertex // size),
+        taken.assign(kind=_REPLY, tile=taken["sender"], amount=(worth + beyond)[taken["cell"]]),
+        pd.DataFrame(credits).assign(kind=_CREDIT, tile=tile, source=0, depth=0),
+    ]
+    return pd.concat([result[results[0].columns] for result in results])
+
+
+def _count_paths(
+    offers: pd.DataFrame, first_links: np.ndarray, heads: np.ndarray, cells: int
+) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Each cell's depth and number of shortest paths, and the links on those level by level, from sorted offers."""
+    n = len(first_links) - 1
+    depth, paths, levels = np.full(cells, -1), np.zeros(cells), []
+    offered_cell, offered_depth, offered_paths = (offers[name].to_numpy() for name in ("cell", "depth", "amount"))
+    frontier, level, used = offered_cell[:0], 0, 0
+    while frontier.size or used < len(offers):
+        level = level + 1 if frontier.size else offered_depth[used]
         vertex = frontier % n
-        fan_out = offsets[vertex + 1] - offsets[vertex]
-        link = np.arange(fan_out.sum()) + np.repeat(offsets[vertex + 1] - fan_out.cumsum(), fan_out)
+        fan_out = first_links[vertex + 1] - first_links[vertex]
+        link = np.arange(fan_out.sum()) + np.repeat(first_links[vertex + 1] - fan_out.cumsum(), fan_out)
         tail, head = np.repeat(frontier, fan_out), np.repeat(frontier - vertex, fan_out) + heads[link]
-        unseen = paths[head] == 0
-        tail, head = tail[unseen], head[unseen]
-        np.add.at(paths, head, paths[tail])
-        levels.append((tail, head))
-        frontier = np.unique(head)
-
-    beyond, credit = np.zeros_like(paths), np.zeros_like(paths)
-    for depth in range(len(levels) - 1, 0, -1):
-        tail, head = levels[depth]
-        worth, factor = _level_weights(depth, by_position)
-        np.add.at(beyond, tail, paths[tail] / paths[head] * (worth + beyond[head]))
-        credit[tail] = factor * beyond[tail]
-    return credit.reshape(-1, n).sum(axis=0)
-
-
-def _search_by_joins(links: DataFrame, sources: DataFrame, by_position: bool) -> list[DataFrame]:
-    """Count shortest paths outwards level by level, then pass credit back from the farthest level."""
-    cell = ["source", "backward", "id"]
-    links = links.withColumnRenamed("src", "id")
-    levels = []
-    frontier = sources.select(F.col("id").alias("source"), "backward", "id", F.lit(1.0).alias("paths"))
-    while not (frontier := materialize(frontier, "search-level")).isEmpty():
-        levels.append(frontier)
-        ahead = frontier.join(links, ["backward", "id"]).groupBy("source", "backward", F.col("dst").alias("id"))
-        frontier = ahead.agg(F.sum("paths").alias("paths")).join(union_all(levels).select(*cell), cell, "left_anti")
-
-    credits = []
-    farther = levels[-1].withColumn("beyond", F.lit(0.0))
-    for depth in range(len(levels) - 2, 0, -1):
-        worth, factor = _level_weights(depth, by_position)
-        per_path = (worth + F.col("beyond")) / F.col("paths")
-        offers = farther.select("source", "backward", F.col("id").alias("dst"), per_path.alias("per_path"))
-        taken = offers.join(links, ["backward", "dst"]).groupBy(*cell).agg(F.sum("per_path").alias("per_path"))
-        level = levels[depth].join(taken, cell, "left").withColumn("beyond", F.col("paths") * F.zeroifnull("per_path"))
-        farther = materialize(level.drop("per_path"), "search-credit")
-        credits.append(farther.select("id", (factor * F.col("beyond")).alias("credit")))
-    return credits
-
-
-def _level_weights(depth: int, by_position: bool) -> tuple[float, float]:
-    """What a target one hop beyond ``depth`` is worth, and the factor on all that a vertex at ``depth`` gathers."""
-    return (1 / (depth + 1), float(depth)) if by_position else (1.0, 1.0)
+        unseen = depth[head] < 0
+        levels.append((tail[unseen], head[unseen]))
+        due = slice(used, used := np.searchsorted(offered_depth, level, "right"))
+        reached, amounts = np.concatenate([head, offered_cell[due]]), np.concatenate([paths[tail], offered_paths[due]])
+        fresh = depth[reached] < 0
+        np.add.at(paths, reached[fresh], amounts[fresh])
+        frontier = np.unique(reached[fresh])
+        depth[frontier] = level
+    return depth, paths, levels

@@ -1,121 +1,103 @@
-"""Nested communities by the Louvain method (Blondel et al., 2008), run block by block.
+"""Nested communities by the Louvain method (Blondel et al., 2008), with many nodes moving at once.
 
-At each level the nodes are cut into blocks of at most ``block_size`` neighbours. Nodes move between
-the communities of their own block, weighed by the degrees and the total weight of the whole graph.
-Blocks share no community, so every gain is exact and modularity cannot fall, as it can when all
-nodes move at once. Spark then contracts the communities to the nodes of the next level, whose blocks
-cover wider areas and have their borders elsewhere.
+In each sweep every node picks the neighbouring community that it gains most by joining. Only moves that
+cannot spoil each other's gain are made, so modularity always rises. Once sweeps gain little, the communities
+become the nodes of the next level. The search ends when no link between communities has a positive gain.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from itertools import cycle
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopwise.functions.columns import ColumnOrName, as_column
 from stopwise.operators.graph.links import both_ways
-from stopwise.operators.ordering import with_row_number
-from stopwise.shipping import ship_with_tasks
-from stopwise.workspace import materialize
-
-ship_with_tasks(__name__)
+from stopwise.workspace import LoopState, materialize
 
-BLOCK_SIZE = 512
+# A level is contracted once a sweep adds less modularity than this.
+SETTLED_BELOW = 0.002
 
 
-def louvain(
-    vertices: DataFrame, edges: DataFrame, locality: ColumnOrName = "id", block_size: int = BLOCK_SIZE
-) -> DataFrame:
+def louvain(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Per vertex, its final ``community`` and its community at all ``levels``, finest first.
 
-    Edges are undirected, parallel ones add up, and self-links are ignored. A community is named by
-    its smallest id. ``locality`` is a sort key over ``vertices`` that puts likely neighbours close
-    together, such as ``z_order`` of their positions; blocks are runs in that order.
+    Edges are undirected, parallel ones add up, and self-links are ignored. A community is named by its smallest id.
     """
-    ordered = vertices.select("id", as_column(locality).alias("place"))
-    members = materialize(with_row_number(ordered, [], ["place", "id"], "node").drop("place"), "members")
-    links = _contract(edges.withColumn("weight", F.lit(1).cast("long")), members)
-    strengths = both_ways(links).groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-    nodes = members.withColumnRenamed("id", "name").join(strengths, "node", "left").fillna(0, ["strength"])
-    node_count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
-
-    levels = []
-    idle_levels = 0
-    for shift in cycle([0, block_size // 2]):
-        is_one_block = node_count <= block_size
-        merged = _merge_within_blocks(nodes, links, total_strength, block_size, 0 if is_one_block else shift)
-        community_count = merged.agg(F.zeroifnull(F.max("parent"))).first()[0]
-        idle_levels = 0 if community_count < node_count else idle_levels + 1
-        if not idle_levels:
-            levels.append(merged.select("node", "parent", "name"))
-            nodes = merged.select(F.col("parent").alias("node"), "name", "strength").distinct()
-            links, node_count = _contract(links, merged.select("node", "parent")), community_count
-        elif is_one_block or idle_levels == 2:
-            break
-    return _trace_levels(members, levels)
-
-
-def _contract(links: DataFrame, renaming: DataFrame) -> DataFrame:
-    """Rename both ends by a table of old and new names, and add up the weight between each two different nodes."""
-    renamed = links.join(renaming.toDF("src", "one"), "src").join(renaming.toDF("dst", "other"), "dst")
-    pairs = renamed.where(F.col("one") != F.col("other")).groupBy(
-        F.least("one", "other").alias("src"), F.greatest("one", "other").alias("dst")
+    links = _summed(both_ways(edges.select("src", "dst", F.lit(1.0).alias("weight"))))
+    nodes = materialize(links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength")), "nodes")
+    total_strength = nodes.agg(F.sum("strength")).first()[0]
+
+    members = vertices.select("id", F.col("id").alias("node"), F.array().alias("levels"))
+    while total_strength and (placed := _settle(nodes, links, total_strength)) is not None:
+        named = placed.groupBy("community").agg(F.min("node").alias("name"), F.sum("strength").alias("volume"))
+        merged = materialize(placed.join(named, "community").select("node", "name", "volume"), "communities")
+        renaming = merged.select("node", "name")
+        nodes = merged.where(F.col("node") == F.col("name")).select("node", F.col("volume").alias("strength"))
+        renamed = links.join(renaming.toDF("src", "one"), "src").join(renaming.toDF("dst", "other"), "dst")
+        links = _summed(renamed.select("one", "other", "weight").toDF("src", "dst", "weight"))
+        name = F.coalesce("name", "node")
+        members = members.join(renaming, "node", "left").select(
+            "id", name.alias("node"), F.concat("levels", F.array(name)).alias("levels")
+        )
+    levels = F.when(F.size("levels") > 0, F.col("levels")).otherwise(F.array("id"))
+    return members.select("id", F.col("node").alias("community"), levels.alias("levels"))
+
+
+def _summed(links: DataFrame) -> DataFrame:
+    between = links.where(F.col("src") != F.col("dst")).groupBy("src", "dst")
+    return materialize(between.agg(F.sum("weight").alias("weight")), "community-links")
+
+
+def _settle(nodes: DataFrame, links: DataFrame, total_strength: float) -> DataFrame | None:
+    """The nodes with the ``community`` that sweeps take them to, or None if no move gains."""
+    state, wishes = LoopState("placements"), LoopState("wishes")
+    placed, moved = nodes.withColumn("community", F.col("node")), False
+    while True:
+        moves = _compatible(wishes.save(_wishes(placed, links, total_strength)), links)
+        placed = placed.join(moves, "node", "left").withColumn("community", F.coalesce("target", "community"))
+        swept = state.save(placed.drop("target"))
+        gain = 2 * (swept.agg(F.sum("gain")).first()[0] or 0.0) / total_strength**2
+        placed, moved = swept.drop("gain"), moved or gain > 0
+        if gain < SETTLED_BELOW:
+            return placed if moved else None
+
+
+def _wishes(placed: DataFrame, links: DataFrame, total_strength: float) -> DataFrame:
+    """The best ``target`` of each node that would gain by moving alone. Gains are scaled to whole numbers."""
+    outward = links.join(placed.select(F.col("node").alias("dst"), F.col("community").alias("target")), "dst")
+    at_home = placed.select("node", F.col("community").alias("target"), F.lit(0.0).alias("weight"))
+    ties = at_home.union(outward.select("src", "target", "weight")).groupBy("node", "target").sum("weight")
+    volumes = placed.groupBy(F.col("community").alias("target")).agg(F.sum("strength").alias("volume"))
+
+    stays, strength = F.col("target") == F.col("community"), F.col("strength")
+    others = F.col("volume") - F.when(stays, strength).otherwise(0.0)
+    worth = F.col("sum(weight)") * total_strength - strength * others
+    # Ties are broken the same way from both sides, so that two nodes tend to choose each other.
+    draw = F.xxhash64("community").bitwiseXOR(F.xxhash64("target"))
+    option = F.struct(worth.alias("worth"), draw.alias("draw"), "target")
+    compared = (
+        ties.join(volumes, "target")
+        .join(placed, "node")
+        .groupBy("node", "community", "strength")
+        .agg(F.max(F.when(stays, worth)).alias("at_home"), F.max(F.when(~stays, option)).alias("best"))
     )
-    return materialize(pairs.agg(F.sum("weight").alias("weight")), "community-links")
-
-
-def _merge_within_blocks(nodes: DataFrame, links: DataFrame, total_strength: int, size: int, shift: int) -> DataFrame:
-    """Per ``node``: its community's number from 1 as ``parent``, and that community's ``name`` and ``strength``."""
-
-    def block_of(node: str) -> Column:
-        return F.floor((F.col(node) - 1 + shift) / size)
-
-    def settle(block_nodes: pd.DataFrame, block_links: pd.DataFrame) -> pd.DataFrame:
-        strength = dict(sorted(zip(block_nodes["node"].tolist(), block_nodes["strength"].tolist())))
-        weights = block_links[["src", "dst", "weight"]].to_numpy().tolist()
-        return pd.DataFrame(list(_move_nodes(strength, weights, total_strength).items()), columns=["node", "leader"])
-
-    inside = links.where(block_of("src") == block_of("dst")).withColumn("block", block_of("src"))
-    blocks = nodes.select("node", "strength", block_of("node").alias("block")).groupBy("block")
-    settled = blocks.cogroup(inside.groupBy("block")).applyInPandas(settle, "node long, leader long")
-    settled = materialize(settled.join(nodes, "node"), "settled")
-    communities = settled.groupBy("leader").agg(F.min("name").alias("name"), F.sum("strength").alias("strength"))
-    numbered = with_row_number(communities, [], ["leader"], "parent", block_of("leader"))
-    return materialize(settled.select("node", "leader").join(numbered, "leader").drop("leader"), "communities")
-
-
-def _move_nodes(strength: dict[int, int], links: list[list[int]], total_strength: int) -> dict[int, int]:
-    """Move one node at a time to the neighbouring community that gains most, until no move gains."""
-    neighbours = defaultdict(list)
-    for one, other, weight in links:
-        neighbours[one].append((other, weight))
-        neighbours[other].append((one, weight))
-    community = {node: node for node in strength}
-    volume = dict(strength)
-    moved = True
-    while moved:
-        moved = False
-        for node, own in strength.items():
-            home = community[node]
-            volume[home] -= own
-            ties = defaultdict(int, {home: 0})
-            for other, weight in neighbours[node]:
-                ties[community[other]] += weight
-            gains = {option: weight * total_strength - own * volume[option] for option, weight in ties.items()}
-            best = max([home, *sorted(gains)], key=gains.get)
-            community[node] = best
-            volume[best] += own
-            moved |= best != home
-    return community
-
-
-def _trace_levels(members: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    names = [f"level_{depth}" for depth in range(len(levels))]
-    for name, level in zip(names, levels):
-        members = members.join(level, "node").drop("node").withColumnsRenamed({"parent": "node", "name": name})
-    names = names or ["id"]
-    return members.select("id", F.col(names[-1]).alias("community"), F.array(*names).alias("levels"))
+    gain = (F.col("best.worth") - F.col("at_home")).alias("gain")
+    return compared.select("node", "community", "strength", "best.target", "best.draw", gain).where("gain > 0")
+
+
+def _compatible(wishes: DataFrame, links: DataFrame) -> DataFrame:
+    """The moves that all gain when made together, with the least that each gains. The best one is always among them.
+
+    Of two neighbours where one heads for the community that the other leaves, only the one that gains more moves.
+    A move is also charged for the better ones that fill its target or empty its home.
+    """
+    ranked = wishes.withColumn("rank", F.struct("gain", "draw", "node"))
+    heading = ranked.select(F.col("node").alias("src"), F.col("target").alias("meets"), F.col("rank").alias("one"))
+    leaving = ranked.select(F.col("node").alias("dst"), F.col("community").alias("meets"), F.col("rank").alias("other"))
+    yielding = links.join(heading, "src").join(leaving, ["dst", "meets"]).select(F.least("one", "other")["node"])
+    ahead = [
+        F.sum("strength").over(Window.partitionBy(side).orderBy(F.desc("rank"))) - F.col("strength")
+        for side in ("target", "community")
+    ]
+    free = ranked.join(yielding.toDF("node"), "node", "left_anti")
+    charged = free.select("node", "target", (F.col("gain") - F.col("strength") * sum(ahead)).alias("gain"))
+    return charged.where("gain > 0")

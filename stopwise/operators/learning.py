@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,8 +77,12 @@ def cluster_profiles(profiles: DataFrame, k: int = 8, starts: int = 4) -> DataFr
     points = materialize(profiles, "profiles").withColumn("features", array_to_vector("profile"))
     if points.isEmpty():
         return points.drop("features").withColumn("cluster_no", F.lit(0))
-    runs = [KMeans(k=k, seed=seed, maxIter=300, tol=1e-9, predictionCol="cluster_no") for seed in range(starts)]
-    models = run_side_by_side(profiles.sparkSession, lambda run: run.fit(points), runs)
+
+    def converged(seed: int, iterations: int = 300) -> KMeansModel:
+        model = KMeans(k=k, seed=seed, maxIter=iterations, tol=1e-9, predictionCol="cluster_no").fit(points)
+        return model if model.summary.numIter < iterations else converged(seed, 4 * iterations)
+
+    models = run_side_by_side(profiles.sparkSession, converged, range(starts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 

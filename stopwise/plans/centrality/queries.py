@@ -49,12 +49,13 @@ def hub_lines(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
 
 def stop_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the shortest routes between other stops pass each bus stop."""
-    return _on_network(Datasets.in_folder(spark, data_dir), betweenness.betweenness)
+    return _on_network(Datasets.in_folder(spark, data_dir), betweenness.betweenness, locality=z_order("lon", "lat"))
 
 
-def approx_betweenness(spark: SparkSession, data_dir: str, samples: int = betweenness.SAMPLED_SOURCES) -> DataFrame:
-    """Betweenness estimated from a fixed sample of stops, for networks too large to search from every stop."""
-    return _on_network(Datasets.in_folder(spark, data_dir), betweenness.approx_betweenness, samples=samples)
+def approx_betweenness(spark: SparkSession, data_dir: str, error: float = betweenness.DEFAULT_ERROR) -> DataFrame:
+    """Betweenness estimated from a sample of stops, for networks too large to search from every stop."""
+    data = Datasets.in_folder(spark, data_dir)
+    return _on_network(data, betweenness.approx_betweenness, error=error, locality=z_order("lon", "lat"))
 
 
 def stop_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ def approx_harmonic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested groups of bus stops that are linked more densely inside than to the rest."""
-    return _on_network(Datasets.in_folder(spark, data_dir), communities.louvain, locality=z_order("lon", "lat"))
+    return _on_network(Datasets.in_folder(spark, data_dir), communities.louvain)
 
 
 def network_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

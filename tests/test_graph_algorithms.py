@@ -72,15 +72,22 @@ def test_a_long_chain_is_one_piece(graph):
     assert sorted(members.values(), key=len) == [{"alone"}, {"p", "q"}, set(chain)]
 
 
-@pytest.mark.parametrize("max_task_links", [1_000, 5, 0], ids=["in tasks", "mixed", "by joins"])
-def test_betweenness_is_the_same_however_it_is_searched(graph, max_task_links):
-    found = betweenness.betweenness(*graph(*tangle()), max_task_links)
+@pytest.mark.parametrize("tile_size", [1_000, 4])
+def test_betweenness_is_the_same_however_it_is_tiled(graph, tile_size):
+    found = betweenness.betweenness(*graph(*tangle()), tile_size=tile_size)
     assert dict(tuples(found)) == pytest.approx(brute_force.betweenness(*tangle()))
 
 
-def test_sampled_betweenness_is_the_same_however_it_is_searched(graph):
-    in_tasks, by_joins = (betweenness.approx_betweenness(*graph(*tangle()), 5, limit) for limit in (1_000, 0))
-    assert dict(tuples(in_tasks)) == pytest.approx(dict(tuples(by_joins)))
+def test_betweenness_adds_up_over_batches_and_waves(graph, monkeypatch):
+    monkeypatch.setattr(betweenness, "_SOURCES_PER_BATCH", 5)
+    monkeypatch.setattr(betweenness, "_BATCHES_PER_WAVE", 3)
+    assert dict(tuples(betweenness.betweenness(*graph(*tangle())))) == pytest.approx(brute_force.betweenness(*tangle()))
+
+
+def test_sampled_betweenness_is_the_same_however_it_is_tiled(graph):
+    whole, tiled = (betweenness.approx_betweenness(*graph(*tangle()), 0.8, tile_size=size) for size in (1_000, 8))
+    assert dict(tuples(whole)) == pytest.approx(dict(tuples(tiled)))
+    assert dict(tuples(whole)) != pytest.approx(brute_force.betweenness(*tangle()))
 
 
 def test_sampled_betweenness_is_close_on_a_large_network(graph):
@@ -117,9 +124,16 @@ def test_two_triangles_joined_by_an_edge_are_two_communities(graph):
     assert dict(tuples(found, "id", "community")) == dict(zip("abcdefg", "aaadddg"))
 
 
-def test_communities_from_many_blocks_nest_and_keep_their_quality(graph):
+def test_communities_do_not_depend_on_the_order_of_ids(graph):
+    vertices = [f"{n:04}" for n in range(1_200)]
+    edges = list(zip(vertices[:600], vertices[600:], strict=True))
+    found = communities.louvain(*graph(vertices, edges))
+    assert dict(tuples(found, "id", "community")) == dict(zip(vertices, vertices[:600] * 2, strict=True))
+
+
+def test_communities_nest_and_keep_their_quality(graph):
     vertices, edges = street_grid(24)
-    levels = dict(tuples(communities.louvain(*graph(vertices, edges), block_size=100), "id", "levels"))
+    levels = dict(tuples(communities.louvain(*graph(vertices, edges)), "id", "levels"))
     groupings = [dict(zip(levels, names)) for names in zip(*levels.values(), strict=True)]
     for finer, coarser in zip(groupings, groupings[1:]):
         assert all(coarser[vertex] == coarser[name] for vertex, name in finer.items())
