@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from datetime import date, timedelta
 from functools import cached_property, wraps
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.functions.clock import Day, file_date, in_date_range
+from stopwise.functions.clock import Day, as_date, file_date, in_date_range, ping_day_text
 from stopwise.operators import fleet, moves, network, pings, places, timetable, trips, visits, zones
 from stopwise.operators.graph import calendar, snapshots
-from stopwise.sources.files import matching_paths
+from stopwise.sources.files import leave_marker, matching_paths
 from stopwise.sources.parquet import read_days, read_table
 from stopwise.workspace import materialize
 
@@ -36,6 +37,32 @@ FOR_TRIPS = ("processed_pings", "route_endpoints")
 FOR_VISITS_ON_NETWORK = ("stop_events",)
 
 
+@dataclass(frozen=True)
+class Backfilled:
+    """A date range of the datasets that backfills stored in ``folder``. Give it to a query in place of a folder."""
+
+    folder: str
+    start: Day
+    end: Day
+
+    def __str__(self) -> str:
+        return self.folder
+
+    def record(self, spark: SparkSession) -> None:
+        """Note that all datasets of the range are complete."""
+        leave_marker(spark, f"{self.folder}/_backfilled/{as_date(self.start)}_{as_date(self.end)}")
+
+    def require_complete(self, spark: SparkSession) -> None:
+        """Raise ``ValueError`` unless finished backfills cover every day of the range."""
+        missing = as_date(self.start)
+        for marker in sorted(matching_paths(spark, f"{self.folder}/_backfilled/*_*")):
+            first, last = map(as_date, marker.rpartition("/")[2].split("_"))
+            if first <= missing <= last:
+                missing = last + timedelta(days=1)
+        if missing <= as_date(self.end):
+            raise ValueError(f"no finished backfill in {self.folder} covers {missing}")
+
+
 def _dataset(build: Callable[[Datasets], DataFrame]) -> cached_property[DataFrame]:
     @wraps(build)
     def built_once(self: Datasets) -> DataFrame:
@@ -62,22 +89,29 @@ class Datasets:
     ) -> None:
         self.table = table
         self.kept = {*ALWAYS_KEPT, *keep}
+        self.start, self.end = start, end
         self.in_range = in_date_range("service_date", start, end)
+        first, last = as_date(start or date.min).isoformat(), as_date(end or date.max).isoformat()
+        self._ping_in_range = ping_day_text("ping_time").between(first, last) if start or end else F.lit(True)
 
     @classmethod
     def in_folder(
         cls,
         spark: SparkSession,
-        data_dir: str,
+        data_dir: str | Backfilled,
         start: Day | None = None,
         end: Day | None = None,
         keep: Iterable[str] = (),
     ) -> Datasets:
-        """The datasets of the Parquet tables in ``data_dir``. Those that a backfill stored there are not rebuilt."""
-        data = cls(lambda name: read_table(spark, data_dir, name), start, end, keep)
-        for path in matching_paths(spark, f"{data_dir}/{{{','.join(chain(*DAILY_STAGES))}}}"):
-            if matching_paths(spark, f"{path}/year=*"):
-                data.use(posixpath.basename(path), read_days(spark, path, start, end))
+        """The datasets of the Parquet tables in ``data_dir``. Stored ones are used only if it is ``Backfilled``."""
+        if not isinstance(data_dir, Backfilled):
+            return cls(lambda name: read_table(spark, data_dir, name), start, end, keep)
+        wanted = Backfilled(data_dir.folder, start or data_dir.start, end or data_dir.end)
+        wanted.require_complete(spark)
+        data = cls.in_folder(spark, wanted.folder, wanted.start, wanted.end, keep)
+        for name in chain(*DAILY_STAGES):
+            if matching_paths(spark, f"{wanted.folder}/{name}/year=*"):
+                data.use(name, read_days(spark, f"{wanted.folder}/{name}", wanted.start, wanted.end))
         return data
 
     def use(self, name: str, stored: DataFrame) -> None:
@@ -85,6 +119,30 @@ class Datasets:
         setattr(self, name, stored)
         self.kept.add(name)
 
+    def on_days(self, *days: Day) -> Datasets:
+        """Limit the datasets that are not built yet to some days of the range."""
+        self.in_range &= F.col("service_date").isin([as_date(day) for day in days])
+        self._ping_in_range &= ping_day_text("ping_time").isin([as_date(day).isoformat() for day in days])
+        return self
+
+    def narrowed(self, lines: Sequence[str] | None = None, vehicles: Sequence[str] | None = None) -> Datasets:
+        """Datasets with all that the chosen lines and vehicles did, computed from as few pings as possible.
+
+        They may hold more: a move ends at a halt on any line, so a vehicle's whole day is needed. And whether
+        a line ran is still decided by all its vehicles.
+        """
+        if (lines is None and vehicles is None) or "processed_pings" in vars(self):
+            return self
+        on_lines = Datasets(lambda name: pings.of_tracks(self.table(name), lines), self.start, self.end)
+        chosen = Datasets(lambda name: pings.of_tracks(self.table(name), lines, vehicles), self.start, self.end)
+        chosen.kept |= self.kept
+        chosen.use("daily_lines", on_lines.daily_lines)
+        if lines is not None:
+            vehicle_days = materialize(chosen.valid_pings.select("vehicle", "service_date").distinct(), "vehicle-days")
+            raw = self.table("gps_pings").where(self._ping_in_range).join(vehicle_days, "vehicle", "left_semi")
+            chosen.valid_pings = pings.normalize_pings(raw).join(vehicle_days, vehicle_days.columns, "left_semi")
+        return chosen
+
     def for_matching(self) -> Datasets:
         """Take every listed line as active, which saves one pass over the pings.
 
@@ -105,8 +163,8 @@ class Datasets:
 
     @_dataset
     def valid_pings(self) -> DataFrame:
-        """Typed pings, repeats included."""
-        return pings.normalize_pings(self.table("gps_pings")).where(self.in_range)
+        """Typed pings, repeats included. Those of other days are dropped before they are parsed."""
+        return pings.normalize_pings(self.table("gps_pings").where(self._ping_in_range))
 
     @_dataset
     def processed_pings(self) -> DataFrame:
@@ -174,6 +232,16 @@ class Datasets:
         """The stop network over all days."""
         return network.next_stop_edges(self.active_segments, self.stop_registry)
 
+    @_dataset
+    def direction_stops(self) -> DataFrame:
+        """The stops that each direction has had on any day."""
+        return self.line_stops.select("line_code", "direction", "stop_id").distinct()
+
+    @_dataset
+    def direction_ends(self) -> DataFrame:
+        """The origins and destinations that each direction has had on any day."""
+        return self.route_endpoints.select("line_code", "direction", "origin_stop", "destination_stop").distinct()
+
     @_dataset
     def scheduled_trips(self) -> DataFrame:
         """The end-to-end runs that each vehicle is due to make."""

@@ -43,10 +43,16 @@ def file_date(path: ColumnOrName) -> Column:
     return F.replace(F.substring(base_name, 1, 10), F.lit("_"), F.lit("-")).try_cast("date")
 
 
+def ping_day_text(text: ColumnOrName) -> Column:
+    """The day of ``dd/MM/yyyy ...`` as ISO text, unchecked. It is far cheaper than parsing, and sorts the same."""
+    text = as_column(text)
+    return F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+
+
 def parse_ping_time(text: ColumnOrName) -> Column:
     """A real time written exactly as ``dd/MM/yyyy HH:mm:ss``; null for anything else."""
     text = as_column(text)
-    day = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+    day = ping_day_text(text)
     return F.when(text.rlike(PING_TIME_PATTERN), F.concat(day, text.substr(11, 9)).try_cast("timestamp_ntz"))
 
 

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.datasets import Datasets
+from stopwise.jobs.registries import merge_next_stop_edges
 from stopwise.operators import lines, places, visits
 from stopwise.operators.graph import build
 from stopwise.operators.graph.calendar import time_tree
 from stopwise.operators.graph.model import Graph, GraphTable, detach_delete, new_rows, require_no_dangling_edges
 from stopwise.sources.delimited import read_csv, write_csv
 from stopwise.sources.files import exists, grouped_for_writing, matching_paths
-from stopwise.sources.parquet import days_of
+from stopwise.sources.parquet import SnapshotTable, days_of, replace_partitions
 from stopwise.workspace import materialize, run_side_by_side
 
 FOLDERS = {"vertex": "vertices", "edge": "edges"}
@@ -40,23 +41,29 @@ class GraphStore:
         return Graph.of(tables)
 
     def merge(self, graph: Graph) -> Graph:
-        """Append the vertices and edges that are new, and return those tables as they now stand.
+        """Merge whole days into the store, and return the merged tables as they now stand.
 
-        Known rows keep their first values. Nothing is ever rewritten, so after a stop at any point
-        the same merge adds exactly what is missing. Of a daily table, only the days being merged are read.
+        A lasting table gains the rows that it lacks, and known rows keep their first values. A daily table
+        replaces the days that ``graph`` covers, since a late ping can undo a stop event or split a move.
+        After a stop at any point, the same merge gives the same store.
         """
-
-        def append(table: GraphTable) -> None:
-            rows = table.rows
-            if exists(self.spark, self._path(table)):
-                known = self._stored(table)
-                if table.partitions:
-                    rows = materialize(rows, "incoming")
-                    known = known.where(F.col("service_date").isin(days_of(rows)))
-                rows = new_rows(known, rows, table.key)
-            self._write(table._replace(rows=rows), "append")
-
-        return self._for_each(graph, append)
+        known = [table for table in graph.tables() if table.partitions and exists(self.spark, self._path(table))]
+        daily = {table[:2]: materialize(table.rows, "incoming") for table in known}
+        days = {name: set(days_of(rows)) for name, rows in daily.items()}
+
+        def add(table: GraphTable) -> None:
+            if table[:2] in daily:
+                rows = daily[table[:2]]
+                replace_partitions(rows, self._path(table), table.partitions)
+                for day in set().union(*days.values()) - days[table[:2]]:
+                    emptied = rows.drop(*table.partitions).limit(0)
+                    emptied.write.parquet(f"{self._path(table)}/service_date={day}", mode="overwrite")
+            elif exists(self.spark, self._path(table)):
+                self._write(table._replace(rows=new_rows(self._stored(table), table.rows, table.key)), "append")
+            else:
+                self._write(table, "append")
+
+        return self._for_each(graph, add)
 
     def replace(self, graph: Graph) -> Graph:
         """Overwrite the tables that ``graph`` has, and return them. ``graph`` must not read from this store."""
@@ -113,7 +120,7 @@ def network_edges(data: Datasets, vertices: build.Tables) -> build.Tables:
     """The edges among days, lines, directions, bus stops, scheduled trips and vehicles."""
     return (
         build.line_edges(data.daily_lines, data.next_stop_edges, vertices)
-        | build.direction_edges(data.route_endpoints, data.line_stops, vertices)
+        | build.direction_edges(data.direction_ends, data.direction_stops, vertices)
         | build.schedule_edges(data.scheduled_trips, vertices)
     )
 
@@ -162,12 +169,14 @@ def import_graph(
 ) -> Graph:
     """Merge the days of ``data`` into the store: the vertices that ``families`` connect first, then their edges.
 
-    An edge is left out if one of its ends is not stored, and the result is checked for dangling edges.
+    An edge waits until both its ends are stored, and the result is checked for dangling edges.
     Importing a day again adds nothing. Returns the stored tables that the import covers.
     """
     labels = {"BusStop", *(label for family in families for label in family.labels)}
     vertices = import_vertices(data, store, labels).vertices
     data.use("stop_registry", vertices["BusStop"].select(*data.stop_registry.columns))
+    if NETWORK in families:
+        _recall_network(data, f"{store.root}/sightings")
     edges = {name: rows for family in families for name, rows in family.build(data, vertices).items()}
     return _checked(Graph(vertices, store.merge(Graph(edges=edges)).edges), data)
 
@@ -212,6 +221,16 @@ def export_graph(graph: Graph, folder: str) -> Graph:
     return Graph.of(run_side_by_side(spark, export, tables))
 
 
+def _recall_network(data: Datasets, folder: str) -> None:
+    """Add what earlier imports saw of the network, whose stops may have got their position only now."""
+    data.use("next_stop_edges", merge_next_stop_edges(data.active_segments, data.stop_registry, f"{folder}/segments"))
+    for name in ("direction_ends", "direction_stops"):
+        rows = getattr(data, name)
+        table = SnapshotTable(rows.sparkSession, f"{folder}/{name}")
+        table.upsert(rows, DataFrame.distinct)
+        data.use(name, table.read())
+
+
 def _checked(graph: Graph, data: Datasets) -> Graph:
     """Make sure that no edge dangles, reading only the imported days of the daily tables."""
     imported = [t._replace(rows=t.rows.where(data.in_range)) if t.partitions else t for t in graph.tables()]

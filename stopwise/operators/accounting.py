@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.operators.ordering import union_all
@@ -12,15 +12,15 @@ from stopwise.sources.schemas import FEEDS, Feed
 
 FILE_DATE_PARTS = ["file_year", "file_month", "file_day"]
 
-# Fields that several feeds have, with the columns that can hold them, in order of preference.
+# Fields that several feeds have, with the published keys that can hold them, in order of preference.
 COMMON_FIELDS = {
-    "line_code": ["line_code"],
-    "vehicle": ["vehicle"],
-    "stop_id": ["stop_id"],
-    "caption": ["line_name", "stop_name"],
-    "time_text": ["ping_time", "due_time"],
-    "lat": ["lat"],
-    "lon": ["lon"],
+    "line_code": ["COD", "COD_LINHA"],
+    "vehicle": ["VEIC", "VEICULO"],
+    "stop_id": ["NUM", "COD_PONTO", "STOP_CODE"],
+    "caption": ["NOME", "PONTO", "NOME_LINHA"],
+    "time_text": ["DTHR", "HORA", "HORARIO"],
+    "lat": ["LAT"],
+    "lon": ["LON"],
 }
 
 
@@ -43,13 +43,45 @@ def compaction_account(feed: Feed, table: DataFrame) -> DataFrame:
 
 
 def common_fields(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The records of all feeds' tables together, by ``depot``, ``feed`` and day, in the fields that feeds share."""
+    """The records of all archived feeds together, by ``depot``, ``feed`` and day, in the fields that feeds share.
 
-    def holder(feed: Feed, candidates: list[str]) -> Column:
-        return next((F.col(name) for name in candidates if name in feed.published_keys), F.lit(None).cast("string"))
+    A field takes the first of its keys that has a value, even one that is unusual for the record's feed.
+    """
 
     def records(feed: Feed) -> DataFrame:
-        fields = (holder(feed, candidates).alias(name) for name, candidates in COMMON_FIELDS.items())
-        return tables[feed.table].select("depot", F.lit(feed.name).alias("feed"), "service_date", *fields)
+        columns = {key: F.col(column) for column, key in feed.published_keys.items()}
+        fields = (
+            F.coalesce(*(columns.get(key, F.col("extra")[key]) for key in keys)).alias(name)
+            for name, keys in COMMON_FIELDS.items()
+        )
+        table = tables[feed.table].withColumn("extra", F.map_from_entries("extra"))
+        return table.select("depot", F.lit(feed.name).alias("feed"), "service_date", *fields)
 
     return union_all([records(feed) for feed in FEEDS])
+
+
+def key_usage(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per archived feed, day and key: the day's records, how many have a value for the key, and how many distinct.
+
+    A key that the archives promise is always listed, and any other on the days when it has a value.
+    """
+
+    def cells(feed: Feed) -> DataFrame:
+        keys = feed.published_keys.items()
+        own = (F.struct(F.lit(key).alias("key"), F.col(name).alias("value")) for name, key in keys)
+        pairs = tables[feed.table].select("service_date", F.inline(F.concat(F.array(*own), "extra")))
+        declared = F.col("key").isin(*(feed.archive_keys or feed.columns.values()))
+        named = pairs.withColumns({"feed": F.lit(feed.name), "key_name": F.col("key"), "is_declared": declared})
+        return named.where(declared | F.col("value").isNotNull())
+
+    # Every record has a cell for each promised key, so the fullest key of a day counts the day's records.
+    records = F.max(F.count("*")).over(Window.partitionBy("feed", "service_date"))
+    return (
+        union_all([cells(feed) for feed in FEEDS])
+        .groupBy("feed", "service_date", "key_name", "is_declared")
+        .agg(
+            records.alias("record_count"),
+            F.count("value").alias("filled"),
+            F.count_distinct("value").alias("distinct_values"),
+        )
+    )

@@ -13,8 +13,9 @@ from stopwise.operators.hexes import CELL
 from stopwise.operators.lines import line_names
 from stopwise.operators.network import LINE_DAY
 from stopwise.operators.ordering import top_k, union_all, with_group_totals, with_row_number
-from stopwise.operators.pings import TRACK, time_slot
+from stopwise.operators.pings import STOPPED, TRACK, time_slot
 from stopwise.operators.spatial import as_centres, distance_join
+from stopwise.operators.statistics import column_quantile
 from stopwise.operators.zones import containing_zones
 from stopwise.workspace import materialize
 
@@ -87,6 +88,28 @@ def fleet_summary(events: DataFrame, moved_to: DataFrame) -> DataFrame:
     return seen.join(moved, "service_date", "left").fillna(0, ["moved_vehicles"])
 
 
+def vehicle_days(processed: DataFrame, visits: DataFrame, scheduled: DataFrame, observed: DataFrame) -> DataFrame:
+    """What each track that reported or was scheduled did: its pings, distance, halts, stops and trips."""
+    driven = processed.groupBy(TRACK).agg(
+        F.count("*").alias("pings"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        (F.sum("delta_m") / 1000).alias("km"),
+        F.count_if(F.col("status") == STOPPED).alias("event_count"),
+    )
+    report = driven.join(scheduled.groupBy(TRACK).agg(F.count("*").alias("trips_scheduled")), TRACK, "full")
+    measures = [
+        column_quantile(processed, {"median_gap_s": "delta_s"}, 0.5, TRACK),
+        visits.groupBy(TRACK).agg(F.count_distinct("stop_id").alias("stops_visited")),
+        observed.groupBy(TRACK).agg(F.count("*").alias("trips_observed"), F.avg("minutes").alias("mean_trip_minutes")),
+    ]
+    for measure in measures:
+        report = report.join(measure, TRACK, "left")
+    counts = ["km", "event_count", "stops_visited", "trips_scheduled", "trips_observed"]
+    columns = [*reversed(TRACK), "pings", "first_ts", "last_ts", "median_gap_s", *counts, "mean_trip_minutes"]
+    return report.fillna(0, ["pings", *counts]).select(columns)
+
+
 def vehicles_per_line(events: DataFrame) -> DataFrame:
     """The distinct vehicles of each line and day.
 

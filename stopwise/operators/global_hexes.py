@@ -49,12 +49,13 @@ FACES = (
 )
 
 # Base cells are numbered from north to south. These are the faces along whose axes their digits are read.
-HOME_FACES = """
-    1 2 1 2 0 1 1 2 0 2 1 1 3 3 11 4 0 6 0 2 7 2 0 6 10 6 3 11 4 3 0 4 5 0 7 11 7 10 12 6
-    7 4 3 3 4 6 11 8 5 14 5 12 10 4 12 7 11 10 13 10 11 9 8 6 8 9 14 5 16 8 5 12 7 12 10 9 13 16 15 15
-    16 14 13 5 8 14 9 14 17 12 16 17 15 16 9 15 13 8 13 17 19 14 19 17 13 17 16 9 15 15 18 18 19 17 19 18 18 19 19 18
-    19 18
-"""
+HOME_FACES = (
+    1, 2, 1, 2, 0, 1, 1, 2, 0, 2, 1, 1, 3, 3, 11, 4, 0, 6, 0, 2, 7, 2, 0, 6, 10,
+    6, 3, 11, 4, 3, 0, 4, 5, 0, 7, 11, 7, 10, 12, 6, 7, 4, 3, 3, 4, 6, 11, 8, 5, 14,
+    5, 12, 10, 4, 12, 7, 11, 10, 13, 10, 11, 9, 8, 6, 8, 9, 14, 5, 16, 8, 5, 12, 7, 12, 10,
+    9, 13, 16, 15, 15, 16, 14, 13, 5, 8, 14, 9, 14, 17, 12, 16, 17, 15, 16, 9, 15, 13, 8, 13, 17,
+    19, 14, 19, 17, 13, 17, 16, 9, 15, 15, 18, 18, 19, 17, 19, 18, 18, 19, 19, 18, 19, 18,
+)
 
 # The digit of a step at 0, 60, ... 300 degrees. The twelve pentagons have no children at 240 degrees:
 # counted anticlockwise from the home face, their five sectors lie at these multiples of 60.
@@ -67,7 +68,11 @@ _BASE_SPACING = (3 - math.sqrt(5)) / 2
 
 
 def with_global_cell(points: DataFrame, resolution: int, name: str = "cell") -> DataFrame:
-    """Add the id of the cell that holds ``lon``, ``lat`` as a number; null if that is no position on Earth."""
+    """Add the id of the cell that holds ``lon``, ``lat`` as a number; null if that is no position on Earth.
+
+    The ids are tested for tiling the globe and against a few known ones, but not against the H3 library.
+    Compare some with it before exchanging them with other tools.
+    """
     if not 0 <= resolution <= FINEST_RESOLUTION:
         raise ValueError(f"the resolution must lie between 0 and {FINEST_RESOLUTION}")
     positions = points.select(F.struct(*points.columns).alias("point"), "lon", "lat")
@@ -181,13 +186,12 @@ def _base_cells() -> pa.Table:
         inward = sixths(-corners[face][base])
         return [(PENTAGON_SECTORS[(place + (step - inward + 3) % 6 - 3) % 5] - step) % 6 for step in range(6)]
 
-    homes = [int(face) for face in HOME_FACES.split()]
     rows = []
     for face, ((a, b), spot) in product(faces, lattice.items()):
         base = base_at(face, spot)
         is_pentagon = any(cmath.isclose(spot, corner) for corner in _CORNERS)
         if is_pentagon or abs(spot) < 1.9:
-            turns = pentagon_turns(face, homes[base], base) if is_pentagon else hexagon_turns(face, homes[base])
+            turns = pentagon_turns(face, HOME_FACES[base], base) if is_pentagon else hexagon_turns(face, HOME_FACES[base])
             turned = {first: DIGITS[turn:] + DIGITS[:turn] for first, turn in zip(DIGITS, turns)}
             spellings = [turned.get(str(first), DIGITS) for first in range(7)]
             rows.append({"face": face, "a": float(a), "b": float(b), "base": base, "spellings": spellings})

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopwise.operators.graph.links import both_ways, connected_pieces
+from stopwise.operators.graph.links import HOPS_PER_JOB, both_ways, connected_pieces
+from stopwise.operators.ordering import pairs_within
 from stopwise.operators.pings import TRACK
 from stopwise.operators.spatial import TIE_M
 from stopwise.workspace import LoopState, materialize
 
+WALK_SECONDS_PER_METRE = 0.72
+
 _RELAXATIONS_PER_JOB = 3
 
 
@@ -42,7 +45,8 @@ def network_distance(
     A path may leave the section and pass other places. With ``directed``, buses are ridden only
     their way and a walk only leads from a stop to a place. Unreachable pairs give no row.
     """
-    pairs = stops.select("stop_id", "section_id").join(units.select("place_id", "section_id"), "section_id")
+    sides = stops.select("stop_id", "section_id"), units.select("place_id", "section_id")
+    pairs = pairs_within(*sides, "section_id", "stop_id")
     named = pairs.withColumns({"source": _place(), "target": _stop()})
     found = shortest_distances(_ways_from_places(next_stop, walks), named, directed)
     return found.select("stop_id", "place_id", "section_id", F.col("cost").alias("metres"))
@@ -81,6 +85,36 @@ def earliest_arrivals(visits: DataFrame, departures: DataFrame) -> DataFrame:
     return reached.drop("improved")
 
 
+def quickest_places(rides: DataFrame, walks: DataFrame, slices: list[str]) -> DataFrame:
+    """Per slice and stop of ``rides``: the place reached soonest by any rides and then one walk.
+
+    ``rides`` has from_stop, to_stop and ``seconds``. Returns place_id (the smallest of tied ones), travel_s, and
+    walk_only_s for going on foot at once; each is null if there is no such way. Waiting and changing are free.
+    All slices are searched together, backwards from the places, and a stop keeps only its best journey.
+    """
+    stop = [*slices, "stop_id"]
+    rides = materialize(rides.select(*slices, "from_stop", "to_stop", "seconds"), "rides")
+    stops = rides.select(*slices, F.explode(F.array("from_stop", "to_stop")).alias("stop_id")).distinct()
+    stays = stops.select(*stop, F.col("stop_id").alias("from_stop"), F.lit(0.0).alias("seconds"))
+    steps = materialize(rides.withColumnRenamed("to_stop", "stop_id").unionByName(stays), "ride-steps")
+
+    walk_s = F.round(WALK_SECONDS_PER_METRE * F.col("metres")).alias("travel_s")
+    on_foot = materialize(walks.groupBy("stop_id").agg(F.min(F.struct(walk_s, "place_id")).alias("best")), "walks")
+    offer = F.struct((F.col("best.travel_s") + F.col("seconds")).alias("travel_s"), "best.place_id")
+    known = F.min(F.when(F.col("from_stop") == F.col("stop_id"), offer))
+    state, journeys = LoopState("journeys"), stops.join(on_foot, "stop_id")
+    while True:
+        for _ in range(HOPS_PER_JOB):
+            offers = journeys.join(steps, stop).groupBy(*slices, F.col("from_stop").alias("stop_id"))
+            journeys = offers.agg(F.min(offer).alias("best"), (~F.min(offer).eqNullSafe(known)).alias("improved"))
+        journeys = state.save(journeys)
+        if journeys.where("improved").isEmpty():
+            break
+    walk_only = on_foot.select("stop_id", F.col("best.travel_s").cast("long").alias("walk_only_s"))
+    found = stops.join(journeys, stop, "left").join(walk_only, "stop_id", "left")
+    return found.select(*stop, "best.place_id", "best.travel_s", "walk_only_s")
+
+
 def _stop(column: str = "stop_id") -> Column:
     return F.concat(F.lit("stop "), column)
 

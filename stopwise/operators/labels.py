@@ -2,33 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from functools import reduce
+from itertools import groupby
+from operator import and_, itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopwise.functions.columns import ColumnOrName, as_column
+from stopwise.workspace import materialize
+
 SECTION_PREFIX = "REGIONAL "
 
 # What a decoder leaves in place of a character that it could not read.
 LOST_CHARACTER = "�"
 
 
-class Recode(NamedTuple):
-    """Write ``new`` where the label is ``old`` and ``where`` holds. Either test may be left out."""
-
-    new: str
-    old: str | None = None
-    where: Column | None = None
+def recode_labels(rows: DataFrame, column: str, rules: DataFrame, context: ColumnOrName) -> DataFrame:
+    """Rewrite ``column`` by a table of rules, and add ``changed_by``: the kind of the last rule that altered it.
 
-
-def recode_labels(rows: DataFrame, column: str, rules: Sequence[Recode]) -> DataFrame:
-    """Rewrite ``column`` by hand-written rules. The first rule that fits a row wins."""
-    rewrites = []
-    for rule in rules:
-        fits = F.lit(True) if rule.old is None else F.col(column) == rule.old
-        rewrites.append(F.when(fits if rule.where is None else fits & rule.where, rule.new))
-    return rows.withColumn(column, F.coalesce(*rewrites, column))
+    A rule (step, kind, old_name, only_in, new_name) fits where the label is ``old_name`` and ``context`` is
+    ``only_in``; a null leaves that test out. Steps apply in order, each once and to the result of those before.
+    Of the rules of one step that fit a row, the smallest new name wins.
+    """
+    rules = materialize(rules.where(F.col("new_name").isNotNull()), "rules")
+    tests = {"old_name": F.col(column), "only_in": as_column(context)}
+    shapes = rules.select("step", *(F.col(name).isNotNull().alias(name) for name in tests)).distinct().collect()
+    recoded = rows.withColumn("changed_by", F.lit(None).cast("string"))
+    columns = recoded.columns
+    for step, its_shapes in groupby(sorted(shapes), itemgetter("step")):
+        recoded = recoded.withColumn("_rule", F.lit(None))
+        # Rules that test the same columns are looked up together, by equality.
+        for shape in its_shapes:
+            same = [F.col(name).isNotNull() == shape[name] for name in tests]
+            keys = [F.col(name).alias(f"_{name}") for name in tests]
+            lookup = rules.where(reduce(and_, same, F.col("step") == step)).groupBy(keys)
+            fits = [F.col(f"_{name}").eqNullSafe(value if shape[name] else None) for name, value in tests.items()]
+            found = recoded.join(lookup.agg(F.min(F.struct("new_name", "kind")).alias("_found")), fits, "left")
+            recoded = found.select(*columns, F.least("_rule", "_found").alias("_rule"))
+        new = F.coalesce("_rule.new_name", column)
+        changed_by = F.when(new.eqNullSafe(F.col(column)), F.col("changed_by")).otherwise(F.col("_rule.kind"))
+        recoded = recoded.withColumns({column: new, "changed_by": changed_by}).drop("_rule")
+    return recoded
 
 
 def repair_labels(rows: DataFrame, column: str, official: DataFrame, prefix: str = SECTION_PREFIX) -> DataFrame:

@@ -103,6 +103,30 @@ def lines_near(
     return near.join(departures, "near_stop").select(key, "near_stop", "line_code", "near_name", km)
 
 
+def served_stops_near(
+    points: DataFrame, next_stop: DataFrame, registry: DataFrame, radius_m: float = NEAR_RADIUS_M
+) -> DataFrame:
+    """Each point (lon, lat) with every stop at most ``radius_m`` away that ``line_codes`` enter or leave."""
+    ends = next_stop.select(F.explode(F.array("from_stop", "to_stop")).alias("stop_id"), "line_code")
+    served = registry.join(ends.groupBy("stop_id").agg(F.collect_set("line_code").alias("line_codes")), "stop_id")
+    near = distance_join(points, as_centres(served, "stop_id", "line_codes"), radius_m, inclusive=True)
+    return near.select("lon", "lat", "stop_id", "line_codes", "metres")
+
+
+def transit_near(points: DataFrame, near: DataFrame) -> DataFrame:
+    """Sum ``served_stops_near`` up per point. A point with no stop near it keeps its row, with empty lists."""
+    rows = near.unionByName(points, allowMissingColumns=True).groupBy("lon", "lat")
+    stops = F.sort_array(F.collect_set("stop_id"))
+    lines = F.sort_array(F.array_distinct(F.flatten(F.collect_list("line_codes"))))
+    return rows.agg(
+        stops.alias("stop_ids"),
+        lines.alias("line_codes"),
+        F.size(stops).cast("long").alias("stop_count"),
+        F.size(lines).cast("long").alias("line_count"),
+        F.round(F.min("metres") / 1000, 2).alias("nearest_km"),
+    )
+
+
 def origin_successors(endpoints: DataFrame, next_stop: DataFrame, registry: DataFrame) -> DataFrame:
     """The stops that follow the origin of each direction on any line, and whether they do on its own route."""
     edges = next_stop.select(

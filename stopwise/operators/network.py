@@ -98,8 +98,17 @@ def stop_registry(stops: DataFrame) -> DataFrame:
 
 def next_stop_edges(segments: DataFrame, registry: DataFrame) -> DataFrame:
     """The network over all days: one edge per pair of consecutive registered stops, line and direction."""
+    return located_edges(edge_sightings(segments), registry)
+
+
+def edge_sightings(segments: DataFrame) -> DataFrame:
+    """The edges that the segments of active lines show, whether or not their stops have a position yet."""
     day = F.col("service_date")
-    edges = combine_edge_sightings(segments.where("is_active").withColumns({"first_date": day, "last_date": day}))
+    return combine_edge_sightings(segments.where("is_active").withColumns({"first_date": day, "last_date": day}))
+
+
+def located_edges(edges: DataFrame, registry: DataFrame) -> DataFrame:
+    """The sighted edges between registered stops, with their length in ``metres``."""
     located = edges
     for end in ("from", "to"):
         position = registry.select("stop_id", "lon", "lat").toDF(f"{end}_stop", f"{end}_lon", f"{end}_lat")
@@ -109,9 +118,8 @@ def next_stop_edges(segments: DataFrame, registry: DataFrame) -> DataFrame:
 
 def combine_edge_sightings(sightings: DataFrame) -> DataFrame:
     """One row per network edge: its first and last date, and the values that it had on the first."""
-    values = [name for name in (*LINE_ATTRIBUTES, "metres") if name in sightings.columns]
-    combined = smallest_row(sightings, EDGE_KEY, ["first_date", *values], last_date=F.max("last_date"))
-    return combined.select(*EDGE_KEY, "first_date", "last_date", *values)
+    combined = smallest_row(sightings, EDGE_KEY, ["first_date", *LINE_ATTRIBUTES], last_date=F.max("last_date"))
+    return combined.select(*EDGE_KEY, "first_date", "last_date", *LINE_ATTRIBUTES)
 
 
 def split_stop_name(stops: DataFrame) -> DataFrame:

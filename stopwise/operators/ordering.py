@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.columns import ColumnOrName, nulls_last
-from stopwise.workspace import materialize
+from stopwise.workspace import materialize, task_count
 
 Order = Sequence[ColumnOrName]
 
@@ -130,6 +130,19 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     return rows.join(rows.groupBy(*keys).agg(*named), list(keys)).select(*rows.columns, *aggregates)
 
 
+def pairs_within(many: DataFrame, few: DataFrame, key: str, spread_by: str, rows_per_salt: int = 128) -> DataFrame:
+    """Join two small tables whose result is large, so that a big group's pairs come from many tasks.
+
+    Spark judges skew by a join's input and would not split it. So each group of ``many`` is salted by
+    ``spread_by`` according to its size, and the rows of ``few`` are copied to its salts.
+    """
+    salts = many.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    salted = many.join(salts, key).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_salts"))
+    copied = few.join(salts, key).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    spread = salted.repartition(task_count(many.sparkSession), key, "_salt")
+    return spread.join(copied.drop("_salts"), [key, "_salt"]).drop("_salt", "_salts")
+
+
 def with_single_row(rows: DataFrame, single: DataFrame) -> DataFrame:
     """Add the columns of a table of at most one row to every row; they are null if it is empty."""
     attached = rows.withColumn("_single", single.select(F.struct(*single.columns)).scalar())

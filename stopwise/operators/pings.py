@@ -52,7 +52,7 @@ def check_pings(raw: DataFrame) -> DataFrame:
     return typed.withColumn("problem", problem)
 
 
-def accepted_pings(checked: DataFrame) -> DataFrame:
+def accepted_pings(checked: DataFrame, *other_columns: str) -> DataFrame:
     """The valid rows of ``check_pings``, typed. ``service_date`` is the ping's own date, not its file's."""
     typed = checked.where(F.col("problem").isNull()).select(
         F.col("ts").cast("date").alias("service_date"),
@@ -61,6 +61,7 @@ def accepted_pings(checked: DataFrame) -> DataFrame:
         "ts",
         F.col("fix_lat").alias("lat"),
         F.col("fix_lon").alias("lon"),
+        *other_columns,
     )
     # This drops no row. It keeps later joins from each adding null checks of their own, which would
     # make the plans of the pings differ and stop Spark from sharing their shuffles.
@@ -165,3 +166,11 @@ def time_slice(
         if wanted is not None:
             rows = rows.where(column.isin(list(wanted)))
     return rows
+
+
+def of_tracks(rows: DataFrame, lines: Sequence[str] | None = None, vehicles: Sequence[str] | None = None) -> DataFrame:
+    """The rows of the given lines and vehicles, as far as they name any. ``None`` leaves that part open."""
+    for name, wanted in (("line_code", lines), ("vehicle", vehicles)):
+        if wanted is not None and name in rows.columns:
+            rows = rows.where(F.col(name).isin(list(wanted)))
+    return rows

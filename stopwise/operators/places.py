@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.columns import filled
 from stopwise.functions.geo import with_typed_position
-from stopwise.operators.ordering import mark_least, with_single_row
+from stopwise.operators.ordering import mark_least, pairs_within, with_single_row
 from stopwise.operators.spatial import TIE_M, as_centres, distance_join, metres_to_centre, nearest_join
 from stopwise.operators.zones import AREA_COLUMNS, assign_zone
+from stopwise.workspace import materialize
 
 HEALTH_UNIT, TERMINAL = "health_unit", "terminal"
 
@@ -76,13 +77,15 @@ def distance_matrix(stops: DataFrame, units: DataFrame, zone: str = "neighbourho
 
     There is deliberately no form without a zone: use ``distance_join`` or ``nearest_join`` instead.
     """
-    pairs = stops.select("stop_id", zone, "lon", "lat").join(as_centres(units, "place_id", zone), zone)
+    positions = stops.select("stop_id", zone, "lon", "lat")
+    pairs = pairs_within(positions, as_centres(units, "place_id", zone), zone, "stop_id")
     return pairs.select("place_id", "stop_id", zone, metres_to_centre().alias("metres"))
 
 
 def nearest_stop_in_zone(stops: DataFrame, units: DataFrame, zone: str = "neighbourhood_id") -> DataFrame:
     """``distance_matrix``, with ``is_nearest`` marking the closest stop of each place and its ties."""
-    return mark_least(distance_matrix(stops, units, zone), ["place_id"], "metres", "is_nearest", TIE_M)
+    pairs = materialize(distance_matrix(stops, units, zone), "zone-pairs")
+    return mark_least(pairs, ["place_id"], "metres", "is_nearest", TIE_M)
 
 
 def nearest_poi(stops: DataFrame, units: DataFrame) -> DataFrame:

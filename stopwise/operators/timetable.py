@@ -18,15 +18,32 @@ _DUTY = ["vehicle", "block_code", *LINE_DAY]
 def timetable_legs(vehicle_timetable: DataFrame) -> DataFrame:
     """Each call of a vehicle paired with its next one on the same day, line and block.
 
-    Calls are ordered by time, then stop; a call without a stop comes last in its minute.
+    Calls are ordered by time, then stop; a call without a stop comes last in its minute. The last call
+    starts an open leg, whose end is null.
     """
     usable = vehicle_timetable.where(filled("line_code", "block_code", "vehicle") & is_due_time("due_time"))
     calls = usable.select(
-        *_DUTY, F.col("due_time").alias("end_time"), F.nullif("stop_id", F.lit("")).alias("end_stop")
+        *_DUTY, F.col("due_time").alias("start_time"), F.nullif("stop_id", F.lit("")).alias("start_stop")
     ).distinct()
-    order = ["end_time", F.asc_nulls_last("end_stop")]
-    legs = with_previous(calls, _DUTY, order, _hour("end_time"), {"start_time": "end_time", "start_stop": "end_stop"})
-    return legs.where(F.col("start_time").isNotNull())
+    backwards = [F.desc("start_time"), F.desc_nulls_first("start_stop")]
+    ends = {"end_time": "start_time", "end_stop": "start_stop"}
+    return with_previous(calls, _DUTY, backwards, _hour("start_time"), ends)
+
+
+def numbered_legs(legs: DataFrame) -> DataFrame:
+    """Number the legs of each block from 1, and add their length in ``minutes``. Reads its input twice."""
+    order = ["start_time", F.asc_nulls_last("start_stop")]
+    return with_row_number(legs, _DUTY, order, "leg_no", _hour("start_time")).select(
+        *LINE_DAY,
+        "block_code",
+        "vehicle",
+        F.col("leg_no").cast("int"),
+        "start_time",
+        "start_stop",
+        "end_time",
+        "end_stop",
+        (due_minute("end_time") - due_minute("start_time")).alias("minutes"),
+    )
 
 
 def scheduled_trips(legs: DataFrame, endpoints: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from stopwise.operators.moves import MAX_GAP_SECONDS
 from stopwise.operators.network import LINE_DAY, ROUTE
 from stopwise.operators.ordering import with_group_totals, with_previous
 from stopwise.operators.pings import PING_KEY
+from stopwise.operators.statistics import column_quantile
 from stopwise.workspace import materialize
 
 NEW_ARRIVAL_AFTER_SECONDS = 300
@@ -112,12 +113,15 @@ def segment_travel_times(arrivals: DataFrame, segments: DataFrame, max_gap_s: in
         .where(F.col("seconds").between(1, max_gap_s))
         .join(segments, [*ROUTE, "from_stop", "to_stop"], "left_semi")
     )
-    return runs.groupBy("service_date", F.hour("departed_ts").alias("hour_of_day"), "from_stop", "to_stop").agg(
+    stretch = ["service_date", "hour_of_day", "from_stop", "to_stop"]
+    runs = materialize(runs.withColumn("hour_of_day", F.hour("departed_ts")).select(*stretch, "seconds"), "runs")
+    totals = runs.groupBy(stretch).agg(
         F.count("*").alias("runs"),
         F.min("seconds").alias("min_travel_s"),
         F.avg("seconds").alias("mean_travel_s"),
         F.max("seconds").alias("max_travel_s"),
     )
+    return totals.join(column_quantile(runs, {"median_s": "seconds"}, 0.5, stretch), stretch)
 
 
 def bus_bunching(arrivals: DataFrame, bunched_below: float = BUNCHED_BELOW_SHARE) -> DataFrame:

@@ -47,7 +47,7 @@ def vehicle_traces(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many vehicles ran and how fast they moved between stop events."""
     data = Datasets.in_folder(spark, data_dir)
-    return fleet.fleet_summary(data.stop_events, data.moved_to_edges)
+    return fleet.fleet_summary(data.tracks, data.moved_to_edges)
 
 
 def vehicles_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,8 @@ def fleet_change(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, before: Day = DAY_BEFORE, after: Day = DAY_AFTER
 ) -> DataFrame:
     """How the fleet of each line with at least five vehicles changed, written as CSV with the largest loss first."""
-    change = materialize(fleet.fleet_change(Datasets.in_folder(spark, data_dir).tracks, before, after), "change")
+    data = Datasets.in_folder(spark, data_dir).on_days(before, after)
+    change = materialize(fleet.fleet_change(data.tracks, before, after), "change")
     ordered = change.orderBy(F.desc_nulls_last("vehicles_lost"), "line_code")
     return publish_csv(ordered, out_dir or new_folder(spark, "fleet-change"))
 
@@ -69,7 +70,7 @@ def neighbourhood_fleet_change(
     spark: SparkSession, data_dir: str, before: Day = DAY_BEFORE, after: Day = DAY_AFTER
 ) -> DataFrame:
     """How the number of buses that halted in each neighbourhood changed from one day to another."""
-    data = Datasets.in_folder(spark, data_dir)
+    data = Datasets.in_folder(spark, data_dir).on_days(before, after)
     neighbourhoods = data.parsed_zones.where(F.col("kind") == "neighbourhood")
     return fleet.zone_fleet_change(data.stop_events, neighbourhoods, before, after)
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from stopwise.datasets import Datasets
 from stopwise.functions.columns import filled
-from stopwise.operators import lines, network
+from stopwise.operators import history, lines, network
 from stopwise.operators.ordering import mark_top_k
-from stopwise.sources.delimited import publish_csv
+from stopwise.sources.delimited import publish_csv, write_csv
+from stopwise.sources.parquet import write_compacted
 from stopwise.sources.parquet import read_table
 from stopwise.workspace import new_folder
 
@@ -78,3 +79,35 @@ def origin_successors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stops that any line goes to next from the origin of each direction."""
     data = Datasets.in_folder(spark, data_dir)
     return lines.origin_successors(data.route_endpoints, data.next_stop_edges, data.stop_registry)
+
+
+def transit_near_points(
+    spark: SparkSession,
+    data_dir: str,
+    centres: DataFrame | Sequence[float] | None = None,
+    radius_m: float = lines.NEAR_RADIUS_M,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The bus stops and lines within a short walk of any coordinates.
+
+    ``centres`` is one longitude and latitude or a table of them, and by default the noise reports. With an
+    ``out_dir``, every stop and line near each centre is also written as CSV with its distance.
+    """
+    data = Datasets.in_folder(spark, data_dir)
+    if centres is None:
+        centres = data.table("map_points").where(F.col("layer") == "noise")
+    elif not isinstance(centres, DataFrame):
+        centres = spark.range(1).select(*(F.lit(float(degrees)) for degrees in centres)).toDF("lon", "lat")
+    points = centres.select("lon", "lat").where((F.abs("lon") <= 180) & (F.abs("lat") <= 90)).distinct()
+    near = lines.served_stops_near(points, data.next_stop_edges, data.stop_registry, radius_m)
+    if out_dir:
+        write_csv(near.withColumn("line_code", F.explode("line_codes")).drop("line_codes"), out_dir)
+    return lines.transit_near(points, near)
+
+
+def network_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """When each version of a line, direction or bus stop was valid. The stored table also has their values."""
+    data, path = Datasets.in_folder(spark, data_dir), out_dir or new_folder(spark, "network-history")
+    versions = history.network_history(data.feed("bus_lines"), data.feed("line_points"))
+    write_compacted(versions, path)
+    return spark.read.schema(versions.schema).parquet(path).drop("state")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stopwise.datasets import FOR_VISITS_ON_NETWORK, Datasets
 from stopwise.functions.clock import at_second, seconds_between
+from stopwise.operators import traffic
 from stopwise.operators.graph import links, paths, snapshots
 from stopwise.operators.ordering import top_k, with_single_row
 from stopwise.sources.delimited import publish_csv
@@ -49,5 +50,12 @@ def earliest_arrivals(spark: SparkSession, data_dir: str, leave_at: str = "07:00
     return arrivals.withColumn("travel_s", seconds_between(leaving, "arrival_ts"))
 
 
+def health_access_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The health unit that is quickest to reach from each bus stop in every hour, by the observed ride times."""
+    data = Datasets.in_folder(spark, data_dir, keep=FOR_VISITS_ON_NETWORK)
+    times = traffic.segment_travel_times(traffic.stop_arrivals(data.stop_visits), data.active_segments)
+    return paths.quickest_places(times.withColumnRenamed("median_s", "seconds"), data.walk_edges, list(snapshots.HOUR))
+
+
 def _ride_and_walk(data: Datasets) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     return data.located_stops, data.health_units, data.next_stop_edges, data.walk_edges

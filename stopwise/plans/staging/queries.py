@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopwise.datasets import Datasets
 from stopwise.functions.clock import Day
+from stopwise.operators import timetable
 from stopwise.sources.delimited import publish_csv
 from stopwise.workspace import new_folder
 
@@ -69,5 +70,13 @@ def stop_visits(
     return _stage(Datasets.in_folder(spark, data_dir, start, end).for_matching().stop_visits, out_dir)
 
 
+def timetable_legs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, start: Day | None = None, end: Day | None = None
+) -> DataFrame:
+    """Every leg of each vehicle's timetable block from one call to the next, the open last leg included."""
+    calls = Datasets.in_folder(spark, data_dir, start, end).feed("vehicle_timetable")
+    return _stage(timetable.numbered_legs(timetable.timetable_legs(calls)), out_dir)
+
+
 def _stage(rows: DataFrame, out_dir: str | None) -> DataFrame:
     return publish_csv(rows, out_dir or new_folder(rows.sparkSession, "staged"), partition_by=["service_date"])

@@ -1,6 +1,6 @@
 -- uses: stop_stays, route_segments
 SELECT service_date, hour(departed)::INTEGER AS hour_of_day, from_stop, to_stop, count(*) AS runs,
-       min(taken) AS min_travel_s, avg(taken) AS mean_travel_s, max(taken) AS max_travel_s
+       min(taken) AS min_travel_s, avg(taken) AS mean_travel_s, max(taken) AS max_travel_s, median(taken) AS median_s
 FROM (
     SELECT *, lag(stop_id) OVER run AS from_stop, stop_id AS to_stop, lag(left_ts) OVER run AS departed,
            date_diff('second', departed, ts) AS taken

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stopwise.datasets import FOR_TRIPS, Datasets
-from stopwise.operators import timetable, trips, visits
+from stopwise.functions.clock import Day
+from stopwise.operators import fleet, pings, timetable, trips, visits
+from stopwise.sources.delimited import write_csv
 
 
 def schedule_board(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +48,27 @@ def schedule_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How early or late each observed trip arrived against the closest time in the timetable."""
     data = Datasets.in_folder(spark, data_dir, keep=FOR_TRIPS).for_matching()
     return trips.schedule_adherence(data.observed_trips, data.scheduled_trips)
+
+
+def vehicle_day_report(
+    spark: SparkSession,
+    data_dir: str,
+    lines: Sequence[str] | None = None,
+    vehicles: Sequence[str] | None = None,
+    start: Day | None = None,
+    end: Day | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """What any chosen lines, vehicles or days did: pings, distance, halts, and scheduled and observed trips.
+
+    Only the pings that the choice needs are processed. With an ``out_dir``, its positions and both kinds of
+    trips are also written there as CSV, in time order.
+    """
+    data = Datasets.in_folder(spark, data_dir, start, end, keep=FOR_TRIPS).narrowed(lines, vehicles)
+    names = ("processed_pings", "stop_visits", "scheduled_trips", "observed_trips")
+    chosen = {name: pings.of_tracks(getattr(data, name), lines, vehicles) for name in names}
+    if out_dir:
+        times = {"processed_pings": "ts", "scheduled_trips": "start_time", "observed_trips": "start_ts"}
+        for name, time in times.items():
+            write_csv(chosen[name].orderBy("service_date", time, "line_code", "vehicle"), f"{out_dir}/{name}")
+    return fleet.vehicle_days(*chosen.values())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from stopwise.functions.clock import Day, in_date_range
+from stopwise.functions.clock import Day, as_date, in_date_range
 from stopwise.sources.files import WRITERS_PER_DAY, exists, grouped_for_writing, leave_marker, matching_paths
 from stopwise.sources.schemas import TABLES
 
@@ -23,10 +23,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path).drop(*DAY_PARTITIONS)
 
 
-def write_partitioned(rows: DataFrame, path: str) -> None:
-    """Write by year, month and day of ``service_date``, replacing only the days that ``rows`` has."""
+def write_partitioned(rows: DataFrame, path: str, within_day: Sequence[str] = ()) -> None:
+    """Write by year, month and day of ``service_date`` and any finer columns, replacing only what ``rows`` has."""
     dated = rows.withColumns({part: F.extract(F.lit(part), "service_date") for part in DAY_PARTITIONS})
-    replace_partitions(dated, path, DAY_PARTITIONS)
+    replace_partitions(dated, path, [*DAY_PARTITIONS, *within_day])
+
+
+def replace_days(rows: DataFrame, path: str, days: Sequence[Day]) -> None:
+    """``write_partitioned`` of a written table, which also empties those of ``days`` that it has no row of."""
+    write_partitioned(rows, path)
+    for day in set(map(as_date, days)) - set(days_of(rows)):
+        rows.limit(0).write.parquet(f"{path}/year={day.year}/month={day.month}/day={day.day}", mode="overwrite")
 
 
 def replace_partitions(rows: DataFrame, path: str, partitions: Sequence[str], writers: int = WRITERS_PER_DAY) -> None:

@@ -19,13 +19,14 @@ class Feed:
 
     ``name`` is how file names spell it and ``table`` is what it is called once loaded. ``columns``
     maps each column to the key under which it is published; ``optional`` does the same for columns
-    that only some deliveries have.
+    that only some deliveries have. Archives promise the keys of all ``columns``, or just ``archive_keys``.
     """
 
     name: str
     table: str
     columns: Mapping[str, str]
     optional: Mapping[str, str] = field(default_factory=dict)
+    archive_keys: tuple[str, ...] = ()
 
     @property
     def published_keys(self) -> dict[str, str]:
@@ -114,6 +115,18 @@ ITINERARY_SECTIONS = Feed(
         "timing_seq": "SEQ_PTO_ITI_TH",
         "stop_short_name": "NOME_PTO_ABREVIADO",
     },
+    archive_keys=(
+        "COD_LINHA",
+        "NOME_LINHA",
+        "COD_CATEGORIA",
+        "NOME_CATEGORIA",
+        "COD_EMPRESA",
+        "NOME_EMPRESA",
+        "COD_ITINERARIO",
+        "NOME_ITINERARIO",
+        "STOP_CODE",
+        "STOP_NAME",
+    ),
 )
 GPS_PINGS = Feed(
     "veiculos",

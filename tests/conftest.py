@@ -45,12 +45,12 @@ def table(spark: SparkSession) -> Callable[[str, Iterable[tuple]], DataFrame]:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -63,3 +63,9 @@ def awkward_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str
 @pytest.fixture(scope="session")
 def awkward_sql(awkward_dir: str) -> SqlResults:
     return SqlResults(awkward_dir)
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -49,3 +49,8 @@ def test_moves_scan_and_type_the_pings_only_once(data, plan):
 def test_scans_read_only_the_needed_columns_and_rows(spark, small_dir, plan):
     assert "ReadSchema: struct<stop_id:string,stop_name:string>" in plan(split_stop_names(spark, small_dir))
     assert "EqualTo(layer,noise)" in plan(hex_noise_counts(spark, small_dir))
+
+
+def test_pings_of_other_days_are_dropped_before_they_are_parsed(spark, small_dir, plan):
+    steps = plan(Datasets.in_folder(spark, small_dir, "2019-05-01", "2019-05-01").valid_pings)
+    assert steps.index("2019-05-01") < steps.index(") Generate")

@@ -12,8 +12,9 @@ import pytest
 from stopwise.plans.directory import ready_made_queries
 from stopwise.plans.learning.queries import predict_trip_minutes
 from stopwise.plans.plain_sql import PlainSql
+from stopwise.plans.trips.queries import vehicle_day_report
 from tests import brute_force
-from tests.comparing import Prefetched, SqlResults
+from tests.comparing import Prefetched, SqlResults, assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -191,3 +192,26 @@ def test_trip_model_beats_the_constant_guess_on_held_out_days(spark, medium_dir,
     (reported,) = csv.DictReader(next(tmp_path.glob("*.csv")).read_text().splitlines())
     assert float(reported["model_error_minutes"]) == pytest.approx(model_error)
     assert float(reported["constant_error_minutes"]) == pytest.approx(constant_error)
+
+
+def test_health_access_is_the_cheapest_journey_of_each_hour(results, awkward_sql):
+    walks = [(w["stop_id"], w["place_id"], math.floor(0.72 * w["metres"] + 0.5)) for w in awkward_sql.rows("walk_edges")]
+    rides = defaultdict(list)
+    for row in awkward_sql.rows("segment_travel_times"):
+        rides[row["service_date"], row["hour_of_day"]].append((row["from_stop"], row["to_stop"], row["median_s"]))
+    expected = {}
+    for hour, edges in rides.items():
+        for stop in {end for edge in edges for end in edge[:2]}:
+            cost = brute_force.cheapest(stop, edges)
+            journeys = [(cost[last] + seconds, place) for last, place, seconds in walks if last in cost]
+            expected[*hour, stop] = min(journeys, default=(None, None))
+    rows = results("health_access_by_hour")
+    assert rows and {tuple(row.values())[:3]: (row["travel_s"], row["place_id"]) for row in rows} == expected
+
+
+def test_a_narrowed_report_has_exactly_the_matching_rows(spark, awkward_dir, awkward_sql, tmp_path):
+    full = awkward_sql.table("vehicle_day_report")
+    day, line, vehicle, *_ = max(full.to_pylist(), key=lambda row: row["trips_observed"]).values()
+    found = vehicle_day_report(spark, awkward_dir, [line], [vehicle], day, day, str(tmp_path))
+    assert_same_rows(found, full.filter([tuple(row.values())[:3] == (day, line, vehicle) for row in full.to_pylist()]))
+    assert {path.name for path in tmp_path.iterdir()} == {"processed_pings", "scheduled_trips", "observed_trips"}

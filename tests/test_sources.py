@@ -1,3 +1,4 @@
+import io
 import json
 from datetime import date, datetime
 from pathlib import Path
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from stopwise.jobs.slices import answer_slice_query
 from stopwise.operators.places import locate_places
 from stopwise.operators.zones import parse_zones
-from stopwise.sources import catalog, delimited, feeds, layers, parquet
+from stopwise.sources import catalog, delimited, feeds, layers, parquet, records
 from stopwise.sources.schemas import BUS_LINES, GPS_PINGS, feed_named
 from tests.comparing import assert_same_rows, tuples
 
@@ -23,7 +24,9 @@ def test_feeds_are_read_in_both_spellings_and_layouts_at_any_depth(spark, tmp_pa
     array = '[{"COD": "001", "NOME": " Á ", "cod": "x"}, {"COD": "", "OBS": "?"}]'
     (deep / "2020_02_28_linhas.json").write_text(array)
     (tmp_path / "2020_02_29_linhas.json").write_text('{"LINE_CODE": "2"}\r\n\n{"LINE_CODE": "3", "NO')
-    found = feeds.read_feed(spark, str(tmp_path), BUS_LINES)
+    with pytest.raises(Exception, match="2020_02_29_linhas.json: broken_record"):
+        feeds.read_feed(spark, str(tmp_path), BUS_LINES).count()
+    found = feeds.read_feed(spark, str(tmp_path), BUS_LINES, keep_broken=True).where("problem IS NULL")
     assert tuples(found, "service_date", "line_code", "line_name") == [
         (DAYS[0], "", None),
         (DAYS[0], "001", " Á "),
@@ -34,6 +37,27 @@ def test_feeds_are_read_in_both_spellings_and_layouts_at_any_depth(spark, tmp_pa
     assert tuples(broken, "line_code", "broken_record") == [(None, '{"LINE_CODE": "3", "NO')]
 
 
+def test_an_indented_array_loads_whole_and_a_cut_one_is_reported(spark, tmp_path):
+    array = json.dumps([{"COD": str(n)} for n in range(5)], indent=2)
+    (tmp_path / "2020_02_28_linhas.json").write_text(array)
+    # Cut off on purpose.
+    (tmp_path / "2020_02_29_linhas.json").write_text(array[:-1])
+    found = feeds.read_feed(spark, str(tmp_path), BUS_LINES, keep_broken=True)
+    whole = [(DAYS[0], str(n), None) for n in range(5)]
+    assert tuples(found, "service_date", "line_code", "problem") == [*whole, (DAYS[1], None, "broken_array")]
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 3, 7, 1000])
+def test_arrays_are_cut_alike_wherever_their_chunks_end(chunk_bytes):
+    values = [{"a": 'é\\"],😀' * 9, "b": None}, 12345.5e10, [1, [2]], True, {}]
+    for text in (json.dumps(values), json.dumps(values, indent=1, ensure_ascii=False) + "\r\n", "[ ]"):
+        found = records.array_elements(io.BytesIO(text.encode()), chunk_bytes)
+        assert list(map(json.loads, found)) == json.loads(text)
+    for broken in ("[", "[1,]", "[,1]", "[1 2]", "[1] x", '[{"a": "b]', "[1]" + " " * 50 + "]"):
+        with pytest.raises(ValueError):
+            list(records.array_elements(io.BytesIO(broken.encode()), chunk_bytes))
+
+
 def test_feeds_are_found_by_either_name():
     assert feed_named("veiculos") is feed_named("gps_pings") is GPS_PINGS
     with pytest.raises(ValueError, match="unknown feed"):

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.geo import haversine_m, within_radius, wkt_point
 from stopwise.operators import labels, places, spatial, zones
-from stopwise.operators.labels import Recode
 from stopwise.sources.parquet import read_table
 from tests import brute_force
 from tests.comparing import assert_same_rows, tuples
@@ -155,12 +154,15 @@ def test_labels_are_repaired_only_by_a_single_match(table):
     ]
 
 
-def test_the_first_fitting_rule_recodes_a_label(table):
-    rows = table("area string, label string", [("a", "old"), ("b", "old"), ("c", "fine"), ("d", None)])
-    rules = [Recode("special", where=F.col("area") == "b"), Recode("new", old="old")]
-    assert tuples(labels.recode_labels(rows, "label", rules)) == [
-        ("a", "new"),
-        ("b", "special"),
-        ("c", "fine"),
-        ("d", None),
+def test_rules_recode_labels_step_by_step(table):
+    rows = table("area string, label string", [("a", "old"), ("b", "old"), ("c", "fine"), ("d", None), (None, None)])
+    by_name = [(1, "name", "old", None, "new")] * 2 + [(1, "name", "old", None, "newer"), (1, "name", "new", None, "x")]
+    by_area = [(2, "both", "new", "b", "special"), (2, "area", None, "c", "fine"), (2, "area", None, "d", "given")]
+    rules = table("step int, kind string, old_name string, only_in string, new_name string", by_area + by_name)
+    assert tuples(labels.recode_labels(rows, "label", rules, "area")) == [
+        (None, None, None),
+        ("a", "new", "name"),
+        ("b", "special", "both"),
+        ("c", "fine", None),
+        ("d", "given", "area"),
     ]
