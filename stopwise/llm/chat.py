@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stopwise.llm.texts import CHUNK_BYTES, chunks
+from stopwise.llm.texts import CHUNK_BYTES, chunks, over_batches
 from stopwise.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -130,7 +130,7 @@ def format_conversations(
                 pending, size = [], 0
         yield pa.RecordBatch.from_pylist(pending, _FORMATTED)
 
-    return ordered.mapInArrow(render_partition, from_arrow_schema(_FORMATTED))
+    return over_batches(ordered, render_partition, from_arrow_schema(_FORMATTED))
 
 
 def _parts(batches: Iterable[pa.RecordBatch], max_turns: int) -> Iterator[tuple[int, tuple[int, int], list[Turn]]]:

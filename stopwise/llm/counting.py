@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.llm.texts import Ragged, chunks
+from stopwise.llm.texts import Ragged, chunks, over_batches
 from stopwise.shipping import ship_with_tasks
 from stopwise.workspace import materialize
 
@@ -48,7 +48,8 @@ def count_keys(documents: DataFrame, keys: Keys) -> DataFrame:
                     yield pending.pop()
         yield from pending
 
-    partial = documents.select("text", "learn").mapInArrow(count_partition, f"key {keys.type}, uses long, count long")
+    marked = documents.select("text", "learn")
+    partial = over_batches(marked, count_partition, f"key {keys.type}, uses long, count long")
     return materialize(partial.groupBy("key").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count")), "counts")
 
 
@@ -68,7 +69,7 @@ def sum_weights(documents: DataFrame, keys: Keys, table: DataFrame, hot_keys: in
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], **_hot_sums(keys.of(texts), hot.value)})
 
     columns = ["doc_id long", "n_keys long", f"cold array<{keys.type}>", *(f"{name} double" for name in weights)]
-    partial = materialize(documents.select("doc_id", "text").mapInArrow(sum_partition, ", ".join(columns)), "sums")
+    partial = materialize(over_batches(documents.select("doc_id", "text"), sum_partition, ", ".join(columns)), "sums")
     cold = partial.select("doc_id", F.explode("cold").alias("key")).join(table, "key").select("doc_id", *weights)
     parts = partial.drop("cold").unionByName(cold, allowMissingColumns=True)
     return parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ["n_keys", *weights]))

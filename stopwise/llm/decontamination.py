@@ -23,6 +23,7 @@ from stopwise.llm.texts import (
     LETTERS_AND_DIGITS,
     Ragged,
     chunks,
+    over_batches,
     pattern_hashes,
     ranges,
     slices_by_weight,
@@ -102,7 +103,7 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule, blo
     for block in range(blocks):
         block_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         index = spark.sparkContext.broadcast(_seed_index(block_items, rule))
-        found.append(materialize(texts.mapInArrow(partial(_scan, index, rule), _OVERLAPS), "overlaps"))
+        found.append(materialize(over_batches(texts, partial(_scan, index, rule), _OVERLAPS), "overlaps"))
         index.unpersist()
     return (
         reduce(DataFrame.union, found)

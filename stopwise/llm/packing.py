@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.llm.tables import one_row_per_id
-from stopwise.llm.texts import binary_array, chunks, ranges
+from stopwise.llm.texts import binary_array, chunks, over_batches, ranges
 from stopwise.llm.tokens import Encoder, default_tokenizer_path
 from stopwise.shipping import ship_with_tasks
 
@@ -85,7 +85,7 @@ def pack_documents(
     # A row weighs something besides its text, which bounds the rows in a shard of empty texts.
     total_bytes = named.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 1
     shards = math.ceil(total_bytes / shard_bytes)
-    pieces = named.mapInArrow(partial(_tokenize, tokenizer, capacity, end_id, id_type), _TOKENIZED)
+    pieces = over_batches(named, partial(_tokenize, tokenizer, capacity, end_id, id_type), _TOKENIZED)
 
     def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])

@@ -1,7 +1,7 @@
 """Batches of text as flat arrays, for the work that operators do inside a task.
 
 A task holds one chunk of texts at a time, so its memory follows the chunk size or the longest text,
-never the size of its partition.
+never the size of its partition. To that end the operators lower the session's limits on Arrow batches.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stopwise.shipping import ship_with_tasks
 
@@ -24,6 +25,7 @@ ship_with_tasks(__name__)
 CHUNK_BYTES = 1 << 20
 # What a row weighs besides its text, which bounds the rows in a chunk of very short texts.
 _ROW_BYTES = 256
+_BATCH_LIMITS = {"maxBytesPerBatch": 8 << 20, "maxRecordsPerBatch": 2048}
 
 SPACE = ord(" ")
 _WHITE = b"\t\n\v\f\r"
@@ -79,6 +81,14 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[sl
     weights = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
     for rows in slices_by_weight(weights, chunk_bytes):
         yield rows, texts[rows].fill_null("")
+        # Workers outlive their tasks, and Arrow would keep the most memory that any of those ever used.
+        pa.default_memory_pool().release_unused()
+
+
+def over_batches(rows: DataFrame, compute: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` over batches that are small enough for long texts."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(compute, schema)
 
 
 def over_chunks(
@@ -89,6 +99,7 @@ def over_chunks(
     def batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(chunk) for _, chunk in chunks(texts, chunk_bytes)])
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(batch, result_type)(text)
 
 
@@ -174,3 +185,11 @@ def pattern_hashes(hashes: np.ndarray, places: tuple[int, ...]) -> np.ndarray:
     for place, factor in zip(places, factors, strict=True):
         combined += padded[place : place + len(hashes)] * factor
     return combined
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Spark's default batches hold tens of megabytes of text, several times over. A limit that a user set stays."""
+    for name, limit in _BATCH_LIMITS.items():
+        setting = f"spark.sql.execution.arrow.{name}"
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, limit)
