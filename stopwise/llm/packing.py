@@ -158,6 +158,8 @@ def _tokenize(
     for batch in batches:
         for rows, texts in chunks(batch["text"], _CHUNK_BYTES):
             tokens = tokenizer.value["encoder"].encode(texts)
+            # Arrow would keep every outgrown copy of the encoder's memory of words.
+            pa.default_memory_pool().release_unused()
             ids = np.insert(tokens.values.astype(id_type), tokens.offsets[1:], end_id)
             doc_tokens = tokens.sizes + 1
             counts = -(-doc_tokens // capacity)

@@ -81,8 +81,6 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[sl
     weights = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
     for rows in slices_by_weight(weights, chunk_bytes):
         yield rows, texts[rows].fill_null("")
-        # Workers outlive their tasks, and Arrow would keep the most memory that any of those ever used.
-        pa.default_memory_pool().release_unused()
 
 
 def over_batches(rows: DataFrame, compute: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:

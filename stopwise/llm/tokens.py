@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from itertools import chain
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from stopwise.llm.texts import AS_WRITTEN, Ragged, offsets_of, spaced_words, word_array
+from stopwise.llm.texts import AS_WRITTEN, SPACE, Ragged, offsets_of, spaced_words, word_array
 from stopwise.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -19,7 +20,7 @@ MAX_REMEMBERED_WORDS = 1_500_000
 _WORDS_PER_CALL = 256
 # Put between words that are encoded in one call, to tell their ids apart afterwards.
 _DIVIDER = "\x7f"
-_SPACING_PROBE = f" It's  12\tsmall, words\r\n\n(caf\u00e9) \u0301x {_DIVIDER} end. "
+_SPACING_PROBE = f" It's  12\tSmall, words\r\n\n(caf\u00e9) \u0301x {_DIVIDER} end. "
 
 
 def default_tokenizer_path() -> str:
@@ -30,8 +31,8 @@ def default_tokenizer_path() -> str:
 class Encoder:
     """Gives exactly the tokenizer's ids, without special tokens.
 
-    Most words of a corpus repeat. If the tokenizer drops white space, so that a text's ids are those of its
-    words in turn, each word is encoded once and remembered. Other tokenizers are given the whole texts.
+    Most words of a corpus repeat. If the tokenizer drops white space and case, so that a text's ids are those
+    of its words in turn, each word is encoded once and remembered. Other tokenizers are given the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -43,8 +44,11 @@ class Encoder:
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.large_list(pa.int32()))
         self._divider = self._encode_each([_DIVIDER]).values
-        whole, by_words = self._encode_each([_SPACING_PROBE]), self._encode_each(_SPACING_PROBE.split())
-        self._by_words = len(self._divider) == 1 and np.array_equal(whole.values, by_words.values)
+        probe_words = _words(pa.array([_SPACING_PROBE])).values.cast("string").to_pylist()
+        whole, by_words = self._encode_each([_SPACING_PROBE]), self._encode_each(probe_words)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        bracketed = all(re.fullmatch(r"[<\[]\S*[>\]]", content) for content in added)
+        self._by_words = bracketed and len(self._divider) == 1 and np.array_equal(whole.values, by_words.values)
 
     @property
     def greatest_id(self) -> int:
@@ -53,7 +57,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Ragged:
         if not self._by_words:
             return self._encode_each(texts.to_pylist())
-        words = word_array(spaced_words(texts, AS_WRITTEN))
+        words = _words(texts)
         coded = words.values.dictionary_encode()
         ids = self._ids_of(coded.dictionary).take(coded.indices)
         return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets])
@@ -83,3 +87,12 @@ class Encoder:
     def _encode_each(self, texts: list[str]) -> Ragged:
         ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
         return Ragged(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of([len(each) for each in ids]))
+
+
+def _words(texts: pa.Array) -> Ragged:
+    """The words in fewer forms: without an initial capital, and apart from a closing comma or full stop."""
+    data, offsets = spaced_words(texts, AS_WRITTEN)
+    small, space, inner = (data >= ord("a")) & (data <= ord("z")), data == SPACE, data[1:-1]
+    inner[np.flatnonzero(space[:-2] & (inner >= ord("A")) & (inner <= ord("Z")) & small[2:])] += ord("a") - ord("A")
+    marks = 1 + np.flatnonzero(small[:-2] & ((inner == ord(",")) | (inner == ord("."))) & space[2:])
+    return word_array(Ragged(np.insert(data, marks, SPACE), offsets + np.searchsorted(marks, offsets)))

@@ -41,6 +41,7 @@ def test_the_encoder_gives_exactly_the_tokenizers_ids(name, monkeypatch):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     encoder, draw = Encoder(tokenizer.to_str()), random.Random(1)
     bits = [*"  \n\t\x0b\x0c\x1c\x00\x7f\x85\u00a0\u0301Σİe1.'s\U0001f600", "The", "<|endoftext|>"]
+    bits += ["e, ", "s. ", " Ab", " J\u030c", "<|Endoftext|>"]
     for _ in range(8):
         texts = ["".join(draw.choices(bits, k=draw.randrange(30))) for _ in range(150)]
         found = encoder.encode(pa.array(texts))
