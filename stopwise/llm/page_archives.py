@@ -26,8 +26,8 @@ def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 100, fet
     """
     named = one_row_per_id(pages.select("page_id", "url", "html"), "page_id", "html")
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    described = named.select(
-        "page_id", "url", F.length(payload).alias("size"), F.sha2(payload, 256).alias("digest"), payload.alias("payload")
+    described = named.select("page_id", "url", payload.alias("payload")).withColumns(
+        {"size": F.length("payload"), "digest": F.sha2("payload", 256)}
     )
     digests = materialize(described.drop("payload").where(F.col("size") >= min_revisit_bytes), "digests")
     originals = digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))

@@ -13,7 +13,7 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, small_dir, tmp
     planted = [clean[0], clean[1] + " more", f"{clean[10]} {items[0]['text']}", f"{clean[11]} token=madeup123"]
     texts = [*clean[:10], *planted, None, "", "12345", "да нет"]
     rows = [
-        {"doc_id": at, "text": text, "lang": "en" if at < 9 else None, "source": "s", "n_chars": len(text or ""), "fit": 7}
+        {"doc_id": at, "text": text, "lang": "en" if at < 9 else None, "n_chars": len(text or ""), "fit": 7}
         for at, text in enumerate(texts)
     ]
     pq.write_table(pa.Table.from_pylist([*rows, rows[2], rows[3] | {"doc_id": None}]), tmp_path / "documents.parquet")

@@ -32,7 +32,9 @@ def scan(table, texts, **options):
 
 def test_strong_spans_equal_plain_regular_expressions(table):
     draw = random.Random(1)
-    bits = ["token", "API_KEY", "to\u212aen", "secret: ", "=", "=", '"', " ", "\n", "\U0001f600", "abc", "AKIA", ACCESS, HEX]
+    bits = [
+        "token", "API_KEY", "to\u212aen", "secret: ", "=", "=", '"', " ", "\n", "\U0001f600", "abc", "AKIA", ACCESS, HEX
+    ]
     texts = ["".join(draw.choices(bits, k=25)) for _ in range(300)] + ["secret: token: abcdefg", HEX[:23], *ODD_TEXTS]
     for text, spans in zip(texts, scan(table, texts), strict=True):
         assert [span[:3] for span in spans if span.strong] == plain_strong_spans(text)
@@ -46,7 +48,7 @@ def test_weak_parts_are_reported_only_beside_their_complement(table):
         f"{ACCESS} and {BLOB}": [("access", ACCESS), ("blob", BLOB)],
         f"{ACCESS}\n \n{BLOB}": [("access", ACCESS)],
         "[one]\nuser=ann\n[two]\npwd=hunter2\n": [],
-        "pg://ann:hunt3r@db.invalid:5432/x": [("account", "ann"), ("passphrase", "hunt3r"), ("endpoint", "db.invalid:5432")],
+        "pg://ann:hunt3r@d.invalid:54/x": [("account", "ann"), ("passphrase", "hunt3r"), ("endpoint", "d.invalid:54")],
         "login: ann\npassword: longenough": [("account", "ann"), ("assign", "longenough")],
         f"https://docs.invalid/{BLOB}": [],
     }

@@ -43,6 +43,8 @@ def test_differences_equal_a_bucket_by_bucket_sum(table):
 def test_likeness_falls_as_more_of_a_text_changes(table):
     text, other = made_up_text(1000, 1), made_up_text(1000, 2)
     edits = [(text, text[:kept] + other[kept : len(text)]) for kept in (len(text), 7000, 3700, 0)]
-    found = table("one string, other string", edits).select(fingerprint("one").alias("a"), fingerprint("other").alias("b"))
+    found = table("one string, other string", edits).select(
+        fingerprint("one").alias("a"), fingerprint("other").alias("b")
+    )
     same, slightly, half, unrelated = (row[0] for row in found.select(likeness("a", "b")).collect())
     assert 1 == same > slightly > 0.8 > half > unrelated + 0.2 and unrelated >= 0

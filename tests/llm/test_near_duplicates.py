@@ -73,7 +73,9 @@ def test_groups_equal_those_of_comparing_all_pairs(table, nearness):
 
 def test_dropping_keeps_one_whole_row_of_each_group(table):
     long = made_up_text(200_000, 1)
-    rows = [(-5, long + " end"), (1, long), (2, long[:400_000]), (3, None), (4, None), (6, "own"), (6, "own"), (None, "x")]
+    rows = [
+        (-5, long + " end"), (1, long), (2, long[:400_000]), (3, None), (4, None), (6, "own"), (6, "own"), (None, "x")
+    ]
     documents = table(DOCUMENTS, rows).selectExpr("'a' AS parent", "*", "1 AS tile")
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns

@@ -37,7 +37,9 @@ def test_scores_equal_a_plain_vote_of_the_nearest(table):
 
 def test_odd_rows(table):
     taught = [(100 + at, junk(at) if at < 5 else made_up_text(60, at)) for at in range(20)]
-    labels = table(LABELS, [*((at, int(at >= 105)) for at, _ in taught), (100, 0), (0, 0), (3, None), (None, 1), (7, 1)])
+    labels = table(
+        LABELS, [*((at, int(at >= 105)) for at, _ in taught), (100, 0), (0, 0), (3, None), (None, 1), (7, 1)]
+    )
     late_junk = made_up_text(200, 1) + junk(30) * 3000
     rows = [*taught, taught[0], *enumerate(ODD_TEXTS), (None, junk(31)), (50, late_junk)]
     documents = table(DOCUMENTS, rows).selectExpr("*", "'old' AS score", "1 AS label", "0 AS quality")

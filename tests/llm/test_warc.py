@@ -18,6 +18,7 @@ from stopwise.llm.warc_records import encode_record
 from tests.llm.samples import stored_rows
 
 PAGES = "page_id long, url string, html string"
+HTTP_HEAD = b"HTTP/1.1 404 No\r\nServer: x\r\n\r\n"
 LOOKALIKE = b"\r\n\r\nWARC/1.0\r\nContent-Length: 3\r\n\r\n\x1f\x8b\xff"
 
 
@@ -29,7 +30,7 @@ def foreign_record(kind, uri, block, content_type="text/plain"):
 
 RECORDS = [
     foreign_record("warcinfo", None, b""),
-    foreign_record("response", "http://a.invalid/", b"HTTP/1.1 404 No\r\nServer: x\r\n\r\n" + LOOKALIKE, "application/http"),
+    foreign_record("response", "http://a.invalid/", HTTP_HEAD + LOOKALIKE, "application/http"),
     foreign_record("resource", "https://b.invalid/x", LOOKALIKE),
 ]
 
@@ -78,7 +79,8 @@ def test_unwanted_blocks_are_never_inflated(spark, tmp_path):
     broken = bytearray(encode_record([("WARC-Type", "resource")], random.Random(1).randbytes(200_000), 1))
     broken[5000:-8] = b"\xff" * len(broken[5000:-8])
     (tmp_path / "a.warc.gz").write_bytes(broken + encode_record([("WARC-Type", "metadata")], b"fine", 1))
-    assert [row.payload for row in read_warc(spark, str(tmp_path), F.expr("record_type = 'metadata'")).collect()] == [b"fine"]
+    wanted = read_warc(spark, str(tmp_path), F.expr("record_type = 'metadata'"))
+    assert [row.payload for row in wanted.collect()] == [b"fine"]
     assert len(rows_of(WarcReader({"path": str(tmp_path), "payloads": "false"}))) == 2
     with pytest.raises(ValueError, match="a.warc.gz"):
         rows_of(WarcReader({"path": str(tmp_path)}))
@@ -95,7 +97,9 @@ def test_cut_archives_are_reported(tmp_path, payloads):
 
 def test_files_of_a_lost_attempt_are_never_read(tmp_path):
     writer = WarcWriter({"path": str(tmp_path), "maxFileBytes": "1"})
-    batch = pa.record_batch({"headers": pa.array([None, [("A", "b")]], pa.map_(pa.string(), pa.string())), "block": [b"x", None]})
+    batch = pa.record_batch(
+        {"headers": pa.array([None, [("A", "b")]], pa.map_(pa.string(), pa.string())), "block": [b"x", None]}
+    )
     _, retried = writer.write(iter([batch])), writer.write(iter([batch]))
     assert rows_of(WarcReader({"path": str(tmp_path)})) == []
     writer.commit([retried])
