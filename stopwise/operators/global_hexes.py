@@ -191,7 +191,8 @@ def _base_cells() -> pa.Table:
         base = base_at(face, spot)
         is_pentagon = any(cmath.isclose(spot, corner) for corner in _CORNERS)
         if is_pentagon or abs(spot) < 1.9:
-            turns = pentagon_turns(face, HOME_FACES[base], base) if is_pentagon else hexagon_turns(face, HOME_FACES[base])
+            home = HOME_FACES[base]
+            turns = pentagon_turns(face, home, base) if is_pentagon else hexagon_turns(face, home)
             turned = {first: DIGITS[turn:] + DIGITS[:turn] for first, turn in zip(DIGITS, turns)}
             spellings = [turned.get(str(first), DIGITS) for first in range(7)]
             rows.append({"face": face, "a": float(a), "b": float(b), "base": base, "spellings": spellings})

@@ -195,7 +195,9 @@ def test_trip_model_beats_the_constant_guess_on_held_out_days(spark, medium_dir,
 
 
 def test_health_access_is_the_cheapest_journey_of_each_hour(results, awkward_sql):
-    walks = [(w["stop_id"], w["place_id"], math.floor(0.72 * w["metres"] + 0.5)) for w in awkward_sql.rows("walk_edges")]
+    walks = [
+        (w["stop_id"], w["place_id"], math.floor(0.72 * w["metres"] + 0.5)) for w in awkward_sql.rows("walk_edges")
+    ]
     rides = defaultdict(list)
     for row in awkward_sql.rows("segment_travel_times"):
         rides[row["service_date"], row["hour_of_day"]].append((row["from_stop"], row["to_stop"], row["median_s"]))

@@ -12,7 +12,9 @@ from tests.comparing import tuples
 
 DAYS = [date(2019, 5, day) for day in (1, 2, 9, 10)]
 DAY = DAYS[0]
-SECTIONS = "service_date date, line_code string, company_code string, company string, category_code string, category string"
+SECTIONS = (
+    "service_date date, line_code string, company_code string, company string, category_code string, category string"
+)
 STAYS = (
     "service_date date, line_code string, direction string, vehicle string, stop_id string, "
     "ts timestamp_ntz, left_ts timestamp_ntz"
@@ -26,7 +28,8 @@ def at(hour, minute=0, second=0):
 def test_mean_speeds_round_half_to_even(table):
     speeds = [(6, "A", 12.0, 0.0), (6, "B", 13.0, 0.0), (7, "A", 13.5, 0.0), (7, "A", None, 0.0), (7, "C", 90.0, 1.0)]
     moves = table(
-        "service_date date, start_ts timestamp_ntz, vehicle string, speed_kmh double, start_lon double, start_lat double",
+        "service_date date, start_ts timestamp_ntz, vehicle string, speed_kmh double, "
+        "start_lon double, start_lat double",
         [(DAY, at(hour), vehicle, speed, lon, 0.0) for hour, vehicle, speed, lon in speeds],
     )
     found = fleet.area_traffic(moves, table("place int, lon double, lat double", [(1, 0.01, 0.0)]), "place")
@@ -41,7 +44,8 @@ def test_a_company_with_two_spellings_counts_its_lines_under_both(table):
     sections = table(SECTIONS, [(DAY, *row, "c", "Local") for row in rows])
     assert tuples(lines.lines_per_company(sections), "company", "line_count") == [("SOL", 2), ("Sol", 3)]
     listed = table("service_date date, line_code string", [(DAY, "1"), (DAY, "1"), (DAY, "3"), (DAYS[1], "2")])
-    assert tuples(lines.lines_per_company_category(sections, listed), "company", "line_count") == [("SOL", 1), ("Sol", 2)]
+    by_category = lines.lines_per_company_category(sections, listed)
+    assert tuples(by_category, "company", "line_count") == [("SOL", 1), ("Sol", 2)]
 
 
 def test_a_line_counts_each_stop_once_under_its_smallest_name(table):
@@ -53,13 +57,17 @@ def test_a_line_counts_each_stop_once_under_its_smallest_name(table):
 def test_a_hole_in_a_tract_stays_unfilled(table):
     # With one metre per thousandth of a degree, the six neighbours of the origin lie 303 m from it.
     outer, hole = (f"(-{d} -{d}, {d} -{d}, {d} {d}, -{d} {d}, -{d} -{d})" for d in (0.35, 0.1))
-    zones = table("zone_id long, kind string, zone_name string, shape string", [(1, "tract", "T", f"POLYGON({outer}, {hole})")])
+    zones = table(
+        "zone_id long, kind string, zone_name string, shape string", [(1, "tract", "T", f"POLYGON({outer}, {hole})")]
+    )
     cells = hexes.hex_polyfill(parse_zones(zones), HexGrid(9, 1000.0, 1000.0))
     assert tuples(cells, "q", "r") == [(-1, 0), (-1, 1), (0, -1), (0, 1), (1, -1), (1, 0)]
 
 
 def test_the_fleet_summary_counts_vehicles_and_averages_moves(table):
-    tracks = table("service_date date, line_code string, vehicle string", [(DAY, "1", "A"), (DAY, "2", "A"), (DAY, "2", "B")])
+    tracks = table(
+        "service_date date, line_code string, vehicle string", [(DAY, "1", "A"), (DAY, "2", "A"), (DAY, "2", "B")]
+    )
     moves = table("service_date date, vehicle string, speed_kmh double", [(DAY, "A", 10.0), (DAY, "A", 30.0)])
     assert tuples(fleet.fleet_summary(tracks, moves)) == [(DAY, 2, 1, 20.0)]
     assert tuples(fleet.vehicles_per_line(tracks), "line_code", "vehicles") == [("1", 1), ("2", 2)]
@@ -83,7 +91,9 @@ def test_travel_times_run_from_leaving_one_stop_to_reaching_the_next(table):
     stays = [(vehicle, "a", at(6, 58), at(6, 59)) for vehicle in "ABC"]
     stays += [(vehicle, "b", at(7, minute), at(7, 30)) for vehicle, minute in zip("ABC", (0, 1, 5), strict=True)]
     segments = table(
-        "service_date date, line_code string, direction string, from_stop string, to_stop string", [(DAY, "1", "out", "a", "b")]
+        "service_date date, line_code string, direction string, from_stop string, to_stop string", [
+            (DAY, "1", "out", "a", "b")
+        ]
     )
     found = traffic.segment_travel_times(table(STAYS, [(DAY, "1", "out", *stay) for stay in stays]), segments)
     assert tuples(found) == [(DAY, 6, "a", "b", 3, 60, 180.0, 360, 120.0)]
@@ -92,7 +102,9 @@ def test_travel_times_run_from_leaving_one_stop_to_reaching_the_next(table):
 def test_the_quickest_place_depends_on_the_hours_rides(table):
     chain = [(6, f"s{n}", f"s{n + 1}", 1.5) for n in range(9)]
     rides = table("hour int, from_stop string, to_stop string, seconds double", [*chain, (7, "s0", "s1", 1.0)])
-    walks = table("stop_id string, place_id long, metres double", [("s0", 1, 1000.0), ("s9", 3, 100.0), ("s9", 2, 100.3)])
+    walks = table(
+        "stop_id string, place_id long, metres double", [("s0", 1, 1000.0), ("s9", 3, 100.0), ("s9", 2, 100.3)]
+    )
     assert tuples(paths.quickest_places(rides, walks, ["hour"]).where("stop_id < 's2'")) == [
         (6, "s0", 2, 85.5, 720),
         (6, "s1", 2, 84.0, None),
@@ -107,10 +119,11 @@ def test_versions_end_when_an_item_changes_or_is_not_listed(table):
         "service_date date, line_code string, line_name string, category string, color string, card_only string",
         [(DAYS[day], line, name, None, None, None) for line, day, name in names],
     )
+    moved = [(0, "1", "1.5"), (3, "2", "1.50")]
     points = table(
         "service_date date, line_code string, direction string, seq string, stop_id string, "
         "stop_name string, stop_type string, lat string, lon string",
-        [(DAYS[0], "1", "out", "1", "s", "S", None, "1.5", "2"), (DAYS[3], "1", "out", "2", "s", "S", None, "1.50", "2")],
+        [(DAYS[day], "1", "out", seq, "s", "S", None, lat, "2") for day, seq, lat in moved],
     )
     assert tuples(history.network_history(listed, points).drop("state")) == [
         ("direction", "1", "out", 1, DAYS[0], DAYS[0], "changed"),
@@ -124,8 +137,12 @@ def test_versions_end_when_an_item_changes_or_is_not_listed(table):
 
 
 def test_the_pairs_of_a_crowded_zone_come_from_several_tasks(table):
-    stops = table("stop_id int, zone int, lon double, lat double", [(n, max(0, n - 999), 0.0, 0.0) for n in range(3000)])
-    units = table("place_id int, zone int, lon double, lat double", [(1, 0, 0.0, 0.01), (2, 0, 0.0, 0.02), (3, 5, 0.0, 0.0)])
+    stops = table(
+        "stop_id int, zone int, lon double, lat double", [(n, max(0, n - 999), 0.0, 0.0) for n in range(3000)]
+    )
+    units = table(
+        "place_id int, zone int, lon double, lat double", [(1, 0, 0.0, 0.01), (2, 0, 0.0, 0.02), (3, 5, 0.0, 0.0)]
+    )
     pairs = places.distance_matrix(stops, units, "zone").selectExpr("*", "spark_partition_id() AS task").collect()
     assert sorted(row[:2] for row in pairs) == [*((place, n) for place in (1, 2) for n in range(1000)), (3, 1004)]
     assert max(row.metres for row in pairs) == pytest.approx(2223.9, abs=0.1)
