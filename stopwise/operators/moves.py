@@ -20,8 +20,7 @@ def stop_to_stop_moves(processed: DataFrame, include_start: bool = True) -> Data
 
     The next event may be on another line, but only pings of the starting line are measured. Both
     ends count, so a boundary ping belongs to two moves; ``include_start=False`` gives it to the move
-    that it ends only. The speed is the mean of the pings' speeds to two decimals, not distance over
-    time. ``processed`` is read twice.
+    that it ends only. The speed is the mean of the pings' speeds to two decimals, not distance over time.
     """
     return _moves(processed, include_start).select(*_MOVE_KEY, *_MEASURES)
 
@@ -34,25 +33,25 @@ def moved_to_edges(processed: DataFrame, max_gap_s: int = MAX_GAP_SECONDS) -> Da
 
 
 def _moves(processed: DataFrame, include_start: bool) -> DataFrame:
-    """Hand each ping to the one or two moves that cover it and add them up. No range join is needed."""
-    now = F.col("second")
-    at_halt = F.col("halt_so_far") == now
-    current = F.struct(F.col("halt_so_far").alias("start_s"), F.col("halt_after").alias("end_s"))
-    just_ended = F.struct(F.when(at_halt, F.col("halt_before_that")).alias("start_s"), now.alias("end_s"))
-    shares = (
-        _with_surrounding_halts(processed)
-        .select("*", F.inline(F.array(current, just_ended)))
-        .where(F.col("start_s").isNotNull() & F.col("end_s").isNotNull())
+    """Add up the pieces of each move. No range join is needed, and ``processed`` is read once.
+
+    A move within one time slot is one piece and stays with its slot. Only the pieces that cross a slot's
+    border meet per vehicle and day, at most two per slot and line, and there they find their missing ends.
+    """
+    whole = F.col("start_s").isNotNull() & F.col("end_s").isNotNull()
+    slots = Window.partitionBy(*_VEHICLE_DAY, "own_slot").orderBy("slot")
+    halt_before = F.max("start_s").over(slots.rangeBetween(Window.unboundedPreceding, -1))
+    halt_after = F.min("end_s").over(slots.rangeBetween(1, Window.unboundedFollowing))
+    pieces = (
+        _pieces(processed, include_start)
+        .withColumn("own_slot", F.when(whole, F.col("slot")))
+        .withColumns({"start_s": F.coalesce("start_s", halt_before), "end_s": F.coalesce("end_s", halt_after)})
+        .where(whole)
     )
-    opens = F.col("first_event") & (now == F.col("start_s"))
-    measured = F.lit(include_start) | (now > F.col("start_s"))
-    totals = shares.groupBy(*_VEHICLE_DAY, "line_code", "start_s", "end_s").agg(
-        F.bool_or(opens).alias("starts_on_line"),
-        F.bool_or(F.col("first_event") & (now == F.col("end_s"))).alias("ends_on_line"),
-        F.max(F.when(opens, F.col("lat"))).alias("start_lat"),
-        F.max(F.when(opens, F.col("lon"))).alias("start_lon"),
-        F.coalesce(F.sum(F.when(measured, F.col("delta_m"))), F.lit(0.0)).alias("metres"),
-        F.round(F.avg(F.when(measured, F.col("speed_kmh"))), 2).alias("speed_kmh"),
+    totals = pieces.groupBy(*_VEHICLE_DAY, "own_slot", "line_code", "start_s", "end_s").agg(
+        *(F.max(name).alias(name) for name in ("starts_on_line", "ends_on_line", "start_lat", "start_lon")),
+        F.coalesce(F.sum("metres"), F.lit(0.0)).alias("metres"),
+        F.round(F.try_divide(F.sum("speed_sum"), F.sum("speeds")), 2).alias("speed_kmh"),
     )
     return totals.where("starts_on_line").withColumns(
         {
@@ -63,11 +62,30 @@ def _moves(processed: DataFrame, include_start: bool) -> DataFrame:
     )
 
 
-def _with_surrounding_halts(processed: DataFrame) -> DataFrame:
-    """Add the *halts* around each ping: seconds in which its vehicle had a stop event, on any line.
+def _pieces(processed: DataFrame, include_start: bool) -> DataFrame:
+    """Hand each ping to the one or two moves that cover it, and sum per slot. An end beyond the slot is null."""
+    now = F.col("second")
+    current = F.struct(F.col("halt_so_far").alias("start_s"), F.col("halt_after").alias("end_s"))
+    just_ended = F.struct(F.col("halt_before_that").alias("start_s"), now.alias("end_s"))
+    covering = F.when(F.col("halt_so_far") == now, F.array(current, just_ended)).otherwise(F.array(current))
+    shares = _with_halts_of_slot(processed).select("*", F.inline(covering))
+    opens = F.col("first_event") & now.eqNullSafe(F.col("start_s"))
+    measured = F.lit(include_start) | ~now.eqNullSafe(F.col("start_s"))
+    return shares.groupBy(*_VEHICLE_DAY, "slot", "line_code", "start_s", "end_s").agg(
+        F.bool_or(opens).alias("starts_on_line"),
+        F.bool_or(F.col("first_event") & now.eqNullSafe(F.col("end_s"))).alias("ends_on_line"),
+        F.max(F.when(opens, F.col("lat"))).alias("start_lat"),
+        F.max(F.when(opens, F.col("lon"))).alias("start_lon"),
+        F.sum(F.when(measured, F.col("delta_m"))).alias("metres"),
+        F.sum(F.when(measured, F.col("speed_kmh"))).alias("speed_sum"),
+        F.count(F.when(measured, F.col("speed_kmh"))).alias("speeds"),
+    )
+
+
+def _with_halts_of_slot(processed: DataFrame) -> DataFrame:
+    """Add the *halts* around each ping in its time slot: seconds in which its vehicle had a stop event, on any line.
 
-    These are the latest halt up to the ping's own second, the one before that, and the first one
-    after. They are looked for inside the ping's time slot, then in a summary of one row per slot.
+    These are the latest halt up to the ping's own second, the one before that, and the first one after.
     ``first_event`` marks the stop event with the smallest position of its line and second.
     """
     now, stopped = F.col("second"), F.col("stopped")
@@ -75,18 +93,6 @@ def _with_surrounding_halts(processed: DataFrame) -> DataFrame:
     pings = processed.withColumns({"second": second_of_day("ts"), "stopped": F.col("status") == STOPPED})
     pings = pings.withColumn("slot", slot_of(now))
 
-    other_slots = Window.partitionBy(*_VEHICLE_DAY).rowsBetween(Window.unboundedPreceding, -1)
-    around_slot = (
-        pings.groupBy(*_VEHICLE_DAY, "slot")
-        .agg(F.min(halt).alias("first_halt"), F.max(halt).alias("last_halt"))
-        .select(
-            *_VEHICLE_DAY,
-            "slot",
-            F.max("last_halt").over(other_slots.orderBy("slot")).alias("before_slot"),
-            F.min("first_halt").over(other_slots.orderBy(F.desc("slot"))).alias("after_slot"),
-        )
-    )
-
     # Within a second the stop events come first, so the first row of a second tells whether it is a halt.
     slot = Window.partitionBy(*_VEHICLE_DAY, "slot").orderBy(now, stopped.desc(), "line_code", "lat", "lon")
     earlier_rows = slot.rowsBetween(Window.unboundedPreceding, -1)
@@ -100,16 +106,10 @@ def _with_surrounding_halts(processed: DataFrame) -> DataFrame:
             "earlier_halt": F.max(halt).over(earlier_rows),
         }
     )
-    within_slot = marked.withColumns(
-        {
-            "replaced_halt": F.max(F.when(F.col("new_halt").isNotNull(), F.col("earlier_halt"))).over(up_to_here),
-            "next_halt": F.expr("lead(new_halt) IGNORE NULLS").over(slot),
-        }
-    )
-    return within_slot.join(around_slot, [*_VEHICLE_DAY, "slot"], "left").withColumns(
+    return marked.withColumns(
         {
-            "halt_so_far": F.coalesce(halt, "earlier_halt", "before_slot"),
-            "halt_before_that": F.coalesce("replaced_halt", "before_slot"),
-            "halt_after": F.coalesce("next_halt", "after_slot"),
+            "halt_so_far": F.coalesce(halt, "earlier_halt"),
+            "halt_before_that": F.max(F.when(F.col("new_halt").isNotNull(), F.col("earlier_halt"))).over(up_to_here),
+            "halt_after": F.expr("lead(new_halt) IGNORE NULLS").over(slot),
         }
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stopwise.functions.clock import parse_ping_time, second_of_day, seconds_between, time_text
 from stopwise.functions.columns import computed_once, filled
 from stopwise.functions.geo import haversine_m, is_fix, plain_decimal
-from stopwise.operators.ordering import with_previous, with_row_number
+from stopwise.operators.ordering import with_row_number
 
 PING_KEY = ["line_code", "vehicle", "ts", "lat", "lon"]
 PING_COLUMNS = ["service_date", *PING_KEY]
@@ -26,6 +26,7 @@ MOVING_ABOVE_KMH = 15.0
 
 # Tracks are sorted in slots of this length, so a vehicle id that many units share is spread over tasks.
 SLOT_SECONDS = 900
+_TRACK_SLOT = [*TRACK, "_slot"]
 
 
 def slot_of(second: Column) -> Column:
@@ -97,9 +98,8 @@ def ping_kinematics(pings: DataFrame) -> DataFrame:
 
     All are null for the first ping of a track; the speed is also null within one second.
     """
-    previous = {f"prev_{name}": name for name in TRACK_ORDER}
     return (
-        with_previous(pings, TRACK, TRACK_ORDER, time_slot(), previous)
+        _with_previous_ping(pings)
         .withColumn("delta_s", seconds_between("prev_ts", "ts"))
         .withColumn("delta_m", haversine_m("prev_lon", "prev_lat", "lon", "lat"))
         .withColumn("speed_kmh", F.try_divide(3.6 * F.col("delta_m"), F.col("delta_s")))
@@ -174,3 +174,25 @@ def of_tracks(rows: DataFrame, lines: Sequence[str] | None = None, vehicles: Seq
         if wanted is not None and name in rows.columns:
             rows = rows.where(F.col(name).isin(list(wanted)))
     return rows
+
+
+def _with_previous_ping(pings: DataFrame) -> DataFrame:
+    """Sort each slot of a track once. Its first ping takes its predecessor from a summary of one row per slot."""
+    # A slot that cannot be null gets no null checks from the joins, so all reads share this one shuffle.
+    slotted = pings.withColumn("_slot", F.zeroifnull(time_slot())).repartition(*_TRACK_SLOT)
+    across_slots = Window.partitionBy(*TRACK).orderBy("_slot")
+    borders = _last_pings(slotted).select(*_TRACK_SLOT, F.lag("_last").over(across_slots).alias("_before"))
+    in_slot = Window.partitionBy(*_TRACK_SLOT).orderBy(*TRACK_ORDER)
+    lagged = slotted.withColumns({f"prev_{name}": F.lag(name).over(in_slot) for name in TRACK_ORDER})
+    previous = [F.coalesce(f"prev_{name}", f"_before.{name}").alias(f"prev_{name}") for name in TRACK_ORDER]
+    return lagged.join(borders.hint("merge"), _TRACK_SLOT, "left").select(*pings.columns, *previous)
+
+
+def _last_pings(slotted: DataFrame) -> DataFrame:
+    """The ``_last`` ping of each slot. The maximum of a struct takes a sort, so only the last second gets that far."""
+    ping = F.struct(*TRACK_ORDER)
+    # The bound names every column of a ping, or column pruning would give it a shuffle of its own.
+    bound = F.struct(F.max("ts").alias("ts"), F.min("lat").alias("lat"), F.min("lon").alias("lon"))
+    bounds = slotted.groupBy(*_TRACK_SLOT).agg(bound.alias("_bound"))
+    in_last_second = slotted.join(bounds.hint("shuffle_hash"), _TRACK_SLOT).where(ping >= F.col("_bound"))
+    return in_last_second.groupBy(*_TRACK_SLOT).agg(F.max(ping).alias("_last"))

@@ -82,6 +82,11 @@ def test_previous_ping_is_found_across_slots_and_long_gaps(track):
     assert [gap for _, gap in found] == [None, 899, 1, 4_100, 35_000, 1]
 
 
+def test_the_greatest_position_of_a_slots_last_second_precedes_the_next_slot(track):
+    processed = track((10, 9000), (899, 300), (899, 100), (899, 200), (900, 400))
+    assert processed.where(F.minute("ts") == 15).first().delta_m == pytest.approx(100)
+
+
 def test_processed_pings_match_their_sql(spark, awkward_dir, awkward_sql):
     assert_same_rows(Datasets.in_folder(spark, awkward_dir).processed_pings, awkward_sql.table("processed_pings"))
 

@@ -46,6 +46,16 @@ def test_moves_scan_and_type_the_pings_only_once(data, plan):
     assert executed.count("Scan parquet") == 1
 
 
+def test_moves_sort_the_pings_once_for_their_speeds(data, capsys):
+    moves = data.stop_moves
+    moves.collect()
+    moves.explain()
+    executed, _, _ = capsys.readouterr().out.partition("== Initial Plan ==")
+    assert len(re.findall(r"Sort \[.*\bts#", executed)) == 1
+    assert executed.count("ReusedExchange") == 2
+    assert "Union" not in executed
+
+
 def test_scans_read_only_the_needed_columns_and_rows(spark, small_dir, plan):
     assert "ReadSchema: struct<stop_id:string,stop_name:string>" in plan(split_stop_names(spark, small_dir))
     assert "EqualTo(layer,noise)" in plan(hex_noise_counts(spark, small_dir))
