@@ -1,0 +1,72 @@
+"""The memory of a stream: all distinct pings by hour, compacted by every batch that adds to an hour.
+
+An hour has two folders, its *sides*. A batch reads the side with the latest earlier version, and writes that
+and its own pings to the other. What it reads is never what it replaces, so a replay restores whatever a stop
+destroyed, and the number of files does not grow with the number of batches.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stopwise.operators.pings import PING_COLUMNS
+from stopwise.sources.files import exists
+from stopwise.sources.parquet import replace_partitions
+
+HOUR = ["service_date", "hour_of_day"]
+
+_SCHEMA = (
+    "line_code string, vehicle string, ts timestamp_ntz, lat double, lon double, first_batch long, version long, "
+    "service_date date, hour_of_day int, side int"
+)
+
+Hour = tuple[date, int]
+
+
+class PingLog:
+    """The log in ``path``. Use it with one writer at a time, whose batch numbers never fall."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._path = path
+
+    def add(self, batch: DataFrame, number: int, whole_days: bool = False) -> DataFrame:
+        """Log a batch, and return all distinct pings of the hours or days that it touches.
+
+        ``is_new`` marks those that no earlier batch brought. Only the touched days are listed, and only their
+        hours are collected.
+        """
+        entries = batch.select(*PING_COLUMNS, F.hour("ts").alias("hour_of_day"), F.lit(number).alias("first_batch"))
+        touched = {tuple(row) for row in entries.select(*HOUR).distinct().collect()}
+        earlier = self._sides_before(number, {day for day, _ in touched})
+        written = {hour: 1 - earlier.get(hour, 1) for hour in touched}
+
+        known = self._read_sides({hour: side for hour, side in earlier.items() if hour in touched})
+        merged = known.select(*entries.columns).union(entries).groupBy(*PING_COLUMNS, "hour_of_day")
+        on_second_side = F.concat_ws(" ", *HOUR).isin([f"{day} {hour}" for day, hour in touched if written[day, hour]])
+        marks = {"version": F.lit(number).cast("long"), "side": on_second_side.cast("int")}
+        distinct = merged.agg(F.min("first_batch").alias("first_batch"))
+        replace_partitions(distinct.withColumns(marks), self._path, [*HOUR, "side"])
+
+        logged = self._read_sides(earlier | written if whole_days else written)
+        return logged.select(*PING_COLUMNS, "hour_of_day", (F.col("first_batch") == number).alias("is_new"))
+
+    def _sides_before(self, number: int, days: set[date]) -> dict[Hour, int]:
+        """The side with the latest version before batch ``number``, for each logged hour of ``days``."""
+        folders = [f"{self._path}/service_date={day}" for day in days]
+        logged = self._read([folder for folder in folders if exists(self._spark, folder)])
+        sides = logged.where(F.col("version") < number).groupBy(*HOUR).agg(F.max_by("side", "version"))
+        return {(day, hour): side for day, hour, side in sides.collect()}
+
+    def _read_sides(self, sides: dict[Hour, int]) -> DataFrame:
+        return self._read(
+            [f"{self._path}/service_date={day}/hour_of_day={hour}/side={side}" for (day, hour), side in sides.items()]
+        )
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self._spark.createDataFrame([], _SCHEMA).limit(0)
+        return self._spark.read.schema(_SCHEMA).option("basePath", self._path).parquet(*folders)
