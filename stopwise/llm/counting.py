@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.llm.texts import Ragged, chunks, over_batches
+from stopwise.llm.texts import Ragged, chunks, eight_bytes_at, mix, over_batches, utf8
 from stopwise.shipping import ship_with_tasks
 from stopwise.workspace import materialize
 
@@ -34,6 +34,22 @@ class Keys(NamedTuple):
     type: str
 
 
+class _Uses(NamedTuple):
+    """The distinct keys of a chunk, and for every use of one its place among them and the number of its text."""
+
+    keys: pa.Array
+    codes: np.ndarray
+    owners: np.ndarray
+
+
+class _HotKeys(NamedTuple):
+    """The most used keys and their weights, in the order of the ``numbers`` by which they are searched."""
+
+    numbers: np.ndarray
+    keys: pa.Array
+    weights: dict[str, np.ndarray]
+
+
 def count_keys(documents: DataFrame, keys: Keys) -> DataFrame:
     """A written table of every ``key`` in (text, learn): its ``uses`` in all, and its ``count`` in those learned."""
 
@@ -42,11 +58,13 @@ def count_keys(documents: DataFrame, keys: Keys) -> DataFrame:
         for batch in batches:
             learn = batch["learn"].to_numpy(zero_copy_only=False)
             for rows, texts in chunks(batch["text"], _CHUNK_BYTES):
-                found = keys.of(texts)
-                pending = [_add_counts(pending, found.values, np.repeat(learn[rows], found.sizes))]
-                if pending[0].num_rows >= _MAX_PENDING_KEYS:
-                    yield pending.pop()
-        yield from pending
+                pending.append(_counts(_uses(keys.of(texts)), learn[rows]))
+                if sum(map(len, pending)) >= 2 * _MAX_PENDING_KEYS:
+                    pending = [_merged(pending)]
+                    if len(pending[0]) >= _MAX_PENDING_KEYS:
+                        yield pending.pop()
+        if pending:
+            yield _merged(pending)
 
     marked = documents.select("text", "learn")
     partial = over_batches(marked, count_partition, f"key {keys.type}, uses long, count long")
@@ -61,7 +79,7 @@ def sum_weights(documents: DataFrame, keys: Keys, table: DataFrame, hot_keys: in
     """
     weights = [name for name in table.columns if name not in ("key", "uses")]
     table = table.select("key", "uses", *(F.col(name).cast("double") for name in weights))
-    hot = documents.sparkSession.sparkContext.broadcast(_most_used(table, hot_keys).drop("uses").toArrow())
+    hot = documents.sparkSession.sparkContext.broadcast(_indexed(_most_used(table, hot_keys).drop("uses").toArrow()))
 
     def sum_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,33 +105,77 @@ def _most_used(table: DataFrame, limit: int) -> DataFrame:
     return short
 
 
-def _add_counts(earlier: list[pa.RecordBatch], keys: pa.Array, learned: np.ndarray) -> pa.RecordBatch:
-    """The ``earlier`` counts, if any, with one more use of each of ``keys``. Known keys keep their rows."""
-    coded = pa.concat_arrays([*(counts["key"] for counts in earlier), keys]).dictionary_encode()
-    codes = coded.indices.to_numpy()[len(coded) - len(keys) :]
-    totals = {
-        "uses": np.bincount(codes, minlength=len(coded.dictionary)),
-        "count": np.bincount(codes[learned], minlength=len(coded.dictionary)),
-    }
-    for counts in earlier:
-        for name, total in totals.items():
-            total[: counts.num_rows] += counts[name].to_numpy()
+def _uses(found: Ragged) -> _Uses:
+    """Group equal keys. Numbers that leave room for their text's number are sorted, far faster than hashing."""
+    owners, owner_bits = found.owners(), len(found.sizes).bit_length()
+    if pa.types.is_int64(found.values.type) and not np.bitwise_or.reduce(found.values.to_numpy()) >> (63 - owner_bits):
+        numbers = found.values.to_numpy() << owner_bits
+        numbers |= owners
+        numbers.sort()
+        np.bitwise_and(numbers, (1 << owner_bits) - 1, out=owners)
+        numbers >>= owner_bits
+        runs = Ragged(numbers, np.concatenate([[0], np.flatnonzero(numbers[1:] != numbers[:-1]) + 1, [len(numbers)]]))
+        return _Uses(pa.array(numbers[runs.offsets[:-1]]), runs.owners(), owners)
+    coded = found.values.dictionary_encode()
+    return _Uses(coded.dictionary, coded.indices.to_numpy(), owners)
+
+
+def _counts(uses: _Uses, learned_texts: np.ndarray) -> pa.RecordBatch:
+    learned = np.bincount(uses.codes[learned_texts[uses.owners]], minlength=len(uses.keys))
+    return pa.record_batch({"key": uses.keys, "uses": np.bincount(uses.codes), "count": learned})
+
+
+def _merged(counts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One row per key, with the totals of several batches of counts."""
+    together = pa.concat_batches(counts)
+    coded = together["key"].dictionary_encode()
+    codes = coded.indices.to_numpy()
+    totals = {name: np.bincount(codes, together[name].to_numpy()).astype(np.int64) for name in ("uses", "count")}
     return pa.record_batch({"key": coded.dictionary, **totals})
 
 
-def _hot_sums(found: Ragged, hot: pa.Table) -> dict[str, np.ndarray | pa.Array]:
+def _search_numbers(keys: pa.Array) -> np.ndarray:
+    """The keys themselves, or a hash of as many of their bytes as a hot key can have."""
+    if pa.types.is_int64(keys.type):
+        return keys.to_numpy()
+    data = utf8(keys)
+    pieces, sizes, hashes = eight_bytes_at(data.values), data.sizes, np.zeros(len(keys), np.uint64)
+    for skipped in range(0, _MAX_HOT_KEY_BYTES, 8):
+        longer = np.flatnonzero(sizes > skipped)
+        spare_bits = (8 * np.maximum(0, skipped + 8 - sizes[longer])).astype(np.uint64)
+        hashes[longer] = mix(hashes[longer] ^ (pieces[data.offsets[longer] + skipped] << spare_bits))
+    return hashes
+
+
+def _indexed(hot: pa.Table) -> _HotKeys:
+    keys = hot["key"].combine_chunks()
+    numbers = _search_numbers(keys)
+    order = np.argsort(numbers)
+    weights = {name: hot[name].to_numpy()[order] for name in hot.column_names[1:]}
+    return _HotKeys(numbers[order], keys.take(order), weights)
+
+
+def _look_up(keys: pa.Array, hot: _HotKeys) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the hot ones among ``keys``, and their places in ``hot``. A match is confirmed on the whole key."""
+    places = np.searchsorted(hot.numbers, _search_numbers(keys))
+    candidates = np.flatnonzero(places < len(hot.keys))
+    equal = pc.equal(keys.take(candidates), hot.keys.take(places[candidates]))
+    known = candidates[equal.to_numpy(zero_copy_only=False)]
+    return known, places[known]
+
+
+def _hot_sums(found: Ragged, hot: _HotKeys) -> dict[str, np.ndarray | pa.Array]:
     """Per text: its number of keys, the keys that ``hot`` lacks, and the summed weights of the others."""
-    coded = found.values.dictionary_encode()
-    codes = coded.indices.to_numpy()
-    # Hot keys that these texts do not use all land in one spare slot at the end.
-    slots = pc.index_in(hot["key"], coded.dictionary).fill_null(len(coded.dictionary)).to_numpy()
-    is_cold = np.ones(len(coded.dictionary) + 1, bool)
-    is_cold[slots] = False
+    keys, codes, owners = _uses(found)
+    known, places = _look_up(keys, hot)
+    is_cold = np.ones(len(keys), bool)
+    is_cold[known] = False
     cold = np.flatnonzero(is_cold[codes])
-    cold_offsets = np.searchsorted(cold, found.offsets).astype(np.int32)
-    sums = {"n_keys": found.sizes, "cold": pa.ListArray.from_arrays(cold_offsets, found.values.take(cold))}
-    for name in hot.column_names[1:]:
-        weight = np.zeros(len(is_cold))
-        weight[slots] = hot[name].to_numpy()
-        sums[name] = np.add.reduceat(weight[codes], found.offsets[:-1])
+    cold = cold[np.argsort(owners[cold], kind="stable")]
+    cold_offsets = np.searchsorted(owners[cold], np.arange(len(found.offsets))).astype(np.int32)
+    sums = {"n_keys": found.sizes, "cold": pa.ListArray.from_arrays(cold_offsets, keys.take(codes[cold]))}
+    for name, hot_weights in hot.weights.items():
+        weight = np.zeros(len(keys))
+        weight[known] = hot_weights[places]
+        sums[name] = np.bincount(owners, weight[codes])
     return sums

@@ -2,12 +2,15 @@ import math
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from stopwise.llm import counting
 from stopwise.llm.likelihood import score_documents, unigram_baseline
 from stopwise.llm.queries import text_likelihoods
+from stopwise.llm.texts import Ragged
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, made_up_text, stored_rows, words_of
 
 MARKED = f"{DOCUMENTS}, taught boolean"
@@ -82,6 +85,24 @@ def test_the_baseline_equals_plain_counts_over_many_chunks(documents, rows, monk
     assert [row[1:] for row in sorted(found.collect())] == list(expected)
 
 
+@pytest.mark.parametrize("largest", [50, 2**56, -3])
+def test_keys_are_grouped_alike_whether_or_not_they_leave_room_for_sorting(largest):
+    keys = [key for text in range(600) for key in (text % 7, largest, text % 7)]
+    found = Ragged(pa.array(keys), np.arange(0, len(keys) + 1, 3))
+    uses = counting._uses(found)
+    assert sorted(uses.keys.to_pylist()) == sorted(set(keys))
+    regrouped = zip(uses.owners, uses.keys.take(uses.codes).to_pylist(), strict=True)
+    assert sorted(regrouped) == sorted(zip(found.owners(), keys, strict=True))
+
+
+def test_every_hot_word_is_found_and_a_longer_word_with_its_hash_is_not():
+    words = [b"", b" ", b"a ", b"eight by", b"nine byte", b"x" * 31 + b"y", b"x" * 32]
+    hot = counting._indexed(pa.table({"key": words, "weight": [2.0**place for place in range(len(words))]}))
+    sums = counting._hot_sums(Ragged(pa.array([b"x" * 33, b"a ", *words[::-1], b"b "]), np.array([0, 2, 10])), hot)
+    assert sums["weight"].tolist() == [4, 127]
+    assert sums["cold"].to_pylist() == [[b"x" * 33], [b"b "]]
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(table):
     (row,) = score_documents(table(DOCUMENTS, [(1, "abc")]), F.lit(False), order=1).collect()
     assert row.bits == pytest.approx(8 * len("abc $"))
