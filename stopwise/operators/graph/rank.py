@@ -55,6 +55,18 @@ def temporal_pagerank(
     return _propagate(vertices, shares, slices, iterations, damping)
 
 
+def pass_scores_on(scores: DataFrame, links: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """One step: the next scores (node, score), after each has flowed along its links (node, receiver, share).
+
+    Scores have one small row per node, so they spread evenly and are the side to hash. Nothing is sorted, and
+    steps that run in one job share a single shuffle of the links.
+    """
+    new_score = (1 - damping + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
+    # Spark would add the second check to every step but the last, which would then need a shuffle of its own.
+    links = links.where(F.col("node").isNotNull() & F.col("receiver").isNotNull())
+    return scores.hint("shuffle_hash").join(links, "node").groupBy(F.col("receiver").alias("node")).agg(new_score)
+
+
 def _with_out_degree(edges: DataFrame) -> DataFrame:
     return with_group_totals(edges.select("src", "dst").distinct(), ["src"], out_degree=F.count("*"))
 
@@ -62,17 +74,21 @@ def _with_out_degree(edges: DataFrame) -> DataFrame:
 def _propagate(
     vertices: DataFrame, shares: DataFrame, slices: Sequence[str], iterations: int, damping: float
 ) -> DataFrame:
+    """Run the steps on numbered vertices, so that one integer stands for a slice and an id. Links need both ends."""
+    key = [*slices, "id"]
+    nodes = materialize(vertices.select(*key, F.monotonically_increasing_id().alias("node")), "rank-nodes")
+    links = (
+        shares.join(nodes.toDF(*slices, "src", "node"), [*slices, "src"])
+        .join(nodes.toDF(*slices, "dst", "receiver"), [*slices, "dst"])
+        .select("node", "receiver", "share")
+    )
     # A self-link with no share keeps every vertex in the result without an outer join per step.
-    stays = vertices.select(*slices, F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("share"))
-    links = shares.select(*stays.columns).unionByName(stays).withColumnRenamed("src", "id")
-    links = materialize(links, "rank-links")
+    links = materialize(links.union(nodes.select("node", "node", F.lit(0.0))), "rank-links")
 
-    receiver = F.col("dst").alias("id")
-    new_score = (1 - damping + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
     state = LoopState("rank")
-    scores = vertices.select(*slices, "id", F.lit(1 - damping).alias("score"))
+    scores = nodes.select("node", F.lit(1 - damping).alias("score"))
     for step in range(1, iterations + 1):
-        scores = scores.join(links, [*slices, "id"]).groupBy(*slices, receiver).agg(new_score)
+        scores = pass_scores_on(scores, links, damping)
         if step % _ITERATIONS_PER_JOB == 0 or step == iterations:
             scores = state.save(scores)
-    return scores
+    return nodes.join(scores, "node").select(*key, "score")
