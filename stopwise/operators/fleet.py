@@ -88,6 +88,17 @@ def fleet_summary(events: DataFrame, moved_to: DataFrame) -> DataFrame:
     return seen.join(moved, "service_date", "left").fillna(0, ["moved_vehicles"])
 
 
+def motion_by_hour(processed: DataFrame) -> DataFrame:
+    """Per line and hour of the day: pings, vehicles, the share of pings that were halts, and km over time driven."""
+    timed = F.col("delta_s") > 0
+    return processed.groupBy("line_code", F.hour("ts").alias("hour_of_day")).agg(
+        F.count("*").alias("pings"),
+        F.count_distinct("vehicle").alias("vehicles"),
+        F.avg((F.col("status") == STOPPED).cast("double")).alias("stopped_share"),
+        F.try_divide(3.6 * F.sum(F.when(timed, F.col("delta_m"))), F.sum("delta_s")).alias("travel_speed_kmh"),
+    )
+
+
 def vehicle_days(processed: DataFrame, visits: DataFrame, scheduled: DataFrame, observed: DataFrame) -> DataFrame:
     """What each track that reported or was scheduled did: its pings, distance, halts, stops and trips."""
     driven = processed.groupBy(TRACK).agg(

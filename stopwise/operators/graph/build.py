@@ -48,6 +48,14 @@ PROPERTIES = {
 }
 CAPTIONS = {"Line": "line_name", "BusStop": "stop_name"}
 
+# The edge types that touch every vertex of a label where the network and its timetable are complete.
+EXPECTED_EDGES = {
+    "Line": ["EXISTS_LINE", "HAS_TRIP"],
+    "Direction": ["STARTS_ON_POINT", "ENDS_ON_POINT", "HAS_SCHEDULE_AT"],
+    "BusStop": ["NEXT_STOP"],
+    "Vehicle": ["HAS_VEHICLE_SCHEDULED"],
+}
+
 # Vertices that belong to one day. They and their edges keep a service_date and are stored by it.
 DAILY_LABELS = ("Schedule", "StopEvent", "Position")
 

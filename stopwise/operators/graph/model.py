@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -123,6 +123,19 @@ def filter_by_edge(graph: Graph, label: str, edge_type: str, exists: bool = True
     return graph.vertices[label].join(touched, "vertex_id", "left_semi" if exists else "left_anti")
 
 
+def missing_edges(graph: Graph, expected: Mapping[str, Sequence[str]]) -> DataFrame:
+    """One row per vertex and ``edge_type`` that is ``expected`` of its label, but that it has no edge of."""
+    return union_all(
+        [
+            filter_by_edge(graph, label, edge_type, exists=False).select(
+                F.lit(label).alias("label"), *VERTEX_COLUMNS, F.lit(edge_type).alias("edge_type")
+            )
+            for label, edge_types in expected.items()
+            for edge_type in edge_types
+        ]
+    )
+
+
 def expand(graph: Graph, label: str, hops: Sequence[Hop | str], where: Column | None = None) -> DataFrame:
     """Every match of a fixed pattern that starts at the vertices of ``label`` that meet ``where``.
 

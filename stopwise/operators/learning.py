@@ -72,15 +72,18 @@ def stop_profiles(visits: DataFrame) -> DataFrame:
     return hourly.groupBy("stop_id").agg(F.sum("visits").alias("visits"), profile.alias("profile"))
 
 
-def cluster_profiles(profiles: DataFrame, k: int = 8, starts: int = 4) -> DataFrame:
-    """Add ``cluster_no`` by k-means, run to convergence from several seeded ``starts``; the tightest result wins."""
+def cluster_profiles(profiles: DataFrame, k: int = 8, starts: int = 4, iterations: int = 300) -> DataFrame:
+    """Add ``cluster_no`` by k-means, run to convergence from several seeded ``starts``; the tightest result wins.
+
+    A start that uses up its ``iterations`` is repeated with more.
+    """
     points = materialize(profiles, "profiles").withColumn("features", array_to_vector("profile"))
     if points.isEmpty():
         return points.drop("features").withColumn("cluster_no", F.lit(0))
 
-    def converged(seed: int, iterations: int = 300) -> KMeansModel:
-        model = KMeans(k=k, seed=seed, maxIter=iterations, tol=1e-9, predictionCol="cluster_no").fit(points)
-        return model if model.summary.numIter < iterations else converged(seed, 4 * iterations)
+    def converged(seed: int, allowed: int = iterations) -> KMeansModel:
+        model = KMeans(k=k, seed=seed, maxIter=allowed, tol=1e-9, predictionCol="cluster_no").fit(points)
+        return model if model.summary.numIter < allowed else converged(seed, 4 * allowed)
 
     models = run_side_by_side(profiles.sparkSession, converged, range(starts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

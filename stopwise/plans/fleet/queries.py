@@ -6,11 +6,14 @@ read the typed pings and skip computing speeds.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.datasets import Datasets
 from stopwise.functions.clock import Day
+from stopwise.functions.geo import within_radius
 from stopwise.operators import fleet, layers, pings, places
 from stopwise.operators.ordering import mark_top_k
 from stopwise.sources.delimited import publish_csv
@@ -50,6 +53,25 @@ def fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.fleet_summary(data.tracks, data.moved_to_edges)
 
 
+def motion_by_hour(
+    spark: SparkSession,
+    data_dir: str,
+    years: Sequence[int] | None = None,
+    months: Sequence[int] | None = None,
+    days: Sequence[int] | None = None,
+    hours: Sequence[int] | None = None,
+    lines: Sequence[str] | None = None,
+    centre: tuple[float, float] | None = None,
+    km: float = 0.5,
+) -> DataFrame:
+    """How fast each line gets ahead by hour of the day, in any calendar slice and around any coordinate.
+
+    ``centre`` is a longitude and a latitude. A ping keeps its speed if the one before it lies outside the choice.
+    """
+    chosen = pings.time_slice(Datasets.in_folder(spark, data_dir).processed_pings, years, months, days, hours, lines)
+    return fleet.motion_by_hour(chosen.where(within_radius("lon", "lat", centre, km)) if centre else chosen)
+
+
 def vehicles_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many vehicles ran on each line per day, marking the ten busiest lines."""
     counted = fleet.vehicles_per_line(Datasets.in_folder(spark, data_dir).tracks)

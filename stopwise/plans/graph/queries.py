@@ -147,6 +147,13 @@ def graph_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.graph_census(Graph(graph_store.core_vertices(data)))
 
 
+def graph_gaps(spark: SparkSession, data_dir: str, start: Day | None = None, end: Day | None = None) -> DataFrame:
+    """Where the graph is incomplete: idle lines, directions without ends or trips, lone stops, unscheduled buses."""
+    data = Datasets.in_folder(spark, data_dir, start, end, keep=["tracks", "route_endpoints", "scheduled_trips"])
+    vertices = graph_store.core_vertices(data)
+    return model.missing_edges(Graph(vertices, graph_store.network_edges(data, vertices)), build.EXPECTED_EDGES)
+
+
 def line_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stops where each line ends, whether it begins there again, and how many other lines do."""
     data = Datasets.in_folder(spark, data_dir, keep=["route_endpoints"])
