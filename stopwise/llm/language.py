@@ -55,14 +55,16 @@ def fit_languages(
     labelled = documents.select("lang", "text", F.xxhash64("text").alias("draw")).where(
         (F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}")
     )
-    sizes = dict(labelled.groupBy("lang").count().limit(max_languages + 1).collect())
+    counted = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("draw").alias("texts"))
+    sizes = {row.lang: row for row in counted.limit(max_languages + 1).collect()}
     if len(sizes) > max_languages:
         raise ValueError(f"there are more than {max_languages} languages")
     if not sizes:
         return []
 
-    # Every language sends about twice the documents that it needs, so a dominant one is no hot key.
-    shares = F.map_from_arrays(F.lit(list(sizes)), F.lit([2 * max_documents / size for size in sizes.values()]))
+    # Every language sends about twice the texts that it needs, so a dominant one is no hot key. Copies are drawn
+    # together and so count once, or a large group of them would leave its language without a sample.
+    shares = F.map_from_arrays(F.lit(list(sizes)), F.lit([2 * max_documents / size.texts for size in sizes.values()]))
     sample = labelled.where(F.col("draw") / 2.0**64 + 0.5 <= shares[F.col("lang")]).distinct()
 
     def build(texts: pa.Table) -> pa.Table:
@@ -71,7 +73,7 @@ def fit_languages(
 
     built = sample.groupBy("lang").applyInArrow(build, "lang string, sample_bytes long, edges binary").collect()
     languages = [Language(row.lang, row.sample_bytes, bytes(row.edges)) for row in built]
-    return sorted(languages, key=lambda language: (-sizes[language.lang], language.lang))
+    return sorted(languages, key=lambda language: (-sizes[language.lang].rows, language.lang))
 
 
 def identify_languages(documents: DataFrame, languages: list[Language]) -> DataFrame:

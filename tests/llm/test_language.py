@@ -60,6 +60,12 @@ def test_odd_rows(table):
     assert keep_known_languages(documents, languages).collect() == documents.collect()[3:6]
 
 
+def test_a_large_group_of_copies_does_not_thin_out_the_sample(spark, table):
+    distinct = table("lang string, text string", [("aa", made_up_text(40, seed)) for seed in range(20)])
+    copies = spark.range(50_000).selectExpr("'aa' AS lang", f"'{made_up_text(40, 0)}' AS text")
+    assert fit_languages(distinct.union(copies)) == fit_languages(distinct) != []
+
+
 def test_no_languages_and_too_many(table):
     assert fit_languages(table(LABELLED, [])) == []
     assert identify_languages(table(LABELLED, []), []).count() == 0
