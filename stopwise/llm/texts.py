@@ -7,7 +7,7 @@ never the size of its partition. To that end the operators lower the session's l
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stopwise.shipping import ship_with_tasks
@@ -89,6 +90,23 @@ def over_batches(rows: DataFrame, compute: Callable[[Iterator], Iterator], schem
     return rows.mapInArrow(compute, schema)
 
 
+def over_rows(rows: DataFrame, compute: Callable[[Iterator[dict]], Iterable[dict]], schema: str) -> DataFrame:
+    """Let ``compute`` turn the rows of a partition into other rows. Both stream by, about a chunk at a time."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for row in compute(row for batch in batches for row in batch.to_pylist()):
+            pending.append(row)
+            size += _ROW_BYTES + sum(len(value) for value in row.values() if isinstance(value, (str, bytes, list)))
+            if size >= CHUNK_BYTES:
+                yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+                pending, size = [], 0
+        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+
+    return over_batches(rows, partition, schema)
+
+
 def over_chunks(
     compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
