@@ -9,10 +9,12 @@ from stopwise.llm.credentials import STRONG, find_secrets
 from stopwise.llm.decontamination import contamination
 from stopwise.llm.language import fit_languages, identify_languages
 from stopwise.llm.likelihood import score_documents, unigram_baseline
+from stopwise.llm.main_text import extract_main_text, fit_token_weights
 from stopwise.llm.near_duplicates import Nearness, near_duplicate_groups
 from stopwise.llm.packing import pack_documents
 from stopwise.llm.page_archives import archive_pages, archived_pages
 from stopwise.llm.quality import fit_quality, score_quality
+from stopwise.llm.search import build_index, search
 from stopwise.llm.tables import read_corpus_table
 from stopwise.workspace import new_folder
 
@@ -81,6 +83,17 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(_documents(spark, folder), Nearness(words_per_shingle=4))
 
 
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return search(build_index(_documents(spark, folder)), read_corpus_table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, with weights learned from the pages that declare their article."""
+    pages = read_corpus_table(spark, folder, "pages")
+    return extract_main_text(pages, fit_token_weights(pages)).select("page_id", "url", "text", "n_chars")
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_corpus_table(spark, folder, "documents")
 
