@@ -160,7 +160,7 @@ def _count_kinds(pages: Iterable[dict]) -> Iterator[dict]:
         if not content:
             continue
         first, last = min(content), max(content)
-        inside = [first < at < last if token.tag else at in content for at, token in enumerate(tokens)]
+        inside = [first <= at <= last if token.tag else at in content for at, token in enumerate(tokens)]
         sizes = [1 if token.tag else _word_count(token.text) for token in tokens]
         for view in (tokens, _undeclared(tokens)):
             for kind, is_content, size in zip(_kinds(view), inside, sizes, strict=True):

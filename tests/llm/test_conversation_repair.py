@@ -40,15 +40,16 @@ def test_costs_decide_the_edits():
 def test_a_conversation_worked_out_by_hand(table):
     said = [(0, "system", "Be ki"), (1, "user", "Hi."), (1, "user", "Hi."), (4, "user", "Hello!\n"), (5, "user", " ")]
     repairs = repair_conversations(table(TURNS, [(7, *row) for row in [*said, (6, "user", "Bye.")]]))
-    assert tuple(repairs.report.first()) == (7, 2, 1, 1, 1, 4, 11, "KKDRDKI")
+    # KKDRDKI costs 11 too, but sorts later.
+    assert tuple(repairs.report.first()) == (7, 2, 1, 1, 1, 4, 11, "KKDIKDR")
     assert [row[2:] for row in sorted(repairs.turns.collect())] == [
         ("system", "Be ki", "K", 0),
         ("user", "Hi.", "K", 1),
-        ("assistant", "Hello!\n", "R", 4),
-        ("user", "Bye.", "K", 6),
         ("assistant", "", "I", None),
+        ("user", "Hello!\n", "K", 4),
+        ("assistant", "Bye.", "R", 6),
     ]
-    transcript = b"system:Be kind.\nuser:Hi\nassistant:Hello!\n\nuser:Bye.\nassistant:"
+    transcript = b"system:Be ki\nuser:Hi.\nassistant:\nuser:Hello!\n\nassistant:Bye."
     assert transcript_digests(repairs.turns).first().sha256 == hashlib.sha256(transcript).hexdigest()
 
 
