@@ -6,40 +6,30 @@ shows what that turn added, and whether the template went back and changed what
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import count, groupby, islice
-from operator import itemgetter
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from stopwise.llm.texts import CHUNK_BYTES, chunks, over_batches
+from stopwise.llm.texts import over_rows
 from stopwise.shipping import ship_with_tasks
+from stopwise.workspace import task_count
 
 ship_with_tasks(__name__)
 
 Turn = tuple[str, str]
 Span = tuple[int, int]
 
-_TURN = pa.struct(
-    [
-        ("role", pa.string()),
-        *((name, pa.int64()) for name in ("start", "end", "text_start", "text_end")),
-        ("loss", pa.bool_()),
-    ]
-)
-_FORMATTED = pa.schema(
-    [
-        ("conv_id", pa.int64()),
-        ("part", pa.struct([("section", pa.int64()), ("number", pa.int64())])),
-        ("text", pa.string()),
-        ("turns", pa.list_(_TURN)),
-        ("rewrites_history", pa.bool_()),
-    ]
+PREFIXES_PER_TASK = 256
+
+_TURN = "struct<role: string, start: long, end: long, text_start: long, text_end: long, loss: boolean>"
+_RENDERED = f"conv_id long, first int, text string, turns array<{_TURN}>, rewrites_history boolean"
+_DIGESTS = (
+    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, "
+    "rewrites_history boolean"
 )
 
 
@@ -92,73 +82,85 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = MARKED_TURNS,
     loss_roles: Sequence[str] = ("assistant",),
-    max_turns: int = 512,
+    prefixes_per_task: int = PREFIXES_PER_TASK,
 ) -> DataFrame:
-    """Render rows of (conv_id, turn, role, text), and locate every turn in the output.
+    """Render rows of (conv_id, turn, role, text) as one sample per conversation, and locate every turn in it.
 
-    Returns conv_id, part, text, turns and rewrites_history. Each of ``turns`` has its role, the span that it
-    added (start, end), the span of its own text (text_start, text_end), and whether that is under the loss
-    mask. Spans count code points from 0, end exclusive. If the template rewrites history, both spans are the
-    place of the turn's text in the final output. They are null for a text that the template leaves out.
+    Returns conv_id, text, turns and rewrites_history. Each of ``turns`` has its role, the span that it added
+    (start, end), the span of its own text (text_start, text_end), and whether that is under the loss mask.
+    Spans count code points from 0, end exclusive. Where the template later rewrites what a turn added, both spans
+    are the place of the turn's text in the final output. They are null for a text that the template leaves out.
 
-    A conversation is one row, unless its turn numbers pass a multiple of ``max_turns`` or it has more rows
-    than that. It then comes as several samples, ordered by ``part``, which different tasks render.
+    Every prefix starts at the first turn, so the work grows with the square of a conversation's turns, and the
+    conversation must fit in a task, as its sample must. The prefixes of a long one are shared out over tasks,
+    ``prefixes_per_task`` to each; that number never changes the result.
 
-    Turns go by number, then by role and text; those without a number form a last part. A null role or text is
-    empty, repeated rows stay, and rows without a conv_id form one conversation. Other columns are ignored, and
-    no rows give no rows.
+    Turns go by number, nulls last, then by role and text. A null role or text is empty, repeated rows stay, and
+    rows without a conv_id form one conversation. Other columns are ignored, and no rows give no rows.
     """
-    section = F.coalesce(F.expr(f"turn div {max_turns:d}"), F.lit(2**63 - 1))
-    ordered = (
-        turns.select(
-            F.col("conv_id").cast("long"),
-            section.alias("section"),
-            "turn",
-            *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
-        )
-        .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
+    said = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("unnumbered"), "turn", *said)))
+    whole = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(in_order.alias("said"))
+
+    def render(shares: Iterable[dict]) -> Iterator[dict]:
+        for share in shares:
+            own = [(turn["role"], turn["text"]) for turn in share.pop("said")]
+            places = range(len(own))[share["first"] :][:prefixes_per_task]
+            yield share | _formatted(own, places, template, loss_roles)
+
+    is_long = F.size("said") > prefixes_per_task
+    short = over_rows(whole.where(~is_long).withColumn("first", F.lit(0)), render, _RENDERED).drop("first")
+    firsts = F.sequence(F.lit(0), F.size("said") - 1, F.lit(prefixes_per_task))
+    shares = whole.where(is_long).withColumn("first", F.explode(firsts))
+    rendered = over_rows(shares.repartition(task_count(turns.sparkSession), "conv_id", "first"), render, _RENDERED)
+    long = rendered.groupBy("conv_id").agg(
+        F.max("text"),
+        F.flatten(F.sort_array(F.collect_list(F.struct("first", "turns")))["turns"]),
+        F.bool_or("rewrites_history"),
     )
+    return short.union(long)
 
-    def render_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
-        for conv_id, part, part_turns in _parts(batches, max_turns):
-            pending.append({"conv_id": conv_id, "part": part, **_formatted(part_turns, template, loss_roles)})
-            size += len(pending[-1]["text"]) + 256 * len(part_turns)
-            if size >= CHUNK_BYTES:
-                yield pa.RecordBatch.from_pylist(pending, _FORMATTED)
-                pending, size = [], 0
-        yield pa.RecordBatch.from_pylist(pending, _FORMATTED)
 
-    return over_batches(ordered, render_partition, from_arrow_schema(_FORMATTED))
+def read_back(formatted: DataFrame) -> DataFrame:
+    """Digest what each sample of ``MARKED_TURNS`` says, from its text and spans alone, to compare it with its source.
 
+    Gives n_turns and turns_sha256 (of every role and text, each with a line break), loss_chars and loss_sha256 (of
+    the unescaped texts under the loss mask), formatted_chars and rewrites_history. No rows give no rows.
+    """
+
+    def digests(samples: Iterable[dict]) -> Iterator[dict]:
+        for sample in samples:
+            text, spans = sample.pop("text"), sample.pop("turns")
+            lines = [f"{role}\n{said}\n" for role, said in read_turns(text)]
+            learned = "".join(unescape(text[span["text_start"] : span["text_end"]]) for span in spans if span["loss"])
+            yield sample | {
+                "n_turns": len(lines),
+                "turns_sha256": hashlib.sha256("".join(lines).encode()).hexdigest(),
+                "loss_chars": len(learned),
+                "loss_sha256": hashlib.sha256(learned.encode()).hexdigest(),
+                "formatted_chars": len(text),
+            }
 
-def _parts(batches: Iterable[pa.RecordBatch], max_turns: int) -> Iterator[tuple[int, tuple[int, int], list[Turn]]]:
-    rows = (row for batch in batches for some, _ in chunks(batch["text"]) for row in batch[some].to_pylist())
-    for (conv_id, section), section_rows in groupby(rows, itemgetter("conv_id", "section")):
-        for number in count():
-            turns = [(row["role"], row["text"]) for row in islice(section_rows, max_turns)]
-            if not turns:
-                break
-            yield conv_id, (section, number), turns
+    return over_rows(formatted, digests, _DIGESTS)
 
 
-def _formatted(turns: list[Turn], template: ChatTemplate, loss_roles: Sequence[str]) -> dict:
+def _formatted(turns: list[Turn], places: range, template: ChatTemplate, loss_roles: Sequence[str]) -> dict:
+    """Locate the turns at ``places``. Only the share that starts the conversation carries its text."""
     escaped = [(template.escape(role), template.escape(text)) for role, text in turns]
-    output, spans, rewrites = "", [], False
-    for index in range(len(turns)):
+    final = template.render(escaped)
+    output, located, rewrites = template.render(escaped[: places.start]) if places.start else "", [], False
+    for index in places:
         prefix = escaped[: index + 1]
         previous, output = output, template.render(prefix)
-        if rewrites := not output.startswith(previous):
-            break
-        spans.append((len(previous), len(output), *_text_span(template, prefix, index, output)))
-    if rewrites:
-        output = template.render(escaped)
-        spans = [2 * _text_span(template, escaped, index, output) for index in range(len(turns))]
-    located = [
-        (role, *span, role in loss_roles and None not in span) for (role, _), span in zip(turns, spans, strict=True)
-    ]
-    return {"text": output, "turns": located, "rewrites_history": rewrites}
+        extends = output.startswith(previous)
+        rewrites |= not extends
+        if extends and final.startswith(output):
+            spans = (len(previous), len(output), *_text_span(template, prefix, index, output))
+        else:
+            spans = 2 * _text_span(template, escaped, index, final)
+        role = turns[index][0]
+        located.append((role, *spans, role in loss_roles and None not in spans))
+    return {"text": None if places.start else final, "turns": located, "rewrites_history": rewrites}
 
 
 def _text_span(template: ChatTemplate, turns: list[Turn], index: int, output: str) -> Span | tuple[None, None]:

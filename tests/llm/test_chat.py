@@ -1,9 +1,12 @@
 """All conversations here are made up for the tests."""
 
+import hashlib
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stopwise.llm.chat import MARKED_TURNS, ChatTemplate, escape, format_conversations, read_turns, unescape
+from stopwise.llm.chat import MARKED_TURNS, ChatTemplate, escape, format_conversations, read_back, read_turns, unescape
 
 TURNS = "conv_id long, turn long, role string, text string"
 BITS = ["</s>", "<s>", "[INST]", "[TEXT]", "[", "INST]", "\\", "\n", "a", "user"]
@@ -52,19 +55,46 @@ def test_templates_that_rewrite_history_are_detected(table):
     assert last_only.turns[1].text_start is None
 
 
-def test_long_conversations_come_in_bounded_parts_and_lose_nothing(table):
-    rows = [(1, at, "user", f"q{at}") for at in range(25)] + [(2, 0, "assistant", "same")] * 25
-    parts = sorted(format_conversations(table(TURNS, rows), max_turns=10).collect())
-    assert [len(part.turns) for part in parts] == [10, 10, 5] * 2
-    assert [turn for part in parts for turn in read_turns(part.text)] == [row[2:] for row in rows]
+@pytest.mark.parametrize("prefixes_per_task", [1, 256])
+def test_a_long_conversation_is_one_sample_whose_spans_equal_rendering_every_prefix(table, prefixes_per_task):
+    def numbered(turns):
+        return "".join(f"{at} {role}: {text}\n" for at, (role, text) in enumerate(turns))
+
+    said = [("system", "Be brief"), *(("assistant" if at % 2 else "user", f"t{at}") for at in range(599))]
+    rows = [(1, at, *turn) for at, turn in enumerate(said)] + [(2, 1000 * at, *said[at]) for at in range(3)]
+    samples = format_conversations(table(TURNS, rows), ChatTemplate(numbered), prefixes_per_task=prefixes_per_task)
+    for sample, own in zip(sorted(samples.collect()), (said, said[:3]), strict=True):
+        ends = [len(numbered(own[:size])) for size in range(len(own) + 1)]
+        assert sample.text == numbered(own) and not sample.rewrites_history
+        assert [turn[1:5] for turn in sample.turns] == [
+            (ends[at], ends[at + 1], ends[at + 1] - 1 - len(text), ends[at + 1] - 1) for at, (_, text) in enumerate(own)
+        ]
+
+
+def test_a_rewrite_is_found_whichever_task_renders_it(table):
+    def last_five(turns):
+        return "".join(f"<{text}>" for _, text in turns[-5:])
+
+    turns = table(TURNS, [(size, 1000 * at, "assistant", str(at)) for size in (5, 6) for at in range(size)])
+    whole, shared_out = (
+        sorted(format_conversations(turns, ChatTemplate(last_five), prefixes_per_task=n).collect()) for n in (9, 2)
+    )
+    assert whole == shared_out
+    assert [(row.rewrites_history, "".join(masked(row))) for row in whole] == [(False, "01234"), (True, "12345")]
+
+
+def test_samples_read_back_as_their_turns(table):
+    turns = table(TURNS, [(1, 0, "user", None), (1, 1, "assistant", "é</s>"), (1, 2, "assistant", "\\")])
+    texts = ("user\n\nassistant\né</s>\nassistant\n\\\n", "é</s>\\")
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+    assert read_back(format_conversations(turns)).first()[:5] == (1, 3, digests[0], 6, digests[1])
 
 
 def test_odd_rows(table):
     long = "\\[" * 200_000
     rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "tool", "b"), *[(1, 1, "tool", "a")] * 2]
-    turns = table(TURNS, [*rows, (None, 0, "assistant", long)]).selectExpr("*", "1 AS section", "2 AS turns")
-    nameless, numbered, unnumbered = format_conversations(turns).orderBy("conv_id", "part").collect()
-    assert read_turns(numbered.text) == [("", ""), ("tool", "a"), ("tool", "a"), ("tool", "b")]
-    assert read_turns(unnumbered.text) == [("user", "last")]
+    turns = table(TURNS, [*rows, (None, 0, "assistant", long)]).selectExpr("*", "1 AS first", "2 AS turns")
+    nameless, named = format_conversations(turns).orderBy("conv_id").collect()
+    assert read_turns(named.text) == [("", ""), ("tool", "a"), ("tool", "a"), ("tool", "b"), ("user", "last")]
     assert list(map(unescape, masked(nameless))) == [long]
-    assert format_conversations(table(TURNS, [])).count() == 0
+    assert read_back(format_conversations(table(TURNS, []))).count() == 0
