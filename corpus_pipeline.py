@@ -6,6 +6,9 @@ read again, so no stage is computed twice and a lost executor costs only the tas
 
 from __future__ import annotations
 
+import warnings
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,28 +21,55 @@ from stopwise.llm.tables import read_corpus_table
 from stopwise.workspace import materialize
 
 
-def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letter, or that fit none of the languages learned from the corpus's labels."""
-    return keep_known_languages(docs, fit_languages(docs))
+def filter_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: Collection[str] | None = None
+) -> DataFrame:
+    """Keep the documents in the ``wanted`` languages; by default in any that the corpus's ``lang`` labels teach.
+
+    Random letters, other languages, and texts that are null or have no letter go. A corpus without any label gives
+    no ground to judge by, so all its texts with a letter stay, with a warning. Very long texts are parsed whole.
+    Repeated rows and other columns stay as they are, and no rows give no rows.
+    """
+    languages = fit_languages(docs)
+    if languages or wanted is not None:
+        return keep_known_languages(docs, languages, wanted)
+    warnings.warn("no document has a language label, so languages are not filtered", stacklevel=2)
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies: shingles of five words, a similarity of 0.8 or more."""
+    """Keep the first document of each group of near copies: shingles of five words, a similarity of 0.8 or more.
+
+    Texts of any length are compared whole, and those without a word all stay. A row without an id goes, and of
+    rows with one id the first by text stays. Other columns stay as they are, and no rows give no rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the folder's benchmark."""
+    """Drop documents that hold a passage of the folder's benchmark, wherever in however long a text.
+
+    Null and empty texts stay, as does everything if the benchmark is empty. Ids and other columns are treated
+    as by ``deduplicate``, and no rows give no rows.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets and the parts linked to them by a placeholder, and bring ``n_chars`` up to date."""
+    """Replace secrets and the parts linked to them by a placeholder, and bring ``n_chars`` up to date.
+
+    Texts of any length are scanned whole, and a null one stays null. Ids and other columns are treated as by
+    ``deduplicate``, and no rows give no rows.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the token ids of all documents as pieces of sequences of 4096."""
+    """Return the token ids of all documents as pieces of sequences of 4096.
+
+    A long text is cut into several pieces, and a null or empty one is its end token alone. Ids are treated as by
+    ``deduplicate``, other columns are ignored, and no rows give no rows.
+    """
     return pack_documents(docs)
 
 
@@ -53,7 +83,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in a folder. Each treats odd rows as its operator says."""
+    """Apply all stages to the table ``documents`` in a folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)

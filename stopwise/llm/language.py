@@ -6,6 +6,7 @@ needs few phrases. The suffix automaton of the sample finds them with one table
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 from itertools import zip_longest
 from typing import NamedTuple
@@ -13,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,22 +25,31 @@ from stopwise.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
-# Texts are parsed in stretches of this many bytes side by side, each from the automaton's start.
+# Stretches of this many bytes are parsed side by side. Each guesses its first state from the bytes before it.
 STRETCH = 512
+_RUN_UP = 64
+# Text of a language needs at most this many times the phrases of held-out text, and a few more if it is short.
+TOLERANCE = 2.0
+_SPARE_PHRASES = 4
 _PASSAGE_WORDS = 32
 _BITS_PER_PHRASE_LENGTH = 8
-# Fills the last stretch of a text. It never occurs in UTF-8.
+# Closes a text, fills its last stretch and leads back to the start. It never occurs in UTF-8.
 _PADDING = 0xFF
 _CHUNK_BYTES = 4 << 20
-_GUESS = "struct<lang_pred: string, score: double, fit: double>"
+_LANGUAGE = "lang string, sample_bytes long, edges binary, phrase_rate double"
+_GUESS = "struct<lang_pred: string, score: double, fit: double, strain: double>"
 
 
 class Language(NamedTuple):
-    """A suffix automaton. ``edges`` holds int32 triples of state, byte and next state; state 0 is the start."""
+    """A suffix automaton. ``edges`` holds int32 triples of state, byte and next state; state 0 is the start.
+
+    ``phrase_rate`` is the phrases per byte that text of the language needs if it is not in the sample.
+    """
 
     lang: str
     sample_bytes: int
     edges: bytes
+    phrase_rate: float
 
 
 def fit_languages(
@@ -69,10 +80,11 @@ def fit_languages(
 
     def build(texts: pa.Table) -> pa.Table:
         text = _sample_text(texts.sort_by("draw")["text"][:max_documents].combine_chunks(), sample_bytes)
-        return pa.table({"lang": texts["lang"][:1], "sample_bytes": [len(text)], "edges": [suffix_automaton(text)]})
+        language = Language(texts["lang"][0].as_py(), len(text), suffix_automaton(text), _held_out_rate(text))
+        return pa.Table.from_pylist([language._asdict()])
 
-    built = sample.groupBy("lang").applyInArrow(build, "lang string, sample_bytes long, edges binary").collect()
-    languages = [Language(row.lang, row.sample_bytes, bytes(row.edges)) for row in built]
+    built = sample.groupBy("lang").applyInArrow(build, _LANGUAGE)
+    languages = [Language(*row) for row in built.collect()]
     return sorted(languages, key=lambda language: (-sizes[language.lang].rows, language.lang))
 
 
@@ -81,19 +93,32 @@ def identify_languages(documents: DataFrame, languages: list[Language]) -> DataF
 
     A language's cost is its number of phrases times the bits that name a phrase in its sample, which makes
     samples of different sizes comparable. The cheapest wins, and of tied ones the commoner. ``score`` is its
-    share of the probability that these costs imply. ``fit`` is the share of bytes that continue a phrase,
-    which is near 0 for a script that no sample has.
+    share of the probability that these costs imply for an average byte, so mixed and unknown text scores low
+    however long it is. ``fit`` is the share of bytes that continue a phrase.
 
     A text that is null or has no letter is ``und`` with a score and fit of 0, as is any text if there are no
-    languages. All rows stay, repeated ones too, and columns of the three added names are replaced.
+    languages. A very long text is parsed unbroken, in about ten times its size in memory. All rows stay, repeated
+    ones too, columns of the three added names are replaced, and no rows give no rows.
     """
     guess = _guess(documents, languages)
     return documents.withColumns({name: guess[name] for name in ("lang_pred", "score", "fit")})
 
 
-def keep_known_languages(documents: DataFrame, languages: list[Language], min_fit: float = 0.1) -> DataFrame:
-    """The rows, unchanged, that ``identify_languages`` gives a language with a fit above ``min_fit``."""
-    return documents.where(_guess(documents, languages)["fit"] > min_fit)
+def keep_known_languages(
+    documents: DataFrame, languages: list[Language], wanted: Collection[str] | None = None, tolerance: float = TOLERANCE
+) -> DataFrame:
+    """The rows, unchanged, that are written in one of the ``wanted`` languages; by default in any that was learned.
+
+    The language that ``identify_languages`` gives a text must also explain it: the text may need at most
+    ``tolerance`` times the phrases that held-out text of that language does. Random letters and languages
+    without a sample need far more. Wanting a language that was not learned is an error.
+    """
+    learned = [language.lang for language in languages]
+    if unknown := set(wanted or ()) - set(learned):
+        raise ValueError(f"no labelled text teaches {', '.join(sorted(unknown))}")
+    guess = _guess(documents, languages)
+    is_wanted = guess["lang_pred"].isin(learned if wanted is None else list(wanted))
+    return documents.where(is_wanted & (guess["strain"] <= tolerance))
 
 
 def letters_of(texts: pa.Array) -> Ragged:
@@ -132,19 +157,47 @@ def suffix_automaton(text: bytes) -> bytes:
     return np.array(edges, np.int32).tobytes()
 
 
-def count_phrases(letters: Ragged, languages: list[Language]) -> np.ndarray:
-    """Per text and language: one, plus the number of bytes that cannot continue the phrase before them."""
-    counts = np.maximum(1, -(-letters.sizes // STRETCH))
+def count_phrases(letters: Ragged, automata: list[bytes]) -> np.ndarray:
+    """Per text and automaton: one, plus the number of bytes that cannot continue the phrase before them."""
+    counts = letters.sizes // STRETCH + 1
     filler = counts * STRETCH - letters.sizes
-    padded = np.insert(letters.values, np.repeat(letters.offsets[1:], filler), _PADDING)
-    steps = np.ascontiguousarray(padded.reshape(-1, STRETCH).T)
+    padded = np.insert(letters.values, np.repeat(letters.offsets, [_RUN_UP, *filler]), _PADDING)
+    steps = np.ascontiguousarray(sliding_window_view(padded, _RUN_UP + STRETCH)[::STRETCH].T)
     firsts = offsets_of(counts)[:-1]
-    return 1 + np.column_stack([np.add.reduceat(_breaks(steps, language), firsts) for language in languages])
+    return 1 + np.column_stack([np.add.reduceat(_breaks(steps, edges), firsts) for edges in automata])
+
+
+def _breaks(steps: np.ndarray, edges: bytes) -> np.ndarray:
+    """How often an unbroken parse starts a new phrase in each stretch.
+
+    Parses that start apart soon fall into step, so the run-up almost always reaches the true state. A stretch whose
+    guess differs from the state in which the one before it ended is parsed again from there.
+    """
+    table, column = _transitions(edges)
+    entry = np.zeros(steps.shape[1], np.int32)
+    for step in steps[:_RUN_UP]:
+        entry = table.take((entry >> 1) + column.take(step))
+    guessed, breaks = entry >> 1, np.zeros_like(entry)
+    for step in steps[_RUN_UP:]:
+        entry = table.take((entry >> 1) + column.take(step))
+        breaks += entry & 1
+
+    ended, entries = entry >> 1, table.data
+    for stretch in np.flatnonzero(guessed[1:] != ended[:-1]) + 1:
+        while stretch < len(guessed) and guessed[stretch] != ended[stretch - 1]:
+            guessed[stretch] = state = int(ended[stretch - 1])
+            count = 0
+            for place in column[steps[_RUN_UP:, stretch]].tolist():
+                found = entries[state + place]
+                state, count = found >> 1, count + (found & 1)
+            ended[stretch], breaks[stretch] = state, count
+            stretch += 1
+    return breaks.astype(np.int64)
 
 
-def _breaks(steps: np.ndarray, language: Language) -> np.ndarray:
-    """Run all stretches through one automaton at once, and count where each had to start a new phrase."""
-    source, byte, target = np.frombuffer(language.edges, np.int32).reshape(-1, 3).T
+def _transitions(edges: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The automaton as a flat table of one row per state, and the column of each byte."""
+    source, byte, target = np.frombuffer(edges, np.int32).reshape(-1, 3).T
     # Column 0 is for bytes that the sample lacks and column 1 for padding.
     alphabet = byte[source == 0]
     column = np.zeros(256, np.int32)
@@ -155,13 +208,14 @@ def _breaks(steps: np.ndarray, language: Language) -> np.ndarray:
     restart = np.array([1, 0, *(2 * width * target[source == 0] + 1)], np.int32)
     table = np.tile(restart, target.max(initial=0) + 1)
     table[source * width + column[byte]] = 2 * width * target
+    return table, column
 
-    entry = np.zeros(steps.shape[1], np.int32)
-    breaks = np.zeros(steps.shape[1], np.int32)
-    for step in steps:
-        entry = table.take((entry >> 1) + column.take(step))
-        breaks += entry & 1
-    return breaks.astype(np.int64)
+
+def _held_out_rate(sample: bytes) -> float:
+    """The phrases per byte that the first eighth of a sample needs, given the rest."""
+    size = len(sample) // 8
+    held_out = Ragged(np.frombuffer(sample[:size], np.uint8), np.array([0, size]))
+    return count_phrases(held_out, [suffix_automaton(sample[size:])]).item() / max(1, size)
 
 
 def _sample_text(texts: pa.Array, sample_bytes: int) -> bytes:
@@ -182,14 +236,20 @@ def _guess(documents: DataFrame, languages: list[Language]) -> Column:
 
 def _guess_chunk(shared: Broadcast, texts: pa.Array) -> pa.Array:
     languages = [Language(*fields) for fields in shared.value]
-    names, score, fit = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), np.zeros(len(texts))
+    names, (score, fit, strain) = np.full(len(texts), UNDETERMINED, object), np.zeros((3, len(texts)))
     lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     if languages and lettered.any():
         letters = letters_of(texts.filter(lettered))
-        phrases = count_phrases(letters, languages)
+        sizes = np.maximum(1, letters.sizes)
+        phrases = count_phrases(letters, [language.edges for language in languages])
         bits = phrases * [language.sample_bytes.bit_length() + _BITS_PER_PHRASE_LENGTH for language in languages]
         best = bits.argmin(axis=1)
+        needed = phrases[np.arange(len(best)), best]
+        usual = sizes * np.array([language.phrase_rate for language in languages])[best]
+        margins = (bits - bits.min(axis=1, keepdims=True)) / sizes[:, None]
         names[lettered] = np.array([language.lang for language in languages], object)[best]
-        score[lettered] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
-        fit[lettered] = np.maximum(0, 1 - phrases[np.arange(len(best)), best] / np.maximum(1, letters.sizes))
-    return pa.StructArray.from_arrays([pa.array(names, pa.string()), score, fit], ["lang_pred", "score", "fit"])
+        score[lettered] = 1 / np.exp2(-margins).sum(axis=1)
+        fit[lettered] = np.maximum(0, 1 - needed / sizes)
+        strain[lettered] = (needed - _SPARE_PHRASES) / usual
+    columns = {"lang_pred": pa.array(names, pa.string()), "score": score, "fit": fit, "strain": strain}
+    return pa.record_batch(columns).to_struct_array()

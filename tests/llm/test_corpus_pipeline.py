@@ -1,17 +1,19 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from tests.llm.samples import stored_rows
+from tests.llm.samples import made_up_text, stored_rows
 
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, small_dir, tmp_path, monkeypatch):
     items = stored_rows(small_dir, "benchmark")
     words = " ".join(row["text"] for row in stored_rows(small_dir, "documents") if row["lang"] == "en").split()
     clean = [" ".join(word for word in words[start::97][:200] if word.isalpha()) for start in range(12)]
+    clean[9] *= 1500
     # The token is made up for the test.
     planted = [clean[0], clean[1] + " more", f"{clean[10]} {items[0]['text']}", f"{clean[11]} token=madeup123"]
-    texts = [*clean[:10], *planted, None, "", "12345", "да нет"]
+    texts = [*clean[:10], *planted, None, "", "12345", "да нет да нет", made_up_text(40, 1)]
     rows = [
         {"doc_id": at, "text": text, "lang": "en" if at < 9 else None, "n_chars": len(text or ""), "fit": 7}
         for at, text in enumerate(texts)
@@ -38,4 +40,13 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, small_dir, tmp
 def test_an_empty_corpus_passes_through(spark, small_dir, tmp_path):
     for name in ("documents", "benchmark"):
         pq.write_table(pq.read_table(f"{small_dir}/{name}.parquet").slice(0, 0), tmp_path / f"{name}.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    with pytest.warns(UserWarning, match="not filtered"):
+        assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_corpus_without_labels_keeps_its_texts_and_says_so(spark, table):
+    docs = table("doc_id long, text string, lang string", [(1, "some words", None), (2, "12", None), (3, None, None)])
+    with pytest.warns(UserWarning, match="not filtered"):
+        assert [row.doc_id for row in corpus_pipeline.filter_languages(spark, docs, "").collect()] == [1]
+    with pytest.raises(ValueError, match="teaches en"):
+        corpus_pipeline.filter_languages(spark, docs, "", wanted=["en"])

@@ -8,7 +8,6 @@ from hypothesis import strategies as st
 
 from stopwise.llm.language import (
     STRETCH,
-    Language,
     count_phrases,
     fit_languages,
     identify_languages,
@@ -23,26 +22,49 @@ LABELLED = "doc_id long, text string, lang string"
 
 
 def plain_phrases(text, sample):
-    phrases = 1
-    for start in range(0, len(text), STRETCH):
-        phrase = ""
-        for letter in text[start : start + STRETCH]:
-            phrase += letter
-            if phrase not in sample:
-                phrases, phrase = phrases + 1, letter if letter in sample else ""
+    phrases, phrase = 1, ""
+    for letter in text:
+        phrase += letter
+        if phrase not in sample:
+            phrases, phrase = phrases + 1, letter if letter in sample else ""
     return phrases
 
 
-@given(st.text("ab ", max_size=60), st.lists(st.text("abc ", max_size=30), min_size=1, max_size=4), st.integers(1, 60))
+@given(st.text("ab ", max_size=60), st.lists(st.text("abc ", max_size=30), min_size=1, max_size=4), st.integers(1, 99))
 @settings(database=None, deadline=None)
 def test_phrases_equal_those_of_plain_substring_search(sample, texts, repeats):
     texts = [text * repeats for text in texts]
     edges = suffix_automaton(sample.encode())
     assert len(edges) // 12 <= 3 * len(sample)
-    found = count_phrases(utf8(pa.array(texts)), [Language("xx", len(sample), edges)])
+    found = count_phrases(utf8(pa.array(texts)), [edges])
     assert found[:, 0].tolist() == [plain_phrases(text, sample) for text in texts]
 
 
+def test_phrases_run_on_across_stretches():
+    sample = made_up_text(900, 1, "aeiost") + "xxxxxxx"
+    texts = [sample, "x" * 20_000, "x" * STRETCH, "x" * (STRETCH - 1), made_up_text(3000, 2, "aeiost") + sample[99:]]
+    found = count_phrases(utf8(pa.array(texts)), [suffix_automaton(sample.encode())])
+    assert found[:, 0].tolist() == [plain_phrases(text, sample) for text in texts]
+    assert found[0, 0] == 1
+
+
+def test_random_letters_and_unwanted_languages_go_and_clean_documents_stay(spark, table, medium_dir):
+    corpus = spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text", "lang")
+    documents = corpus.union(table(LABELLED, [(None, made_up_text(9 * at, at), "random") for at in range(1, 51)]))
+    sizes, languages = dict(documents.groupBy("lang").count().collect()), fit_languages(corpus)
+    english = [language for language in languages if language.lang == "en"]
+    for known, wanted, staying in ((languages, None, "en de fr es"), (languages, ["de"], "de"), (english, None, "en")):
+        kept = keep_known_languages(documents, known, wanted).collect()
+        # Others stay only if they are too short to tell, or are partly written in the wanted language.
+        others = [row.text.split() for row in kept if row.lang not in staying.split()]
+        assert all(len(words) <= 5 or {"en": "the", "de": "der"}.get(staying) in words for words in others)
+        assert len(others) <= 0.02 * sum(sizes.values())
+        for lang in staying.split():
+            assert sum(row.lang == lang for row in kept) >= 0.99 * sizes[lang]
+    with pytest.raises(ValueError, match="teaches de"):
+        keep_known_languages(documents, english, ["de"])
+
+
 def test_odd_rows(table):
     taught = [(at, made_up_text(200, at, "aeiost"), "aa") for at in range(6)]
     taught += [(at, made_up_text(200, at, "äöklst"), "bb") for at in range(3)] * 2
@@ -56,7 +78,7 @@ def test_odd_rows(table):
     documents = table(LABELLED, [(None, text, "aa") for text in texts]).selectExpr("*", "'old' AS score")
     found = identify_languages(documents, languages).collect()
     assert [row.lang_pred for row in found] == ["und", "und", "und", "bb", "aa", "aa", "aa"]
-    assert [round(row.score, 2) for row in found] == [0, 0, 0, 1, 1, 1, 0.5]
+    assert [round(row.score, 1) for row in found] == [0, 0, 0, 1, 0.9, 0.9, 0.5] and found[3].score < 1
     assert keep_known_languages(documents, languages).collect() == documents.collect()[3:6]
 
 
