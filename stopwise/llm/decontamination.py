@@ -1,14 +1,14 @@
 """Finds benchmark passages in training documents, even where some of their words were replaced.
 
-Seeds are hashes of a few words picked by fixed masks with gaps (Ma, Tromp and Li, 2002). The benchmark's
-seeds are hash-joined with those of the documents, and the words around every hit are then compared.
+Seeds are hashes of a few words picked by fixed masks with gaps (Ma, Tromp and Li, 2002). The documents are scanned
+once, whatever the benchmark's size. Their seeds that pass a Bloom filter of the benchmark's are joined with those,
+and the words around every hit are then compared.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,16 +18,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.llm.tables import one_row_per_id, without_ids
+from stopwise.llm.bloom import MAX_WORDS, bloom_filter, passing
+from stopwise.llm.tables import one_row_per_id, salted_lookup, without_ids
 from stopwise.llm.texts import (
     LETTERS_AND_DIGITS,
     Ragged,
+    binary_array,
     chunks,
     over_batches,
     pattern_hashes,
-    ranges,
-    slices_by_weight,
     spaced_words,
+    utf8,
     without_case_and_symbols,
     word_hashes,
 )
@@ -36,22 +37,25 @@ from stopwise.workspace import materialize
 
 ship_with_tasks(__name__)
 
-BLOCK_BYTES = 4 << 20
-_HITS_AT_ONCE = 20_000
+_SEEDS_AT_ONCE = 20_000
+# A seed, the id and the words of its text, its place among those, and the hashes of the words around it.
+_SEEDS = "seed long, id long, size long, place long, around binary"
 _OVERLAPS = "doc_id long, item_id long, first_word long, end_word long, equal_words long"
 
 
 class OverlapRule(NamedTuple):
     """Two texts overlap where ``min_equal`` of ``window`` consecutive words are equal, place by place.
 
-    A shorter item must be there whole. One of fewer than ``min_item_words`` proves nothing and is ignored.
+    A shorter item must be there whole, however short it is. Raise ``min_item_words`` to leave out items so short
+    that any text may hold them by chance.
+
     A mask reads the words at its ones and ignores those at its zeros. The default masks lose nothing:
     wherever three of thirteen words are replaced, one of them fits between the replacements.
     """
 
     window: int = 13
     min_equal: int = 10
-    min_item_words: int = 8
+    min_item_words: int = 1
     masks: tuple[str, ...] = ("111101", "11101001", "1001000111")
 
 
@@ -59,7 +63,7 @@ DEFAULT_RULE = OverlapRule()
 
 
 def benchmark_overlaps(
-    documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE, filter_words: int = MAX_WORDS
 ) -> DataFrame:
     """One row for each document (doc_id, text) and benchmark item (item_id, text) that overlap.
 
@@ -67,20 +71,20 @@ def benchmark_overlaps(
     equal_words is the most equal words in one window. Words are runs of letters and digits in any case, and
     single Chinese or Japanese characters.
 
-    The benchmark is measured and cut into blocks of about ``block_bytes``. One block's seeds are broadcast at
-    a time and all documents are scanned against them, so no document is shuffled.
+    Only the filter is broadcast, at most ``filter_words`` of 8 bytes; its size never changes the result. No
+    document is shuffled. A very long text is scanned whole, in about 15 times its size in memory.
 
     A null or empty text overlaps nothing, and an empty table gives no rows. Items that share an id, or have
     none, count as one item. Document ids follow ``one_row_per_id``. Other columns are ignored.
     """
-    return _overlaps(one_row_per_id(documents.select("doc_id", "text")), benchmark, rule, block_bytes)
+    return _overlaps(one_row_per_id(documents.select("doc_id", "text")), benchmark, rule, filter_words)
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:
     """Per document: contaminated, n_items (that it overlaps) and equal_words. See ``benchmark_overlaps``."""
     named = one_row_per_id(documents.select("doc_id", "text"))
     found = (
-        _overlaps(named, benchmark, rule, BLOCK_BYTES)
+        _overlaps(named, benchmark, rule, MAX_WORDS)
         .groupBy("doc_id")
         .agg(F.count("*").alias("n_items"), F.max("equal_words").alias("equal_words"))
     )
@@ -91,22 +95,21 @@ def contamination(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:
     """The documents that overlap no benchmark item, with all their columns. See ``benchmark_overlaps``."""
     named = one_row_per_id(documents)
-    return without_ids(named, _overlaps(named, benchmark, rule, BLOCK_BYTES).select("doc_id").distinct())
-
-
-def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule, block_bytes: int) -> DataFrame:
-    spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text") != "").distinct()
-    blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes)
-    found = [spark.createDataFrame([], _OVERLAPS).limit(0)]
-    for block in range(blocks):
-        block_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        index = spark.sparkContext.broadcast(_seed_index(block_items, rule))
-        found.append(materialize(over_batches(texts, partial(_scan, index, rule), _OVERLAPS), "overlaps"))
-        index.unpersist()
+    return without_ids(named, _overlaps(named, benchmark, rule, MAX_WORDS).select("doc_id").distinct())
+
+
+def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule, filter_words: int) -> DataFrame:
+    items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").distinct()
+    known = materialize(over_batches(items, partial(_item_seeds, rule), _SEEDS), "benchmark-seeds")
+    short_sizes = known.where(F.col("size") < min(map(len, rule.masks))).select("size").distinct().collect()
+    masks = [*rule.masks, *("1" * row["size"] for row in short_sizes)]
+    seed_filter = documents.sparkSession.sparkContext.broadcast(bloom_filter(known.select("seed"), filter_words))
+
+    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
+    likely = materialize(over_batches(texts, partial(_likely_seeds, seed_filter, masks, rule), _SEEDS), "likely-seeds")
+    hits = salted_lookup(likely, known.drop("place").toDF("seed", "item_id", "item_size", "item_around"), "seed", "id")
     return (
-        reduce(DataFrame.union, found)
+        over_batches(hits, partial(_verified, rule), _OVERLAPS)
         .groupBy("doc_id", "item_id")
         .agg(
             F.min("first_word").alias("first_word"),
@@ -116,9 +119,12 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule, blo
     )
 
 
-def _words(texts: pa.Array) -> Ragged:
-    parted = pc.replace_substring_regex(texts, r"[\p{Han}\p{Hiragana}\p{Katakana}]", r" \0 ")
-    return word_hashes(spaced_words(without_case_and_symbols(parted), LETTERS_AND_DIGITS))
+def _worded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Ragged]]:
+    """The ids and the hashed words of each chunk of texts."""
+    for batch in batches:
+        for rows, texts in chunks(batch["text"]):
+            parted = pc.replace_substring_regex(texts, r"[\p{Han}\p{Hiragana}\p{Katakana}]", r" \0 ")
+            yield batch["id"][rows], word_hashes(spaced_words(without_case_and_symbols(parted), LETTERS_AND_DIGITS))
 
 
 def _seeds(words: Ragged, mask: str) -> np.ndarray:
@@ -126,77 +132,64 @@ def _seeds(words: Ragged, mask: str) -> np.ndarray:
     return pattern_hashes(words.values, tuple(place for place, used in enumerate(mask) if used == "1"))
 
 
-def _seed_index(items: pa.Table, rule: OverlapRule) -> dict:
-    """The items' words and sorted seeds, and a table by leading bits that turns most other seeds away at once."""
-    words = _words(items["text"].combine_chunks())
-    seeds = np.concatenate([_seeds(words, mask) for mask in rule.masks])
-    order = np.argsort(seeds)
-    bits = min(25, len(seeds).bit_length() + 6)
-    present = np.zeros(1 << bits, bool)
-    present[seeds >> np.uint64(64 - bits)] = True
-    return {
-        "item_ids": items["item_id"].combine_chunks(),
-        "words": tuple(words),
-        "seeds": seeds[order],
-        "positions": order % max(1, len(words.values)),
-        "present": present,
-        "shift": np.uint64(64 - bits),
-    }
-
-
-def _scan(index: Broadcast, rule: OverlapRule, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    item_words = Ragged(*index.value["words"])
-    for batch in batches:
-        for rows, texts in chunks(batch["text"]):
-            words = _words(texts)
-            for here, there in _hits(words, index.value, rule):
-                found = _verified(words, here, item_words, there, rule)
-                if found.num_rows:
-                    ids = [batch["doc_id"][rows].take(found["document"]), index.value["item_ids"].take(found["item"])]
-                    columns = [*ids, found["first_min"], found["end_max"], found["equal_max"]]
-                    names = ["doc_id", "item_id", "first_word", "end_word", "equal_words"]
-                    yield from pa.table(columns, names).to_batches()
-
-
-def _hits(words: Ragged, index: dict, rule: OverlapRule) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions in documents and in items whose seeds are equal, a bounded number at a time."""
-    for mask in rule.masks:
-        seeds = _seeds(words, mask)
-        here = np.flatnonzero(index["present"][(seeds >> index["shift"]).view(np.int64)])
-        first = np.searchsorted(index["seeds"], seeds[here], "left")
-        counts = np.searchsorted(index["seeds"], seeds[here], "right") - first
-        for some in slices_by_weight(counts, _HITS_AT_ONCE):
-            yield np.repeat(here[some], counts[some]), index["positions"][ranges(first[some], counts[some])]
-
-
-def _verified(words: Ragged, here: np.ndarray, items: Ragged, there: np.ndarray, rule: OverlapRule) -> pa.Table:
-    """Compare the words around each hit, and sum up the windows over it that are overlaps."""
-    steps = np.arange(1 - rule.window, rule.window)
-    document, ours, in_document = _around(words, here, steps)
-    item, theirs, in_item = _around(items, there, steps)
-    equal = (ours == theirs) & in_document & in_item
-    counts = np.lib.stride_tricks.sliding_window_view(equal, rule.window, axis=1).sum(axis=2)
-    item_size = items.sizes[item, None]
-    passing = (item_size >= rule.min_item_words) & (counts >= np.minimum(rule.min_equal, item_size))
-    # The first window ends at the hit and the last one starts there.
-    first, last = steps[passing.argmax(axis=1)], steps[::-1][passing[:, ::-1].argmax(axis=1)]
-    equal &= (steps >= first[:, None]) & (steps <= last[:, None])
-    overlaps = pa.table(
-        {
-            "document": document,
-            "item": item,
-            "first": here - words.offsets[document] + steps[equal.argmax(axis=1)],
-            "end": here - words.offsets[document] + steps[::-1][equal[:, ::-1].argmax(axis=1)] + 1,
-            "equal": counts.max(axis=1),
-        }
-    ).filter(passing.any(axis=1))
-    totals = [("first", "min"), ("end", "max"), ("equal", "max")]
-    return overlaps.group_by(["document", "item"], use_threads=False).aggregate(totals)
+def _item_seeds(rule: OverlapRule, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All seeds that fit in an item. An item that is too short for every mask is one seed as a whole."""
+    for ids, words in _worded(batches):
+        owners = words.owners()
+        sizes, left = words.sizes[owners], words.offsets[owners + 1] - np.arange(len(owners))
+        fitting = {mask: left >= len(mask) for mask in rule.masks}
+        fitting |= {"1" * size: (left == size) & (sizes == size) for size in range(1, min(map(len, rule.masks)))}
+        for mask, fits in fitting.items():
+            starts = np.flatnonzero(fits & (sizes >= rule.min_item_words))
+            yield from _seed_rows(ids, words, _seeds(words, mask), starts, rule)
+
+
+def _likely_seeds(
+    seed_filter: Broadcast, masks: list[str], rule: OverlapRule, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for ids, words in _worded(batches):
+        for mask in masks:
+            seeds = _seeds(words, mask)
+            yield from _seed_rows(ids, words, seeds, passing(seed_filter.value, seeds), rule)
+
+
+def _seed_rows(
+    ids: pa.Array, words: Ragged, seeds: np.ndarray, starts: np.ndarray, rule: OverlapRule
+) -> Iterator[pa.RecordBatch]:
+    """The seeds at ``starts``. A word around one is an odd 32-bit hash, and 0 stands beyond the ends of its text."""
+    for first in range(0, len(starts), _SEEDS_AT_ONCE):
+        some = starts[first : first + _SEEDS_AT_ONCE]
+        text = np.searchsorted(words.offsets, some, "right") - 1
+        near = some[:, None] + np.arange(1 - rule.window, rule.window)
+        inside = (near >= words.offsets[text, None]) & (near < words.offsets[text + 1, None])
+        around = (words.values.take(near, mode="clip").astype(np.uint32) | np.uint32(1)) * inside
+        yield pa.record_batch(
+            {
+                "seed": seeds[some].view(np.int64),
+                "id": ids.take(text),
+                "size": words.sizes[text],
+                "place": some - words.offsets[text],
+                "around": binary_array(around.ravel(), np.arange(len(some) + 1) * around.shape[1]),
+            }
+        )
 
 
-def _around(words: Ragged, positions: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text of each position, the words ``steps`` away from it, and whether they are of the same text."""
-    text = np.searchsorted(words.offsets, positions, "right") - 1
-    near = positions[:, None] + steps
-    inside = (near >= words.offsets[text, None]) & (near < words.offsets[text + 1, None])
-    return text, words.values.take(near, mode="clip"), inside
+def _verified(rule: OverlapRule, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the words around each hit, and enclose the windows over it that are overlaps."""
+    steps = np.arange(1 - rule.window, rule.window)
+    for hits in batches:
+        ours, theirs = (utf8(hits[name]).values.view(np.uint32) for name in ("around", "item_around"))
+        equal = ((ours == theirs) & (ours != 0)).reshape(-1, len(steps))
+        counts = np.lib.stride_tricks.sliding_window_view(equal, rule.window, axis=1).sum(axis=2)
+        enough = counts >= np.minimum(rule.min_equal, hits["item_size"].to_numpy())[:, None]
+        # The first window ends at the hit and the last one starts there.
+        first, last = steps[enough.argmax(axis=1)], steps[::-1][enough[:, ::-1].argmax(axis=1)]
+        equal &= (steps >= first[:, None]) & (steps <= last[:, None])
+        overlaps = {
+            "doc_id": hits["id"],
+            "item_id": hits["item_id"],
+            "first_word": hits["place"].to_numpy() + steps[equal.argmax(axis=1)],
+            "end_word": hits["place"].to_numpy() + steps[::-1][equal[:, ::-1].argmax(axis=1)] + 1,
+            "equal_words": counts.max(axis=1),
+        }
+        yield pa.record_batch(overlaps).filter(enough.any(axis=1))

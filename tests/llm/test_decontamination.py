@@ -2,6 +2,8 @@ import random
 import re
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from stopwise.llm.decontamination import DEFAULT_RULE, benchmark_overlaps, contamination, drop_contaminated
 from stopwise.llm.queries import benchmark_contamination
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, made_up_text, made_up_words, stored_rows
@@ -19,32 +21,46 @@ def most_equal_words(words, item):
 
 def test_some_mask_fits_between_any_allowed_substitutions():
     places = [[at for at, used in enumerate(mask) if used == "1"] for mask in DEFAULT_RULE.masks]
-    patterns = [*combinations(range(DEFAULT_RULE.window), DEFAULT_RULE.min_equal), range(DEFAULT_RULE.min_item_words)]
-    for equal in patterns:
+    for equal in combinations(range(DEFAULT_RULE.window), DEFAULT_RULE.min_equal):
         assert any(all(start + at in equal for at in mask) for mask in places for start in equal)
 
 
 def test_overlaps_equal_those_of_trying_every_alignment(table):
     draw = random.Random(1)
-    items = [made_up_words(size, size) for size in (5, 8, 9, 11, 13, 20, 40)]
+    items = [made_up_words(size, size) for size in (1, 2, 5, 6, 7, 8, 9, 11, 13, 20, 40)]
     documents = []
-    for number in range(140):
+    for number in range(220):
         # Items with words replaced on purpose, sometimes cut short, amid other words or alone.
-        copied = [word if draw.random() > number % 5 / 10 else "other" for word in items[number % 7][number % 3 :]]
+        copied = [word if draw.random() > number % 5 / 10 else "other" for word in items[number % 11][number % 3 :]]
         documents.append(made_up_words(number % 4, 100 + number) + copied + made_up_words(number % 2, 300 + number))
     expected = {
         (doc_id, item_id, equal)
         for doc_id, words in enumerate(documents)
         for item_id, item in enumerate(items)
-        if len(item) >= 8 and (equal := most_equal_words(words, item)) >= min(10, len(item))
+        if (equal := most_equal_words(words, item)) >= min(10, len(item))
     }
     tables = table(DOCUMENTS, enumerate(map(" ".join, documents))), table(ITEMS, enumerate(map(" ".join, items)))
-    assert 30 < len(expected) < 110
-    for block_bytes in (250, 10_000):
-        found = benchmark_overlaps(*tables, block_bytes=block_bytes).select("doc_id", "item_id", "equal_words")
+    assert 30 < len(expected) < 110 and {item_id for _, item_id, _ in expected} == set(range(11))
+    for filter_words in (1, 1024):
+        found = benchmark_overlaps(*tables, filter_words=filter_words).select("doc_id", "item_id", "equal_words")
         assert set(map(tuple, found.collect())) == expected
 
 
+def test_short_items_are_found_whole_unless_they_are_left_out(table):
+    documents = table(DOCUMENTS, [(1, "So: what is the capital of Peru, then?"), (2, "What is the capital of Chad")])
+    benchmark = table(ITEMS, [(1, "What is the capital of Peru then"), (2, "of Chad")])
+    assert sorted(map(tuple, benchmark_overlaps(documents, benchmark).collect())) == [(1, 1, 1, 8, 7), (2, 2, 4, 6, 2)]
+    assert drop_contaminated(documents, benchmark, DEFAULT_RULE._replace(min_item_words=3)).first().doc_id == 2
+
+
+def test_texts_are_scanned_once_however_large_the_benchmark(spark, table):
+    scans = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: scans.add(1) or text)
+    items = [(at, made_up_text(20, at) + " " * 300_000) for at in range(40)]
+    documents = table(DOCUMENTS, [(at, text.strip()) for at, text in items[:3]]).withColumn("text", counted("text"))
+    assert benchmark_overlaps(documents, table(ITEMS, items)).count() == scans.value == 3
+
+
 def test_case_punctuation_and_length_hide_nothing(table):
     item = made_up_words(15, 1, "abéñ")
     unspaced = "".join(map(chr, range(0x4E00, 0x4E10)))
@@ -64,7 +80,7 @@ def test_odd_rows(table):
     leak = made_up_text(20, 4)
     rows = [*enumerate(ODD_TEXTS), (10, leak), (10, leak), (None, leak)]
     documents = table(DOCUMENTS, rows).selectExpr("*", "1 AS item_id", "2 AS contaminated")
-    benchmark = table(ITEMS, [(1, leak), (1, leak), (None, leak), (2, None), (3, ""), (4, "x"), (5, "...")])
+    benchmark = table(ITEMS, [(1, leak), (1, leak), (None, leak), (2, None), (3, ""), (4, "y"), (5, "...")])
     report = {row.doc_id: row[1:] for row in contamination(documents, benchmark).collect()}
     assert report == {doc_id: (False, 0, 0) for doc_id in range(len(ODD_TEXTS))} | {10: (True, 2, 13)}
     kept = drop_contaminated(documents, benchmark)
