@@ -3,7 +3,8 @@
 1. Documents with equal sets collapse into the one with the smallest id.
 2. SuperMinHash signatures are cut into bands, and documents that agree in a band share a bucket.
 3. Candidates are gathered into tiles of bounded size, in which a task confirms links on the full sets.
-4. A bucket that still spans several tiles and several groups is settled exactly, tile against tile.
+4. Where a bucket still spans several tiles and groups, sizes and rare shingles rule out what cannot link. Only
+   then do texts move again, and the rest is settled exactly, tile against tile.
 5. Union-find turns the links into groups.
 
 Pairs are never listed. A task returns only links that merge groups, and step 4 never compares the members of
@@ -19,9 +20,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopwise.llm.rare_shingles import rare_shingle_buckets
 from stopwise.llm.signatures import band_keys, shingle_sets, superminhash
 from stopwise.llm.tables import one_row_per_id, salted_lookup, with_ids, without_ids
 from stopwise.llm.texts import Ragged, chunks, offsets_of, over_chunks, ranges
@@ -49,6 +51,10 @@ class Nearness(NamedTuple):
     band_size: int = 5
     tile_shingles: int = 1_000_000
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
 
 DEFAULT_NEARNESS = Nearness()
 
@@ -58,8 +64,8 @@ def near_duplicate_groups(documents: DataFrame, nearness: Nearness = DEFAULT_NEA
 
     Words are parted by ASCII white space, with A-Z in lower case. A text with too few words is one shingle.
     One that is null or has no word has none and is linked with nothing, not even its copies. A similarity
-    right at the threshold links. Ids follow ``one_row_per_id``, other columns are ignored, and no documents
-    give no rows.
+    right at the threshold links. A very long text is shingled whole, in about 15 times its size in memory. Ids
+    follow ``one_row_per_id``, other columns are ignored, and no documents give no rows.
     """
     sketches, forest = _group(one_row_per_id(documents.select("doc_id", "text")), nearness)
     component = F.coalesce("parent", "doc_id").alias("component_id")
@@ -98,7 +104,11 @@ def _group(documents: DataFrame, nearness: Nearness) -> tuple[DataFrame, DataFra
     visitors = F.explode(F.array("doc_id", "typical")).alias("doc_id")
     in_tiles = candidates.select(F.col("tile").alias("meeting"), visitors).distinct()
     within = confirm(in_tiles.withColumn("component", F.col("doc_id")))
-    across = confirm(_open_meetings(members, candidates, within, nearness))
+    placed = candidates.join(within, "doc_id", "left").withColumn("component", F.coalesce("parent", "doc_id"))
+    placed = materialize(placed.withColumnRenamed("tile", "first_tile"), "placed")
+    unsettled = materialize(with_ids(candidate_texts, _unsettled(members, placed)), "unsettled-texts")
+    rare = rare_shingle_buckets(unsettled, nearness.words_per_shingle, nearness.exact_threshold)
+    across = confirm(_open_meetings(rare, placed, nearness))
     return sketches, compress(copies.union(within).union(across))
 
 
@@ -140,27 +150,35 @@ def _tiled(candidates: DataFrame, nearness: Nearness) -> DataFrame:
     return salted_lookup(candidates, families, "family", "doc_id").withColumn("tile", tile).drop("tiles")
 
 
-def _open_meetings(members: DataFrame, candidates: DataFrame, forest: DataFrame, nearness: Nearness) -> DataFrame:
+def _undecided() -> Column:
+    """Whether a bucket has members that have neither met in a tile nor been linked through others."""
+    return (F.min("first_tile") != F.max("first_tile")) & (F.min("component") != F.max("component"))
+
+
+def _unsettled(members: DataFrame, placed: DataFrame) -> DataFrame:
+    """The ids of the documents in undecided buckets."""
+    entries = members.select("bucket", "doc_id")
+    buckets = entries.join(placed, "doc_id").groupBy("bucket").agg(_undecided().alias("open")).where("open")
+    return salted_lookup(entries, buckets, "bucket", "doc_id").select("doc_id").distinct()
+
+
+def _open_meetings(members: DataFrame, placed: DataFrame, nearness: Nearness) -> DataFrame:
     """Rows of (meeting, doc_id, component) that bring together every pair that is still in question.
 
     That is a pair from different components in a bucket that spans tiles. At least one of the two is an outsider
     to the bucket's largest component, so it is enough to pair the tiles of outsiders with all the bucket's tiles.
     Large components get tiles of their own first, which gathers the outsiders in few.
     """
-    placed = candidates.join(forest, "doc_id", "left").withColumn("component", F.coalesce("parent", "doc_id"))
     components = placed.groupBy("component").agg(F.sum("weight").alias("bulk"))
     large = F.when(F.col("bulk") > nearness.tile_shingles // 2, F.col("component"))
     regrouped = salted_lookup(placed, components, "component", "doc_id").select(
-        *("doc_id", "weight", "company", "component", "bulk"),
-        F.col("tile").alias("first_tile"),
-        F.xxhash64("family", large).alias("family"),
+        "doc_id", "weight", "company", "component", "bulk", "first_tile", F.xxhash64("family", large).alias("family")
     )
     tiled = _tiled(regrouped, nearness).select("doc_id", "component", "bulk", "first_tile", "tile")
     seated = materialize(members.select("bucket", "doc_id").join(tiled, "doc_id"), "seated")
 
-    undecided = (F.min("first_tile") != F.max("first_tile")) & (F.min("component") != F.max("component"))
     largest = F.max(F.struct("bulk", "component"))["component"]
-    buckets = seated.groupBy("bucket").agg(undecided.alias("open"), largest.alias("largest")).where("open")
+    buckets = seated.groupBy("bucket").agg(_undecided().alias("open"), largest.alias("largest")).where("open")
     outsider = (F.col("component") != F.col("largest")).alias("outsider")
     in_open = salted_lookup(seated, buckets, "bucket", "doc_id")
     asking = materialize(in_open.select("bucket", "doc_id", "component", "tile", outsider), "open-buckets")
@@ -186,7 +204,7 @@ def _merging_links(meeting: pa.Table, nearness: Nearness) -> pa.Table:
     sizes = np.concatenate([part.sizes for part in parts])
     oddities, holders = _oddities(Ragged(np.concatenate([part.values for part in parts]), offsets_of(sizes)))
     oddity_counts, holder_counts = oddities.sizes, holders.sizes
-    threshold = Fraction(nearness.threshold).limit_denominator(1_000_000)
+    threshold = nearness.exact_threshold
 
     before = meeting["component"].to_numpy()
     roots = before.copy()

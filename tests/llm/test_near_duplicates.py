@@ -5,6 +5,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from stopwise.llm import near_duplicates
 from stopwise.llm.near_duplicates import Nearness, drop_near_duplicates, near_duplicate_groups
 from stopwise.llm.plain_sql import DUPLICATE_GROUPS_SQL
 from stopwise.llm.queries import duplicate_groups
@@ -71,6 +72,17 @@ def test_groups_equal_those_of_comparing_all_pairs(table, nearness):
     assert sorted(map(tuple, found.collect())) == plain_groups(texts, nearness.words_per_shingle)
 
 
+@pytest.mark.parametrize("own_words", [22, 40])
+def test_of_pages_that_share_a_template_only_true_partners_move_again(table, monkeypatch, own_words):
+    moved, plan = [], near_duplicates._open_meetings
+    monkeypatch.setattr(near_duplicates, "_open_meetings", lambda *tables: moved.append(plan(*tables)) or moved[0])
+    pages = [f"{made_up_text(160, 0)} {made_up_text(own_words, seed)}" for seed in range(1, 3001)]
+    documents = table(DOCUMENTS, enumerate([*pages, *(f"{page} edited" for page in pages[:50])]))
+    found = near_duplicate_groups(documents, Nearness(tile_shingles=50_000)).where("NOT kept")
+    assert dict(found.select("doc_id", "component_id").collect()) == {3000 + at: at for at in range(50)}
+    assert 50 <= moved[0].count() <= 4 * 50
+
+
 def test_dropping_keeps_one_whole_row_of_each_group(table):
     long = made_up_text(200_000, 1)
     rows = [
