@@ -79,12 +79,15 @@ def sum_weights(documents: DataFrame, keys: Keys, table: DataFrame, hot_keys: in
     """
     weights = [name for name in table.columns if name not in ("key", "uses")]
     table = table.select("key", "uses", *(F.col(name).cast("double") for name in weights))
-    hot = documents.sparkSession.sparkContext.broadcast(_indexed(_most_used(table, hot_keys).drop("uses").toArrow()))
+    indexed = _indexed(_most_used(table, hot_keys).drop("uses").toArrow())
+    # A broadcast names the classes in it, which executors need not have installed.
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(indexed))
 
     def sum_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hot = _HotKeys(*shared.value)
         for batch in batches:
             for rows, texts in chunks(batch["text"], _CHUNK_BYTES):
-                yield pa.record_batch({"doc_id": batch["doc_id"][rows], **_hot_sums(keys.of(texts), hot.value)})
+                yield pa.record_batch({"doc_id": batch["doc_id"][rows], **_hot_sums(keys.of(texts), hot)})
 
     columns = ["doc_id long", "n_keys long", f"cold array<{keys.type}>", *(f"{name} double" for name in weights)]
     partial = materialize(over_batches(documents.select("doc_id", "text"), sum_partition, ", ".join(columns)), "sums")

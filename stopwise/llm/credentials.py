@@ -87,8 +87,8 @@ def find_secrets(documents: DataFrame, reach: int = 256) -> DataFrame:
     same scope, and those are linked if a secret does. Weak candidates are reported only if they are linked
     and no strong span covers them.
 
-    A null or empty text has no spans. Ids follow ``one_row_per_id``, other columns are ignored, and no
-    documents give no rows.
+    A null or empty text has no spans. A very long one is scanned whole by one task, which also gathers its spans.
+    Ids follow ``one_row_per_id``, other columns are ignored, and no documents give no rows.
     """
     named = one_row_per_id(documents.select("doc_id", "text"))
     found = named.select("doc_id").join(_spans(named, reach), "doc_id", "left")

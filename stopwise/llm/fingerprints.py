@@ -45,7 +45,7 @@ def fingerprint(text: ColumnOrName) -> Column:
 
 
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
-    """Add or replace the column ``fingerprint``. All rows stay, repeated ones and those with nulls too."""
+    """Add or replace the column ``fingerprint``. All rows stay, repeats and nulls too, and no rows give no rows."""
     return documents.withColumn("fingerprint", fingerprint("text"))
 
 

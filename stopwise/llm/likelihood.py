@@ -43,7 +43,8 @@ def score_documents(
 
     A null or empty text is the end alone, and a null ``learn`` is false. With nothing to learn from, all
     bytes are equally likely. Ids follow ``one_row_per_id``; other columns matter only to ``learn``. No
-    documents give no rows. See ``sum_weights`` for ``hot_keys``.
+    documents give no rows. A very long text is scored whole, which takes some fifty times its size in memory. See
+    ``sum_weights`` for ``hot_keys``.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}")

@@ -22,7 +22,7 @@ def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 100, fet
     the others are revisits that refer to it. Records are dated ``fetched``, or now.
 
     A null html is empty, and a page without a url gets a URN of its id. Ids follow ``one_row_per_id``, other
-    columns are ignored, and no pages give an empty folder.
+    columns are ignored, and no pages give an empty folder. A very long page is one record, which a task holds whole.
     """
     named = one_row_per_id(pages.select("page_id", "url", "html"), "page_id", "html")
     payload = F.coalesce("html", F.lit("")).cast("binary")

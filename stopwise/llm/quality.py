@@ -99,6 +99,7 @@ def score_quality(documents: DataFrame, model: QualityModel, neighbours: int = 1
 
     A null or empty text, or one that no vote reaches, gets the mean of all labels, or 0.5 if there are none.
     Every row is scored by its text alone, repeated ones too. Columns of the two added names are replaced.
+    A very long text is read whole, in memory that follows its size. No rows give no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
     scored = documents.withColumn("score", over_chunks(partial(_vote, shared, neighbours), "double", "text"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.columns import nulls_last
@@ -10,6 +13,7 @@ from stopwise.workspace import materialize, task_count
 
 # Up to this many ids, 8 MB of them, are broadcast to pick rows. More are joined by a shuffle.
 MAX_BROADCAST_IDS = 1_000_000
+_RANGES_PER_TASK = 32
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,6 +61,28 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, h
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def with_next_row(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add each of ``columns`` as ``next_<name>``, from the next smaller doc_id. The smallest id gets the greatest.
+
+    Some ids, drawn by hash, fence the others into ranges that are sorted separately. A fence is the greatest
+    id of its range and is also lent to the range above, so every row is shuffled about once.
+    """
+    ids = documents.select(F.col("doc_id").cast("long"))
+    drawn = ids.orderBy(F.xxhash64("doc_id")).limit(_RANGES_PER_TASK * task_count(documents.sparkSession)).collect()
+    fences = sorted({row.doc_id for row in drawn} | {ids.agg(F.max("doc_id")).first()[0] or 0})
+    array = F.lit(np.array(fences, np.int64))
+    own = F.aggregate(
+        F.lit([1 << bit for bit in reversed(range(len(fences).bit_length()))]),
+        F.lit(0),
+        lambda below, step: F.when(F.get(array, below + step - 1) < F.col("doc_id"), below + step).otherwise(below),
+    )
+    copies = F.when(F.get(array, F.col("_own")) == F.col("doc_id"), F.lit([0, 1])).otherwise(F.lit([0]))
+    ranged = documents.withColumn("_own", own).withColumn("_lent", F.explode(copies))
+    descending = Window.partitionBy((F.col("_own") + F.col("_lent")) % len(fences)).orderBy("_lent", F.desc("doc_id"))
+    following = {f"next_{name}": F.lead(name).over(descending) for name in columns}
+    return ranged.withColumns(following).where(F.col("_lent") == 0).drop("_own", "_lent")
+
+
 def _join_ids(rows: DataFrame, written_ids: DataFrame, how: str) -> DataFrame:
     (key,) = written_ids.columns
     ids = F.broadcast(written_ids) if written_ids.count() <= MAX_BROADCAST_IDS else written_ids

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from stopwise.functions.columns import computed_once
 from stopwise.llm.warc_records import encode_record, read_fields, records
 from stopwise.shipping import ship_with_tasks
+from stopwise.sources.files import to_uri
 
 ship_with_tasks(__name__)
 
@@ -82,7 +83,7 @@ def read_warc(spark: SparkSession, path: str, where: Column | None = None, paylo
     """
     register(spark)
     options = {"payloads": payloads, "minPartitions": spark.sparkContext.defaultParallelism}
-    everything = spark.read.format("warc").options(**options).load(path)
+    everything = spark.read.format("warc").options(**options).load(to_uri(spark, path))
     wanted = everything if where is None else everything.where(where)
     # Spark 4.1 keeps one set of pushed filters per loaded table, so filtering a table in two ways would mix
     # them up. No later filter may reach the source.
@@ -96,7 +97,7 @@ def write_warc(rows: DataFrame, path: str, max_file_bytes: int = 256 << 20, comp
     """
     register(rows.sparkSession)
     writer = rows.select("headers", "block").write.format("warc").mode("append")
-    writer.options(maxFileBytes=max_file_bytes, compressionLevel=compression_level).save(path)
+    writer.save(to_uri(rows.sparkSession, path), maxFileBytes=max_file_bytes, compressionLevel=compression_level)
 
 
 class WarcSource(source.DataSource):

@@ -1,10 +1,11 @@
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stopwise.llm import tables
-from stopwise.llm.tables import one_row_per_id, salted_lookup, with_ids, without_ids
+from stopwise.llm.tables import one_row_per_id, salted_lookup, with_ids, with_next_row, without_ids
 from stopwise.llm.texts import LOWER_CASE, chunks, spaced_words, word_array, word_hashes
 from tests.llm.samples import words_of
 
@@ -38,6 +39,13 @@ def test_ids_pick_the_same_rows_whether_or_not_they_are_broadcast(spark, monkeyp
         assert sorted(row.id for row in without_ids(rows, ids).collect()) == [0, 1, 2, 3]
 
 
+@pytest.mark.parametrize("count", [0, 1, 2, 1000])
+def test_each_row_gets_the_next_by_falling_id(table, count):
+    rows = [(at**3 - 50, f"text {at}" if at % 3 else None) for at in range(count)]
+    paired = with_next_row(table("doc_id long, text string", rows), ["text"])
+    assert sorted(map(tuple, paired.collect())) == [(*row, rows[at - 1][1]) for at, row in enumerate(rows)]
+
+
 def test_a_salted_lookup_equals_a_plain_join(spark, table):
     rows = spark.range(300).withColumn("key", F.least(F.col("id") % 9, F.lit(2)))
     names = table("key long, name string", [(2, "hot"), (2, "twice"), (1, "cold"), (7, "unused")])

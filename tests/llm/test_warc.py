@@ -15,6 +15,7 @@ from stopwise.llm.plain_sql import PAGE_RECORDS_SQL
 from stopwise.llm.queries import page_archive_round_trip
 from stopwise.llm.warc import WarcReader, WarcWriter, read_warc
 from stopwise.llm.warc_records import encode_record
+from stopwise.sources.files import locate
 from tests.llm.samples import stored_rows
 
 PAGES = "page_id long, url string, html string"
@@ -131,3 +132,16 @@ def test_the_query_equals_its_sql(spark, small_dir, tmp_path):
     expected = sorted(database.sql(PAGE_RECORDS_SQL).fetchall())
     assert sum(row[3] == "revisit" for row in expected) == 7
     assert sorted(map(tuple, page_archive_round_trip(spark, str(tmp_path)).collect())) == expected
+
+
+def test_a_path_without_a_scheme_is_on_the_file_system_that_spark_uses(spark, table, tmp_path, monkeypatch):
+    filesystem, folder = locate(spark, str(tmp_path / "of spark"))
+    earlier = filesystem.getWorkingDirectory()
+    monkeypatch.chdir(tmp_path)
+    filesystem.setWorkingDirectory(folder)
+    try:
+        archive_pages(table("page_id long, url string, html string", [(1, None, "<p>")]), "archives")
+        assert archived_pages(spark, "archives").count() == 1
+    finally:
+        filesystem.setWorkingDirectory(earlier)
+    assert [file.parent for file in tmp_path.rglob("*.warc*")] == [tmp_path / "of spark" / "archives"]
