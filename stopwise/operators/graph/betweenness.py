@@ -1,39 +1,42 @@
 """Betweenness centrality over one-way links of length 1, not normalised (Brandes, 2001).
 
-Betweenness is a sum of one search per source. The network is cut into tiles of a fixed number of vertices and
-the sources into batches, and a task searches one tile for one batch. Where a link leaves its tile, the task
-sends on how far and by how many paths each source got there, and the next tile replies with what lies beyond.
-This repeats until no message changes. The tiling decides how often that is, never the result.
+Betweenness is a sum of one search per source. Chains are contracted first, so only junctions are searched, and the
+values of the other vertices follow by counting. The junctions are cut into tiles of a fixed number and the sources
+into batches, and a task searches one tile for one batch. Tiles pass the searches forward until none changes, and
+then pass credit back once. The tiling decides how many steps that takes, never the result.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.functions.columns import ColumnOrName, as_column
-from stopwise.operators.graph.links import connected_pieces, simple_links
-from stopwise.operators.ordering import top_k, union_all, with_group_totals, with_row_number
-from stopwise.shipping import ship_with_tasks
-from stopwise.workspace import LoopState, materialize, task_count
-
-ship_with_tasks(__name__)
+from stopwise.functions.columns import ColumnOrName
+from stopwise.operators.graph import tile_search
+from stopwise.operators.graph.chains import contract_chains
+from stopwise.operators.graph.links import connected_pieces, numbered, simple_links
+from stopwise.operators.graph.supersteps import MAIL, until_quiet
+from stopwise.operators.graph.tile_search import MESSAGE_FIELDS, OFFER, backward_step, forward_step
+from stopwise.operators.ordering import top_k, union_all, with_group_totals
+from stopwise.workspace import LoopState, materialize
 
 TILE_SIZE = 1024
 DEFAULT_ERROR = 0.12
 FAILURE_CHANCE = 0.1
 
+_TILES_PER_REGION = 64
 _SOURCES_PER_BATCH = 256
 # Only the messages of one wave of batches exist at a time.
 _BATCHES_PER_WAVE = 64
-
-# An offer's amount is a number of paths, a reply's the credit beyond per path, and a credit's a share of the result.
-_OFFER, _REPLY, _CREDIT = range(3)
-_MESSAGES = "kind long, batch long, tile long, sender long, source long, vertex long, depth long, amount double"
+_TOTALS = {
+    "credit": tile_search.CREDIT,
+    "reaches": tile_search.REACHES,
+    "reached_by": tile_search.REACHED_BY,
+    "cyclic": tile_search.CYCLIC,
+}
 
 
 def betweenness(
@@ -43,9 +46,13 @@ def betweenness(
 
     Tiles are runs in the order of ``locality``, which should put likely neighbours together, like ``z_order``.
     """
-    numbers = _numbers(vertices, locality)
-    credits = _search(_numbered_links(edges, numbers), numbers.select("vertex"), tile_size, by_position=False)
-    return _total(numbers, credits, F.lit(1.0))
+    numbers = numbered(vertices, locality)
+    members, links = contract_chains(numbers, _numbered_links(edges, numbers), _TILES_PER_REGION * tile_size)
+    totals = _search(links, members.select("vertex", "weight").dropna(), tile_size, by_position=False)
+    onward = totals.select("vertex", "reaches").toDF("head", "onward")
+    placed = members.withColumn("head", F.coalesce("head", "vertex")).join(numbers.toDF("id", "number"), "number")
+    measured = placed.join(totals, "vertex").join(onward, "head")
+    return measured.select("id", (F.col("credit") + F.zeroifnull(_within_chain())).alias("betweenness"))
 
 
 def approx_betweenness(
@@ -63,7 +70,7 @@ def approx_betweenness(
     Each sampled vertex is searched from and towards. A path credits a vertex in proportion to how far along it
     lies, so the neighbours of a sample are not overrated (Geisberger, Sanders and Schultes, 2008).
     """
-    numbers = _numbers(vertices, locality)
+    numbers = numbered(vertices, locality)
     samples = math.ceil(math.log(2 * max(1, numbers.count()) / FAILURE_CHANCE) / (2 * error**2))
     pieces = materialize(connected_pieces(vertices, edges).join(numbers, "id"), "pieces")
     sampled = top_k(pieces, [F.xxhash64("id"), "id"], samples, ["piece"])
@@ -72,12 +79,11 @@ def approx_betweenness(
     mirrored = links.union(links.select(-F.col("head"), -F.col("tail")))
     sources = materialize(sampled.select(F.explode(F.array("vertex", -F.col("vertex"))).alias("vertex")), "sources")
     scaled = with_group_totals(pieces, ["piece"], scale=F.greatest(F.count("*") / samples, F.lit(1.0)))
-    return _total(scaled, _search(mirrored, sources, tile_size, by_position=True), F.col("scale"))
-
-
-def _numbers(vertices: DataFrame, locality: ColumnOrName) -> DataFrame:
-    ordered = vertices.select("id", as_column(locality).alias("place"))
-    return materialize(with_row_number(ordered, [], ["place", "id"], "vertex").drop("place"), "numbers")
+    # A path's credit depends on where it starts and ends, so no chain is contracted.
+    single = mirrored.select("*", F.lit(1).cast("long").alias("length"), F.col("tail").alias("chain"))
+    totals = _search(single, sources.withColumn("weight", F.lit(1)), tile_size, by_position=True)
+    estimate = F.zeroifnull("credit") * F.col("scale")
+    return scaled.join(totals, "vertex", "left").select("id", estimate.alias("betweenness"))
 
 
 def _numbered_links(edges: DataFrame, numbers: DataFrame) -> DataFrame:
@@ -85,99 +91,45 @@ def _numbered_links(edges: DataFrame, numbers: DataFrame) -> DataFrame:
     return named.join(numbers.toDF("dst", "head"), "dst").select("tail", "head")
 
 
-def _total(vertices: DataFrame, credits: DataFrame, scale: Column) -> DataFrame:
-    # Decimals add up to the same total in any order, so a rerun gives the very same numbers.
-    credit = F.sum(F.col("amount").cast("decimal(36, 14)")).cast("double").alias("credit")
-    summed = vertices.join(credits.groupBy(F.abs("vertex").alias("vertex")).agg(credit), "vertex", "left")
-    return summed.select("id", (F.zeroifnull("credit") * scale).alias("betweenness"))
+def _within_chain() -> Column:
+    """The pairs that pass a member of a chain and have an end in that chain, so all their paths do.
+
+    If the chain lies on a cycle, a member also reaches those before it, by going round.
+    """
+    before, after = F.col("position") - 1, F.col("inner") - F.col("position")
+    own = F.col("cyclic") * F.col("inner")
+    going_round = F.col("cyclic") * (before * (before - 1) + after * (after - 1)) / 2
+    return before * (F.col("onward") - own) + after * (F.col("reached_by") - own) + before * after + going_round
 
 
 def _search(links: DataFrame, sources: DataFrame, tile_size: int, by_position: bool) -> DataFrame:
-    """Rows of ``vertex`` and ``amount`` that add up to what the searches from ``sources`` give each vertex."""
-    spark = links.sparkSession
+    """Per ``vertex``, the ``_TOTALS`` of the searches from ``sources``."""
     by_tile = links.groupBy(F.floor(F.col("tail") / tile_size).alias("tile"))
-    tiles = by_tile.agg(F.sort_array(F.collect_list(F.struct("tail", "head"))).alias("links"))
-    tiles = materialize(tiles.select("tile", "links.tail", "links.head"), "tiles")
+    tiles = materialize(by_tile.agg(F.sort_array(F.collect_list(F.struct(*links.columns))).alias("links")), "tiles")
     batches = max(1, math.ceil(sources.count() / _SOURCES_PER_BATCH))
     tile, batch = F.floor(F.col("vertex") / tile_size), F.pmod(F.xxhash64("vertex"), F.lit(batches))
-    nothing = spark.createDataFrame([], _MESSAGES).limit(0)
-    starts = nothing.union(sources.select(F.lit(_OFFER), batch, tile, tile, "vertex", "vertex", F.lit(0), F.lit(1.0)))
+    whole_numbers = F.lit(OFFER), F.col("vertex"), F.col("weight"), F.col("vertex"), tile, F.lit(0)
+    values = *(number.cast("long") for number in whole_numbers), F.lit(1.0)
+    offer = F.struct(*(value.alias(name) for name, value in zip(MESSAGE_FIELDS, values, strict=True)))
+    starts = sources.select(batch, tile, F.lit(MAIL), F.array(offer)).toDF("batch", "tile", "role", "messages")
 
-    def search_tile(key: tuple[int, int], inbox: pd.DataFrame, own_links: pd.DataFrame) -> pd.DataFrame:
-        return _search_tile(key[1], tile_size, inbox, own_links, by_position).assign(batch=key[0], sender=key[1])
+    def forward(rows: pa.Table) -> pa.Table:
+        return forward_step(tile_size, rows)
 
-    def spread(rows: DataFrame) -> GroupedData:
-        return rows.repartition(task_count(spark), "batch", "tile").groupBy("batch", "tile")
+    def backward(rows: pa.Table) -> pa.Table:
+        return backward_step(tile_size, by_position, rows)
 
-    state, credits = LoopState("messages"), []
+    state, waves = LoopState("searches"), []
     for first in range(0, batches, _BATCHES_PER_WAVE):
-        own_starts = starts.where(F.col("batch").between(first, first + _BATCHES_PER_WAVE - 1))
-        inbox, fingerprints = own_starts, [None]
-        while len(fingerprints) < 2 or fingerprints[-1] != fingerprints[-2]:
-            copies = inbox.select("batch", "tile").distinct().toDF("batch", "tile").join(tiles, "tile")
-            results = state.save(spread(inbox).cogroup(spread(copies)).applyInPandas(search_tile, _MESSAGES))
-            sent = results.where(F.col("kind") != _CREDIT)
-            fingerprints.append(sent.agg(F.bit_xor(F.xxhash64(*sent.columns))).first()[0])
-            inbox = own_starts.union(sent)
-        credits.append(materialize(results.where(F.col("kind") == _CREDIT).select("vertex", "amount"), "credits"))
-    return union_all(credits)
-
-
-def _search_tile(tile: int, size: int, inbox: pd.DataFrame, links: pd.DataFrame, by_position: bool) -> pd.DataFrame:
-    """Search from all sources of a batch in step. Cell ``i * n + v`` is vertex ``v`` as source ``i`` sees it."""
-    tails, heads = (np.concatenate([np.zeros(0, np.int64), *links[end]]) for end in ("tail", "head"))
-    vertices, sources = np.unique(np.concatenate([tails, heads, inbox["vertex"]])), np.unique(inbox["source"])
-    n = len(vertices)
-    inbox["cell"] = np.searchsorted(sources, inbox["source"]) * n + np.searchsorted(vertices, inbox["vertex"])
-    offers = inbox[inbox["kind"] == _OFFER].sort_values(["depth", "cell", "sender"])
-    first_links = np.searchsorted(tails, np.append(vertices, vertices[-1] + 1))
-    depth, paths, levels = _count_paths(offers, first_links, np.searchsorted(vertices, heads), len(sources) * n)
-
-    def on_time(messages: pd.DataFrame) -> pd.DataFrame:
-        return messages[messages["depth"].to_numpy() == depth[messages["cell"]]]
-
-    abroad = np.tile(vertices // size != tile, len(sources))
-    targets = (depth > 0) & ~abroad
-    position = np.where(targets, depth if by_position else 1, 0)
-    worth, beyond = np.divide(1, paths * position, out=np.zeros_like(paths), where=targets), np.zeros_like(paths)
-    replies = on_time(inbox[inbox["kind"] == _REPLY])
-    worth[replies["cell"]] = replies["amount"]
-    for tail, head in reversed(levels):
-        np.add.at(beyond, tail, worth[head] + beyond[head])
-
-    leaving = np.flatnonzero(abroad & (depth > 0))
-    vertex = vertices[leaving % n]
-    onward = {"source": sources[leaving // n], "vertex": vertex, "depth": depth[leaving], "amount": paths[leaving]}
-    taken = on_time(offers[offers["depth"] > 0])
-    credits = {"vertex": vertices, "amount": (position * paths * beyond).reshape(-1, n).sum(axis=0)}
-    results = [
-        pd.DataFrame(onward).assign(kind=_OFFER, tile=vertex // size),
-        taken.assign(kind=_REPLY, tile=taken["sender"], amount=(worth + beyond)[taken["cell"]]),
-        pd.DataFrame(credits).assign(kind=_CREDIT, tile=tile, source=0, depth=0),
-    ]
-    return pd.concat([result[results[0].columns] for result in results])
-
-
-def _count_paths(
-    offers: pd.DataFrame, first_links: np.ndarray, heads: np.ndarray, cells: int
-) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """Each cell's depth and number of shortest paths, and the links on those level by level, from sorted offers."""
-    n = len(first_links) - 1
-    depth, paths, levels = np.full(cells, -1), np.zeros(cells), []
-    offered_cell, offered_depth, offered_paths = (offers[name].to_numpy() for name in ("cell", "depth", "amount"))
-    frontier, level, used = offered_cell[:0], 0, 0
-    while frontier.size or used < len(offers):
-        level = level + 1 if frontier.size else offered_depth[used]
-        vertex = frontier % n
-        fan_out = first_links[vertex + 1] - first_links[vertex]
-        link = np.arange(fan_out.sum()) + np.repeat(first_links[vertex + 1] - fan_out.cumsum(), fan_out)
-        tail, head = np.repeat(frontier, fan_out), np.repeat(frontier - vertex, fan_out) + heads[link]
-        unseen = depth[head] < 0
-        levels.append((tail[unseen], head[unseen]))
-        due = slice(used, used := np.searchsorted(offered_depth, level, "right"))
-        reached, amounts = np.concatenate([head, offered_cell[due]]), np.concatenate([paths[tail], offered_paths[due]])
-        fresh = depth[reached] < 0
-        np.add.at(paths, reached[fresh], amounts[fresh])
-        frontier = np.unique(reached[fresh])
-        depth[frontier] = level
-    return depth, paths, levels
+        wave = starts.where(F.col("batch").between(first, first + _BATCHES_PER_WAVE - 1))
+        settled = until_quiet(wave, tiles, forward, state)
+        results = until_quiet(settled.withColumn("role", F.lit(MAIL)), tiles, backward, state)
+        waves.append(materialize(_summed(results.select(F.inline("messages"))), "credits"))
+    return union_all(waves).groupBy("vertex").agg(*(F.sum(name).cast("double").alias(name) for name in _TOTALS))
+
+
+def _summed(results: DataFrame) -> DataFrame:
+    # Decimals add up to the same total in any order, so a rerun gives the very same numbers.
+    amounts = {name: F.when(F.col("kind") == kind, F.col("amount")).otherwise(0) for name, kind in _TOTALS.items()}
+    totals = (F.sum(amount.cast("decimal(36, 14)")).alias(name) for name, amount in amounts.items())
+    return results.groupBy(F.abs("vertex").alias("vertex")).agg(*totals)

@@ -6,6 +6,7 @@ balls. What a ball gains in hop ``h`` lies exactly ``h`` hops away, so no table
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,16 +14,22 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.columns import ColumnOrName
 from stopwise.operators.graph.links import HOPS_PER_JOB, neighbourhoods
+from stopwise.operators.ordering import union_all
 from stopwise.workspace import LoopState, materialize
 
 # A ball's sketch has 2 ** 11 registers: 2 KB, with a standard error of 2.3%.
 BALL_SKETCH_BITS = 11
 
+MEMBERS_PER_WAVE = 32_768
+
+_TALLIES = ["reached", "total_hops", "nearness"]
 _WORD_BITS = 64
 _WORDS = [f"word_{place}" for place in range(8)]
 
 
-def closeness(vertices: DataFrame, edges: DataFrame, locality: ColumnOrName = "id") -> DataFrame:
+def closeness(
+    vertices: DataFrame, edges: DataFrame, locality: ColumnOrName = "id", members_per_wave: int = MEMBERS_PER_WAVE
+) -> DataFrame:
     """Per vertex: the others ``reached``, their ``total_hops``, and ``closeness`` and ``harmonic`` centrality.
 
     Closeness is reached over total hops (Freeman, 1978). Harmonic centrality is the sum of one over
@@ -30,8 +37,10 @@ def closeness(vertices: DataFrame, edges: DataFrame, locality: ColumnOrName = "i
     vertex that reaches nothing.
 
     Balls are exact bit sets, cut into rows of 512 members (Then et al., 2014). Members share a row in
-    the order of ``locality``, so a key that keeps connected vertices together keeps the rows few. The
-    work still grows with the square of the largest piece; beyond that, use ``approx_harmonic``.
+    the order of ``locality``, so a key that keeps connected vertices together keeps the rows few.
+
+    The balls are grown for about ``members_per_wave`` at a time, so the state is a few kilobytes per vertex however
+    large its piece. The work still grows with the square of that; beyond it, use ``approx_harmonic``.
     """
     numbered = vertices.orderBy(locality).select("id", F.monotonically_increasing_id().alias("number"))
     numbered = materialize(numbered, "numbered")
@@ -46,7 +55,13 @@ def closeness(vertices: DataFrame, edges: DataFrame, locality: ColumnOrName = "i
         ),
     )
     size = sum(F.bit_count(name) for name in _WORDS).cast("long")
-    return _centralities(vertices, _grow(balls, edges, ["part"], {name: F.bit_or(name) for name in _WORDS}, size))
+    near, state, totals = _near(edges), LoopState("balls"), []
+    waves = max(1, math.ceil(numbered.count() / members_per_wave))
+    for wave in range(waves):
+        own = balls.where(F.pmod(F.xxhash64("part"), F.lit(waves)) == wave)
+        grown = _grow(own, near, ["part"], {name: F.bit_or(name) for name in _WORDS}, size, state)
+        totals.append(materialize(_summed(grown), "ball-totals"))
+    return _centralities(vertices, union_all(totals))
 
 
 def harmonic(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -62,19 +77,27 @@ def approx_harmonic(vertices: DataFrame, edges: DataFrame, bits: int = BALL_SKET
     balls = vertices.groupBy("id").agg(F.hll_sketch_agg("id", bits).alias("ball"))
     # After a union with itself, a sketch's estimate no longer depends on the order in which it was filled.
     size = F.hll_sketch_estimate(F.hll_union("ball", "ball"))
-    grown = _grow(balls, edges, [], {"ball": F.hll_union_agg("ball")}, size)
+    grown = _grow(balls, _near(edges), [], {"ball": F.hll_union_agg("ball")}, size, LoopState("balls"))
     return _centralities(vertices, grown).select("id", "harmonic")
 
 
+def _near(edges: DataFrame) -> DataFrame:
+    near = neighbourhoods(edges).withColumnRenamed("src", "id").withColumn("grew", F.lit(True))
+    return materialize(near, "neighbourhoods")
+
+
 def _grow(
-    balls: DataFrame, edges: DataFrame, parts: Sequence[str], unions: Mapping[str, Column], size: Column
+    balls: DataFrame,
+    near: DataFrame,
+    parts: Sequence[str],
+    unions: Mapping[str, Column],
+    size: Column,
+    state: LoopState,
 ) -> DataFrame:
     """Grow all balls until none gains a member, adding up the gains of each row.
 
     Only a row that has just grown is sent to its neighbours. The others pass through the outer join.
     """
-    near = neighbourhoods(edges).withColumnRenamed("src", "id").withColumn("grew", F.lit(True))
-    near = materialize(near, "neighbourhoods")
     zero = F.lit(0).cast("long")
     tallies = {"members": size, "reached": zero, "total_hops": zero, "nearness": F.lit(0.0)}
     receiver = F.coalesce("dst", "id")
@@ -91,7 +114,6 @@ def _grow(
         "nearness": F.col("nearness") + gain / hop,
     }
 
-    state = LoopState("balls")
     balls = balls.withColumns({**tallies, "hop": F.lit(0), "grew": F.lit(True)})
     while not balls.where("grew").isEmpty():
         for _ in range(HOPS_PER_JOB):
@@ -101,14 +123,16 @@ def _grow(
     return balls
 
 
+def _summed(balls: DataFrame) -> DataFrame:
+    return balls.groupBy("id").agg(*(F.sum(name).alias(name) for name in _TALLIES))
+
+
 def _centralities(vertices: DataFrame, balls: DataFrame) -> DataFrame:
-    tallies = ["reached", "total_hops", "nearness"]
-    totals = balls.groupBy("id").agg(*(F.sum(name).alias(name) for name in tallies))
     others = vertices.agg(F.count("*") - 1).scalar()
     return (
         vertices.select("id")
-        .join(totals, "id", "left")
-        .fillna(0, tallies)
+        .join(_summed(balls), "id", "left")
+        .fillna(0, _TALLIES)
         .select(
             "id",
             "reached",

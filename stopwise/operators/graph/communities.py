@@ -1,40 +1,53 @@
 """Nested communities by the Louvain method (Blondel et al., 2008), with many nodes moving at once.
 
-In each sweep every node picks the neighbouring community that it gains most by joining. Only moves that
-cannot spoil each other's gain are made, so modularity always rises. Once sweeps gain little, the communities
-become the nodes of the next level. The search ends when no link between communities has a positive gain.
+Only *active* nodes choose a community, and a move makes the mover's neighbours active again. A level starts within
+tiles of nearby nodes, which tasks settle side by side. What stays active are the nodes that would rather join a
+community of another tile. They move in sweeps, which make only moves that cannot spoil each other's gain, so
+modularity always rises. The communities then become the nodes of the next level, until no move gains.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict, deque
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopwise.operators.graph.links import both_ways
+from stopwise.functions.columns import ColumnOrName
+from stopwise.operators.graph.links import both_ways, numbered
+from stopwise.shipping import ship_with_tasks
 from stopwise.workspace import LoopState, materialize
 
+ship_with_tasks(__name__)
+
+TILE_SIZE = 20_000
 # A level is contracted once a sweep adds less modularity than this.
 SETTLED_BELOW = 0.002
 
+_PLACED = "node string, tile long, strength double, community string, active boolean"
 
-def louvain(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+
+def louvain(
+    vertices: DataFrame, edges: DataFrame, locality: ColumnOrName = "id", tile_size: int = TILE_SIZE
+) -> DataFrame:
     """Per vertex, its final ``community`` and its community at all ``levels``, finest first.
 
     Edges are undirected, parallel ones add up, and self-links are ignored. A community is named by its smallest id.
+    Tiles are runs in the order of ``locality``. The more neighbours it keeps together, the fewer sweeps are needed.
     """
-    links = _summed(both_ways(edges.select("src", "dst", F.lit(1.0).alias("weight"))))
-    nodes = materialize(links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength")), "nodes")
-    total_strength = nodes.agg(F.sum("strength")).first()[0]
+    tiles = numbered(vertices, locality).select("id", F.floor(F.col("vertex") / tile_size)).toDF("src", "tile")
+    pairs = both_ways(edges.where(F.col("src") != F.col("dst")).select("src", "dst", F.lit(1.0).alias("weight")))
+    links = _summed(pairs.join(tiles, "src"))
+    total_strength = links.agg(F.sum("weight")).first()[0]
 
     members = vertices.select("id", F.col("id").alias("node"), F.array().alias("levels"))
-    while total_strength and (placed := _settle(nodes, links, total_strength)) is not None:
-        named = placed.groupBy("community").agg(F.min("node").alias("name"), F.sum("strength").alias("volume"))
-        merged = materialize(placed.join(named, "community").select("node", "name", "volume"), "communities")
-        renaming = merged.select("node", "name")
-        nodes = merged.where(F.col("node") == F.col("name")).select("node", F.col("volume").alias("strength"))
-        renamed = links.join(renaming.toDF("src", "one"), "src").join(renaming.toDF("dst", "other"), "dst")
-        links = _summed(renamed.select("one", "other", "weight").toDF("src", "dst", "weight"))
-        name = F.coalesce("name", "node")
+    while total_strength and (merged := _settle(links, total_strength, tile_size)) is not None:
+        renaming = merged.select("node", "community")
+        renamed = links.drop("tile").join(merged.toDF("src", "one", "tile"), "src")
+        renamed = renamed.join(renaming.toDF("dst", "other"), "dst")
+        links = _summed(renamed.select("tile", "one", "other", "weight").toDF("tile", "src", "dst", "weight"))
+        name = F.coalesce("community", "node")
         members = members.join(renaming, "node", "left").select(
             "id", name.alias("node"), F.concat("levels", F.array(name)).alias("levels")
         )
@@ -43,29 +56,98 @@ def louvain(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _summed(links: DataFrame) -> DataFrame:
-    between = links.where(F.col("src") != F.col("dst")).groupBy("src", "dst")
-    return materialize(between.agg(F.sum("weight").alias("weight")), "community-links")
+    """A link is in the tile of its ``src``. A node's link to itself holds the weight inside it."""
+    return materialize(links.groupBy("tile", "src", "dst").agg(F.sum("weight").alias("weight")), "community-links")
+
+
+def _settle(links: DataFrame, total_strength: float, tile_size: int) -> DataFrame | None:
+    """Each ``node`` with its ``community`` and that one's ``tile`` in the next level, or None if no move gains."""
+
+    def settle_tile(own_links: pa.Table) -> pa.Table:
+        return _settle_tile(own_links, total_strength)
+
+    def census(placed: DataFrame) -> tuple[int, int, int]:
+        counts = (F.count_if(F.expr(kind)) for kind in ("active", "node <> community", "node = community"))
+        per_tile = placed.groupBy("tile").agg(*counts).toDF("tile", "active", "moved", "communities")
+        return per_tile.agg(F.sum("active"), F.sum("moved"), F.max("communities")).first()
+
+    placed = materialize(links.groupBy("tile").applyInArrow(settle_tile, _PLACED), "placements")
+    active, moved, fullest = census(placed)
+    if active:
+        swept = _sweep(placed, links.where(F.col("src") != F.col("dst")).drop("tile"), total_strength)
+        named = swept.groupBy("community").agg(F.min("node").alias("name"), F.min_by("tile", "node").alias("tile"))
+        placed = swept.drop("tile").join(named, "community").withColumn("community", F.col("name"))
+        _, moved, fullest = census(placed := materialize(placed, "communities"))
+    # As many tiles merge as are sure to fit in one.
+    next_tile = F.floor(F.col("tile") / (tile_size // fullest))
+    return placed.select("node", "community", next_tile.alias("tile")) if moved else None
 
 
-def _settle(nodes: DataFrame, links: DataFrame, total_strength: float) -> DataFrame | None:
-    """The nodes with the ``community`` that sweeps take them to, or None if no move gains."""
+def _settle_tile(links: pa.Table, total_strength: float) -> pa.Table:
+    """Move the nodes of a tile among its own communities, from a queue of active ones (Traag et al., 2019).
+
+    No other tile touches those communities. A node joins none that it is tied to less than by a link out of the
+    tile, and it stays active if such a link could be worth more than its choice here.
+    """
+    neighbours = defaultdict(dict)
+    for src, dst, weight in sorted(zip(*(links[name].to_pylist() for name in ("src", "dst", "weight")), strict=True)):
+        neighbours[src][dst] = weight
+    strength = {node: sum(own.values()) for node, own in neighbours.items()}
+    community, volume = {node: node for node in neighbours}, dict(strength)
+    queue, queued, tempted = deque(neighbours), set(neighbours), {}
+    while queue:
+        node = queue.popleft()
+        queued.remove(node)
+        home, ties, abroad = community[node], Counter({community[node]: 0}), [-total_strength]
+        for other, weight in neighbours[node].items():
+            if other not in community:
+                abroad.append(weight)
+            elif other != node:
+                ties[community[other]] += weight
+        volume[home] -= strength[node]
+        worth = {name: weight * total_strength - strength[node] * volume[name] for name, weight in ties.items()}
+        best = max(worth, key=worth.get)
+        tempted[node] = max(abroad) * (total_strength - strength[node]) > worth[best]
+        if best != home and ties[best] >= max(abroad):
+            community[node] = best
+            woken = [other for other in neighbours[node] if community.get(other, best) != best and other not in queued]
+            queue.extend(woken)
+            queued.update(woken)
+        volume[community[node]] += strength[node]
+
+    names = {}
+    return pa.table(
+        {
+            "node": list(community),
+            "tile": pa.repeat(links["tile"][0], len(community)),
+            "strength": list(strength.values()),
+            "community": [names.setdefault(name, node) for node, name in community.items()],
+            "active": list(tempted.values()),
+        }
+    )
+
+
+def _sweep(placed: DataFrame, links: DataFrame, total_strength: float) -> DataFrame:
+    """Let the active nodes move across all tiles, then their neighbours, until that gains little."""
     state, wishes = LoopState("placements"), LoopState("wishes")
-    placed, moved = nodes.withColumn("community", F.col("node")), False
+    active, placed = placed.where("active").select("node"), placed.withColumn("active", F.lit(False))
     while True:
-        moves = _compatible(wishes.save(_wishes(placed, links, total_strength)), links)
+        moves = _compatible(wishes.save(_wishes(active, placed, links, total_strength)), links)
         placed = placed.join(moves, "node", "left").withColumn("community", F.coalesce("target", "community"))
         swept = state.save(placed.drop("target"))
-        gain = 2 * (swept.agg(F.sum("gain")).first()[0] or 0.0) / total_strength**2
-        placed, moved = swept.drop("gain"), moved or gain > 0
-        if gain < SETTLED_BELOW:
-            return placed if moved else None
-
-
-def _wishes(placed: DataFrame, links: DataFrame, total_strength: float) -> DataFrame:
-    """The best ``target`` of each node that would gain by moving alone. Gains are scaled to whole numbers."""
-    outward = links.join(placed.select(F.col("node").alias("dst"), F.col("community").alias("target")), "dst")
-    at_home = placed.select("node", F.col("community").alias("target"), F.lit(0.0).alias("weight"))
-    ties = at_home.union(outward.select("src", "target", "weight")).groupBy("node", "target").sum("weight")
+        placed = swept.drop("gain")
+        if 2 * (swept.agg(F.sum("gain")).first()[0] or 0.0) / total_strength**2 < SETTLED_BELOW:
+            return placed
+        around = links.join(swept.where("gain > 0").select(F.col("node").alias("dst")), "dst", "left_semi")
+        active = swept.where("gain = 0").select("node").union(around.select("src"))
+
+
+def _wishes(active: DataFrame, placed: DataFrame, links: DataFrame, total_strength: float) -> DataFrame:
+    """The best ``target`` of each active node that would gain by moving alone. Gains are scaled to whole numbers."""
+    outward = links.join(active.toDF("src"), "src", "left_semi")
+    outward = outward.union(active.select("node", "node", F.lit(0.0)))
+    reaching = outward.join(placed.select(F.col("node").alias("dst"), F.col("community").alias("target")), "dst")
+    ties = reaching.groupBy(F.col("src").alias("node"), "target").sum("weight")
     volumes = placed.groupBy(F.col("community").alias("target")).agg(F.sum("strength").alias("volume"))
 
     stays, strength = F.col("target") == F.col("community"), F.col("strength")
@@ -85,10 +167,10 @@ def _wishes(placed: DataFrame, links: DataFrame, total_strength: float) -> DataF
 
 
 def _compatible(wishes: DataFrame, links: DataFrame) -> DataFrame:
-    """The moves that all gain when made together, with the least that each gains. The best one is always among them.
+    """The wishes with the least that each gains if all are granted; 0 and no target for those that must wait.
 
     Of two neighbours where one heads for the community that the other leaves, only the one that gains more moves.
-    A move is also charged for the better ones that fill its target or empty its home.
+    A move is also charged for the better ones that fill its target or empty its home. The best is always made.
     """
     ranked = wishes.withColumn("rank", F.struct("gain", "draw", "node"))
     heading = ranked.select(F.col("node").alias("src"), F.col("target").alias("meets"), F.col("rank").alias("one"))
@@ -100,4 +182,4 @@ def _compatible(wishes: DataFrame, links: DataFrame) -> DataFrame:
     ]
     free = ranked.join(yielding.toDF("node"), "node", "left_anti")
     charged = free.select("node", "target", (F.col("gain") - F.col("strength") * sum(ahead)).alias("gain"))
-    return charged.where("gain > 0")
+    return wishes.select("node").join(charged.where("gain > 0"), "node", "left").fillna(0, ["gain"])

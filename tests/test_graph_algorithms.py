@@ -1,9 +1,10 @@
 import random
 from collections import defaultdict
 from datetime import date, datetime
-from itertools import product
+from itertools import pairwise, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from stopwise.operators.graph import betweenness, closeness, communities, links, paths, rank, snapshots
 from tests import brute_force
@@ -78,6 +79,36 @@ def test_betweenness_is_the_same_however_it_is_tiled(graph, tile_size):
     assert dict(tuples(found)) == pytest.approx(brute_force.betweenness(*tangle()))
 
 
+@pytest.mark.parametrize("tile_size, tiles_per_region", [(1_000, 1), (16, 3)])
+def test_contracted_chains_give_the_betweenness_of_every_stop(graph, monkeypatch, tile_size, tiles_per_region):
+    monkeypatch.setattr(betweenness, "_TILES_PER_REGION", tiles_per_region)
+    chance, (vertices, direct) = random.Random(3), tangle()
+    # Chains of any length take the place of links, so some are parallel and some are loops. Two rings stand apart.
+    routes = [
+        [src, *(f"{src}-{at}-{n}" for n in range(chance.randrange(5))), dst] for at, (src, dst) in enumerate(direct)
+    ]
+    routes += [["r1", "r2", "r3", "r4", "r1"], ["s1", "s2", "s1"], ["v1", "v1-loop", "v1"], ["t1", "t2", "t3"]]
+    edges = [link for route in routes for link in pairwise(route)]
+    vertices = sorted(set(vertices).union(*routes))
+    found = betweenness.betweenness(*graph(vertices, edges), tile_size=tile_size)
+    assert dict(tuples(found)) == pytest.approx(brute_force.betweenness(vertices, edges))
+
+
+def test_a_settled_tile_is_not_searched_again_and_each_offer_is_answered_once(spark, graph, monkeypatch):
+    searches, loop = [spark.sparkContext.accumulator(0) for _ in range(5)], betweenness.until_quiet
+
+    def counted(rows, fixed, step, state):
+        return loop(rows, fixed, lambda own: searches[own["tile"][0].as_py()].add(1) or step(own), state)
+
+    monkeypatch.setattr(betweenness, "until_quiet", counted)
+    monkeypatch.setattr(betweenness, "_TILES_PER_REGION", 1)
+    # The first tile is a piece of its own. A one-way street runs through the other four.
+    found = betweenness.betweenness(*graph("abcdefghijklmn", [("a", "b"), *pairwise("cdefghijklmn")]), tile_size=3)
+    assert [value for _, value in tuples(found)] == [0, 0, *(before * (11 - before) for before in range(12))]
+    forward, backward = [1, 1, 2, 3, 4], [1, 2, 2, 2, 1]
+    assert [each.value for each in searches] == [sum(steps) for steps in zip(forward, backward, strict=True)]
+
+
 def test_betweenness_adds_up_over_batches_and_waves(graph, monkeypatch):
     monkeypatch.setattr(betweenness, "_SOURCES_PER_BATCH", 5)
     monkeypatch.setattr(betweenness, "_BATCHES_PER_WAVE", 3)
@@ -105,7 +136,7 @@ def test_closeness_is_exact_and_its_estimate_close_and_repeatable(graph):
     edges = [(chance.choice(vertices), chance.choice(vertices)) for _ in range(1_500)]
     expected = brute_force.closeness(vertices, edges)
     vertex_rows, edge_rows = graph(vertices, edges)
-    for vertex, *found in closeness.closeness(vertex_rows, edge_rows).collect():
+    for vertex, *found in closeness.closeness(vertex_rows, edge_rows, members_per_wave=200).collect():
         assert found == pytest.approx(expected[vertex])
     estimate = dict(tuples(closeness.approx_harmonic(vertex_rows, edge_rows)))
     assert estimate == pytest.approx({vertex: values[3] for vertex, values in expected.items()}, rel=0.1)
@@ -124,16 +155,33 @@ def test_two_triangles_joined_by_an_edge_are_two_communities(graph):
     assert dict(tuples(found, "id", "community")) == dict(zip("abcdefg", "aaadddg"))
 
 
-def test_communities_do_not_depend_on_the_order_of_ids(graph):
+@pytest.mark.parametrize("tile_size", [10_000, 100])
+def test_communities_do_not_depend_on_the_order_of_ids(graph, tile_size):
     vertices = [f"{n:04}" for n in range(1_200)]
     edges = list(zip(vertices[:600], vertices[600:], strict=True))
-    found = communities.louvain(*graph(vertices, edges))
+    found = communities.louvain(*graph(vertices, edges), tile_size=tile_size)
     assert dict(tuples(found, "id", "community")) == dict(zip(vertices, vertices[:600] * 2, strict=True))
 
 
-def test_communities_nest_and_keep_their_quality(graph):
+def test_only_nodes_at_a_border_and_neighbours_of_movers_choose_again(graph, monkeypatch):
+    choosing, wishes = [], communities._wishes
+
+    def recorded(active, *others):
+        choosing.append({row.node for row in active.collect()})
+        return wishes(active, *others)
+
+    monkeypatch.setattr(communities, "_wishes", recorded)
+    # The tiles are a to d and e to i, which parts d from its triangle.
+    edges = [tuple(pair) for pair in ("ab", "bc", "ca", "de", "ef", "fd", "gh", "hi", "ig")]
+    found = communities.louvain(*graph("abcdefghi", edges), tile_size=5)
+    assert dict(tuples(found, "id", "community")) == dict(zip("abcdefghi", "aaadddggg"))
+    assert choosing == [set("def"), set("ef")]
+
+
+@pytest.mark.parametrize("tile_size, locality", [(10_000, "id"), (150, "id"), (150, "hash(id)")])
+def test_communities_nest_and_keep_their_quality(graph, tile_size, locality):
     vertices, edges = street_grid(24)
-    levels = dict(tuples(communities.louvain(*graph(vertices, edges)), "id", "levels"))
+    levels = dict(tuples(communities.louvain(*graph(vertices, edges), F.expr(locality), tile_size), "id", "levels"))
     groupings = [dict(zip(levels, names)) for names in zip(*levels.values(), strict=True)]
     for finer, coarser in zip(groupings, groupings[1:]):
         assert all(coarser[vertex] == coarser[name] for vertex, name in finer.items())
