@@ -118,6 +118,19 @@ def smallest_row(rows: DataFrame, keys: Sequence[str], by: Sequence[str], **aggr
     return chosen.select(*keys, *(F.col("_row")[name].alias(name) for name in by), *aggregates)
 
 
+def smallest_numbers(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """``smallest_row`` for columns ``by`` that are numbers and never null, by hashing alone.
+
+    The least of a struct takes a sort. So this finds the least of one column at a time, from the last to the first,
+    all within one shuffle.
+    """
+    rows = rows.repartition(*keys)
+    for place in reversed(range(len(by))):
+        chosen = (F.min_by(name, by[place]).alias(name) for name in by[place:])
+        rows = rows.groupBy(*keys, *by[:place]).agg(*chosen)
+    return rows
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, reading ``rows`` twice. Rows with a null key are dropped.
 
@@ -143,6 +156,24 @@ def pairs_within(many: DataFrame, few: DataFrame, key: str, spread_by: str, rows
     return spread.join(copied.drop("_salts"), [key, "_salt"]).drop("_salt", "_salts")
 
 
+def join_crowded(many: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which each key is split into as many parts as its measured share of ``many`` calls for.
+
+    A part is half of a task's fair share. So at most two keys per task are split, which bounds the list of them that
+    is broadcast, and only their rows of ``few`` are copied. ``many`` is written first, which also numbers its rows.
+    """
+    spark, most = many.sparkSession, 2 * task_count(many.sparkSession)
+    numbered = materialize(many.dropna(subset=list(keys)).withColumn("_part", F.monotonically_increasing_id()), "many")
+    fullest = numbered.groupBy(*keys).count().orderBy(F.desc("count")).limit(most)
+    parts = F.ceil(F.col("count") * most / max(1, numbered.count()))
+    crowded = fullest.select(*keys, parts.alias("_parts")).where(F.col("_parts") > 1)
+    listed = F.broadcast(spark.createDataFrame(crowded.toArrow(), crowded.schema))
+    parts = F.coalesce("_parts", F.lit(1))
+    split = numbered.join(listed, list(keys), "left").withColumn("_part", F.pmod(F.xxhash64("_part"), parts))
+    copied = few.join(listed, list(keys), "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return split.drop("_parts").join(copied.drop("_parts"), [*keys, "_part"]).drop("_part")
+
+
 def with_single_row(rows: DataFrame, single: DataFrame) -> DataFrame:
     """Add the columns of a table of at most one row to every row; they are null if it is empty."""
     attached = rows.withColumn("_single", single.select(F.struct(*single.columns)).scalar())

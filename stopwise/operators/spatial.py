@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.columns import computed_once
 from stopwise.functions.geo import EARTH_RADIUS_M, cartesian_m, haversine_m
+from stopwise.operators.ordering import join_crowded
 from stopwise.workspace import materialize
 
 # Distances that differ by no more than this count as a tie.
@@ -38,7 +39,12 @@ def metres_to_centre() -> Column:
 
 
 def distance_join(
-    points: DataFrame, centres: DataFrame, radius_m: float, on: Sequence[str] = (), inclusive: bool = False
+    points: DataFrame,
+    centres: DataFrame,
+    radius_m: float,
+    on: Sequence[str] = (),
+    inclusive: bool = False,
+    split_crowded: bool = True,
 ) -> DataFrame:
     """Every pair of a point and a centre less than ``radius_m`` apart, with ``metres``.
 
@@ -48,6 +54,9 @@ def distance_join(
     Space is cut into cubes a few radii wide. A point lies in one cube and a centre is copied to the
     at most eight that its circle can touch, so pass the smaller table as ``centres``. Only pairs that
     are within reach in a straight line have their distance over the surface computed.
+
+    With ``split_crowded``, the points are written and counted first, and a cube that holds many of them, such as
+    a terminal's, is split over tasks. Turn it off where ``on`` parts them well enough.
     """
     reach = radius_m + _ROUNDING_MARGIN_M
     width = _CUBE_RADII * reach
@@ -61,7 +70,8 @@ def distance_join(
         touched = F.sequence(F.floor((centre - reach) / width), F.floor((centre + reach) / width))
         located, around = located.withColumn(cell, F.floor(point / width)), around.withColumn(cell, F.explode(touched))
         gaps.append(point - centre)
-    pairs = located.join(around, [*on, *_CELL]).where(_length(gaps) <= reach)
+    join = join_crowded if split_crowded else DataFrame.join
+    pairs = join(located, around, [*on, *_CELL]).where(_length(gaps) <= reach)
     measured = computed_once(pairs.select(*dict.fromkeys(points.columns + centres.columns)), metres=metres_to_centre())
     return measured.where(F.col("metres") <= radius_m if inclusive else F.col("metres") < radius_m)
 

@@ -46,7 +46,8 @@ def snap_events_to_stops(directed: DataFrame, stops: DataFrame, radius_m: float
     Every stop in range is kept, not only the nearest. A stop listed at several positions counts
     once, at its smallest distance.
     """
-    near = distance_join(directed, as_centres(stops, *ROUTE, "stop_id").distinct(), radius_m, on=ROUTE)
+    centres = as_centres(stops, *ROUTE, "stop_id").distinct()
+    near = distance_join(directed, centres, radius_m, on=ROUTE, split_crowded=False)
     return near.groupBy(*PING_COLUMNS, "direction", "stop_id", "hour_of_day").agg(F.min("metres").alias("distance_m"))
 
 

@@ -166,3 +166,14 @@ def test_rules_recode_labels_step_by_step(table):
         ("c", "fine", None),
         ("d", "given", "area"),
     ]
+
+
+def test_a_crowded_terminal_is_joined_by_several_tasks(spark, table, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stop = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 400 + 1)
+    events = spark.range(30_000).select("id", stop.alias("near"), (stop / 100).alias("lon"), F.lit(1.0).alias("lat"))
+    stops = table("stop long, lon double, lat double", [(number, number / 100, 1.0) for number in range(401)])
+    pairs = spatial.distance_join(events, spatial.as_centres(stops, "stop"), 10)
+    found = pairs.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(found["id"]) == list(range(30_000)) and (found["stop"] == found["near"]).all()
+    assert found[found["stop"] == 0]["task"].nunique() >= 3 and found["task"].value_counts().max() < 7_500
