@@ -16,6 +16,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, even if it has dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def filled(*columns: ColumnOrName) -> Column:
     """True if none of the text columns is null or empty."""
     return reduce(and_, (as_column(column).isNotNull() & (as_column(column) != "") for column in columns))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable, Container, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from stopwise.operators.graph import build
 from stopwise.operators.graph.calendar import time_tree
 from stopwise.operators.graph.model import Graph, GraphTable, detach_delete, new_rows, require_no_dangling_edges
 from stopwise.sources.delimited import read_csv, write_csv
-from stopwise.sources.files import exists, grouped_for_writing, matching_paths
+from stopwise.sources.files import exists, grouped_for_writing, literal, matching_paths
 from stopwise.sources.parquet import SnapshotTable, days_of, replace_partitions
 from stopwise.workspace import materialize, run_side_by_side
 
@@ -40,6 +41,10 @@ class GraphStore:
                 tables.append(GraphTable(kind, posixpath.basename(path), self.spark.read.parquet(path)))
         return Graph.of(tables)
 
+    def read_like(self, graph: Graph) -> Graph:
+        """The stored version of each table of ``graph``; empty where there is none."""
+        return self._for_each(graph, lambda table: None)
+
     def merge(self, graph: Graph) -> Graph:
         """Merge whole days into the store, and return the merged tables as they now stand.
 
@@ -56,8 +61,7 @@ class GraphStore:
                 rows = daily[table[:2]]
                 replace_partitions(rows, self._path(table), table.partitions)
                 for day in set().union(*days.values()) - days[table[:2]]:
-                    emptied = rows.drop(*table.partitions).limit(0)
-                    emptied.write.parquet(f"{self._path(table)}/service_date={day}", mode="overwrite")
+                    self._empty_day(table, day)
             elif exists(self.spark, self._path(table)):
                 self._write(table._replace(rows=new_rows(self._stored(table), table.rows, table.key)), "append")
             else:
@@ -69,6 +73,21 @@ class GraphStore:
         """Overwrite the tables that ``graph`` has, and return them. ``graph`` must not read from this store."""
         return self._for_each(graph, lambda table: self._write(table, "overwrite"))
 
+    def replace_days(self, graph: Graph, days: Sequence[date]) -> Graph:
+        """Like ``replace``, but a daily table replaces only ``days``, even by nothing. Repeat it after a stop."""
+
+        def write(table: GraphTable) -> None:
+            if not table.partitions:
+                self._write(table, "overwrite")
+                return
+            earlier = {day: self._files_of(table, day) for day in days}
+            replace_partitions(table.rows, self._path(table), table.partitions)
+            for day, files in earlier.items():
+                if files and files == self._files_of(table, day):
+                    self._empty_day(table, day)
+
+        return self._for_each(graph, write)
+
     def detach_delete(self, label: str | None = None, edge_type: str | None = None) -> Graph:
         """Remove a label's vertices with their edges, or an edge type, from the store, and return what remains.
 
@@ -96,7 +115,16 @@ class GraphStore:
         writer = rows.write.partitionBy(*table.partitions).option("partitionOverwriteMode", "static")
         writer.parquet(self._path(table), mode=mode)
 
+    def _empty_day(self, table: GraphTable, day: date) -> None:
+        nothing = table.rows.drop(*table.partitions).limit(0)
+        nothing.write.parquet(f"{self._path(table)}/service_date={day}", mode="overwrite")
+
+    def _files_of(self, table: GraphTable, day: date) -> list[str]:
+        return matching_paths(self.spark, f"{literal(self._path(table))}/service_date={day}/part-*")
+
     def _stored(self, table: GraphTable) -> DataFrame:
+        if not exists(self.spark, self._path(table)):
+            return table.rows.limit(0)
         return self.spark.read.schema(table.rows.schema).parquet(self._path(table)).select(*table.rows.columns)
 
     def _path(self, table: GraphTable) -> str:
@@ -127,7 +155,7 @@ def network_edges(data: Datasets, vertices: build.Tables) -> build.Tables:
 
 def event_edges(data: Datasets, vertices: build.Tables) -> build.Tables:
     """The edges that tie stop events to hours, vehicles, bus stops and each other."""
-    return build.time_edges(data.stop_events, vertices) | build.event_stop_edges(
+    return build.time_edges(data.stop_events, vertices, data.tracks) | build.event_stop_edges(
         data.stop_visits, data.moved_to_edges, vertices
     )
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,20 @@ def load_account(feed: Feed, table: DataFrame) -> DataFrame:
     )
 
 
+def content_account(feed: Feed, table: DataFrame, days: Sequence[date]) -> DataFrame:
+    """For each of ``days`` of a feed's table: its rows, its ``extra_keys`` in lower case, and all its characters."""
+    values = F.concat(F.array(*feed.published_keys), "extra.value")
+    keys = F.transform("extra.key", lambda key: F.lower(key))
+    measured = table.select("service_date", keys.alias("keys"), F.length(F.array_join(values, "")).alias("chars"))
+    listed = table.sparkSession.range(1).select(F.explode(F.lit(list(days)).cast("array<date>")).alias("service_date"))
+    every_day = measured.unionByName(listed, allowMissingColumns=True)
+    return every_day.groupBy(F.lit(feed.table).alias("feed"), "service_date").agg(
+        F.count("chars").alias("row_count"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("keys")))).alias("extra_keys"),
+        F.zeroifnull(F.sum("chars")).alias("text_chars"),
+    )
+
+
 def compaction_account(feed: Feed, table: DataFrame) -> DataFrame:
     """Per file date of a feed's compacted table: its rows, and how many of them are distinct."""
     copies = table.groupBy(*FILE_DATE_PARTS, *feed.published_keys).agg(F.count("*").alias("copies"))

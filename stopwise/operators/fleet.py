@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.clock import Day, as_date, seconds_between
@@ -201,11 +201,11 @@ def approx_speed_quantiles(
     return summarised.withColumns(named).drop("estimates")
 
 
-def line_activity(pings: DataFrame) -> DataFrame:
-    """Pings and distinct vehicles per line and clock hour."""
+def line_activity(pings: DataFrame, count: Column | None = None) -> DataFrame:
+    """Pings and distinct vehicles per line and clock hour. Give a ``count`` if a row stands for several pings."""
     hour_start = F.col("service_date").cast("timestamp_ntz") + F.hour("ts").cast("interval hour")
     return pings.groupBy(*LINE_DAY, hour_start.alias("hour_start")).agg(
-        F.count("*").alias("pings"), F.count_distinct("vehicle").alias("vehicles")
+        (F.count("*") if count is None else count).alias("pings"), F.count_distinct("vehicle").alias("vehicles")
     )
 
 

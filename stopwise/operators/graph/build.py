@@ -17,7 +17,7 @@ from stopwise.functions.geo import wkt_point
 from stopwise.operators.graph.calendar import ID_LENGTHS, calendar_id
 from stopwise.operators.graph.model import EDGE_COLUMNS, VERTEX_COLUMNS, Graph
 from stopwise.operators.network import LINE_ATTRIBUTES, STOP_ATTRIBUTES
-from stopwise.operators.ordering import smallest_row
+from stopwise.operators.ordering import smallest_numbers, smallest_row
 from stopwise.operators.pings import PING_KEY
 from stopwise.operators.timetable import TRIP_KEY
 
@@ -44,7 +44,6 @@ PROPERTIES = {
     "Line": LINE_ATTRIBUTES,
     "BusStop": [*STOP_ATTRIBUTES, "wkt"],
     "Schedule": ["end_time", "end_stop"],
-    "StopEvent": ["lat", "lon"],
 }
 CAPTIONS = {"Line": "line_name", "BusStop": "stop_name"}
 
@@ -115,10 +114,13 @@ def edge_table(
 
 def entity_vertices(**sources: DataFrame) -> Tables:
     """The vertices of each label named as an argument, from the dataset given for it."""
-    return {
-        label: vertex_table(label, rows, PROPERTIES.get(label, ()), CAPTIONS.get(label))
-        for label, rows in sources.items()
-    }
+
+    def table(label: str, rows: DataFrame) -> DataFrame:
+        if label == "StopEvent":
+            return _event_vertices(rows)
+        return vertex_table(label, rows, PROPERTIES.get(label, ()), CAPTIONS.get(label))
+
+    return {label: table(label, rows) for label, rows in sources.items()}
 
 
 def calendar_graph(tree: DataFrame, depth: str = "Hour") -> Graph:
@@ -172,13 +174,16 @@ def schedule_edges(trips: DataFrame, vertices: Tables) -> Tables:
     }
 
 
-def time_edges(events: DataFrame, vertices: Tables) -> Tables:
-    """What ties stop events to their hour, vehicle and line; also to their second if the calendar goes that deep."""
+def time_edges(events: DataFrame, vertices: Tables, tracks: DataFrame | None = None) -> Tables:
+    """What ties stop events to their hour, vehicle and line; also to their second if the calendar goes that deep.
+
+    Lines are tied to the vehicles of ``tracks``, or else of the events.
+    """
     event = vertex("StopEvent")
     edges = {
         "EXISTS_STOP": edge_table(events, moment("Hour", "ts"), event, vertices),
         "STOPPED_AT": edge_table(events, vertex("Vehicle"), event, vertices),
-        "HAS_VEHICLE": edge_table(events, vertex("Line"), vertex("Vehicle"), vertices),
+        "HAS_VEHICLE": edge_table(events if tracks is None else tracks, vertex("Line"), vertex("Vehicle"), vertices),
     }
     if "Second" in vertices:
         edges["HAPPENED_AT"] = edge_table(events, event, moment("Second", "ts"), vertices)
@@ -257,5 +262,22 @@ def proximity_edges(terminal_links: DataFrame, walks: DataFrame, stops_at: DataF
     }
 
 
+def _event_vertices(events: DataFrame) -> DataFrame:
+    """The ``vertex_table`` of stop events, by far the largest, without sorting them.
+
+    Only numbers are aggregated. The line and the vehicle are cut from the id again, by the length of the line's code.
+    """
+    named = events.withColumns({"vertex_id": vertex("StopEvent").id, "cut": F.length("line_code")})
+    first = smallest_numbers(named, ["vertex_id", "service_date", "ts"], ["lat", "lon", "cut"])
+    track = F.left("vertex_id", F.length("vertex_id") - F.length(F.col("ts").cast("string")) - 1)
+    restored = {
+        "first_date": F.col("service_date"),
+        "caption": F.lit(None).cast("string"),
+        "line_code": F.left(track, "cut"),
+        "vehicle": F.substr(track, F.col("cut") + 2),
+    }
+    return first.withColumns(restored).select(*VERTEX_COLUMNS, "lat", "lon", *VERTEX_KEYS["StopEvent"], "service_date")
+
+
 def _joined(*values: ColumnOrName) -> Column:
     return F.concat_ws("|", *(as_column(value).cast("string") for value in values))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +44,11 @@ class Graph:
         kinds = {"vertex": self.vertices, "edge": self.edges}
         return [GraphTable(kind, name, rows) for kind, tables in kinds.items() for name, rows in tables.items()]
 
+    def on_days(self, days: Sequence[date]) -> Graph:
+        """The lasting tables, and some days of the daily ones."""
+        wanted = F.col("service_date").isin(list(days))
+        return Graph.of([t._replace(rows=t.rows.where(wanted)) if t.partitions else t for t in self.tables()])
+
     @staticmethod
     def of(tables: Sequence[GraphTable]) -> Graph:
         """The graph made of ``tables``."""
@@ -162,6 +168,22 @@ def table_sizes(graph: Graph) -> DataFrame:
     return union_all(tagged).groupBy("kind", "dataset").agg(F.count("*").alias("row_count"))
 
 
+def row_keys(graph: Graph) -> DataFrame:
+    """The ``kind``, ``dataset`` and ``key`` of every vertex and edge."""
+    keyed = (t.rows.select(F.lit(t.kind), F.lit(t.name), F.array(*t.key)) for t in graph.tables())
+    return union_all([rows.toDF("kind", "dataset", "key") for rows in keyed])
+
+
+def graph_changes(before: DataFrame, after: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Per table, the ``row_keys`` that were added and removed, beside its ``table_sizes``."""
+    signed = before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1)))
+    changes = signed.groupBy("kind", "dataset", "key").agg(F.sum("sign").alias("sign")).groupBy("kind", "dataset")
+    counted = changes.agg(
+        F.count_if(F.col("sign") > 0).alias("rows_added"), F.count_if(F.col("sign") < 0).alias("rows_removed")
+    )
+    return counted.join(sizes, ["kind", "dataset"], "full").fillna(0)
+
+
 def graph_census(graph: Graph) -> DataFrame:
     """Vertices per year and label, with ``all`` for the totals over either.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.clock import at_second, second_of_day
-from stopwise.operators.pings import STOPPED, slot_of
+from stopwise.operators.pings import STOPPED, VEHICLE_SLOT, with_slot
 
 MAX_GAP_SECONDS = 1_200
 
@@ -71,7 +71,7 @@ def _pieces(processed: DataFrame, include_start: bool) -> DataFrame:
     shares = _with_halts_of_slot(processed).select("*", F.inline(covering))
     opens = F.col("first_event") & now.eqNullSafe(F.col("start_s"))
     measured = F.lit(include_start) | ~now.eqNullSafe(F.col("start_s"))
-    return shares.groupBy(*_VEHICLE_DAY, "slot", "line_code", "start_s", "end_s").agg(
+    return shares.groupBy(*VEHICLE_SLOT, "line_code", "start_s", "end_s").agg(
         F.bool_or(opens).alias("starts_on_line"),
         F.bool_or(F.col("first_event") & now.eqNullSafe(F.col("end_s"))).alias("ends_on_line"),
         F.max(F.when(opens, F.col("lat"))).alias("start_lat"),
@@ -90,11 +90,10 @@ def _with_halts_of_slot(processed: DataFrame) -> DataFrame:
     """
     now, stopped = F.col("second"), F.col("stopped")
     halt = F.when(stopped, now)
-    pings = processed.withColumns({"second": second_of_day("ts"), "stopped": F.col("status") == STOPPED})
-    pings = pings.withColumn("slot", slot_of(now))
+    pings = with_slot(processed).withColumns({"second": second_of_day("ts"), "stopped": F.col("status") == STOPPED})
 
     # Within a second the stop events come first, so the first row of a second tells whether it is a halt.
-    slot = Window.partitionBy(*_VEHICLE_DAY, "slot").orderBy(now, stopped.desc(), "line_code", "lat", "lon")
+    slot = Window.partitionBy(*VEHICLE_SLOT).orderBy(now, stopped.desc(), "line_code", "lat", "lon")
     earlier_rows = slot.rowsBetween(Window.unboundedPreceding, -1)
     up_to_here = slot.rowsBetween(Window.unboundedPreceding, 0)
     new_second = ~F.lag(now).over(slot).eqNullSafe(now)

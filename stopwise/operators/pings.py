@@ -6,13 +6,12 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stopwise.functions.clock import parse_ping_time, second_of_day, seconds_between, time_text
 from stopwise.functions.columns import computed_once, filled
 from stopwise.functions.geo import haversine_m, is_fix, plain_decimal
-from stopwise.operators.ordering import with_row_number
 
 PING_KEY = ["line_code", "vehicle", "ts", "lat", "lon"]
 PING_COLUMNS = ["service_date", *PING_KEY]
@@ -26,7 +25,9 @@ MOVING_ABOVE_KMH = 15.0
 
 # Tracks are sorted in slots of this length, so a vehicle id that many units share is spread over tasks.
 SLOT_SECONDS = 900
-_TRACK_SLOT = [*TRACK, "_slot"]
+# Speeds, moves and chains all work within these groups, so pings that are spread by them need no other shuffle.
+VEHICLE_SLOT = ["vehicle", "service_date", "slot"]
+TRACK_SLOT = [*VEHICLE_SLOT, "line_code"]
 
 
 def slot_of(second: Column) -> Column:
@@ -39,6 +40,12 @@ def time_slot(ts: str = "ts") -> Column:
     return slot_of(second_of_day(ts))
 
 
+def with_slot(pings: DataFrame) -> DataFrame:
+    """Add ``slot`` unless it is there: Spark knows how the pings are spread only by the column that they have."""
+    # A slot that cannot be null gets no null checks from joins, which would keep reads from sharing a shuffle.
+    return pings if "slot" in pings.columns else pings.withColumn("slot", F.zeroifnull(time_slot()))
+
+
 def check_pings(raw: DataFrame) -> DataFrame:
     """Raw rows with their typed ``ts``, ``fix_lat`` and ``fix_lon``, and a ``problem`` that is null if valid."""
     typed = computed_once(
@@ -53,25 +60,10 @@ def check_pings(raw: DataFrame) -> DataFrame:
     return typed.withColumn("problem", problem)
 
 
-def accepted_pings(checked: DataFrame, *other_columns: str) -> DataFrame:
+def accepted_pings(checked: DataFrame) -> DataFrame:
     """The valid rows of ``check_pings``, typed. ``service_date`` is the ping's own date, not its file's."""
-    typed = checked.where(F.col("problem").isNull()).select(
-        F.col("ts").cast("date").alias("service_date"),
-        "line_code",
-        "vehicle",
-        "ts",
-        F.col("fix_lat").alias("lat"),
-        F.col("fix_lon").alias("lon"),
-        *other_columns,
-    )
-    # This drops no row. It keeps later joins from each adding null checks of their own, which would
-    # make the plans of the pings differ and stop Spark from sharing their shuffles.
-    return typed.where(reduce(and_, (F.col(name).isNotNull() for name in PING_COLUMNS)))
-
-
-def rejected_pings(checked: DataFrame) -> DataFrame:
-    """The invalid rows of ``check_pings`` as they came, with their ``problem``."""
-    return checked.where(F.col("problem").isNotNull()).drop("ts", "fix_lat", "fix_lon")
+    typed = {"service_date": F.col("ts").cast("date"), "lat": F.col("fix_lat"), "lon": F.col("fix_lon")}
+    return _complete(checked.where(F.col("problem").isNull()).withColumns(typed))
 
 
 def ping_quality(checked: DataFrame) -> DataFrame:
@@ -93,14 +85,27 @@ def dedup_pings(pings: DataFrame) -> DataFrame:
     return pings.select(*PING_COLUMNS).distinct()
 
 
-def ping_kinematics(pings: DataFrame) -> DataFrame:
-    """Add the previous ping of the track, and the seconds, metres and km/h since it.
+def ping_kinematics(pings: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The distinct pings with their ``slot``, the previous ping of their track, and ``with_speed`` since it.
 
-    All are null for the first ping of a track; the speed is also null within one second.
+    The pings are shuffled once, into ``tasks`` by ``VEHICLE_SLOT``, and repeats are dropped as each slot is put in
+    order. A slot's first ping takes its predecessor from a summary of one row per slot.
     """
+    slotted = with_slot(_complete(pings))
+    slotted = slotted.repartition(tasks, *VEHICLE_SLOT) if tasks else slotted.repartition(*VEHICLE_SLOT)
+    ping, previous = F.struct(*TRACK_ORDER), [f"prev_{name}" for name in TRACK_ORDER]
+    in_slot = Window.partitionBy(*TRACK_SLOT).orderBy(*TRACK_ORDER)
+    lagged = slotted.withColumns({f"prev_{name}": F.lag(name).over(in_slot) for name in TRACK_ORDER})
+    distinct = lagged.where(~reduce(and_, (F.col(name).eqNullSafe(F.col(f"prev_{name}")) for name in TRACK_ORDER)))
+    lasts = slotted.groupBy(*TRACK_SLOT).agg(F.lag(F.max(ping)).over(_across_slots()).alias("_carried"))
+    filled_in = (F.coalesce(own, F.col("_carried")[name]).alias(own) for own, name in zip(previous, TRACK_ORDER))
+    return with_speed(_with_carried(distinct, lasts).select(*slotted.columns, *filled_in))
+
+
+def with_speed(pings: DataFrame) -> DataFrame:
+    """Add the seconds, metres and km/h since the previous ping. The speed is null within one second."""
     return (
-        _with_previous_ping(pings)
-        .withColumn("delta_s", seconds_between("prev_ts", "ts"))
+        pings.withColumn("delta_s", seconds_between("prev_ts", "ts"))
         .withColumn("delta_m", haversine_m("prev_lon", "prev_lat", "lon", "lat"))
         .withColumn("speed_kmh", F.try_divide(3.6 * F.col("delta_m"), F.col("delta_s")))
     )
@@ -111,9 +116,9 @@ def classify_motion(kinematics: DataFrame, kmh: float = MOVING_ABOVE_KMH) -> Dat
     return kinematics.withColumn("status", F.when(F.col("speed_kmh") > kmh, MOVING).otherwise(STOPPED))
 
 
-def process_pings(pings: DataFrame, kmh: float = MOVING_ABOVE_KMH) -> DataFrame:
-    """Typed pings without repeats, each with its speed and status."""
-    return classify_motion(ping_kinematics(dedup_pings(pings)), kmh)
+def process_pings(pings: DataFrame, kmh: float = MOVING_ABOVE_KMH, tasks: int | None = None) -> DataFrame:
+    """Typed pings without repeats, each with its slot, speed and status."""
+    return classify_motion(ping_kinematics(pings, tasks), kmh)
 
 
 def stop_events(processed: DataFrame) -> DataFrame:
@@ -125,12 +130,14 @@ def stop_events(processed: DataFrame) -> DataFrame:
 
 def position_chain(processed: DataFrame) -> DataFrame:
     """One row per pair of consecutive pings of a track, numbered by ``step`` from 1. Reads its input twice."""
-    links = processed.where(F.col("prev_ts").isNotNull())
-    return with_row_number(links, TRACK, TRACK_ORDER, "step", time_slot()).select(
+    links = with_slot(processed).where(F.col("prev_ts").isNotNull())
+    earlier = F.sum(F.count("*")).over(_across_slots()) - F.count("*")
+    numbered = links.withColumn("step", F.row_number().over(Window.partitionBy(*TRACK_SLOT).orderBy(*TRACK_ORDER)))
+    return _with_carried(numbered, links.groupBy(*TRACK_SLOT).agg(earlier.alias("_carried"))).select(
         "service_date",
         "line_code",
         "vehicle",
-        F.col("step").cast("int"),
+        (F.col("_carried") + F.col("step")).cast("int").alias("step"),
         *(F.col(f"prev_{name}").alias(f"from_{name}") for name in TRACK_ORDER),
         *(F.col(name).alias(f"to_{name}") for name in TRACK_ORDER),
         F.col("delta_s").alias("seconds"),
@@ -176,23 +183,21 @@ def of_tracks(rows: DataFrame, lines: Sequence[str] | None = None, vehicles: Seq
     return rows
 
 
-def _with_previous_ping(pings: DataFrame) -> DataFrame:
-    """Sort each slot of a track once. Its first ping takes its predecessor from a summary of one row per slot."""
-    # A slot that cannot be null gets no null checks from the joins, so all reads share this one shuffle.
-    slotted = pings.withColumn("_slot", F.zeroifnull(time_slot())).repartition(*_TRACK_SLOT)
-    across_slots = Window.partitionBy(*TRACK).orderBy("_slot")
-    borders = _last_pings(slotted).select(*_TRACK_SLOT, F.lag("_last").over(across_slots).alias("_before"))
-    in_slot = Window.partitionBy(*_TRACK_SLOT).orderBy(*TRACK_ORDER)
-    lagged = slotted.withColumns({f"prev_{name}": F.lag(name).over(in_slot) for name in TRACK_ORDER})
-    previous = [F.coalesce(f"prev_{name}", f"_before.{name}").alias(f"prev_{name}") for name in TRACK_ORDER]
-    return lagged.join(borders.hint("merge"), _TRACK_SLOT, "left").select(*pings.columns, *previous)
-
-
-def _last_pings(slotted: DataFrame) -> DataFrame:
-    """The ``_last`` ping of each slot. The maximum of a struct takes a sort, so only the last second gets that far."""
-    ping = F.struct(*TRACK_ORDER)
-    # The bound names every column of a ping, or column pruning would give it a shuffle of its own.
-    bound = F.struct(F.max("ts").alias("ts"), F.min("lat").alias("lat"), F.min("lon").alias("lon"))
-    bounds = slotted.groupBy(*_TRACK_SLOT).agg(bound.alias("_bound"))
-    in_last_second = slotted.join(bounds.hint("shuffle_hash"), _TRACK_SLOT).where(ping >= F.col("_bound"))
-    return in_last_second.groupBy(*_TRACK_SLOT).agg(F.max(ping).alias("_last"))
+def _complete(pings: DataFrame) -> DataFrame:
+    """Valid pings pass. Without this, each later join would add its own null checks, and no shuffle be shared."""
+    return pings.select(*PING_COLUMNS).where(reduce(and_, (F.col(name).isNotNull() for name in PING_COLUMNS)))
+
+
+def _across_slots() -> WindowSpec:
+    return Window.partitionBy(*TRACK).orderBy("slot")
+
+
+def _with_carried(rows: DataFrame, per_slot: DataFrame) -> DataFrame:
+    """Add the ``_carried`` value of each row's slot of its track, without moving ``rows``.
+
+    The line is matched outside the join's keys, since Spark would shuffle the rows again to add it to them.
+    """
+    theirs = {name: f"_its_{name}" for name in TRACK_SLOT}
+    same_slot = [F.col(name) == F.col(theirs[name]) for name in VEHICLE_SLOT]
+    same_line = F.array_contains(F.array(theirs["line_code"]), F.col("line_code"))
+    return rows.join(per_slot.withColumnsRenamed(theirs).hint("merge"), [*same_slot, same_line], "left")

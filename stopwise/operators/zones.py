@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.functions.columns import ColumnOrName, as_column, computed_once
+from stopwise.functions.columns import ColumnOrName, as_column, computed_once, filled, named
 from stopwise.functions.shapes import crossing_lon, has_closed_rings, parse_polygons, rising_edges
 from stopwise.operators.ordering import with_single_row
 
@@ -41,6 +43,19 @@ def parse_zones(zones: DataFrame) -> DataFrame:
     return checked.withColumns({name: F.when(F.col("is_valid"), value) for name, value in measures.items()})
 
 
+def join_attributes(
+    layer: DataFrame, layer_key: str, attributes: DataFrame, attribute_key: str, columns: Sequence[ColumnOrName]
+) -> DataFrame:
+    """Each valid feature, parsed, once per row of ``attributes`` with its ``code``, and with that row's ``columns``.
+
+    The code is the feature's property ``layer_key`` and the row's column ``attribute_key``. It is compared as text,
+    and a null or empty one matches nothing. Features and rows without a match are left out.
+    """
+    coded = layer.withColumn("code", F.col("properties")[layer_key]).where(filled("code"))
+    chosen = attributes.select(named(attribute_key).cast("string").alias("_code"), *columns)
+    return parse_zones(coded).where("is_valid").join(chosen, F.col("code") == F.col("_code")).drop("_code")
+
+
 def zone_edges(zones: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of the valid zones, once per ``edge`` that is not level."""
     rings = zones.where("is_valid").select(*columns, F.explode(F.flatten("outline")).alias("ring"))

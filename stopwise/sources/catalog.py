@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stopwise.sources.parquet import DAY_PARTITIONS, with_day_partitions
+from stopwise.sources.daily import DAY_PARTITIONS, with_day_partitions
 
 
 def register_table(spark: SparkSession, name: str, path: str, schema: StructType | None = None) -> None:

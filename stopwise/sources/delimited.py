@@ -42,6 +42,11 @@ def read_csv_files(spark: SparkSession, paths: Paths, schema: StructType | str,
     return rows.withColumn("file_name", F.regexp_replace("_metadata.file_path", r"/part-\d+-[^/]*\z", ""))
 
 
+def read_text_columns(spark: SparkSession, paths: Paths, sep: str = ",") -> DataFrame:
+    """Read headed CSV files with whatever columns their header names, all as text, so codes keep their zeros."""
+    return spark.read.csv(path_list(paths), sep=sep, nullValue=_UNUSED_NULL_SPELLING, multiLine=True, **_DIALECT)
+
+
 def write_csv(
     rows: DataFrame,
     path: str,

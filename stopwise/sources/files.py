@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
@@ -30,10 +31,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path)
 
 
-def to_uri(spark: SparkSession, path: str) -> str:
-    """``path`` as an absolute URI, which means the same on every machine."""
+def to_uri(spark: SparkSession, path: str, encoded: bool = True) -> str:
+    """``path`` as an absolute URI, which means the same on every machine. Spark itself takes them not ``encoded``."""
     filesystem, hadoop_path = locate(spark, path)
-    return filesystem.makeQualified(hadoop_path).toUri().toASCIIString()
+    absolute = filesystem.makeQualified(hadoop_path)
+    return absolute.toUri().toASCIIString() if encoded else absolute.toString()
+
+
+def literal(path: str) -> str:
+    """The glob pattern that matches only ``path``. Spark's readers take all paths as patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def move(spark: SparkSession, path: str, free_path: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    filesystem, target = locate(spark, free_path)
+    filesystem.mkdirs(target.getParent())
+    if not filesystem.rename(locate(spark, path)[1], target):
+        raise OSError(f"cannot move {path} to {free_path}")
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

@@ -6,34 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stopwise.functions.columns import finite
+from stopwise.functions.columns import finite, named
+from stopwise.functions.jsontext import parse_complete_json
 from stopwise.sources import schemas
-from stopwise.sources.delimited import read_csv, read_csv_files
+from stopwise.sources.delimited import read_csv, read_csv_files, read_text_columns
 from stopwise.sources.files import Paths, path_list
+from stopwise.sources.json_split import split_json
 
 NO_DATA_ELEVATION = -1000.0
 
-_ZONE_PROPERTIES = "zone_id: bigint, kind: string, zone_name: string, section_name: string, density: double"
-_FEATURE = f"properties struct<{_ZONE_PROPERTIES}>, geometry string"
+# What CSV files usually call the column with the shape, in lower case.
+SHAPE_HEADERS = ("wkt", "shape", "geometry", "geom", "the_geom")
 
+_FEATURE = "struct<type: string, properties: map<string, string>, geometry: string>"
 
-def read_zones(spark: SparkSession, paths: Paths, file_format: str) -> DataFrame:
-    """Zones with their ``shape`` as text, from one of three formats.
 
-    ``csv`` is headed CSV with WKT shapes, ``geojson`` is one FeatureCollection per file, and
-    ``geojsonl`` is one Feature per line, which suits large layers because such files can be split.
+def read_layer(
+    spark: SparkSession, paths: Paths, file_format: str, shape_header: str | None = None, sep: str = ","
+) -> DataFrame:
+    """The features of any polygon layer: all their ``properties`` as a map of text, and their ``shape`` as text.
+
+    ``csv`` is headed CSV with WKT under ``shape_header`` or one of ``SHAPE_HEADERS``. ``geojson`` is one
+    FeatureCollection per file, which is split by byte range and fails the job with its path if it is broken.
+    ``geojsonl`` is one Feature per line. A shape that is not in the layer's format is null.
     """
     if file_format == "csv":
-        return read_csv(spark, paths, schemas.ZONES)
+        return _wkt_features(read_text_columns(spark, paths, sep), shape_header)
     if file_format == "geojsonl":
-        features = spark.read.json(path_list(paths), _FEATURE)
+        features = spark.read.json(path_list(paths), StructType.fromDDL(_FEATURE))
     elif file_format == "geojson":
-        collections = spark.read.json(path_list(paths), f"features array<struct<{_FEATURE}>>", multiLine=True)
-        features = collections.select(F.inline("features"))
+        collection = parse_complete_json("text", f"struct<features: array<{_FEATURE}>>")
+        refusal = F.raise_error(F.concat("path", F.lit(" is no complete FeatureCollection")))
+        documents = split_json(spark, paths, '{"features":[', "]}")
+        features = documents.select(F.inline(F.coalesce(collection, refusal)["features"]))
     else:
         raise ValueError(f"unknown zone format {file_format!r}; choose csv, geojson or geojsonl")
-    zones = features.select("properties.*", F.col("geometry").alias("shape"))
-    return zones.select("zone_id", "kind", "zone_name", "section_name", "shape", "density")
+    shape = F.when(F.startswith("geometry", F.lit("{")), F.col("geometry"))
+    return features.dropna(how="all", subset=["properties", "geometry"]).select("properties", shape.alias("shape"))
+
+
+def read_zones(spark: SparkSession, paths: Paths, file_format: str) -> DataFrame:
+    """A ``read_layer`` whose properties are named like the columns of ``zones``, as that table."""
+    if file_format == "csv":
+        return read_csv(spark, paths, schemas.ZONES)
+    columns = StructType.fromDDL(schemas.ZONES)
+    typed = {each.name: F.col("properties")[each.name].try_cast(each.dataType) for each in columns}
+    return read_layer(spark, paths, file_format).withColumns(typed | {"shape": F.col("shape")}).select(columns.names)
 
 
 def read_xyz(spark: SparkSession, paths: Paths, floor: float = NO_DATA_ELEVATION) -> DataFrame:
@@ -75,3 +93,12 @@ def read_bike_stations(spark: SparkSession, paths: Paths) -> DataFrame:
 def read_bike_trips(spark: SparkSession, paths: Paths) -> DataFrame:
     """Quarterly rental files from headed CSV."""
     return read_csv_files(spark, paths, schemas.BIKE_TRIPS, multi_line=False)
+
+
+def _wkt_features(rows: DataFrame, shape_header: str | None) -> DataFrame:
+    shape_header = shape_header or next((name for name in rows.columns if name.lower() in SHAPE_HEADERS), None)
+    if shape_header not in rows.columns:
+        raise ValueError(f"name the column with the shape among {rows.columns}")
+    names, shape = [name for name in rows.columns if name != shape_header], named(shape_header)
+    properties = F.map_from_arrays(F.lit(names), F.array(*map(named, names))).cast("map<string, string>")
+    return rows.select(properties.alias("properties"), F.when(~shape.contains("{"), shape).alias("shape"))

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from stopwise.functions.clock import Day, as_date, in_date_range
+from stopwise.functions.clock import Day
+from stopwise.sources.daily import DAY_PARTITIONS, DailyTable
 from stopwise.sources.files import WRITERS_PER_DAY, exists, grouped_for_writing, leave_marker, matching_paths
 from stopwise.sources.schemas import TABLES
 
-DAY_PARTITIONS = ["year", "month", "day"]
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The input table ``<folder>/<name>.parquet``, or ``<folder>/<name>`` as jobs write it."""
@@ -23,17 +21,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path).drop(*DAY_PARTITIONS)
 
 
-def write_partitioned(rows: DataFrame, path: str, within_day: Sequence[str] = ()) -> None:
-    """Write by year, month and day of ``service_date`` and any finer columns, replacing only what ``rows`` has."""
-    dated = rows.withColumns({part: F.extract(F.lit(part), "service_date") for part in DAY_PARTITIONS})
-    replace_partitions(dated, path, [*DAY_PARTITIONS, *within_day])
-
-
-def replace_days(rows: DataFrame, path: str, days: Sequence[Day]) -> None:
-    """``write_partitioned`` of a written table, which also empties those of ``days`` that it has no row of."""
-    write_partitioned(rows, path)
-    for day in set(map(as_date, days)) - set(days_of(rows)):
-        rows.limit(0).write.parquet(f"{path}/year={day.year}/month={day.month}/day={day.day}", mode="overwrite")
+def write_partitioned(rows: DataFrame, path: str, days: Iterable[Day] = ()) -> None:
+    """Replace the days of a ``DailyTable`` that ``rows`` has, and empty those of ``days`` that it lacks."""
+    DailyTable(rows.sparkSession, path).replace(rows, days)
 
 
 def replace_partitions(rows: DataFrame, path: str, partitions: Sequence[str], writers: int = WRITERS_PER_DAY) -> None:
@@ -42,27 +32,19 @@ def replace_partitions(rows: DataFrame, path: str, partitions: Sequence[str], wr
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
 
-def with_day_partitions(schema: StructType) -> StructType:
-    """``schema`` followed by the partition columns of ``write_partitioned``."""
-    return StructType([*schema.fields, *(StructField(part, IntegerType()) for part in DAY_PARTITIONS)])
-
-
 def read_days(
     spark: SparkSession,
     path: str,
     start: Day | None = None,
     end: Day | None = None,
-    days: list[Day] | None = None,
+    days: Iterable[Day] | None = None,
     schema: StructType | None = None,
 ) -> DataFrame:
     """Read a table of ``write_partitioned``, opening only the days in the range and in ``days``.
 
     With a ``schema``, a table that has no day yet can be read too.
     """
-    reader = spark.read.schema(with_day_partitions(schema)) if schema else spark.read
-    day = F.make_date(*DAY_PARTITIONS)
-    wanted = in_date_range(day, start, end) & (F.lit(True) if days is None else day.isin(days))
-    return reader.parquet(path).where(wanted).drop(*DAY_PARTITIONS)
+    return DailyTable(spark, path, schema).read(start, end, days)
 
 
 def days_of(rows: DataFrame) -> list[Day]:

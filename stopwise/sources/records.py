@@ -9,14 +9,14 @@ from __future__ import annotations
 import codecs
 import json
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from itertools import islice
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.columns import computed_once
@@ -104,3 +104,24 @@ def parse_records(pieces: DataFrame, record_type: str) -> DataFrame:
     record = F.when(F.col("problem").isNull(), parse_complete_json("text", record_type))
     problem = F.when(F.col("record").isNull(), F.coalesce("problem", F.lit(BROKEN_RECORD)))
     return computed_once(not_blank, record=record).withColumn("problem", problem)
+
+
+def extra_entries(declared: Sequence[str], only: Sequence[str] | None = None) -> Column:
+    """The (key, value) pairs in a record's ``text`` that are not ``declared`` and not null: all, or ``only`` some.
+
+    Of a key that a record repeats, the last value counts.
+    """
+
+    def wanted(entry: Column) -> Column:
+        undeclared = ~entry["key"].isin(list(declared))
+        return undeclared if only is None else undeclared & entry["key"].isin(list(only))
+
+    def last_values(entries: Column) -> Column:
+        def counts(entry: Column, place: Column) -> Column:
+            later_keys = F.slice(entries["key"], place + 2, F.size(entries))
+            return entry["value"].isNotNull() & ~F.array_contains(later_keys, entry["key"])
+
+        return F.filter(entries, counts)
+
+    undeclared = F.filter(F.map_entries(F.from_json("text", "map<string, string>")), wanted)
+    return F.flatten(F.transform(F.array(undeclared), last_values))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -43,6 +44,44 @@ def table(spark: SparkSession) -> Callable[[str, Iterable[tuple]], DataFrame]:
     return build
 
 
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Changes settings of the session for one test."""
+    earlier = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def stages_of(spark: SparkSession) -> Callable[[Callable[[], object]], list]:
+    """Runs an action, and returns Spark's own figures for each stage that it took."""
+    context = spark.sparkContext
+
+    def measure(action: Callable[[], object]) -> list:
+        group, tracker = uuid.uuid4().hex, context.statusTracker()
+        context.setLocalProperty("spark.jobGroup.id", group)
+        action()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        return [context._jsc.sc().statusStore().lastStageAttempt(each) for each in stages if tracker.getStageInfo(each)]
+
+    return measure
+
+
+@pytest.fixture(scope="session")
+def rows_read(stages_of: Callable[[Callable[[], object]], list]) -> Callable[[Callable[[], object]], int]:
+    """Runs an action, and returns how many rows it read from files."""
+    return lambda action: sum(stage.inputRecords() for stage in stages_of(action))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return _sample_folder("sf0.001")

@@ -88,7 +88,8 @@ def test_the_greatest_position_of_a_slots_last_second_precedes_the_next_slot(tra
 
 
 def test_processed_pings_match_their_sql(spark, awkward_dir, awkward_sql):
-    assert_same_rows(Datasets.in_folder(spark, awkward_dir).processed_pings, awkward_sql.table("processed_pings"))
+    processed = Datasets.in_folder(spark, awkward_dir).processed_pings
+    assert_same_rows(processed.drop("slot"), awkward_sql.table("processed_pings"))
 
 
 @pytest.mark.parametrize("include_start, second_move", [(True, (20, 130, 15.6)), (False, (20, 120, 21.6))])

@@ -1,13 +1,20 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from stopwise.datasets import Datasets
-from stopwise.operators import places, visits
+from stopwise.jobs import ping_tables
+from stopwise.operators import moves, pings, places, visits
+from stopwise.operators.graph import build
 from stopwise.plans.hexes.queries import hex_noise_counts
 from stopwise.plans.lines.queries import split_stop_names
+from stopwise.sources.parquet import read_days
+from stopwise.workspace import materialize
+from tests.comparing import assert_same_rows
 
 SLOW_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
 
@@ -40,22 +47,51 @@ def test_joins_by_time_distance_area_and_name_are_equi_joins_in_the_jvm(data, pl
 
 
 def test_moves_scan_and_type_the_pings_only_once(data, plan):
-    moves = data.moved_to_edges
-    moves.collect()
-    executed, _, _ = plan(moves).partition("== Initial Plan ==")
+    data.moved_to_edges.collect()
+    executed, _, _ = plan(data.moved_to_edges).partition("== Initial Plan ==")
     assert executed.count("Scan parquet") == 1
 
 
 def test_moves_sort_the_pings_once_for_their_speeds(data, capsys):
-    moves = data.stop_moves
-    moves.collect()
-    moves.explain()
+    data.stop_moves.collect()
+    data.stop_moves.explain()
     executed, _, _ = capsys.readouterr().out.partition("== Initial Plan ==")
     assert len(re.findall(r"Sort \[.*\bts#", executed)) == 1
-    assert executed.count("ReusedExchange") == 2
+    assert executed.count("ReusedExchange") == executed.count("Join") == 1
     assert "Union" not in executed
 
 
+def test_storing_speeds_shuffles_the_pings_once_and_moves_and_chains_never_again(spark, configure, stages_of, tmp_path):
+    def full_shuffles(action):
+        return sum(stage.shuffleWriteRecords() > 10_000 for stage in stages_of(action))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    day, second = F.lit(date(2019, 5, 1)), F.floor(F.col("id") / 4)
+    ts = day.cast("timestamp_ntz") + second.cast("interval second")
+    lat = (second - F.floor(second / 100)) / 10_000
+    fleet = spark.range(100_000).select(day, F.lit("A"), (F.col("id") % 4).cast("string"), ts, lat, F.lit(1.0))
+    table = ping_tables.processed_table(spark, str(tmp_path), buckets=3)
+    valid = materialize(fleet.toDF(*pings.PING_COLUMNS))
+    assert full_shuffles(lambda: ping_tables.store_processed(table, valid)) == 1
+
+    stored = read_days(spark, str(tmp_path))
+    assert full_shuffles(moves.stop_to_stop_moves(stored).toArrow) == 0
+    assert full_shuffles(pings.position_chain(stored).toArrow) == 0
+    assert (moves.stop_to_stop_moves(stored).count(), pings.position_chain(stored).count()) == (996, 99_996)
+
+
+def test_stop_events_become_vertices_without_a_sort(table, plan):
+    ts = datetime(2019, 5, 1, 6)
+    # The first three have one id, although their lines and vehicles differ.
+    halts = [("a|b", "c", 1.0, 2.0), ("a", "b|c", 1.0, 2.0), ("a", "b|c", 2.0, 1.0), ("é", "\U0001f68c", 3.0, 5.0)]
+    halts += [("é", "\U0001f68c", 3.0, 4.0), ("x|y", "z", 1.0, 1.0), ("x", "y|z", 1.0, 2.0)]
+    columns = "line_code string, vehicle string, lat double, lon double, ts timestamp_ntz, service_date date"
+    events = table(columns, [(*halt, ts, ts.date()) for halt in halts])
+    vertices = build.entity_vertices(StopEvent=events)["StopEvent"]
+    assert "Sort" not in plan(vertices)
+    assert_same_rows(vertices, build.vertex_table("StopEvent", events, ["lat", "lon"]))
+
+
 def test_scans_read_only_the_needed_columns_and_rows(spark, small_dir, plan):
     assert "ReadSchema: struct<stop_id:string,stop_name:string>" in plan(split_stop_names(spark, small_dir))
     assert "EqualTo(layer,noise)" in plan(hex_noise_counts(spark, small_dir))
