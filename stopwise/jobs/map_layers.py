@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopwise.functions.columns import ColumnOrName, named
 from stopwise.jobs.graph_store import GraphStore
 from stopwise.operators import layers, places, statistics, zones
 from stopwise.operators.graph import build
 from stopwise.operators.graph.model import Graph
-from stopwise.sources.delimited import write_csv
+from stopwise.sources.delimited import read_text_columns, write_csv
+from stopwise.sources.layers import read_layer
 from stopwise.sources.parquet import write_compacted
 from stopwise.workspace import materialize
 
@@ -24,6 +28,27 @@ def load_zones(raw_zones: DataFrame, table_path: str, invalid_path: str) -> Data
     return parsed
 
 
+def load_joined_layer(
+    spark: SparkSession,
+    layer_path: str,
+    file_format: str,
+    layer_key: str,
+    attributes_path: str,
+    attribute_key: str,
+    columns: Sequence[ColumnOrName] | None = None,
+) -> DataFrame:
+    """Join a ``read_layer`` to a headed CSV file by ``join_attributes``; by default with all its other columns as text.
+
+    Each joined polygon gets a ``zone_id`` of its own, so the result can go to ``hex_polyfill`` or a zone join.
+    """
+    attributes = read_text_columns(spark, attributes_path)
+    if columns is None:
+        columns = [named(name) for name in attributes.columns if name != attribute_key]
+    layer = read_layer(spark, layer_path, file_format)
+    joined = zones.join_attributes(layer, layer_key, attributes, attribute_key, columns)
+    return materialize(joined.select(F.monotonically_increasing_id().alias("zone_id"), "*"), "joined-layer")
+
+
 def load_places(raw_places: DataFrame, parsed_zones: DataFrame, store: GraphStore) -> DataFrame:
     """Locate the places, merge them and their zone edges into the store, and return them."""
     parsed_zones = materialize(parsed_zones.where(F.col("kind").isin(list(zones.AREA_COLUMNS))), "zones")
