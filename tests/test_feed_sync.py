@@ -38,10 +38,10 @@ def test_new_corrected_and_emptied_files_are_found_at_any_depth_of_any_file_syst
     assert tuples(extra) == [("NEW", " x"), ("Obs", "é")]
 
 
-def test_a_day_that_comes_again_empty_loses_its_rows_and_its_rejects(spark, tmp_path):
+def test_a_day_that_comes_again_empty_loses_its_rows_but_not_if_it_is_unreadable(spark, tmp_path):
     (tmp_path / "downloads").mkdir()
-    # The second line is cut off on purpose.
-    for text, rows in (('{"COD": "1"}\n{"CO', 1), ("[]", 0)):
+    # The second line and the first array are cut off on purpose.
+    for text, rows in (('{"COD": "1"}\n{"CO', 1), ("[{}, {}", 1), ("[]", 0)):
         (tmp_path / "2019_05_01_linhas.json").write_text(text)
         lines = loading.load_feed(spark, BUS_LINES, f"{tmp_path}/*.json", str(tmp_path / "lines"))
         assert lines.count() == read_days(spark, str(tmp_path / "lines_rejects")).count() == rows
