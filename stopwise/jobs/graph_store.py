@@ -15,15 +15,25 @@ from stopwise.jobs.registries import merge_next_stop_edges
 from stopwise.operators import lines, places, visits
 from stopwise.operators.graph import build
 from stopwise.operators.graph.calendar import time_tree
-from stopwise.operators.graph.model import Graph, GraphTable, detach_delete, new_rows, require_no_dangling_edges
+from stopwise.operators.graph.model import (
+    KEY_COLUMNS,
+    Graph,
+    GraphTable,
+    detach_delete,
+    new_rows,
+    require_no_dangling_edges,
+)
 from stopwise.sources.delimited import read_csv, write_csv
 from stopwise.sources.files import exists, grouped_for_writing, literal, matching_paths
 from stopwise.sources.parquet import SnapshotTable, days_of, replace_partitions
+from stopwise.sources.schemas import text_schema
 from stopwise.workspace import materialize, run_side_by_side
 
 FOLDERS = {"vertex": "vertices", "edge": "edges"}
 EXPORT_FOLDERS = {"vertex": "vertex_csv", "edge": "edge_csv"}
 
+_TABLE_FILE = r"/(vertices|edges)/([^/]+)(?:/service_date=([^/]+))?/[^/]+\z"
+
 
 class GraphStore:
     """Parquet tables in ``<root>/vertices/<label>`` and ``<root>/edges/<type>``. Daily ones are split by day."""
@@ -41,9 +51,15 @@ class GraphStore:
                 tables.append(GraphTable(kind, posixpath.basename(path), self.spark.read.parquet(path)))
         return Graph.of(tables)
 
-    def read_like(self, graph: Graph) -> Graph:
-        """The stored version of each table of ``graph``; empty where there is none."""
-        return self._for_each(graph, lambda table: None)
+    def keys(self, days: Sequence[date]) -> DataFrame:
+        """The ``kind``, ``dataset`` and ``KEY_COLUMNS`` of the rows of all lasting tables and of ``days``."""
+        day = F.regexp_extract("file", _TABLE_FILE, 3)
+        return _with_table(self._scan().where(day.isin("", *map(str, days))))
+
+    def sizes(self) -> DataFrame:
+        """The ``row_count`` of every table that has rows."""
+        per_file = _with_table(self._scan().groupBy("file").count())
+        return per_file.groupBy("kind", "dataset").agg(F.sum("count").alias("row_count"))
 
     def merge(self, graph: Graph) -> Graph:
         """Merge whole days into the store, and return the merged tables as they now stand.
@@ -103,6 +119,12 @@ class GraphStore:
             self.replace(Graph({label: materialize(remaining.vertices[label], "vertices")}))
         return self.read()
 
+    def _scan(self) -> DataFrame:
+        """All tables in one scan, with the ``file`` of each row. A filter on that is decided before any is opened."""
+        folders = matching_paths(self.spark, f"{literal(self.root)}/{{{','.join(FOLDERS.values())}}}")
+        reader = self.spark.read.schema(text_schema(KEY_COLUMNS)).option("recursiveFileLookup", True)
+        return reader.parquet(*map(literal, folders)).withColumn("file", F.col("_metadata.file_path"))
+
     def _for_each(self, graph: Graph, write: Callable[[GraphTable], None]) -> Graph:
         def written(table: GraphTable) -> GraphTable:
             write(table)
@@ -123,8 +145,6 @@ class GraphStore:
         return matching_paths(self.spark, f"{literal(self._path(table))}/service_date={day}/part-*")
 
     def _stored(self, table: GraphTable) -> DataFrame:
-        if not exists(self.spark, self._path(table)):
-            return table.rows.limit(0)
         return self.spark.read.schema(table.rows.schema).parquet(self._path(table)).select(*table.rows.columns)
 
     def _path(self, table: GraphTable) -> str:
@@ -249,6 +269,13 @@ def export_graph(graph: Graph, folder: str) -> Graph:
     return Graph.of(run_side_by_side(spark, export, tables))
 
 
+def _with_table(rows: DataFrame) -> DataFrame:
+    """Replace a stored ``file`` by the ``kind`` and the name of its table."""
+    folder, name = (F.regexp_extract("file", _TABLE_FILE, group) for group in (1, 2))
+    kind = F.when(folder == FOLDERS["vertex"], "vertex").otherwise("edge")
+    return rows.withColumns({"kind": kind, "dataset": name}).drop("file")
+
+
 def _recall_network(data: Datasets, folder: str) -> None:
     """Add what earlier imports saw of the network, whose stops may have got their position only now."""
     data.use("next_stop_edges", merge_next_stop_edges(data.active_segments, data.stop_registry, f"{folder}/segments"))

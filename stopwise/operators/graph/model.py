@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +14,7 @@ from stopwise.operators.ordering import union_all
 
 VERTEX_COLUMNS = ["vertex_id", "first_date", "caption"]
 EDGE_COLUMNS = ["src_label", "src_id", "dst_label", "dst_id", "qualifier"]
+KEY_COLUMNS = ["vertex_id", *EDGE_COLUMNS]
 
 ALL = "all"
 
@@ -44,11 +44,6 @@ class Graph:
         kinds = {"vertex": self.vertices, "edge": self.edges}
         return [GraphTable(kind, name, rows) for kind, tables in kinds.items() for name, rows in tables.items()]
 
-    def on_days(self, days: Sequence[date]) -> Graph:
-        """The lasting tables, and some days of the daily ones."""
-        wanted = F.col("service_date").isin(list(days))
-        return Graph.of([t._replace(rows=t.rows.where(wanted)) if t.partitions else t for t in self.tables()])
-
     @staticmethod
     def of(tables: Sequence[GraphTable]) -> Graph:
         """The graph made of ``tables``."""
@@ -109,17 +104,21 @@ def detach_delete(graph: Graph, label: str | None = None, edge_type: str | None
 
 def dangling_ends(graph: Graph) -> DataFrame:
     """The ``label`` and ``vertex_id`` of every end of an edge that is no vertex of the graph."""
-    ends = F.array(*(_end(side) for side in ("src", "dst")))
-    mentioned = graph.all_edges().select(F.inline(ends)).distinct()
-    return mentioned.join(graph.all_vertices(), ["label", "vertex_id"], "left_anti")
+    return _missing_ends(graph.all_vertices(), graph.all_edges())
 
 
 def require_no_dangling_edges(graph: Graph) -> None:
     """Raise ``ValueError`` if an edge starts or ends at a vertex that the graph lacks."""
     if graph.edges:
-        missing, example = dangling_ends(graph).agg(F.count("*"), F.min(F.concat_ws(" ", "label", "vertex_id"))).first()
-        if missing:
-            raise ValueError(f"edges dangle at {missing} missing vertices, such as {example}")
+        require_both_ends(graph.all_vertices(), graph.all_edges())
+
+
+def require_both_ends(vertices: DataFrame, edges: DataFrame) -> None:
+    """The same for stacked tables: vertices of any ``label``, and edges of any type."""
+    named = F.concat_ws(" ", "label", "vertex_id")
+    missing, example = _missing_ends(vertices, edges).agg(F.count("*"), F.min(named)).first()
+    if missing:
+        raise ValueError(f"edges dangle at {missing} missing vertices, such as {example}")
 
 
 def filter_by_edge(graph: Graph, label: str, edge_type: str, exists: bool = True) -> DataFrame:
@@ -168,17 +167,11 @@ def table_sizes(graph: Graph) -> DataFrame:
     return union_all(tagged).groupBy("kind", "dataset").agg(F.count("*").alias("row_count"))
 
 
-def row_keys(graph: Graph) -> DataFrame:
-    """The ``kind``, ``dataset`` and ``key`` of every vertex and edge."""
-    keyed = (t.rows.select(F.lit(t.kind), F.lit(t.name), F.array(*t.key)) for t in graph.tables())
-    return union_all([rows.toDF("kind", "dataset", "key") for rows in keyed])
-
-
 def graph_changes(before: DataFrame, after: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Per table, the ``row_keys`` that were added and removed, beside its ``table_sizes``."""
+    """Per ``kind`` and ``dataset``, how many ``KEY_COLUMNS`` were added and removed, beside its ``table_sizes``."""
     signed = before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1)))
-    changes = signed.groupBy("kind", "dataset", "key").agg(F.sum("sign").alias("sign")).groupBy("kind", "dataset")
-    counted = changes.agg(
+    changes = signed.groupBy("kind", "dataset", *KEY_COLUMNS).agg(F.sum("sign").alias("sign"))
+    counted = changes.groupBy("kind", "dataset").agg(
         F.count_if(F.col("sign") > 0).alias("rows_added"), F.count_if(F.col("sign") < 0).alias("rows_removed")
     )
     return counted.join(sizes, ["kind", "dataset"], "full").fillna(0)
@@ -208,5 +201,10 @@ def _stacked(tables: dict[str, DataFrame], name_column: str, columns: Sequence[s
     return union_all([rows.select(F.lit(name).alias(name_column), *columns) for name, rows in tables.items()])
 
 
+def _missing_ends(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    mentioned = edges.select(F.inline(F.array(_end("src"), _end("dst")))).distinct()
+    return mentioned.join(vertices.select("label", "vertex_id"), ["label", "vertex_id"], "left_anti")
+
+
 def _end(side: str) -> Column:
     return F.struct(F.col(f"{side}_label").alias("label"), F.col(f"{side}_id").alias("vertex_id"))
