@@ -36,6 +36,8 @@ ship_with_tasks(__name__)
 _SKETCH = "struct<n_shingles: long, digest: binary, buckets: array<long>>"
 # What a short document weighs in a tile, which bounds the number of documents in one.
 _LEAST_WEIGHT = 512
+# The smallest tiles are this many times lighter than a full one.
+_FINEST_SPLIT = 8
 
 
 class Nearness(NamedTuple):
@@ -136,18 +138,18 @@ def _first_tiles(members: DataFrame, nearness: Nearness) -> DataFrame:
         .groupBy("doc_id", "weight")
         .agg(F.min("far").alias("family"), F.sum("size").alias("company"))
     )
-    return _tiled(families, nearness)
+    return _tiled(families.withColumn("capacity", F.lit(nearness.tile_shingles)))
 
 
-def _tiled(candidates: DataFrame, nearness: Nearness) -> DataFrame:
-    """Hash each family into as many tiles as its weight needs. ``typical`` is its member with the most company."""
+def _tiled(candidates: DataFrame) -> DataFrame:
+    """Hash each family into tiles of about its ``capacity``. ``typical`` is its member with the most company."""
     candidates = materialize(candidates, "families")
     families = candidates.groupBy("family").agg(
-        F.ceil(F.sum("weight") / nearness.tile_shingles).alias("tiles"),
+        F.ceil(F.sum("weight") / F.min("capacity")).alias("tiles"),
         F.max(F.struct("company", "doc_id"))["doc_id"].alias("typical"),
     )
     tile = F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), "tiles"))
-    return salted_lookup(candidates, families, "family", "doc_id").withColumn("tile", tile).drop("tiles")
+    return salted_lookup(candidates, families, "family", "doc_id").withColumn("tile", tile).drop("tiles", "capacity")
 
 
 def _undecided() -> Column:
@@ -167,14 +169,19 @@ def _open_meetings(members: DataFrame, placed: DataFrame, nearness: Nearness) ->
 
     That is a pair from different components in a bucket that spans tiles. At least one of the two is an outsider
     to the bucket's largest component, so it is enough to pair the tiles of outsiders with all the bucket's tiles.
-    Large components get tiles of their own first, which gathers the outsiders in few.
+    Large components get tiles of their own first, which gathers the outsiders in few. Those are about as heavy as
+    the outsiders that they will meet, so the work is shared out as far as that at most doubles the copies.
     """
-    components = placed.groupBy("component").agg(F.sum("weight").alias("bulk"))
-    large = F.when(F.col("bulk") > nearness.tile_shingles // 2, F.col("component"))
-    regrouped = salted_lookup(placed, components, "component", "doc_id").select(
-        "doc_id", "weight", "company", "component", "bulk", "first_tile", F.xxhash64("family", large).alias("family")
+    full, is_large = F.lit(nearness.tile_shingles), F.col("bulk") > nearness.tile_shingles // 2
+    placed = materialize(with_ids(placed, members.select("doc_id").distinct()), "open-documents")
+    components = materialize(placed.groupBy("family", "component").agg(F.sum("weight").alias("bulk")), "components")
+    families = components.groupBy("family").agg((F.sum("bulk") - F.max("bulk")).alias("outside"))
+    measured = salted_lookup(components, families, "family", "component").drop("family")
+    capacity = F.when(is_large, F.least(full, F.greatest("outside", full / _FINEST_SPLIT))).otherwise(full)
+    regrouped = salted_lookup(placed, measured, "component", "doc_id").withColumns(
+        {"family": F.xxhash64("family", F.when(is_large, F.col("component"))), "capacity": capacity}
     )
-    tiled = _tiled(regrouped, nearness).select("doc_id", "component", "bulk", "first_tile", "tile")
+    tiled = _tiled(regrouped).select("doc_id", "component", "bulk", "first_tile", "tile")
     seated = materialize(members.select("bucket", "doc_id").join(tiled, "doc_id"), "seated")
 
     largest = F.max(F.struct("bulk", "component"))["component"]
@@ -208,8 +215,11 @@ def _merging_links(meeting: pa.Table, nearness: Nearness) -> pa.Table:
 
     before = meeting["component"].to_numpy()
     roots = before.copy()
-    for document in range(len(roots) - 1):
-        if (roots[document + 1 :] == roots[document]).all():
+    # The largest component comes last, so its members are never compared with each other.
+    _, component, members = np.unique(before, return_inverse=True, return_counts=True)
+    order = np.lexsort((component, members[component]))
+    for place, document in enumerate(order):
+        if (roots[order[place:]] == roots[document]).all():
             break
         own = oddities.values[oddities.offsets[document] : oddities.offsets[document + 1]]
         shared = np.bincount(holders.values[ranges(holders.offsets[own], holder_counts[own])], minlength=len(roots))
