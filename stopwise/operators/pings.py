@@ -89,7 +89,8 @@ def ping_kinematics(pings: DataFrame, tasks: int | None = None) -> DataFrame:
     """The distinct pings with their ``slot``, the previous ping of their track, and ``with_speed`` since it.
 
     The pings are shuffled once, into ``tasks`` by ``VEHICLE_SLOT``, and repeats are dropped as each slot is put in
-    order. A slot's first ping takes its predecessor from a summary of one row per slot.
+    order. A slot's first ping takes its predecessor from a summary of one row per slot. If a single ping may come
+    millions of times, give this ``dedup_pings``, whose own shuffle thins the copies out before they meet.
     """
     slotted = with_slot(_complete(pings))
     slotted = slotted.repartition(tasks, *VEHICLE_SLOT) if tasks else slotted.repartition(*VEHICLE_SLOT)

@@ -20,8 +20,8 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Tiny inputs never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-Xms2g -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
         "spark.ui.showConsoleProgress": "false",
         # A zone with a daylight-saving gap at midnight shows up any use of zoned timestamps.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
