@@ -23,11 +23,12 @@ from stopwise.operators.graph.tile_search import MESSAGE_FIELDS, OFFER, backward
 from stopwise.operators.ordering import top_k, union_all, with_group_totals
 from stopwise.workspace import LoopState, materialize
 
-TILE_SIZE = 1024
+# A task holds a cell for each junction of a tile and each source of a batch: a million, in about 150 MB.
+TILE_SIZE = 4096
 DEFAULT_ERROR = 0.12
 FAILURE_CHANCE = 0.1
 
-_TILES_PER_REGION = 64
+_TILES_PER_REGION = 16
 _SOURCES_PER_BATCH = 256
 # Only the messages of one wave of batches exist at a time.
 _BATCHES_PER_WAVE = 64

@@ -129,7 +129,8 @@ def _count_paths(
         taken = taken[depth[offered[taken]] < 0]
         reached = np.append(arriving[1], offered[taken])
         np.add.at(paths, reached, np.append(paths[arriving[0]], offered_paths[taken]))
-        frontier = np.unique(reached)
+        reached.sort()
+        frontier = reached[np.diff(reached, prepend=-1) > 0]
         depth[frontier] = level
 
         vertex = frontier % n
