@@ -20,6 +20,7 @@ from stopwise.operators.network import LINE_ATTRIBUTES, STOP_ATTRIBUTES
 from stopwise.operators.ordering import smallest_numbers, smallest_row
 from stopwise.operators.pings import PING_KEY
 from stopwise.operators.timetable import TRIP_KEY
+from stopwise.workspace import materialize
 
 Tables = dict[str, DataFrame]
 
@@ -265,18 +266,21 @@ def proximity_edges(terminal_links: DataFrame, walks: DataFrame, stops_at: DataF
 def _event_vertices(events: DataFrame) -> DataFrame:
     """The ``vertex_table`` of stop events, by far the largest, without sorting them.
 
-    Only numbers are aggregated. The line and the vehicle are cut from the id again, by the length of the line's code.
+    A vehicle seldom has two positions in one second. Integer ids find those that may, and all other events are
+    vertices as they are. Of the few, only numbers are aggregated; the line and the vehicle are cut from the id again.
     """
-    named = events.withColumns({"vertex_id": vertex("StopEvent").id, "cut": F.length("line_code")})
-    first = smallest_numbers(named, ["vertex_id", "service_date", "ts"], ["lat", "lon", "cut"])
+    named = events.withColumn("vertex_id", vertex("StopEvent").id)
+    numbered = named.withColumn("number", F.xxhash64(_joined("line_code", "vehicle"), "ts"))
+    shared = materialize(numbered.groupBy("number").count().where(F.col("count") > 1).drop("count"), "shared-ids")
+
+    rivals = numbered.join(shared, "number", "left_semi").withColumn("cut", F.length("line_code"))
+    first = smallest_numbers(rivals, ["vertex_id", "service_date", "ts"], ["lat", "lon", "cut"])
     track = F.left("vertex_id", F.length("vertex_id") - F.length(F.col("ts").cast("string")) - 1)
-    restored = {
-        "first_date": F.col("service_date"),
-        "caption": F.lit(None).cast("string"),
-        "line_code": F.left(track, "cut"),
-        "vehicle": F.substr(track, F.col("cut") + 2),
-    }
-    return first.withColumns(restored).select(*VERTEX_COLUMNS, "lat", "lon", *VERTEX_KEYS["StopEvent"], "service_date")
+    first = first.withColumns({"line_code": F.left(track, "cut"), "vehicle": F.substr(track, F.col("cut") + 2)})
+
+    every = numbered.join(shared, "number", "left_anti").unionByName(first, allowMissingColumns=True)
+    dated = every.withColumns({"first_date": F.col("service_date"), "caption": F.lit(None).cast("string")})
+    return dated.select(*VERTEX_COLUMNS, "lat", "lon", *VERTEX_KEYS["StopEvent"], "service_date")
 
 
 def _joined(*values: ColumnOrName) -> Column:

@@ -18,6 +18,9 @@ from stopwise.workspace import materialize, task_count
 
 Order = Sequence[ColumnOrName]
 
+# Fewer rows than this are not worth a task of their own.
+_LEAST_PART = 1_500
+
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     """The rows of all tables, matched by column name."""
@@ -159,15 +162,17 @@ def pairs_within(many: DataFrame, few: DataFrame, key: str, spread_by: str, rows
 def join_crowded(many: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which each key is split into as many parts as its measured share of ``many`` calls for.
 
-    A part is half of a task's fair share. So at most two keys per task are split, which bounds the list of them that
-    is broadcast, and only their rows of ``few`` are copied. ``many`` is written first, which also numbers its rows.
+    A part is half of a task's fair share, and at least ``_LEAST_PART``. So at most two keys per task are split, which
+    bounds the list of them that is broadcast, and only their rows of ``few`` are copied. ``many`` is written first,
+    which also numbers its rows.
     """
-    spark, most = many.sparkSession, 2 * task_count(many.sparkSession)
+    spark = many.sparkSession
     numbered = materialize(many.dropna(subset=list(keys)).withColumn("_part", F.monotonically_increasing_id()), "many")
-    fullest = numbered.groupBy(*keys).count().orderBy(F.desc("count")).limit(most)
-    parts = F.ceil(F.col("count") * most / max(1, numbered.count()))
-    crowded = fullest.select(*keys, parts.alias("_parts")).where(F.col("_parts") > 1)
-    listed = F.broadcast(spark.createDataFrame(crowded.toArrow(), crowded.schema))
+    part_rows = max(_LEAST_PART, numbered.count() // (2 * task_count(spark)))
+    crowded = numbered.groupBy(*keys).agg(F.ceil(F.count("*") / part_rows).alias("_parts")).where(F.col("_parts") > 1)
+    if not (found := crowded.toArrow()):
+        return numbered.drop("_part").join(few, list(keys))
+    listed = F.broadcast(spark.createDataFrame(found, crowded.schema))
     parts = F.coalesce("_parts", F.lit(1))
     split = numbered.join(listed, list(keys), "left").withColumn("_part", F.pmod(F.xxhash64("_part"), parts))
     copied = few.join(listed, list(keys), "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
