@@ -20,9 +20,12 @@ from stopwise.workspace import run_side_by_side
 settings = {"spark.sql.shuffle.partitions": "2", "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1"}
 spark, folder = build_session(master="local[4]", settings=settings), sys.argv[2]
 turns, documents = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("conversations", "documents"))
+ready_made = queries_of(queries)
+# Spark finds a Python data source only on the thread that made the session.
+assert ready_made.pop("page_archive_round_trip")(spark, folder).collect()
 jobs = [
     corpus_pipeline.run,
-    *queries_of(queries).values(),
+    *ready_made.values(),
     lambda *_: chat.read_back(chat.format_conversations(turns, prefixes_per_task=4)),
     lambda *_: conversation_repair.transcript_digests(conversation_repair.repair_conversations(turns).turns),
     lambda *_: fingerprints.fingerprint_documents(documents).select(fingerprints.likeness(*["fingerprint"] * 2)),

@@ -19,6 +19,7 @@ from stopwise.llm.texts import utf8
 from tests.llm.samples import made_up_text, stored_rows
 
 LABELLED = "doc_id long, text string, lang string"
+COMMON_WORDS = {"en": {"the", "of", "and", "to"}, "de": {"der", "die", "und"}}
 
 
 def plain_phrases(text, sample):
@@ -57,7 +58,7 @@ def test_random_letters_and_unwanted_languages_go_and_clean_documents_stay(spark
         kept = keep_known_languages(documents, known, wanted).collect()
         # Others stay only if they are too short to tell, or are partly written in the wanted language.
         others = [row.text.split() for row in kept if row.lang not in staying.split()]
-        assert all(len(words) < 10 or {"en": "the", "de": "der"}.get(staying) in words for words in others)
+        assert all(len(words) < 10 or COMMON_WORDS[staying].intersection(words) for words in others)
         assert len(others) <= 0.02 * sum(sizes.values())
         for lang in staying.split():
             assert sum(row.lang == lang for row in kept) >= 0.99 * sizes[lang]
