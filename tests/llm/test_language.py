@@ -19,7 +19,6 @@ from stopwise.llm.texts import utf8
 from tests.llm.samples import made_up_text, stored_rows
 
 LABELLED = "doc_id long, text string, lang string"
-COMMON_WORDS = {"en": {"the", "of", "and", "to"}, "de": {"der", "die", "und"}}
 
 
 def plain_phrases(text, sample):
@@ -56,10 +55,10 @@ def test_random_letters_and_unwanted_languages_go_and_clean_documents_stay(spark
     english = [language for language in languages if language.lang == "en"]
     for known, wanted, staying in ((languages, None, "en de fr es"), (languages, ["de"], "de"), (english, None, "en")):
         kept = keep_known_languages(documents, known, wanted).collect()
-        # Others stay only if they are too short to tell, or are partly written in the wanted language.
-        others = [row.text.split() for row in kept if row.lang not in staying.split()]
-        assert all(len(words) < 10 or COMMON_WORDS[staying].intersection(words) for words in others)
-        assert len(others) <= 0.02 * sum(sizes.values())
+        # A few words are too little to tell, and a few sample texts have passages in several languages.
+        others = [row for row in kept if row.lang not in staying.split() and len(row.text.split()) >= 10]
+        assert len(others) <= 0.01 * sum(size for lang, size in sizes.items() if lang not in staying.split())
+        assert all(row.lang != "random" for row in kept)
         for lang in staying.split():
             assert sum(row.lang == lang for row in kept) >= 0.99 * sizes[lang]
     with pytest.raises(ValueError, match="teaches de"):
