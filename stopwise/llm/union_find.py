@@ -25,9 +25,11 @@ def unite(links: DataFrame) -> DataFrame:
             return forests[0] if len(forests) == 1 else compress(reduce(DataFrame.union, forests))
         forest = compress(links.groupBy(F.col("one").alias("doc_id")).agg(F.min("other").alias("parent")))
         forests.append(forest)
-        for end, far_end in (("one", "other"), ("other", "one")):
-            rooted = salted_lookup(links, forest.toDF(end, "root"), end, far_end, "left")
-            links = rooted.select(F.coalesce("root", end).alias(end), far_end)
+        # Many links become equal as their ends are replaced, so they are spread by what they were before.
+        links = links.withColumn("link", F.xxhash64("one", "other"))
+        for end in ("one", "other"):
+            rooted = salted_lookup(links, forest.toDF(end, "root"), end, "link", "left")
+            links = rooted.withColumn(end, F.coalesce("root", end)).drop("root")
 
 
 def compress(forest: DataFrame) -> DataFrame:
