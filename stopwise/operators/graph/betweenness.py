@@ -18,18 +18,16 @@ from stopwise.functions.columns import ColumnOrName
 from stopwise.operators.graph import tile_search
 from stopwise.operators.graph.chains import contract_chains
 from stopwise.operators.graph.links import connected_pieces, numbered, simple_links
+from stopwise.operators.graph.searches import SOURCES_PER_BATCH, TILE_SIZE, link_tiles, search_from, single_hops
 from stopwise.operators.graph.supersteps import MAIL, until_quiet
-from stopwise.operators.graph.tile_search import MESSAGE_FIELDS, OFFER, backward_step, forward_step
+from stopwise.operators.graph.tile_search import backward_step
 from stopwise.operators.ordering import top_k, union_all, with_group_totals
 from stopwise.workspace import LoopState, materialize
 
-# A task holds a cell for each junction of a tile and each source of a batch: a million, in about 150 MB.
-TILE_SIZE = 4096
 DEFAULT_ERROR = 0.12
 FAILURE_CHANCE = 0.1
 
 _TILES_PER_REGION = 16
-_SOURCES_PER_BATCH = 256
 # Only the messages of one wave of batches exist at a time.
 _BATCHES_PER_WAVE = 64
 _TOTALS = {
@@ -81,8 +79,7 @@ def approx_betweenness(
     sources = materialize(sampled.select(F.explode(F.array("vertex", -F.col("vertex"))).alias("vertex")), "sources")
     scaled = with_group_totals(pieces, ["piece"], scale=F.greatest(F.count("*") / samples, F.lit(1.0)))
     # A path's credit depends on where it starts and ends, so no chain is contracted.
-    single = mirrored.select("*", F.lit(1).cast("long").alias("length"), F.col("tail").alias("chain"))
-    totals = _search(single, sources.withColumn("weight", F.lit(1)), tile_size, by_position=True)
+    totals = _search(single_hops(mirrored), sources.withColumn("weight", F.lit(1)), tile_size, by_position=True)
     estimate = F.zeroifnull("credit") * F.col("scale")
     return scaled.join(totals, "vertex", "left").select("id", estimate.alias("betweenness"))
 
@@ -105,17 +102,9 @@ def _within_chain() -> Column:
 
 def _search(links: DataFrame, sources: DataFrame, tile_size: int, by_position: bool) -> DataFrame:
     """Per ``vertex``, the ``_TOTALS`` of the searches from ``sources``."""
-    by_tile = links.groupBy(F.floor(F.col("tail") / tile_size).alias("tile"))
-    tiles = materialize(by_tile.agg(F.sort_array(F.collect_list(F.struct(*links.columns))).alias("links")), "tiles")
-    batches = max(1, math.ceil(sources.count() / _SOURCES_PER_BATCH))
-    tile, batch = F.floor(F.col("vertex") / tile_size), F.pmod(F.xxhash64("vertex"), F.lit(batches))
-    whole_numbers = F.lit(OFFER), F.col("vertex"), F.col("weight"), F.col("vertex"), tile, F.lit(0)
-    values = *(number.cast("long") for number in whole_numbers), F.lit(1.0)
-    offer = F.struct(*(value.alias(name) for name, value in zip(MESSAGE_FIELDS, values, strict=True)))
-    starts = sources.select(batch, tile, F.lit(MAIL), F.array(offer)).toDF("batch", "tile", "role", "messages")
-
-    def forward(rows: pa.Table) -> pa.Table:
-        return forward_step(tile_size, rows)
+    tiles = link_tiles(links, tile_size)
+    batches = max(1, math.ceil(sources.count() / SOURCES_PER_BATCH))
+    starts = sources.withColumn("batch", F.pmod(F.xxhash64("vertex"), F.lit(batches)))
 
     def backward(rows: pa.Table) -> pa.Table:
         return backward_step(tile_size, by_position, rows)
@@ -123,7 +112,7 @@ def _search(links: DataFrame, sources: DataFrame, tile_size: int, by_position: b
     state, waves = LoopState("searches"), []
     for first in range(0, batches, _BATCHES_PER_WAVE):
         wave = starts.where(F.col("batch").between(first, first + _BATCHES_PER_WAVE - 1))
-        settled = until_quiet(wave, tiles, forward, state)
+        settled = search_from(wave, tiles, tile_size, state)
         results = until_quiet(settled.withColumn("role", F.lit(MAIL)), tiles, backward, state)
         waves.append(materialize(_summed(results.select(F.inline("messages"))), "credits"))
     return union_all(waves).groupBy("vertex").agg(*(F.sum(name).cast("double").alias(name) for name in _TOTALS))

@@ -1,143 +1,106 @@
-"""How near each vertex is to all others, in hops over edges used either way.
-
-Both measures grow the *ball* around every vertex one hop at a time, as the union of its neighbours'
-balls. What a ball gains in hop ``h`` lies exactly ``h`` hops away, so no table of pairs is needed.
-"""
+"""How near each vertex is to all others, in hops over edges used either way. No table of pairs is needed."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.columns import ColumnOrName
-from stopwise.operators.graph.links import HOPS_PER_JOB, neighbourhoods
-from stopwise.operators.ordering import union_all
+from stopwise.operators.graph.hop_counts import hop_totals
+from stopwise.operators.graph.links import HOPS_PER_JOB, neighbourhoods, numbered
+from stopwise.operators.graph.searches import TILE_SIZE
 from stopwise.workspace import LoopState, materialize
 
 # A ball's sketch has 2 ** 11 registers: 2 KB, with a standard error of 2.3%.
 BALL_SKETCH_BITS = 11
 
-MEMBERS_PER_WAVE = 32_768
-
-_TALLIES = ["reached", "total_hops", "nearness"]
-_WORD_BITS = 64
-_WORDS = [f"word_{place}" for place in range(8)]
+MEMBERS_PER_WAVE = 16_384
 
 
 def closeness(
-    vertices: DataFrame, edges: DataFrame, locality: ColumnOrName = "id", members_per_wave: int = MEMBERS_PER_WAVE
+    vertices: DataFrame,
+    edges: DataFrame,
+    locality: ColumnOrName = "id",
+    members_per_wave: int = MEMBERS_PER_WAVE,
+    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """Per vertex: the others ``reached``, their ``total_hops``, and ``closeness`` and ``harmonic`` centrality.
 
     Closeness is reached over total hops (Freeman, 1978). Harmonic centrality is the sum of one over
     the hops, divided by the number of other vertices (Marchiori and Latora, 2000). All are 0 for a
-    vertex that reaches nothing.
+    vertex that reaches nothing. Edges with an end that is not among the vertices are ignored.
 
-    Balls are exact bit sets, cut into rows of 512 members (Then et al., 2014). Members share a row in
-    the order of ``locality``, so a key that keeps connected vertices together keeps the rows few.
-
-    The balls are grown for about ``members_per_wave`` at a time, so the state is a few kilobytes per vertex however
-    large its piece. The work still grows with the square of that; beyond it, use ``approx_harmonic``.
+    Distances add up across cut vertices, so work and state follow the largest block and not the largest piece.
+    ``locality`` should put likely neighbours together, like ``z_order``. It and the two sizes decide how the work is
+    shared out, never the result. The work grows with the square of a block; beyond that, use ``approx_harmonic``.
     """
-    numbered = vertices.orderBy(locality).select("id", F.monotonically_increasing_id().alias("number"))
-    numbered = materialize(numbered, "numbered")
-    word = F.call_function("div", F.col("number"), F.lit(_WORD_BITS))
-    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("number", F.lit(_WORD_BITS)).cast("int"))
-    balls = numbered.select(
+    totals, count = _hop_totals(vertices, edges, locality, members_per_wave, tile_size)
+    return totals.select(
         "id",
-        F.call_function("div", word, F.lit(len(_WORDS))).alias("part"),
-        *(
-            F.when(F.pmod(word, F.lit(len(_WORDS))) == place, own_bit).otherwise(0).alias(name)
-            for place, name in enumerate(_WORDS)
-        ),
+        "reached",
+        "total_hops",
+        F.zeroifnull(F.try_divide("reached", "total_hops")).alias("closeness"),
+        (F.col("nearness") / max(1, count - 1)).alias("harmonic"),
     )
-    size = sum(F.bit_count(name) for name in _WORDS).cast("long")
-    near, state, totals = _near(edges), LoopState("balls"), []
-    waves = max(1, math.ceil(numbered.count() / members_per_wave))
-    for wave in range(waves):
-        own = balls.where(F.pmod(F.xxhash64("part"), F.lit(waves)) == wave)
-        grown = _grow(own, near, ["part"], {name: F.bit_or(name) for name in _WORDS}, size, state)
-        totals.append(materialize(_summed(grown), "ball-totals"))
-    return _centralities(vertices, union_all(totals))
 
 
-def harmonic(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def harmonic(vertices: DataFrame, edges: DataFrame, locality: ColumnOrName = "id") -> DataFrame:
     """The exact ``harmonic`` centrality of every vertex; see ``closeness``."""
-    return closeness(vertices, edges).select("id", "harmonic")
+    return closeness(vertices, edges, locality).select("id", "harmonic")
+
+
+def eccentricity(
+    vertices: DataFrame, edges: DataFrame, locality: ColumnOrName = "id", tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """Per vertex: the others ``reached``, and as ``eccentricity`` the hops to the farthest, or 0; see ``closeness``."""
+    totals, _ = _hop_totals(vertices, edges, locality, MEMBERS_PER_WAVE, tile_size)
+    return totals.select("id", "reached", F.col("farthest").alias("eccentricity"))
 
 
 def approx_harmonic(vertices: DataFrame, edges: DataFrame, bits: int = BALL_SKETCH_BITS) -> DataFrame:
-    """Estimated ``harmonic`` centrality, with one HyperLogLog sketch per ball (Boldi and Vigna, 2013).
+    """Estimated ``harmonic`` centrality, with one HyperLogLog sketch per vertex (Boldi and Vigna, 2013).
 
-    Each hop costs one pass over the edges, whatever the size of the balls.
+    The *ball* around a vertex grows one hop at a time, as the union of its neighbours' balls, and what it gains in hop
+    ``h`` lies ``h`` hops away. Each hop costs one pass over the edges, whatever the size of the balls.
     """
     balls = vertices.groupBy("id").agg(F.hll_sketch_agg("id", bits).alias("ball"))
-    # After a union with itself, a sketch's estimate no longer depends on the order in which it was filled.
-    size = F.hll_sketch_estimate(F.hll_union("ball", "ball"))
-    grown = _grow(balls, _near(edges), [], {"ball": F.hll_union_agg("ball")}, size, LoopState("balls"))
-    return _centralities(vertices, grown).select("id", "harmonic")
+    near = neighbourhoods(edges).withColumnRenamed("src", "id").withColumn("grew", F.lit(True))
+    grown = _grow(balls, materialize(near, "neighbourhoods"))
+    share = F.try_divide("nearness", vertices.agg(F.count("*") - 1).scalar())
+    return vertices.select("id").join(grown, "id", "left").select("id", F.zeroifnull(share).alias("harmonic"))
 
 
-def _near(edges: DataFrame) -> DataFrame:
-    near = neighbourhoods(edges).withColumnRenamed("src", "id").withColumn("grew", F.lit(True))
-    return materialize(near, "neighbourhoods")
+def _hop_totals(
+    vertices: DataFrame, edges: DataFrame, locality: ColumnOrName, members_per_wave: int, tile_size: int
+) -> tuple[DataFrame, int]:
+    """The totals of every ``id``, and how many vertices there are."""
+    numbers = numbered(vertices, locality)
+    ends = edges.select("src", "dst").join(numbers.toDF("src", "one"), "src").join(numbers.toDF("dst", "other"), "dst")
+    links = ends.where("one != other").select(F.least("one", "other"), F.greatest("one", "other")).distinct()
+    totals = hop_totals(links.toDF("tail", "head"), tile_size, members_per_wave)
+    return numbers.toDF("id", "number").join(totals, "number", "left").fillna(0, totals.columns), numbers.count()
 
 
-def _grow(
-    balls: DataFrame,
-    near: DataFrame,
-    parts: Sequence[str],
-    unions: Mapping[str, Column],
-    size: Column,
-    state: LoopState,
-) -> DataFrame:
-    """Grow all balls until none gains a member, adding up the gains of each row.
+def _grow(balls: DataFrame, near: DataFrame) -> DataFrame:
+    """Grow all balls until none gains a member, adding up their gains over the hops as ``nearness``.
 
-    Only a row that has just grown is sent to its neighbours. The others pass through the outer join.
+    Only a ball that has just grown is sent to its neighbours. The others pass through the outer join.
     """
-    zero = F.lit(0).cast("long")
-    tallies = {"members": size, "reached": zero, "total_hops": zero, "nearness": F.lit(0.0)}
+    # After a union with itself, a sketch's estimate no longer depends on the order in which it was filled.
+    size = F.hll_sketch_estimate(F.hll_union("ball", "ball"))
+    tallies = {"members": size, "nearness": F.lit(0.0)}
     receiver = F.coalesce("dst", "id")
-    merged = [union.alias(name) for name, union in unions.items()]
+    merged = [F.hll_union_agg("ball").alias("ball")]
     merged += [F.max(F.when(receiver == F.col("id"), F.col(name)).otherwise(0)).alias(name) for name in tallies]
     # The hop is counted in a column and not as a literal, so that every hop runs the same compiled code.
     merged.append((F.max("hop") + 1).alias("hop"))
     gain, hop = F.col("gain"), F.col("hop")
-    updated = {
-        "grew": gain > 0,
-        "members": F.col("members") + gain,
-        "reached": F.col("reached") + gain,
-        "total_hops": F.col("total_hops") + gain * hop,
-        "nearness": F.col("nearness") + gain / hop,
-    }
-
-    balls = balls.withColumns({**tallies, "hop": F.lit(0), "grew": F.lit(True)})
+    updated = {"grew": gain > 0, "members": F.col("members") + gain, "nearness": F.col("nearness") + gain / hop}
+
+    balls, state = balls.withColumns({**tallies, "hop": F.lit(0), "grew": F.lit(True)}), LoopState("balls")
     while not balls.where("grew").isEmpty():
         for _ in range(HOPS_PER_JOB):
-            united = balls.join(near, ["id", "grew"], "left").groupBy(receiver.alias("id"), *parts).agg(*merged)
-            balls = united.withColumn("gain", F.greatest(size - F.col("members"), zero)).withColumns(updated)
+            united = balls.join(near, ["id", "grew"], "left").groupBy(receiver.alias("id")).agg(*merged)
+            balls = united.withColumn("gain", F.greatest(size - F.col("members"), F.lit(0))).withColumns(updated)
         balls = state.save(balls)
     return balls
-
-
-def _summed(balls: DataFrame) -> DataFrame:
-    return balls.groupBy("id").agg(*(F.sum(name).alias(name) for name in _TALLIES))
-
-
-def _centralities(vertices: DataFrame, balls: DataFrame) -> DataFrame:
-    others = vertices.agg(F.count("*") - 1).scalar()
-    return (
-        vertices.select("id")
-        .join(_summed(balls), "id", "left")
-        .fillna(0, _TALLIES)
-        .select(
-            "id",
-            "reached",
-            "total_hops",
-            F.zeroifnull(F.try_divide("reached", "total_hops")).alias("closeness"),
-            F.zeroifnull(F.try_divide("nearness", others)).alias("harmonic"),
-        )
-    )

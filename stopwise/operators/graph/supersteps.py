@@ -7,6 +7,7 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stopwise.workspace import LoopState, task_count
 
@@ -16,21 +17,30 @@ MAIL, MEMORY, RESULT, FIXED = range(4)
 # Independent loops run side by side as batches over the same tiles.
 _ADDRESS = ["batch", "tile"]
 
+Step = Callable[[pa.Table], pa.Table]
 
-def until_quiet(rows: DataFrame, fixed: DataFrame, step: Callable[[pa.Table], pa.Table], state: LoopState) -> DataFrame:
-    """Repeat ``step`` until no mail is left among ``rows``, and return all memory and results.
+
+def until_quiet(mail: DataFrame, fixed: DataFrame, step: Step, state: LoopState) -> DataFrame:
+    """Deliver ``mail`` and repeat ``step`` until none is left, and return all memory and results.
 
     A step gets the mail and the memory of one batch and tile, with the ``fixed`` rows of that tile, and returns the
     rows that take their place. The memory of a tile without mail is neither shuffled nor computed again.
     """
-    role, fixed = F.col("role"), fixed.withColumn("role", F.lit(FIXED))
-    while True:
-        woken = rows.where(role == MAIL).select(*_ADDRESS).distinct()
-        memory = rows.where(role == MEMORY)
-        inputs = rows.where(role == MAIL).unionByName(memory.join(woken, _ADDRESS, "left_semi"))
-        inputs = inputs.unionByName(woken.join(fixed, "tile"), allowMissingColumns=True)
-        stepped = inputs.repartition(task_count(rows.sparkSession), *_ADDRESS).groupBy(*_ADDRESS)
+    role, schema = F.col("role"), mail.schema.toNullable()
+    rows = state.save(_step(mail, mail.select(*_ADDRESS).distinct(), fixed, step, schema))
+    while not (mail := rows.where(role == MAIL)).isEmpty():
+        woken, memory = mail.select(*_ADDRESS).distinct(), rows.where(role == MEMORY)
+        inputs = mail.unionByName(memory.join(woken, _ADDRESS, "left_semi"))
         resting = rows.where(role == RESULT).unionByName(memory.join(woken, _ADDRESS, "left_anti"))
-        rows = state.save(resting.unionByName(stepped.applyInArrow(step, rows.schema.toNullable())))
-        if rows.where(role == MAIL).isEmpty():
-            return rows
+        rows = state.save(resting.unionByName(_step(inputs, woken, fixed, step, schema)))
+    return rows
+
+
+def visit(memory: DataFrame, fixed: DataFrame, step: Step, schema: str) -> DataFrame:
+    """Apply ``step`` once to the one row of memory that a quiet loop left per batch and tile, with the fixed rows."""
+    return _step(memory, memory.select(*_ADDRESS), fixed, step, schema)
+
+
+def _step(inputs: DataFrame, woken: DataFrame, fixed: DataFrame, step: Step, schema: StructType | str) -> DataFrame:
+    inputs = inputs.unionByName(woken.join(fixed, "tile").withColumn("role", F.lit(FIXED)), allowMissingColumns=True)
+    return inputs.repartition(task_count(inputs.sparkSession), *_ADDRESS).groupBy(*_ADDRESS).applyInArrow(step, schema)

@@ -99,6 +99,14 @@ def backward_step(tile_size: int, by_position: bool, rows: pa.Table) -> pa.Table
     return _rows(rows, answers.assign(kind=REPLY), memory[~memory["source"].isin(search.sources[finished])], results)
 
 
+def settled_depths(tile_size: int, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """After the last forward step: the sources, their weights, the tile's own vertices, and the depths or -1."""
+    memory = _messages(rows, MEMORY)
+    search = _search(rows, tile_size, memory[memory["kind"] == OFFER])
+    depth = search.depth.reshape(len(search.sources), -1)
+    return search.sources, search.weights, search.vertices[~search.abroad], depth[:, ~search.abroad]
+
+
 def _search(rows: pa.Table, tile_size: int, offers: pd.DataFrame) -> _Search:
     stored = rows.filter(rows["role"].to_numpy() == FIXED)["links"].combine_chunks().flatten()
     links = {name: stored.field(name).to_numpy() for name in _LINK_FIELDS}

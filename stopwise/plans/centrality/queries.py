@@ -63,6 +63,11 @@ def stop_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return _on_network(Datasets.in_folder(spark, data_dir), closeness.closeness, locality=z_order("lon", "lat"))
 
 
+def stop_eccentricity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hops from each bus stop to the farthest that it is connected to. The least marks the centre of a network."""
+    return _on_network(Datasets.in_folder(spark, data_dir), closeness.eccentricity, locality=z_order("lon", "lat"))
+
+
 def approx_harmonic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harmonic centrality estimated from sketches, for networks too large for all distances."""
     return _on_network(Datasets.in_folder(spark, data_dir), closeness.approx_harmonic)

@@ -101,6 +101,7 @@ def test_a_settled_tile_is_not_searched_again_and_each_offer_is_answered_once(sp
         return loop(rows, fixed, lambda own: searches[own["tile"][0].as_py()].add(1) or step(own), state)
 
     monkeypatch.setattr(betweenness, "until_quiet", counted)
+    monkeypatch.setattr("stopwise.operators.graph.searches.until_quiet", counted)
     monkeypatch.setattr(betweenness, "_TILES_PER_REGION", 1)
     # The first tile is a piece of its own. A one-way street runs through the other four.
     found = betweenness.betweenness(*graph("abcdefghijklmn", [("a", "b"), *pairwise("cdefghijklmn")]), tile_size=3)
@@ -110,7 +111,7 @@ def test_a_settled_tile_is_not_searched_again_and_each_offer_is_answered_once(sp
 
 
 def test_betweenness_adds_up_over_batches_and_waves(graph, monkeypatch):
-    monkeypatch.setattr(betweenness, "_SOURCES_PER_BATCH", 5)
+    monkeypatch.setattr(betweenness, "SOURCES_PER_BATCH", 5)
     monkeypatch.setattr(betweenness, "_BATCHES_PER_WAVE", 3)
     assert dict(tuples(betweenness.betweenness(*graph(*tangle())))) == pytest.approx(brute_force.betweenness(*tangle()))
 
