@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.operators.graph.links import connected_pieces, numbered
+from stopwise.operators.graph.links import connected_pieces, row_numbers
 from stopwise.shipping import ship_with_tasks
 from stopwise.workspace import materialize
 
@@ -65,9 +65,9 @@ def _split_regions(links: DataFrame, ids_used: int, part_size: int, region_size:
         rows = _split(region.to_pylist(), part_size)
         return pa.Table.from_pylist(rows, pa.schema(dict.fromkeys(_COLUMNS, pa.int64())))
 
-    in_order = numbered(links.select(F.struct(*links.columns).alias("id")), "id.tail")
-    region = F.floor((F.col("vertex") - 1) / region_size).alias("region")
-    placed = in_order.select("id.*", (F.col("vertex") + ids_used).alias("link"), region)
+    in_order = row_numbers(links.orderBy(*links.columns), "link")
+    region = F.floor((F.col("link") - 1) / region_size)
+    placed = in_order.withColumns({"region": region, "link": F.col("link") + ids_used})
     ends = placed.select(F.explode(F.array("tail", "head")).alias("tail"), "region")
     shared = ends.groupBy("tail").agg(F.collect_set("region").alias("regions")).where(F.size("regions") > 1)
     borders = shared.select("tail", F.explode("regions").alias("region"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.operators.graph.blocks import LINKS_PER_REGION, split_at_cut_vertices
-from stopwise.operators.graph.links import numbered
+from stopwise.operators.graph.links import row_numbers
 from stopwise.operators.graph.searches import SOURCES_PER_BATCH, link_tiles, search_from, single_hops
 from stopwise.operators.graph.supersteps import FIXED, visit
 from stopwise.operators.graph.tile_search import settled_depths
@@ -65,8 +65,7 @@ def _copies(parts: DataFrame) -> DataFrame:
     """A new ``vertex`` for each ``part`` and old ``number`` in it, with the number of ``copies`` that this has."""
     ends = parts.select("part", F.explode(F.array("tail", "head")).alias("number")).distinct()
     counted = ends.join(ends.groupBy("number").agg(F.count("*").alias("copies")), "number")
-    in_order = numbered(counted.select(F.struct("part", "number", "copies").alias("id")), "id.part")
-    return in_order.select("id.*", "vertex")
+    return row_numbers(counted.orderBy("part", "number"), "vertex")
 
 
 def _links_between(copies: DataFrame, parts: DataFrame) -> DataFrame:

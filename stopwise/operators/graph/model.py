@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopwise.functions.clock import Day, in_date_range
 from stopwise.operators.graph.calendar import ID_LENGTHS
 from stopwise.operators.ordering import union_all
 
@@ -44,6 +45,11 @@ class Graph:
         kinds = {"vertex": self.vertices, "edge": self.edges}
         return [GraphTable(kind, name, rows) for kind, tables in kinds.items() for name, rows in tables.items()]
 
+    def between(self, start: Day | None, end: Day | None) -> Graph:
+        """The lasting tables, and the days of the range in the daily ones. A missing bound is open."""
+        in_range = in_date_range("service_date", start, end)
+        return Graph.of([t._replace(rows=t.rows.where(in_range)) if t.partitions else t for t in self.tables()])
+
     @staticmethod
     def of(tables: Sequence[GraphTable]) -> Graph:
         """The graph made of ``tables``."""
@@ -102,6 +108,14 @@ def detach_delete(graph: Graph, label: str | None = None, edge_type: str | None
     )
 
 
+def numbered_edges(edges: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Edges of any type from ``src`` to ``dst``, the ``number`` of each end's label and id, or null if it has none."""
+    for end in ("src", "dst"):
+        key = [f"{end}_label", f"{end}_id"]
+        edges = edges.join(numbers.select("label", "vertex_id", "number").toDF(*key, end), key, "left")
+    return edges.select("edge_type", "src", "dst", "qualifier")
+
+
 def dangling_ends(graph: Graph) -> DataFrame:
     """The ``label`` and ``vertex_id`` of every end of an edge that is no vertex of the graph."""
     return _missing_ends(graph.all_vertices(), graph.all_edges())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stopwise.datasets import Datasets
 from stopwise.functions.clock import Day
-from stopwise.jobs import graph_store, registries
+from stopwise.jobs import graph_store, registries, vertex_numbers
 from stopwise.jobs.graph_store import SHARED_BY_TABLES, GraphStore, import_graph
 from stopwise.operators import pings
 from stopwise.operators.graph import build, model
@@ -123,6 +123,13 @@ def export_graph_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
+def graph_edge_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the graph with a lasting integer for each vertex, and list all edges between those integers."""
+    store = _store(spark, out_dir)
+    store.merge(_whole_graph(spark, data_dir))
+    return vertex_numbers.edge_list(store)
+
+
 def graph_detach_delete(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deletions: Sequence[str] = ("StopEvent", "MOVED_TO")
 ) -> DataFrame:
