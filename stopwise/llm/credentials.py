@@ -78,10 +78,11 @@ _PATTERNS = (*STRONG, *WEAK, _BREAK)
 
 
 def find_secrets(documents: DataFrame, reach: int = 256) -> DataFrame:
-    """Per document (doc_id, text): doc_id and ``spans``, a list of (kind, start, end, role, strong, linked).
+    """Per document (doc_id, text): doc_id and ``spans`` of (kind, start, end, role, strong, linked, match_start).
 
     Spans count code points from 0, end exclusive, and go by start, then by the order of the patterns. That of
-    an assignment is its value. Each pattern's matches are leftmost and do not overlap.
+    an assignment is its value, while ``match_start`` is where the whole match begins, name included. Each
+    pattern's matches are leftmost and do not overlap.
 
     A secret is ``linked`` if an identifier or an endpoint lies at most ``reach`` code points from it in the
     same scope, and those are linked if a secret does. Weak candidates are reported only if they are linked
@@ -112,7 +113,7 @@ def redact_secrets(documents: DataFrame, placeholder: str = "<REDACTED>", reach:
 def _spans(documents: DataFrame, reach: int) -> DataFrame:
     """doc_id and spans, for the documents that have any."""
     parts = _linked(materialize(_parts(documents), "credential-parts"), reach)
-    fields = ("kind", "start", "end", "role", "strong", "linked")
+    fields = ("kind", "start", "end", "role", "strong", "linked", "match_start")
     ordered = F.sort_array(F.collect_list(F.struct("start", "pattern", F.struct(*fields).alias("span"))))
     return parts.where(F.col("strong") | F.col("linked")).groupBy("doc_id").agg(ordered["span"].alias("spans"))
 
@@ -139,6 +140,7 @@ def _parts(documents: DataFrame) -> DataFrame:
             (F.col("pattern") < len(STRONG)).alias("strong"),
             (F.col("end") - F.col("length")).alias("start"),
             "end",
+            (F.col("end") - F.col("match_length")).alias("match_start"),
         )
     )
     scoped = placed.withColumns(
@@ -175,6 +177,7 @@ def _matches(documents: DataFrame) -> DataFrame:
                 index.alias("number"),
                 (F.length(piece["gap"]) + F.length(piece["match"])).alias("advance"),
                 F.length(piece["span"]).alias("length"),
+                F.length(piece["match"]).alias("match_length"),
                 piece["span"].rlike(pattern.check).alias("valid"),
             ),
         )

@@ -39,10 +39,19 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: the number of strong spans of each kind, a digest of those, and all spans as kind:start:end."""
+    """Per document: the number of strong spans of each kind, a digest of those, and all spans as kind:start:end.
+
+    A strong span is listed as its whole match, so that of an assignment starts at its name.
+    """
+
+    def placed(span: Column, place: Column) -> Column:
+        start = F.when(span.strong, span.match_start).otherwise(span.start)
+        # Assignments go first among spans with one start, and the others keep their order.
+        rank = F.when(span.kind == "assign", -1).otherwise(place)
+        return F.struct(start, rank, F.concat_ws(":", span.kind, start, span.end).alias("text"))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+        return F.array_join(F.sort_array(F.transform(spans, placed))["text"], ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")

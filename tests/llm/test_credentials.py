@@ -15,10 +15,10 @@ HEX = "0123456789abcdef" * 2
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 
-def plain_strong_spans(text):
+def plain_strong_spans(text, whole=False):
     rules = [("assign", f"(?ai){ASSIGN}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (kind, *found.span(group))
+        (kind, *found.span(0 if whole else group))
         for kind, pattern, group, least in rules
         for found in re.finditer(pattern, text or "")
         if len(found[group]) >= least
@@ -103,8 +103,17 @@ def test_the_query_digests_the_strong_spans(spark, medium_dir):
     rows = secret_spans(spark, medium_dir).collect()
     assert len(rows) == len(texts) and any(row.n_assign for row in rows)
     for row in rows:
-        spans = plain_strong_spans(texts[row.doc_id])
+        spans = plain_strong_spans(texts[row.doc_id], whole=True)
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
+
+
+def test_the_query_lists_an_assignment_from_its_name(spark, table, tmp_path):
+    texts = [f'\U0001f600 Token = "{HEX}"', "user=token=abcdefg", "token=short", None]
+    table(DOCUMENTS, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(secret_spans(spark, str(tmp_path)).collect())
+    base = ["assign:2:43,hex:11:43", "assign:5:18", "", ""]
+    assert [row.base_sha256 for row in rows] == [hashlib.sha256(listed.encode()).hexdigest() for listed in base]
+    assert [row.spans for row in rows] == [base[0], "assign:5:18,account:5:10", "", ""]
