@@ -24,7 +24,7 @@ from stopwise.operators.graph.model import (
     require_no_dangling_edges,
 )
 from stopwise.sources.delimited import read_csv, write_csv
-from stopwise.sources.files import exists, grouped_for_writing, literal, matching_paths
+from stopwise.sources.files import COMPACT_PARQUET, exists, literal, matching_paths
 from stopwise.sources.parquet import SnapshotTable, days_of, replace_partitions
 from stopwise.sources.schemas import text_schema
 from stopwise.workspace import materialize, run_side_by_side
@@ -133,9 +133,8 @@ class GraphStore:
         return Graph.of(run_side_by_side(self.spark, written, graph.tables()))
 
     def _write(self, table: GraphTable, mode: str) -> None:
-        rows = grouped_for_writing(table.rows, table.partitions)
-        writer = rows.write.partitionBy(*table.partitions).option("partitionOverwriteMode", "static")
-        writer.parquet(self._path(table), mode=mode)
+        writer = table.rows.write.partitionBy(*table.partitions).option("partitionOverwriteMode", "static")
+        writer.options(**COMPACT_PARQUET).parquet(self._path(table), mode=mode)
 
     def _empty_day(self, table: GraphTable, day: date) -> None:
         nothing = table.rows.drop(*table.partitions).limit(0)

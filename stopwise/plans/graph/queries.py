@@ -26,7 +26,8 @@ _EDGE_IDENTITY = ["edge_type", "src_id", "dst_id", "qualifier"]
 
 def position_chain(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every GPS position as a vertex, linked to the next one of its vehicle, line and day."""
-    processed = Datasets.in_folder(spark, data_dir, keep=["processed_pings"]).processed_pings
+    # Unwritten, the pings stay spread by vehicle and slot, so neither table shuffles them a second time.
+    processed = Datasets.in_folder(spark, data_dir).processed_pings
     chain = pings.position_chain(processed)
     stored = _store(spark, out_dir).replace(build.position_graph(processed, chain))
     return stored.edges["MOVES_TO"].select(*chain.columns)

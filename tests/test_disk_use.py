@@ -65,3 +65,9 @@ def shuffled_per_ping(stages):
 def test_a_daily_dataset_is_stored_without_another_shuffle(spark, events, stages_of, tmp_path):
     assert full_shuffles(stages_of(lambda: write_partitioned(events, str(tmp_path)))) == 0
     assert read_days(spark, str(tmp_path)).count() == PINGS
+
+
+def test_positions_and_their_chain_shuffle_only_the_plain_pings(spark, folder, stages_of, tmp_path):
+    assert shuffled_per_ping(stages_of(lambda: position_chain(spark, folder, str(tmp_path)))) < 60
+    sizes = tuples(GraphStore(spark, str(tmp_path)).sizes(), "dataset", "row_count")
+    assert sizes == [("MOVES_TO", PINGS - VEHICLES), ("Position", PINGS)]
