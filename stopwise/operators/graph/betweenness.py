@@ -18,7 +18,14 @@ from stopwise.functions.columns import ColumnOrName
 from stopwise.operators.graph import tile_search
 from stopwise.operators.graph.chains import contract_chains
 from stopwise.operators.graph.links import connected_pieces, numbered, simple_links
-from stopwise.operators.graph.searches import SOURCES_PER_BATCH, TILE_SIZE, link_tiles, search_from, single_hops
+from stopwise.operators.graph.searches import (
+    SOURCES_PER_BATCH,
+    TILE_SIZE,
+    batch_size,
+    link_tiles,
+    search_from,
+    single_hops,
+)
 from stopwise.operators.graph.supersteps import MAIL, until_quiet
 from stopwise.operators.graph.tile_search import backward_step
 from stopwise.operators.ordering import top_k, union_all, with_group_totals
@@ -102,8 +109,8 @@ def _within_chain() -> Column:
 
 def _search(links: DataFrame, sources: DataFrame, tile_size: int, by_position: bool) -> DataFrame:
     """Per ``vertex``, the ``_TOTALS`` of the searches from ``sources``."""
-    tiles = link_tiles(links, tile_size)
-    batches = max(1, math.ceil(sources.count() / SOURCES_PER_BATCH))
+    tiles, count = link_tiles(links, tile_size), sources.count()
+    batches = max(1, math.ceil(count / batch_size(tiles, tile_size, count, SOURCES_PER_BATCH)))
     starts = sources.withColumn("batch", F.pmod(F.xxhash64("vertex"), F.lit(batches)))
 
     def backward(rows: pa.Table) -> pa.Table:

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from stopwise.operators.graph.blocks import LINKS_PER_REGION, split_at_cut_vertices
 from stopwise.operators.graph.links import row_numbers
-from stopwise.operators.graph.searches import SOURCES_PER_BATCH, link_tiles, search_from, single_hops
+from stopwise.operators.graph.searches import SOURCES_PER_BATCH, batch_size, link_tiles, search_from, single_hops
 from stopwise.operators.graph.supersteps import FIXED, visit
-from stopwise.operators.graph.tile_search import settled_depths
+from stopwise.operators.graph.tile_search import settled_hops
 from stopwise.operators.ordering import union_all
 from stopwise.shipping import ship_with_tasks
 from stopwise.workspace import LoopState, materialize
@@ -137,17 +137,16 @@ def _search_in_waves(
 
 def _profiles(tile_size: int, rows: pa.Table) -> pa.Table:
     """Per source of a batch and number of hops: the vertices that lie so far away, in one tile or behind its joints."""
-    sources, copies, vertices, depth = settled_depths(tile_size, rows)
+    vertices, searches = settled_hops(tile_size, rows)
     behind = rows.filter(rows["role"].to_numpy() == FIXED)["behind"].combine_chunks().flatten()
     joint, hops, reached = (behind.field(name).to_numpy() for name in ("vertex", "hops", "reached"))
-
-    width = max(depth.max(), 0) + hops.max(initial=0) + 1
-    cells = (depth + width * np.arange(len(sources))[:, None])[depth > 0]
-    counts = np.bincount(cells, minlength=width * len(sources)).reshape(-1, width)
-    firsts, ends = np.searchsorted(joint, vertices), np.searchsorted(joint, vertices, "right")
-    for place in np.flatnonzero(firsts < ends):
-        arriving, own = np.flatnonzero(depth[:, place] > 0)[:, None], slice(firsts[place], ends[place])
-        counts[arriving, depth[arriving, place] + hops[own]] += reached[own]
-
-    source, far = np.nonzero(counts)
-    return pa.table({"vertex": sources[source], "copies": copies[source], "hops": far, "reached": counts[source, far]})
+    place = np.searchsorted(vertices, joint)
+
+    profiles = []
+    for source, copies, depth in searches:
+        to_joint = depth[place]
+        counts = np.bincount(depth[depth > 0], minlength=max(depth.max(), 0) + hops.max(initial=0) + 1)
+        np.add.at(counts, (to_joint + hops)[to_joint > 0], reached[to_joint > 0])
+        far = np.flatnonzero(counts)
+        profiles.append([np.full_like(far, source), np.full_like(far, copies), far, counts[far]])
+    return pa.table(list(np.hstack(profiles)), ["vertex", "copies", "hops", "reached"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +12,14 @@ from stopwise.operators.graph.supersteps import MAIL, until_quiet
 from stopwise.operators.graph.tile_search import MESSAGE_FIELDS, OFFER, forward_step
 from stopwise.workspace import LoopState, materialize
 
-# A task holds a cell for each vertex of a tile and each source of a batch: a million, in about 150 MB.
-TILE_SIZE = 4096
-SOURCES_PER_BATCH = 256
+# A task holds the links of one tile, at 32 bytes each, and a message per source of its batch and way across the border.
+TILE_SIZE = 262_144
+SOURCES_PER_BATCH = 2048
+MESSAGES_PER_TASK = 500_000
+
+# Every batch gets its own copy of the links, so few sources are not spread over more batches than this.
+_BATCHES_WANTED = 32
+_LEAST_BATCH = 63
 
 
 def link_tiles(links: DataFrame, tile_size: int) -> DataFrame:
@@ -21,6 +28,16 @@ def link_tiles(links: DataFrame, tile_size: int) -> DataFrame:
     return materialize(by_tile.agg(F.sort_array(F.collect_list(F.struct(*links.columns))).alias("links")), "tiles")
 
 
+def batch_size(tiles: DataFrame, tile_size: int, sources: int, most: int) -> int:
+    """How many of ``sources`` share a batch: at ``most`` so many, and fewer the wider the widest border of a tile."""
+    ends = tiles.select("tile", F.explode("links.head").alias("head"))
+    ways = ends.withColumn("peer", F.floor(F.col("head") / tile_size)).where("peer != tile").distinct()
+    borders = ways.select(F.explode(F.array("tile", "peer")).alias("tile")).groupBy("tile").count()
+    widest = borders.agg(F.max("count")).first()[0] or 1
+    fair_share = max(_LEAST_BATCH, math.ceil(sources / _BATCHES_WANTED))
+    return max(1, min(most, fair_share, MESSAGES_PER_TASK // widest))
+
+
 def single_hops(links: DataFrame) -> DataFrame:
     """Links (tail, head) as ``link_tiles`` takes them, where no chain has been contracted."""
     return links.select("tail", "head", F.lit(1).cast("long").alias("length"), F.col("tail").alias("chain"))

@@ -4,11 +4,13 @@ Going forward, a tile *offers* the next one how far and by how many paths a sour
 *replies* to each offer with what lies beyond, per path. A tile remembers what it has received and sent. It works only
 for the sources that have mail, and sends only what is new.
 
-Within a task, cell ``i * n + v`` is vertex ``v`` as source ``i`` sees it.
+A task takes its sources a few at a time, so its memory does not grow with their number. Among those few, cell
+``i * n + v`` is vertex ``v`` as source ``i`` sees it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,10 +31,22 @@ CREDIT, REACHES, REACHED_BY, CYCLIC = range(4, 8)
 MESSAGE_FIELDS = ["kind", "source", "weight", "vertex", "peer", "depth", "amount"]
 _MESSAGE = pa.schema([(name, pa.float64() if name == "amount" else pa.int64()) for name in MESSAGE_FIELDS])
 _LINK_FIELDS = ["tail", "head", "length", "chain"]
+# One search holds this many vertices and links over all its sources, or those of a single source.
+_CELLS_PER_SEARCH = 1 << 20
+_SOURCES_PER_WORD = 63
+
+
+class _Tile(NamedTuple):
+    """A tile's own ``vertices`` and those ``abroad`` that it links to. Links name their ends by their place there."""
+
+    vertices: np.ndarray
+    abroad: np.ndarray
+    links: dict[str, np.ndarray]
+    first_links: np.ndarray
 
 
 class _Search(NamedTuple):
-    """The searches from ``sources`` over a tile's ``vertices``. Links name their ends by their place among those.
+    """The searches from ``sources`` over the ``vertices`` and ``links`` of a ``_Tile``.
 
     ``levels`` lists the links on shortest paths by rising depth, as tail cells, head cells and link numbers.
     """
@@ -54,13 +68,10 @@ def forward_step(tile_size: int, rows: pa.Table) -> pa.Table:
     """Search again for the sources whose offers have changed, and send on the offers that this changes."""
     mail = _messages(rows, MAIL)
     memory = _latest(_messages(rows, MEMORY), mail)
-    search = _search(rows, tile_size, _of_kind(memory, OFFER, mail))
-
-    leaving = np.flatnonzero(np.tile(search.abroad, len(search.sources)) & (search.depth > 0))
-    source, vertex = np.divmod(leaving, len(search.vertices))
-    vertex = search.vertices[vertex]
-    columns = search.sources[source], search.weights[source], vertex, vertex // tile_size
-    offers = _frame(_SENT_OFFER, *columns, search.depth[leaving], search.paths[leaving])
+    received = _of_kind(memory, OFFER, mail)
+    tile = _tile(rows, tile_size, received)
+    searches = _searches(tile, received) if tile.abroad.any() else ()
+    offers = pd.concat([mail[:0], *(_offers_abroad(search, tile_size) for search in searches)])
     changed = _without(offers, _of_kind(memory, _SENT_OFFER, mail), MESSAGE_FIELDS)
     return _rows(rows, changed.assign(kind=OFFER), _latest(memory, changed), offers[:0])
 
@@ -73,58 +84,136 @@ def backward_step(tile_size: int, by_position: bool, rows: pa.Table) -> pa.Table
     mail = _messages(rows, MAIL)
     memory = pd.concat([_messages(rows, MEMORY), mail])
     offers, replies = _of_kind(memory, OFFER, mail), _of_kind(memory, REPLY, mail)
-    search = _search(rows, tile_size, offers)
-    pairs = _pairs(search)
-
-    position = search.depth if by_position else search.depth > 0
-    worth = np.divide(pairs.ravel(), search.paths * position, out=np.zeros_like(search.paths), where=search.depth > 0)
-    # An exit without a reply is not a number, and neither is anything that it adds to.
-    worth[np.tile(search.abroad, len(search.sources)) & (search.depth > 0)] = np.nan
-    worth[search.cells(replies)] = replies["amount"]
-    finished = ~np.isnan(worth.reshape(pairs.shape)).any(axis=1)
-
-    beyond, flow = np.zeros_like(worth), np.zeros(len(search.links["tail"]))
-    for tail, head, link in reversed(search.levels):
-        share = worth[head] + beyond[head]
-        np.add.at(beyond, tail, share)
-        np.add.at(flow, link, np.where(finished[tail // pairs.shape[1]], search.paths[tail] * share, 0))
-
     waiting = _without(offers[offers["depth"] > 0], _of_kind(memory, _SENT_REPLY, mail), ["source", "vertex", "peer"])
-    cells = search.cells(waiting)
-    on_time = waiting["depth"] == search.depth[cells]
-    answers = waiting.assign(amount=np.where(on_time, worth[cells] + beyond[cells], 0.0)).dropna()
+    tile = _tile(rows, tile_size, offers)
+
+    answers, done, by_source, by_vertex, by_link = [], [], [], 0, 0
+    for search in _searches(tile, offers):
+        pairs, asked = _pairs(search), waiting[waiting["source"].isin(search.sources)]
+        position = search.depth if by_position else search.depth > 0
+        worth, beyond, flow, finished = _go_back(search, pairs, position, replies)
+        cells = search.cells(asked)
+        on_time = asked["depth"] == search.depth[cells]
+        answers.append(asked.assign(amount=np.where(on_time, worth[cells] + beyond[cells], 0.0)).dropna())
+        passing = (position * search.paths * beyond).reshape(pairs.shape)
+        of_sources, of_vertices, of_links = _credits(search, pairs, finished, passing, flow)
+        by_vertex, by_link = by_vertex + of_vertices, by_link + of_links
+        by_source.append(of_sources[:, finished])
+        done.append(search.sources[finished])
+
+    answers, done = pd.concat(answers), np.concatenate(done)
     memory = pd.concat([memory, answers.assign(kind=_SENT_REPLY)])
-    passing = (position * search.paths * beyond).reshape(pairs.shape)
-    results = _results(search, pairs, finished, passing, flow)
-    return _rows(rows, answers.assign(kind=REPLY), memory[~memory["source"].isin(search.sources[finished])], results)
+    results = _results(tile, done, np.hstack(by_source), by_vertex, by_link)
+    return _rows(rows, answers.assign(kind=REPLY), memory[~memory["source"].isin(done)], results)
 
 
-def settled_depths(tile_size: int, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """After the last forward step: the sources, their weights, the tile's own vertices, and the depths or -1."""
+def settled_hops(tile_size: int, rows: pa.Table) -> tuple[np.ndarray, Iterator[tuple[int, int, np.ndarray]]]:
+    """After the last forward step over links of length 1: the tile's own vertices, and how each source sees them.
+
+    A source comes with its weight and its hops to those vertices, which are -1 where it does not get there.
+    """
     memory = _messages(rows, MEMORY)
-    search = _search(rows, tile_size, memory[memory["kind"] == OFFER])
-    depth = search.depth.reshape(len(search.sources), -1)
-    return search.sources, search.weights, search.vertices[~search.abroad], depth[:, ~search.abroad]
+    offers = memory[memory["kind"] == OFFER]
+    tile = _tile(rows, tile_size, offers)
+
+    def each_source() -> Iterator[tuple[int, int, np.ndarray]]:
+        for sources, weights, own in _few_sources(offers, _SOURCES_PER_WORD):
+            digits = [digit[~tile.abroad] for digit in _hop_digits(tile, sources, own)]
+            for bit, (source, weight) in enumerate(zip(sources, weights, strict=True)):
+                yield source, weight, sum((digit >> bit & 1) << place for place, digit in enumerate(digits)) - 1
+
+    return tile.vertices[~tile.abroad], each_source()
 
 
-def _search(rows: pa.Table, tile_size: int, offers: pd.DataFrame) -> _Search:
+def _tile(rows: pa.Table, tile_size: int, offers: pd.DataFrame) -> _Tile:
     stored = rows.filter(rows["role"].to_numpy() == FIXED)["links"].combine_chunks().flatten()
     links = {name: stored.field(name).to_numpy() for name in _LINK_FIELDS}
     vertices = np.unique(np.concatenate([links["tail"], links["head"], offers["vertex"]]))
     links |= {end: np.searchsorted(vertices, links[end]) for end in ("tail", "head")}
-    offers = offers.sort_values(["depth", "source", "vertex", "peer"])
-    sources, firsts = np.unique(offers["source"], return_index=True)
-    counted = _count_paths(offers, _cells(sources, vertices, offers), links, len(sources), len(vertices))
     abroad = vertices // tile_size != rows["tile"][0].as_py()
-    return _Search(sources, offers["weight"].to_numpy()[firsts], vertices, abroad, links, *counted)
+    return _Tile(vertices, abroad, links, np.searchsorted(links["tail"], np.arange(len(vertices) + 1)))
+
+
+def _few_sources(offers: pd.DataFrame, most: int) -> Iterator[tuple[np.ndarray, np.ndarray, pd.DataFrame]]:
+    """At ``most`` so many sources at a time, their weights, and their offers by rising depth."""
+    offers = offers.sort_values(["depth", "source", "vertex", "peer"])
+    for _, own in offers.groupby(np.unique(offers["source"], return_inverse=True)[1] // most):
+        sources, firsts = np.unique(own["source"], return_index=True)
+        yield sources, own["weight"].to_numpy()[firsts], own
+
+
+def _searches(tile: _Tile, offers: pd.DataFrame) -> Iterator[_Search]:
+    most = max(1, _CELLS_PER_SEARCH // (len(tile.vertices) + len(tile.links["tail"])))
+    for sources, weights, own in _few_sources(offers, most):
+        counted = _count_paths(own, _cells(sources, tile.vertices, own), tile, len(sources))
+        yield _Search(sources, weights, tile.vertices, tile.abroad, tile.links, *counted)
+
+
+def _offers_abroad(search: _Search, tile_size: int) -> pd.DataFrame:
+    leaving = np.flatnonzero(np.tile(search.abroad, len(search.sources)) & (search.depth > 0))
+    source, vertex = np.divmod(leaving, len(search.vertices))
+    vertex = search.vertices[vertex]
+    columns = search.sources[source], search.weights[source], vertex, vertex // tile_size
+    return _frame(_SENT_OFFER, *columns, search.depth[leaving], search.paths[leaving])
+
+
+def _go_back(
+    search: _Search, pairs: np.ndarray, position: np.ndarray, replies: pd.DataFrame
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per path, the worth of each cell and of all beyond it; the flow over each link; and the finished sources."""
+    replies = replies[replies["source"].isin(search.sources)]
+    worth = np.divide(pairs.ravel(), search.paths * position, out=np.zeros_like(search.paths), where=search.depth > 0)
+    # An exit without a reply is not a number, and neither is anything that it adds to.
+    worth[np.tile(search.abroad, len(search.sources)) & (search.depth > 0)] = np.nan
+    worth[search.cells(replies)] = replies["amount"]
+    finished = ~np.isnan(worth.reshape(pairs.shape)).any(axis=1)
+
+    beyond, flow = np.zeros_like(worth), np.zeros(len(search.links["tail"]))
+    for tail, head, link in reversed(search.levels):
+        share = worth[head] + beyond[head]
+        np.add.at(beyond, tail, share)
+        np.add.at(flow, link, np.where(finished[tail // pairs.shape[1]], search.paths[tail] * share, 0))
+    return worth, beyond, flow, finished
+
+
+def _leaving(tile: _Tile, vertex: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many links leave each ``vertex``, and the numbers of all those links."""
+    ends = tile.first_links[vertex + 1]
+    fan_out = ends - tile.first_links[vertex]
+    return fan_out, np.arange(fan_out.sum()) + np.repeat(ends - fan_out.cumsum(), fan_out)
+
+
+def _hop_digits(tile: _Tile, sources: np.ndarray, offers: pd.DataFrame) -> list[np.ndarray]:
+    """The binary digits of one more than each vertex's hops, in words with a bit per source (Then et al., 2014)."""
+    offered, offered_depth = np.searchsorted(tile.vertices, offers["vertex"]), offers["depth"].to_numpy()
+    offered_bits = 1 << np.searchsorted(sources, offers["source"])
+    seen, arriving = np.zeros((2, len(tile.vertices)), np.int64)
+    digits, level, used = [], 0, 0
+    while (under_way := arriving.any()) or used < len(offers):
+        level = level + 1 if under_way else int(offered_depth[used])
+        taken = slice(used, used := np.searchsorted(offered_depth, level, "right"))
+        np.bitwise_or.at(arriving, offered[taken], offered_bits[taken])
+        arriving &= ~seen
+        seen |= arriving
+        frontier = np.flatnonzero(arriving)
+        bits = arriving[frontier]
+        digits += [np.zeros_like(seen) for _ in range(len(digits), (level + 1).bit_length())]
+        for place, digit in enumerate(digits):
+            if (level + 1) >> place & 1:
+                digit[frontier] |= bits
+
+        fan_out, link = _leaving(tile, frontier)
+        arriving[frontier] = 0
+        np.bitwise_or.at(arriving, tile.links["head"][link], np.repeat(bits, fan_out))
+    return digits
 
 
 def _count_paths(
-    offers: pd.DataFrame, offered: np.ndarray, links: dict[str, np.ndarray], sources: int, n: int
+    offers: pd.DataFrame, offered: np.ndarray, tile: _Tile, sources: int
 ) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Each cell's depth and number of shortest paths, and the levels. All sources advance in step (Dial, 1969)."""
+    links, n = tile.links, len(tile.vertices)
     depth, paths, levels = np.full(sources * n, -1), np.zeros(sources * n), []
-    first_links = np.searchsorted(links["tail"], np.arange(n + 1))
     offered_depth, offered_paths = offers["depth"].to_numpy(), offers["amount"].to_numpy()
     # The tail cell, head cell, number and due depth of each link that has been entered but not left.
     under_way, used = np.zeros((4, 0), np.int64), 0
@@ -142,8 +231,7 @@ def _count_paths(
         depth[frontier] = level
 
         vertex = frontier % n
-        fan_out = first_links[vertex + 1] - first_links[vertex]
-        link = np.arange(fan_out.sum()) + np.repeat(first_links[vertex + 1] - fan_out.cumsum(), fan_out)
+        fan_out, link = _leaving(tile, vertex)
         head = np.repeat(frontier - vertex, fan_out) + links["head"][link]
         entered = np.array([np.repeat(frontier, fan_out), head, link, level + links["length"][link]])
         under_way = np.hstack([under_way[:, ~due], entered[:, depth[head] < 0]])
@@ -173,24 +261,36 @@ def _returning(search: _Search) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero(search.sources[:, None] == search.vertices[search.links["head"]])
 
 
-def _results(
+def _credits(
     search: _Search, pairs: np.ndarray, finished: np.ndarray, passing: np.ndarray, flow: np.ndarray
-) -> pd.DataFrame:
-    """What the ``finished`` sources add. A junction is also passed by the pairs that only its chains begin or end."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the ``finished`` sources add to the ``_results`` by source, by vertex and by link.
+
+    A junction is also passed by the pairs that only its chains begin or end.
+    """
     depth, weights, targets = search.depth.reshape(pairs.shape), search.weights[:, None], _targets(search)
     reached = (depth >= 0) & finished[:, None] & ~search.abroad
     source, link = _returning(search)
     cyclic = np.bincount(link, reached[source, search.links["tail"][link]], len(flow))
     as_target = np.where(reached, passing + pairs - weights - (depth == 0) * (targets - 1), 0)
     as_source = np.where(reached & (depth > 0), pairs - targets, 0)
-    chains, is_chain = search.links["chain"], search.links["length"] > 1
+    reached_by = (reached * weights).sum(axis=0)[search.links["tail"]]
+    by_source = np.array([as_source.sum(axis=1), (reached * targets).sum(axis=1)])
+    return by_source, as_target.sum(axis=0), np.array([flow, reached_by, cyclic])
+
+
+def _results(
+    tile: _Tile, sources: np.ndarray, by_source: np.ndarray, by_vertex: np.ndarray, by_link: np.ndarray
+) -> pd.DataFrame:
+    is_chain = tile.links["length"] > 1
+    chains, by_chain = tile.links["chain"][is_chain], by_link[:, is_chain]
     totals = [
-        (CREDIT, search.vertices, as_target.sum(axis=0)),
-        (CREDIT, search.sources, as_source.sum(axis=1)),
-        (REACHES, search.sources, (reached * targets).sum(axis=1)),
-        (CREDIT, chains, flow * is_chain),
-        (REACHED_BY, chains, (reached * weights).sum(axis=0)[search.links["tail"]] * is_chain),
-        (CYCLIC, chains, cyclic * is_chain),
+        (CREDIT, tile.vertices, by_vertex),
+        (CREDIT, sources, by_source[0]),
+        (REACHES, sources, by_source[1]),
+        (CREDIT, chains, by_chain[0]),
+        (REACHED_BY, chains, by_chain[1]),
+        (CYCLIC, chains, by_chain[2]),
     ]
     results = pd.concat([_frame(kind, 0, 0, items, 0, 0, amounts.astype(float)) for kind, items, amounts in totals])
     return results[results["amount"] != 0]
