@@ -35,6 +35,7 @@ DEFAULT_ERROR = 0.12
 FAILURE_CHANCE = 0.1
 
 _TILES_PER_REGION = 16
+_LARGEST_REGION = 65_536
 # Only the messages of one wave of batches exist at a time.
 _BATCHES_PER_WAVE = 64
 _TOTALS = {
@@ -53,7 +54,8 @@ def betweenness(
     Tiles are runs in the order of ``locality``, which should put likely neighbours together, like ``z_order``.
     """
     numbers = numbered(vertices, locality)
-    members, links = contract_chains(numbers, _numbered_links(edges, numbers), _TILES_PER_REGION * tile_size)
+    region_size = min(_TILES_PER_REGION * tile_size, _LARGEST_REGION)
+    members, links = contract_chains(numbers, _numbered_links(edges, numbers), region_size)
     totals = _search(links, members.select("vertex", "weight").dropna(), tile_size, by_position=False)
     onward = totals.select("vertex", "reaches").toDF("head", "onward")
     placed = members.withColumn("head", F.coalesce("head", "vertex")).join(numbers.toDF("id", "number"), "number")

@@ -61,3 +61,11 @@ def test_a_wide_border_makes_the_batches_of_sampled_sources_smaller(two_tiles):
     found, messages = two_tiles(betweenness, betweenness.approx_betweenness)
     assert dict(found) == pytest.approx(brute_force.betweenness(list(range(62)), far_links(62)))
     assert messages <= 1_100
+
+
+def test_crediting_many_sources_takes_the_memory_of_a_few():
+    rows = one_task(4_000, 500, MAIL)
+    found, peak = with_peak(lambda: tile_search.backward_step(4_096, False, rows))
+    (results,) = [row["messages"] for row in found.to_pylist() if row["role"] == RESULT]
+    assert [each["amount"] for each in results if each["kind"] == tile_search.REACHES] == [4_000] * 500
+    assert peak < 64 * MEGABYTE
