@@ -29,6 +29,8 @@ from stopwise.workspace import LoopState, materialize
 
 ship_with_tasks(__name__)
 
+# Adjacent small blocks are searched together up to this many links.
+_LINKS_PER_PART = 4096
 _FOUND = "number long, vertex long, hops long, reached long, total_hops long, nearness decimal(38, 18), farthest long"
 
 
@@ -38,14 +40,15 @@ def hop_totals(links: DataFrame, tile_size: int, members_per_wave: int) -> DataF
     They are the others ``reached``, their ``total_hops``, their ``nearness`` as the sum of one over the hops, and the
     hops to the ``farthest``. Each part is searched from about ``members_per_wave`` of its vertices at a time.
     """
-    parts = split_at_cut_vertices(links, tile_size, LINKS_PER_REGION)
+    parts = split_at_cut_vertices(links, min(tile_size, _LINKS_PER_PART), LINKS_PER_REGION)
     copies = _copies(parts)
     tiles = link_tiles(_links_between(copies, parts), tile_size)
+    per_batch = batch_size(tiles, tile_size, min(copies.count(), members_per_wave), SOURCES_PER_BATCH)
     found = [links.sparkSession.range(0).select(F.inline(F.array().cast(f"array<struct<{_FOUND}>>")))]
 
     def search(members: DataFrame, sources: DataFrame, waves: int) -> None:
         fixed = tiles.join(_behind_joints(members, union_all(found), tile_size), "tile", "left")
-        found.extend(_search_in_waves(sources, tiles, fixed, tile_size, waves))
+        found.extend(_search_in_waves(sources, tiles, fixed, tile_size, per_batch, waves))
 
     layers = []
     for leaves, stems, largest in _layers_of_leaves(copies):
@@ -110,7 +113,7 @@ def _behind_joints(members: DataFrame, found: DataFrame, tile_size: int) -> Data
 
 
 def _search_in_waves(
-    sources: DataFrame, tiles: DataFrame, fixed: DataFrame, tile_size: int, waves: int
+    sources: DataFrame, tiles: DataFrame, fixed: DataFrame, tile_size: int, per_batch: int, waves: int
 ) -> list[DataFrame]:
     """Written tables of what each source reaches through its own part: a row per ``hops`` for a joint, else one."""
 
@@ -125,7 +128,7 @@ def _search_in_waves(
         F.sum(reached.cast("decimal(12, 0)") * (1 / hops).cast("decimal(19, 18)")).alias("nearness"),
         F.max(hops).alias("farthest"),
     )
-    batched = sources.withColumns({"batch": F.floor(F.col("vertex") / SOURCES_PER_BATCH), "weight": F.col("copies")})
+    batched = sources.withColumns({"batch": F.floor(F.col("vertex") / per_batch), "weight": F.col("copies")})
     state, found = LoopState("searches"), []
     for wave in range(waves):
         settled = search_from(batched.where(F.col("batch") % waves == wave), tiles, tile_size, state)

@@ -69,3 +69,10 @@ def test_crediting_many_sources_takes_the_memory_of_a_few():
     (results,) = [row["messages"] for row in found.to_pylist() if row["role"] == RESULT]
     assert [each["amount"] for each in results if each["kind"] == tile_search.REACHES] == [4_000] * 500
     assert peak < 64 * MEGABYTE
+
+
+def test_counting_hops_from_many_sources_takes_the_memory_of_a_few():
+    rows = one_task(4_000, 500, MEMORY)
+    found, peak = with_peak(lambda: hop_counts._profiles(4_096, rows))
+    assert np.bincount(found["vertex"], found["reached"]).tolist() == [3_999] * 500
+    assert peak < 32 * MEGABYTE
