@@ -76,3 +76,10 @@ def test_counting_hops_from_many_sources_takes_the_memory_of_a_few():
     found, peak = with_peak(lambda: hop_counts._profiles(4_096, rows))
     assert np.bincount(found["vertex"], found["reached"]).tolist() == [3_999] * 500
     assert peak < 32 * MEGABYTE
+
+
+def test_a_wide_border_makes_the_batches_of_eccentricity_smaller(two_tiles):
+    found, messages = two_tiles(hop_counts, closeness.eccentricity)
+    farthest = max(brute_force.cheapest(0, [(*link, 1) for link in far_links(62)]).values())
+    assert found == [(stop, 61, farthest) for stop in range(62)]
+    assert messages <= 1_100
