@@ -71,3 +71,11 @@ def test_positions_and_their_chain_shuffle_only_the_plain_pings(spark, folder, s
     assert shuffled_per_ping(stages_of(lambda: position_chain(spark, folder, str(tmp_path)))) < 60
     sizes = tuples(GraphStore(spark, str(tmp_path)).sizes(), "dataset", "row_count")
     assert sizes == [("MOVES_TO", PINGS - VEHICLES), ("Position", PINGS)]
+
+
+def test_daily_tables_are_exported_as_compressed_parts_with_headers(graph, stages_of, tmp_path):
+    stages = stages_of(lambda: graph_store.export_graph(graph, str(tmp_path)))
+    assert full_shuffles(stages) == 0 and written_per_ping(stages) < 40
+    parts = [gzip.decompress(part.read_bytes()).splitlines() for part in tmp_path.glob("edge_csv/*/*/*.csv.gz")]
+    assert {lines[0].decode() for lines in parts} == {",".join(model.EDGE_COLUMNS)}
+    assert sum(len(lines) - 1 for lines in parts) == PINGS
