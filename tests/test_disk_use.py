@@ -79,3 +79,9 @@ def test_daily_tables_are_exported_as_compressed_parts_with_headers(graph, stage
     parts = [gzip.decompress(part.read_bytes()).splitlines() for part in tmp_path.glob("edge_csv/*/*/*.csv.gz")]
     assert {lines[0].decode() for lines in parts} == {",".join(model.EDGE_COLUMNS)}
     assert sum(len(lines) - 1 for lines in parts) == PINGS
+
+
+def test_what_a_deletion_leaves_is_stored_without_a_shuffle(spark, graph, stages_of, tmp_path):
+    store = GraphStore(spark, str(tmp_path))
+    assert full_shuffles(stages_of(lambda: store.replace(model.detach_delete(graph, "Vehicle")))) == 0
+    assert tuples(store.sizes(), "dataset", "row_count") == [("StopEvent", PINGS)]
