@@ -85,3 +85,9 @@ def test_what_a_deletion_leaves_is_stored_without_a_shuffle(spark, graph, stages
     store = GraphStore(spark, str(tmp_path))
     assert full_shuffles(stages_of(lambda: store.replace(model.detach_delete(graph, "Vehicle")))) == 0
     assert tuples(store.sizes(), "dataset", "row_count") == [("StopEvent", PINGS)]
+
+
+def test_edges_of_events_stay_small_however_many_tasks_there_are(events, configure, stages_of):
+    configure({"spark.sql.shuffle.partitions": "1000"})
+    edges = build.edge_table(events, build.vertex("Vehicle"), build.vertex("StopEvent"))
+    assert shuffled_per_ping(stages_of(edges.toArrow)) < 12
