@@ -91,3 +91,8 @@ def test_edges_of_events_stay_small_however_many_tasks_there_are(events, configu
     configure({"spark.sql.shuffle.partitions": "1000"})
     edges = build.edge_table(events, build.vertex("Vehicle"), build.vertex("StopEvent"))
     assert shuffled_per_ping(stages_of(edges.toArrow)) < 12
+
+
+def test_compacting_into_a_number_of_files_shuffles_nothing(spark, events, stages_of, tmp_path):
+    assert full_shuffles(stages_of(lambda: write_compacted(events, str(tmp_path), files=1))) == 0
+    assert len(list(tmp_path.glob("*.parquet"))) == 1 and spark.read.parquet(str(tmp_path)).count() == PINGS
