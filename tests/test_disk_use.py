@@ -87,6 +87,15 @@ def test_what_a_deletion_leaves_is_stored_without_a_shuffle(spark, graph, stages
     assert tuples(store.sizes(), "dataset", "row_count") == [("StopEvent", PINGS)]
 
 
+def test_an_edge_is_shuffled_only_to_number_its_daily_end(spark, graph, configure, stages_of, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    store = GraphStore(spark, str(tmp_path))
+    store.replace(graph)
+    listed = vertex_numbers.edge_list(store)
+    assert full_shuffles(stages_of(listed.toArrow)) == 2
+    assert tuples(listed.agg(F.count("*"), *map(F.count_distinct, ("src", "dst")))) == [(PINGS, VEHICLES, PINGS)]
+
+
 def test_edges_of_events_stay_small_however_many_tasks_there_are(events, configure, stages_of):
     configure({"spark.sql.shuffle.partitions": "1000"})
     edges = build.edge_table(events, build.vertex("Vehicle"), build.vertex("StopEvent"))
