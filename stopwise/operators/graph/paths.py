@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,15 +71,26 @@ def earliest_arrivals(visits: DataFrame, departures: DataFrame) -> DataFrame:
     ``departures`` holds ``service_date``, ``stop_id`` and the ``arrival_ts`` from which the rider
     waits there. A rider boards at any visit from then on and leaves at any strictly later visit of
     that track. Each pass adds one ride, starting only from the stops that the last pass improved.
+
+    Visits are packed into one row per track and stop. Those after a boarding have been ridden to once and for all,
+    so they are dropped, and later passes have ever fewer to join.
     """
     stop_day = ["service_date", "stop_id"]
-    calls = visits.select(*TRACK, "stop_id", "ts")
-    state = LoopState("arrivals")
+
+    def first(wanted: Callable[[Column], Column]) -> Column:
+        return F.array_min(F.filter("times", wanted))
+
+    state, unridden = LoopState("arrivals"), LoopState("calls", compact=True)
+    # A day has 86,400 seconds, which bounds each set.
+    calls = unridden.save(visits.groupBy(*TRACK, "stop_id").agg(F.sort_array(F.collect_set("ts")).alias("times")))
     reached = state.save(departures.select(*stop_day, "arrival_ts", F.lit(True).alias("improved")))
     while not (waiting := reached.where("improved")).isEmpty():
-        boardings = calls.join(waiting, stop_day).where(F.col("ts") >= F.col("arrival_ts"))
-        boarded = boardings.groupBy(*TRACK).agg(F.min("ts").alias("boarded_ts"))
-        rides = calls.join(boarded, TRACK).where(F.col("ts") > F.col("boarded_ts")).select(*stop_day, "ts")
+        boarding = F.min(first(lambda ts: ts >= F.col("arrival_ts"))).alias("boarded_ts")
+        boarded = calls.join(waiting, stop_day).groupBy(*TRACK).agg(boarding).dropna(subset=["boarded_ts"])
+        alighting = first(lambda ts: ts > F.col("boarded_ts")).alias("ts")
+        earlier = F.filter("times", lambda ts: F.isnull("boarded_ts") | (ts <= F.col("boarded_ts"))).alias("times")
+        ridden = unridden.save(calls.join(boarded, TRACK, "left").select(*TRACK, "stop_id", alighting, earlier))
+        rides, calls = ridden.dropna(subset=["ts"]).select(*stop_day, "ts"), ridden.where(F.size("times") > 0)
         known = reached.select(*stop_day, F.col("arrival_ts").alias("ts"), F.col("arrival_ts").alias("known_ts"))
         compared = rides.unionByName(known, allowMissingColumns=True).groupBy(*stop_day)
         improved = ~F.min("ts").eqNullSafe(F.min("known_ts"))

@@ -105,3 +105,16 @@ def test_edges_of_events_stay_small_however_many_tasks_there_are(events, configu
 def test_compacting_into_a_number_of_files_shuffles_nothing(spark, events, stages_of, tmp_path):
     assert full_shuffles(stages_of(lambda: write_compacted(events, str(tmp_path), files=1))) == 0
     assert len(list(tmp_path.glob("*.parquet"))) == 1 and spark.read.parquet(str(tmp_path)).count() == PINGS
+
+
+def test_later_rides_do_not_shuffle_all_visits_again(table, configure, stages_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    day, stay = date(2019, 5, 1), PINGS // (2 * VEHICLES)
+    times = [datetime(2019, 5, 1, 7) + timedelta(seconds=second) for second in range(PINGS)]
+    # Each vehicle stands at one stop and then at the next, where the following vehicle takes over.
+    calls = [(str(n // (2 * stay)), "A", day, (n // stay + 1) // 2, ts) for n, ts in enumerate(times)]
+    visits = table("vehicle string, line_code string, service_date date, stop_id long, ts timestamp_ntz", calls)
+    start, found = table("service_date date, stop_id long, arrival_ts timestamp_ntz", [(day, 0, times[0])]), []
+    stages = stages_of(lambda: found.extend(tuples(paths.earliest_arrivals(visits, start), "stop_id", "arrival_ts")))
+    assert found == [(stop, times[max(0, 2 * stop - 1) * stay]) for stop in range(VEHICLES + 1)]
+    assert full_shuffles(stages) == 0
