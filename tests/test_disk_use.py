@@ -118,3 +118,8 @@ def test_later_rides_do_not_shuffle_all_visits_again(table, configure, stages_of
     stages = stages_of(lambda: found.extend(tuples(paths.earliest_arrivals(visits, start), "stop_id", "arrival_ts")))
     assert found == [(stop, times[max(0, 2 * stop - 1) * stay]) for stop in range(VEHICLES + 1)]
     assert full_shuffles(stages) == 0
+
+
+def test_looking_for_dangling_edges_sends_no_ids_to_the_driver(graph, stages_of):
+    stages = stages_of(lambda: model.require_no_dangling_edges(graph))
+    assert sum(stage.resultSize() for stage in stages) < 3 * PINGS
