@@ -123,3 +123,10 @@ def test_later_rides_do_not_shuffle_all_visits_again(table, configure, stages_of
 def test_looking_for_dangling_edges_sends_no_ids_to_the_driver(graph, stages_of):
     stages = stages_of(lambda: model.require_no_dangling_edges(graph))
     assert sum(stage.resultSize() for stage in stages) < 3 * PINGS
+
+
+def test_streamed_pings_are_stored_compactly(spark, events, tmp_path):
+    store = PingStore(spark, str(tmp_path))
+    store.add(events)
+    codecs = {pq.read_metadata(part).row_group(0).column(0).compression for part in tmp_path.rglob("*.parquet")}
+    assert codecs == {"ZSTD"} and store.read().count() == PINGS
