@@ -30,8 +30,9 @@ DAILY_STAGES = (
 # These are small beside the pings that they take to compute, and most of their users read them more than once.
 ALWAYS_KEPT = ("daily_lines", "scheduled_trips", "stop_registry", "next_stop_edges", "parsed_zones")
 
-# What is worth keeping when trips are rebuilt, which takes both the visits and the moves.
-FOR_TRIPS = ("processed_pings", "route_endpoints")
+# What is worth keeping when trips are rebuilt, which takes both the visits and the moves. The moves take their
+# pings from the input again: a written copy with speeds is far larger, and would have to be shuffled anew.
+FOR_TRIPS = ("stop_events", "route_endpoints")
 
 # What is worth keeping when visits meet the network, since both follow from the pings.
 FOR_VISITS_ON_NETWORK = ("stop_events",)

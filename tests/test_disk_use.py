@@ -130,3 +130,8 @@ def test_streamed_pings_are_stored_compactly(spark, events, tmp_path):
     store.add(events)
     codecs = {pq.read_metadata(part).row_group(0).column(0).compression for part in tmp_path.rglob("*.parquet")}
     assert codecs == {"ZSTD"} and store.read().count() == PINGS
+
+
+def test_rebuilding_trips_writes_no_copy_of_all_pings(spark, folder, stages_of):
+    data = Datasets.in_folder(spark, folder, keep=FOR_TRIPS)
+    assert written_per_ping(stages_of(lambda: data.moved_to_edges.count())) == 0
