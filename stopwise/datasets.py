@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -79,6 +80,7 @@ class Datasets:
     ``table`` returns an input table by name. ``start`` and ``end`` limit the daily feeds to a date
     range; a ping counts under its own date, whichever file brought it. The datasets named in ``keep``
     are written to the shared folder when first used, which pays off if they are read several times.
+    If the tables are ``written`` ones, which are cheap to count, the number of pings decides how many tasks sort them.
     """
 
     def __init__(
@@ -87,8 +89,10 @@ class Datasets:
         start: Day | None = None,
         end: Day | None = None,
         keep: Iterable[str] = (),
+        written: bool = False,
     ) -> None:
         self.table = table
+        self._written = written
         self.kept = {*ALWAYS_KEPT, *keep}
         self.start, self.end = start, end
         self.in_range = in_date_range("service_date", start, end)
@@ -106,7 +110,7 @@ class Datasets:
     ) -> Datasets:
         """The datasets of the Parquet tables in ``data_dir``. Stored ones are used only if it is ``Backfilled``."""
         if not isinstance(data_dir, Backfilled):
-            return cls(lambda name: read_table(spark, data_dir, name), start, end, keep)
+            return cls(lambda name: read_table(spark, data_dir, name), start, end, keep, written=True)
         wanted = Backfilled(data_dir.folder, start or data_dir.start, end or data_dir.end)
         wanted.require_complete(spark)
         data = cls.in_folder(spark, wanted.folder, wanted.start, wanted.end, keep)
@@ -170,7 +174,10 @@ class Datasets:
     @_dataset
     def processed_pings(self) -> DataFrame:
         """Distinct pings with their speed and status."""
-        return pings.process_pings(self.valid_pings)
+        cores = self.valid_pings.sparkSession.sparkContext.defaultParallelism
+        count = self.table("gps_pings").where(self._ping_in_range).count() if self._written else 0
+        tasks = math.ceil(count / pings.PINGS_PER_TASK)
+        return pings.process_pings(self.valid_pings, tasks=tasks if tasks > cores else None)
 
     @_dataset
     def stop_events(self) -> DataFrame:

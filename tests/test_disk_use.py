@@ -135,3 +135,10 @@ def test_streamed_pings_are_stored_compactly(spark, events, tmp_path):
 def test_rebuilding_trips_writes_no_copy_of_all_pings(spark, folder, stages_of):
     data = Datasets.in_folder(spark, folder, keep=FOR_TRIPS)
     assert written_per_ping(stages_of(lambda: data.moved_to_edges.count())) == 0
+
+
+def test_more_pings_are_sorted_by_more_tasks(spark, folder, events, monkeypatch):
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(pings, "PINGS_PER_TASK", PINGS / (tasks - 0.5))
+    processed = Datasets.in_folder(spark, folder).processed_pings
+    assert processed.rdd.getNumPartitions() == ping_tables.buckets_for(events) == tasks
