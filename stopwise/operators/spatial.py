@@ -53,7 +53,7 @@ def distance_join(
 
     Space is cut into cubes a few radii wide. A point lies in one cube and a centre is copied to the
     at most eight that its circle can touch, so pass the smaller table as ``centres``. Only pairs that
-    are within reach in a straight line have their distance over the surface computed.
+    are within reach by their latitudes have their distance over the surface computed.
 
     With ``split_crowded``, the points are written and counted first, and a cube that holds many of them, such as
     a terminal's, is split over tasks. Turn it off where ``on`` parts them well enough.
@@ -64,14 +64,14 @@ def distance_join(
     around = computed_once(
         centres, **{f"_centre_{axis}": metres for axis, metres in cartesian_m("centre_lon", "centre_lat").items()}
     )
-    gaps = []
     for axis, cell in zip(_AXES, _CELL):
         point, centre = F.col(f"_{axis}"), F.col(f"_centre_{axis}")
         touched = F.sequence(F.floor((centre - reach) / width), F.floor((centre + reach) / width))
         located, around = located.withColumn(cell, F.floor(point / width)), around.withColumn(cell, F.explode(touched))
-        gaps.append(point - centre)
     join = join_crowded if split_crowded else DataFrame.join
-    pairs = join(located, around, [*on, *_CELL]).where(_length(gaps) <= reach)
+    # Coordinates in metres hardly compress, so only the cubes go into the shuffle.
+    pairs = join(located.select(*points.columns, *_CELL), around.select(*centres.columns, *_CELL), [*on, *_CELL])
+    pairs = pairs.where(F.abs(F.col("lat") - F.col("centre_lat")) <= math.degrees(reach / EARTH_RADIUS_M))
     measured = computed_once(pairs.select(*dict.fromkeys(points.columns + centres.columns)), metres=metres_to_centre())
     return measured.where(F.col("metres") <= radius_m if inclusive else F.col("metres") < radius_m)
 

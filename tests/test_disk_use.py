@@ -142,3 +142,10 @@ def test_more_pings_are_sorted_by_more_tasks(spark, folder, events, monkeypatch)
     monkeypatch.setattr(pings, "PINGS_PER_TASK", PINGS / (tasks - 0.5))
     processed = Datasets.in_folder(spark, folder).processed_pings
     assert processed.rdd.getNumPartitions() == ping_tables.buckets_for(events) == tasks
+
+
+def test_a_distance_join_shuffles_no_coordinates_in_metres(events, table, configure, stages_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    centres = table("centre_lon double, centre_lat double", [(2.0, 1.0)])
+    near = spatial.distance_join(events.select("lon", "lat"), centres, 5_000.0, split_crowded=False)
+    assert shuffled_per_ping(stages_of(near.toArrow)) < 25 and near.count() == PINGS
