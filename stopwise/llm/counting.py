@@ -65,6 +65,8 @@ def count_keys(documents: DataFrame, keys: Keys) -> DataFrame:
                         yield pending.pop()
         if pending:
             yield _merged(pending)
+        # The worker outlives the task, and would keep all that Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
     marked = documents.select("text", "learn")
     partial = over_batches(marked, count_partition, f"key {keys.type}, uses long, count long")
@@ -88,6 +90,7 @@ def sum_weights(documents: DataFrame, keys: Keys, table: DataFrame, hot_keys: in
         for batch in batches:
             for rows, texts in chunks(batch["text"], _CHUNK_BYTES):
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], **_hot_sums(keys.of(texts), hot)})
+        pa.default_memory_pool().release_unused()
 
     columns = ["doc_id long", "n_keys long", f"cold array<{keys.type}>", *(f"{name} double" for name in weights)]
     partial = materialize(over_batches(documents.select("doc_id", "text"), sum_partition, ", ".join(columns)), "sums")
@@ -131,6 +134,13 @@ def _counts(uses: _Uses, learned_texts: np.ndarray) -> pa.RecordBatch:
 def _merged(counts: list[pa.RecordBatch]) -> pa.RecordBatch:
     """One row per key, with the totals of several batches of counts."""
     together = pa.concat_batches(counts)
+    if pa.types.is_int64(together["key"].type):
+        # Numbers mostly come as sorted runs. Merging those needs a fraction of the memory of a hash table.
+        order = np.argsort(together["key"].to_numpy(), kind="stable")
+        keys = together["key"].to_numpy()[order]
+        firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        totals = {name: np.add.reduceat(together[name].to_numpy()[order], firsts) for name in ("uses", "count")}
+        return pa.record_batch({"key": keys[firsts], **totals})
     coded = together["key"].dictionary_encode()
     codes = coded.indices.to_numpy()
     totals = {name: np.bincount(codes, together[name].to_numpy()).astype(np.int64) for name in ("uses", "count")}

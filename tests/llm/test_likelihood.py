@@ -118,3 +118,17 @@ def test_the_query_learns_only_outside_the_held_out_seventh(spark, small_dir):
     assert [row[2:6] for row in found] == list(plain_baseline(texts.values(), taught))
     model = PlainModel(taught, 5)
     assert all(row.score == pytest.approx(model.score(texts[row.doc_id])) for row in found if row.held_out)
+
+
+def test_merging_counts_of_numbers_builds_no_hash_table():
+    def batch(keys):
+        return pa.record_batch({"key": keys, "uses": np.full(len(keys), 2), "count": keys % 2})
+
+    batches = [batch(np.arange(0, 200_000)), batch(np.arange(100_000, 300_000)[::-1])]
+    usual = pa.default_memory_pool()
+    before = usual.total_bytes_allocated()
+    merged = counting._merged(batches)
+    assert usual.total_bytes_allocated() - before < 1.5 * sum(each.nbytes for each in batches)
+    keys, uses, counts = (column.to_numpy() for column in merged.sort_by("key").columns)
+    copies = np.repeat([1, 2, 1], 100_000)
+    assert (keys == np.arange(300_000)).all() and (uses == 2 * copies).all() and (counts == keys % 2 * copies).all()
