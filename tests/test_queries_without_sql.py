@@ -20,7 +20,8 @@ from tests.comparing import Prefetched, SqlResults, assert_same_rows
 @pytest.fixture(scope="module")
 def results(spark, awkward_dir):
     sql = PlainSql()
-    queries = {name: query for name, query in ready_made_queries().items() if name not in sql}
+    every = ready_made_queries()
+    queries = {name: query for name, query in every.items() if name not in sql or name == "stop_closeness"}
     with Prefetched(queries, spark, awkward_dir) as running:
         yield lambda name: running[name].to_pylist()
 
