@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.operators.graph.links import HOPS_PER_JOB, both_ways, connected_pieces
+from stopwise.operators.graph.nearby import search_nearby
 from stopwise.operators.ordering import pairs_within
 from stopwise.operators.pings import TRACK
 from stopwise.operators.spatial import TIE_M
@@ -18,14 +19,21 @@ WALK_SECONDS_PER_METRE = 0.72
 _RELAXATIONS_PER_JOB = 3
 
 
-def shortest_distances(edges: DataFrame, pairs: DataFrame, directed: bool = False) -> DataFrame:
+def shortest_distances(edges: DataFrame, pairs: DataFrame, directed: bool = False, area: str = "source") -> DataFrame:
     """The rows of ``pairs`` whose ``target`` can be reached from their ``source``, with the least total ``cost``.
 
-    ``edges`` has a ``length`` that is never negative.
+    ``edges`` has a ``length`` that is never negative. A search whose surroundings fit a task is done there, and all
+    others are spread over the cluster. ``area`` names a column of ``pairs`` that neighbouring sources have in common,
+    so that they share those surroundings. It never changes the result.
     """
-    targets = pairs.withColumnRenamed("source", "search")
+    targets = pairs.withColumn("_area", F.col(area)).withColumnRenamed("source", "search")
     sources = targets.select("search", F.col("search").alias("source")).distinct()
-    return _search(edges, sources, targets, directed, tolerance=None).select(*pairs.columns, "cost")
+    steps, wanted = _steps_and_targets(edges, sources, targets, directed)
+    costs = search_nearby(steps, wanted.select("search", "id", F.col("_area").alias("area")))
+    if not (far := materialize(wanted.join(costs, ["search", "id"], "left_anti"), "route-targets")).isEmpty():
+        costs = costs.union(_search(steps, sources, far, tolerance=None).select(*costs.columns))
+    reached = wanted.join(costs.dropna(), ["search", "id"])
+    return reached.withColumnRenamed("search", "source").select(*pairs.columns, "cost")
 
 
 def nearest_sources(
@@ -36,7 +44,9 @@ def nearest_sources(
     The sources of one search compete for every vertex on the way, so no table of all their pairs with
     the targets ever exists.
     """
-    return _search(edges, sources, targets, directed, tolerance)
+    steps, wanted = _steps_and_targets(edges, sources, targets, directed)
+    costs = _search(steps, sources, wanted, tolerance)
+    return wanted.join(costs, ["search", "id"]).select(*targets.columns, "source", "cost")
 
 
 def network_distance(
@@ -50,7 +60,7 @@ def network_distance(
     sides = stops.select("stop_id", "section_id"), units.select("place_id", "section_id")
     pairs = pairs_within(*sides, "section_id", "stop_id")
     named = pairs.withColumns({"source": _place(), "target": _stop()})
-    found = shortest_distances(_ways_from_places(next_stop, walks), named, directed)
+    found = shortest_distances(_ways_from_places(next_stop, walks), named, directed, area="section_id")
     return found.select("stop_id", "place_id", "section_id", F.col("cost").alias("metres"))
 
 
@@ -142,14 +152,10 @@ def _ways_from_places(next_stop: DataFrame, walks: DataFrame) -> DataFrame:
     return rides.union(walks.select(_place(), _stop(), "metres")).toDF("src", "dst", "length")
 
 
-def _search(
-    edges: DataFrame, sources: DataFrame, targets: DataFrame, directed: bool, tolerance: float | None
-) -> DataFrame:
-    """Run all searches together, passing on only the costs that have just improved (Bellman-Ford).
-
-    Once a search has reached all its targets, it forgets whatever lies beyond the farthest of them,
-    its *horizon*. A search for nearby targets therefore stays local in a large graph.
-    """
+def _steps_and_targets(
+    edges: DataFrame, sources: DataFrame, targets: DataFrame, directed: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Written tables of the steps from each vertex ``id``, and of the targets in a piece with one of their sources."""
     ends = edges.select(F.explode(F.array("src", "dst")).alias("id")).union(sources.select("source"))
     stays = ends.select("id", F.col("id").alias("dst"), F.lit(0.0).alias("length"))
     moves = (edges if directed else both_ways(edges)).select(F.col("src").alias("id"), "dst", "length")
@@ -158,10 +164,18 @@ def _search(
 
     # A target in another piece would never be reached, and would keep its search from ever getting a horizon.
     pieces = connected_pieces(steps.select("id").distinct(), steps.select(F.col("id").alias("src"), "dst"))
-    seeds = sources.select("search", "source", F.col("source").alias("id"))
+    starts = sources.select("search", F.col("source").alias("id")).join(pieces, "id")
     located = targets.withColumn("id", F.col("target")).join(pieces, "id")
-    wanted = materialize(located.join(seeds.join(pieces, "id"), ["search", "piece"], "left_semi"), "route-targets")
+    return steps, materialize(located.join(starts, ["search", "piece"], "left_semi"), "route-targets")
 
+
+def _search(steps: DataFrame, sources: DataFrame, wanted: DataFrame, tolerance: float | None) -> DataFrame:
+    """Run all searches together, passing on only the costs that have just improved (Bellman-Ford).
+
+    Once a search has reached all its targets, it forgets whatever lies beyond the farthest of them,
+    its *horizon*. A search for nearby targets therefore stays local in a large graph.
+    """
+    seeds = sources.select("search", "source", F.col("source").alias("id"))
     unbounded = F.lit(float("inf"))
     state = LoopState("route-costs")
     costs = seeds.join(wanted, "search", "left_semi").withColumns(
@@ -172,7 +186,7 @@ def _search(
             costs = _relax(costs, steps, tolerance)
         costs = state.save(costs.drop("horizon"))
         if costs.where("improved").isEmpty():
-            return wanted.join(costs, ["search", "id"]).select(*targets.columns, "source", "cost")
+            return costs
         farthest = F.max(F.coalesce("cost", unbounded)) + (tolerance or 0.0)
         horizons = wanted.join(costs, ["search", "id"], "left").groupBy("search").agg(farthest.alias("horizon"))
         costs = costs.join(horizons, "search")
