@@ -184,6 +184,13 @@ class Datasets:
         """The pings at which a vehicle stood or crawled."""
         return pings.stop_events(self.processed_pings)
 
+    @_dataset
+    def events_to_match(self) -> DataFrame:
+        """The stop events: the kept ones, or else still in the slots of their pings, which saves a shuffle."""
+        if "stop_events" in self.kept:
+            return self.stop_events
+        return pings.stop_events(self.processed_pings, keep_slot=True)
+
     @_dataset
     def tracks(self) -> DataFrame:
         """Which vehicle reported on which line and day. Each track has a stop event, so any kept pings will do."""
@@ -263,14 +270,14 @@ class Datasets:
     @_dataset
     def stop_visits(self) -> DataFrame:
         """Stop events matched to the stops of their scheduled direction."""
-        return visits.stop_visits(self.stop_events, self.scheduled_trips, self.line_stops)
+        return visits.stop_visits(self.events_to_match, self.scheduled_trips, self.line_stops)
 
     @_dataset
     def end_visits(self) -> DataFrame:
         """The visits at the stops where a direction of their line begins or ends."""
         ends = trips.end_stops(self.route_endpoints)
         stops = self.line_stops.join(ends, [*network.LINE_DAY, "stop_id"], "left_semi")
-        return visits.stop_visits(self.stop_events, self.scheduled_trips, stops)
+        return visits.stop_visits(self.events_to_match, self.scheduled_trips, stops)
 
     @_dataset
     def observed_trips(self) -> DataFrame:

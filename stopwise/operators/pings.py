@@ -65,7 +65,8 @@ def check_pings(raw: DataFrame) -> DataFrame:
 def accepted_pings(checked: DataFrame) -> DataFrame:
     """The valid rows of ``check_pings``, typed. ``service_date`` is the ping's own date, not its file's."""
     typed = {"service_date": F.col("ts").cast("date"), "lat": F.col("fix_lat"), "lon": F.col("fix_lon")}
-    return _complete(checked.where(F.col("problem").isNull()).withColumns(typed))
+    # Valid rows pass the second check. Joins would add it to only some reads, which then could not share a shuffle.
+    return _complete(checked.where(F.col("problem").isNull() & filled("line_code", "vehicle")).withColumns(typed))
 
 
 def ping_quality(checked: DataFrame) -> DataFrame:
@@ -124,11 +125,27 @@ def process_pings(pings: DataFrame, kmh: float = MOVING_ABOVE_KMH, tasks: int |
     return classify_motion(ping_kinematics(pings, tasks), kmh)
 
 
-def stop_events(processed: DataFrame) -> DataFrame:
-    """Every ping at which a vehicle stood or crawled. Runs of such pings are not merged."""
-    return processed.where(F.col("status") == STOPPED).select(
-        *PING_COLUMNS, F.hour("ts").alias("hour_of_day"), time_text("ts").alias("event_time")
+def stop_events(processed: DataFrame, keep_slot: bool = False) -> DataFrame:
+    """Every ping at which a vehicle stood or crawled. Runs of such pings are not merged.
+
+    With ``keep_slot``, Spark still knows how the events are spread, and ``join_in_slots`` does not move them.
+    """
+    events = with_slot(processed.where(F.col("status") == STOPPED)).select(
+        *PING_COLUMNS, F.hour("ts").alias("hour_of_day"), time_text("ts").alias("event_time"), "slot"
     )
+    return events if keep_slot else events.drop("slot")
+
+
+def join_in_slots(rows: DataFrame, per_slot: DataFrame, how: str = "inner") -> DataFrame:
+    """Join by ``TRACK_SLOT``, without moving ``rows`` that are spread by ``VEHICLE_SLOT``.
+
+    The line is matched outside the join's keys, since Spark would shuffle the rows again to add it to them.
+    """
+    theirs = {name: f"_its_{name}" for name in TRACK_SLOT}
+    same_slot = [F.col(name) == F.col(theirs[name]) for name in VEHICLE_SLOT]
+    same_line = F.array_contains(F.array(theirs["line_code"]), F.col("line_code"))
+    joined = rows.join(per_slot.withColumnsRenamed(theirs).hint("merge"), [*same_slot, same_line], how)
+    return joined.drop(*theirs.values())
 
 
 def position_chain(processed: DataFrame) -> DataFrame:
@@ -196,11 +213,5 @@ def _across_slots() -> WindowSpec:
 
 
 def _with_carried(rows: DataFrame, per_slot: DataFrame) -> DataFrame:
-    """Add the ``_carried`` value of each row's slot of its track, without moving ``rows``.
-
-    The line is matched outside the join's keys, since Spark would shuffle the rows again to add it to them.
-    """
-    theirs = {name: f"_its_{name}" for name in TRACK_SLOT}
-    same_slot = [F.col(name) == F.col(theirs[name]) for name in VEHICLE_SLOT]
-    same_line = F.array_contains(F.array(theirs["line_code"]), F.col("line_code"))
-    return rows.join(per_slot.withColumnsRenamed(theirs).hint("merge"), [*same_slot, same_line], "left")
+    """Add the ``_carried`` value of each row's slot of its track, without moving ``rows``."""
+    return join_in_slots(rows, per_slot, "left")

@@ -17,7 +17,7 @@ from stopwise.workspace import materialize
 TIE_M = 0.001
 
 _AXES = ("x", "y", "z")
-_CELL = [f"_cell_{axis}" for axis in _AXES]
+CUBE = [f"_cell_{axis}" for axis in _AXES]
 _CUBE_RADII = 4
 _ROUNDING_MARGIN_M = 0.001
 
@@ -45,6 +45,7 @@ def distance_join(
     on: Sequence[str] = (),
     inclusive: bool = False,
     split_crowded: bool = True,
+    keep_cube: bool = False,
 ) -> DataFrame:
     """Every pair of a point and a centre less than ``radius_m`` apart, with ``metres``.
 
@@ -56,7 +57,8 @@ def distance_join(
     are within reach by their latitudes have their distance over the surface computed.
 
     With ``split_crowded``, the points are written and counted first, and a cube that holds many of them, such as
-    a terminal's, is split over tasks. Turn it off where ``on`` parts them well enough.
+    a terminal's, is split over tasks. Turn it off where ``on`` parts them well enough. ``keep_cube`` adds the
+    columns ``CUBE`` of each point, by which the pairs are then spread.
     """
     reach = radius_m + _ROUNDING_MARGIN_M
     width = _CUBE_RADII * reach
@@ -64,15 +66,16 @@ def distance_join(
     around = computed_once(
         centres, **{f"_centre_{axis}": metres for axis, metres in cartesian_m("centre_lon", "centre_lat").items()}
     )
-    for axis, cell in zip(_AXES, _CELL):
+    for axis, cell in zip(_AXES, CUBE):
         point, centre = F.col(f"_{axis}"), F.col(f"_centre_{axis}")
         touched = F.sequence(F.floor((centre - reach) / width), F.floor((centre + reach) / width))
         located, around = located.withColumn(cell, F.floor(point / width)), around.withColumn(cell, F.explode(touched))
     join = join_crowded if split_crowded else DataFrame.join
     # Coordinates in metres hardly compress, so only the cubes go into the shuffle.
-    pairs = join(located.select(*points.columns, *_CELL), around.select(*centres.columns, *_CELL), [*on, *_CELL])
+    pairs = join(located.select(*points.columns, *CUBE), around.select(*centres.columns, *CUBE), [*on, *CUBE])
     pairs = pairs.where(F.abs(F.col("lat") - F.col("centre_lat")) <= math.degrees(reach / EARTH_RADIUS_M))
-    measured = computed_once(pairs.select(*dict.fromkeys(points.columns + centres.columns)), metres=metres_to_centre())
+    columns = dict.fromkeys(points.columns + centres.columns + (CUBE if keep_cube else []))
+    measured = computed_once(pairs.select(*columns), metres=metres_to_centre())
     return measured.where(F.col("metres") <= radius_m if inclusive else F.col("metres") < radius_m)
 
 

@@ -81,9 +81,11 @@ def stop_arrivals(visits: DataFrame, new_after_s: int = NEW_ARRIVAL_AFTER_SECOND
     """
     in_order = Window.partitionBy("vehicle", *_ROUTE_STOP).orderBy("ts")
     continues = seconds_between(F.lag("ts").over(in_order), "ts") <= new_after_s
+    # A vehicle's times at a stop are shuffled as one row. A day has 86,400 seconds, which bounds each set.
     return (
-        visits.select(*_ROUTE_STOP, "vehicle", "ts")
-        .distinct()
+        visits.groupBy("vehicle", *_ROUTE_STOP)
+        .agg(F.collect_set("ts").alias("times"))
+        .select(*_ROUTE_STOP, "vehicle", F.explode("times").alias("ts"))
         .withColumn("begins", ~continues.eqNullSafe(True))
         .withColumn("stay", F.count_if("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*_ROUTE_STOP, "vehicle", "stay")

@@ -7,8 +7,18 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.clock import SECONDS_PER_DAY, due_minute, second_of_day
 from stopwise.operators.network import ROUTE
-from stopwise.operators.pings import PING_COLUMNS, PING_KEY, TRACK, slot_of, time_slot
-from stopwise.operators.spatial import as_centres, distance_join
+from stopwise.operators.pings import (
+    PING_COLUMNS,
+    PING_KEY,
+    SLOT_SECONDS,
+    TRACK,
+    TRACK_SLOT,
+    join_in_slots,
+    slot_of,
+    time_slot,
+    with_slot,
+)
+from stopwise.operators.spatial import CUBE, as_centres, distance_join
 from stopwise.operators.timetable import TRIP_KEY
 
 VISIT_RADIUS_M = 60.0
@@ -20,23 +30,24 @@ def with_scheduled_direction(events: DataFrame, trips: DataFrame) -> DataFrame:
     """Each event once per ``direction`` in which its vehicle is due to be running at that time.
 
     A trip runs from its start minute up to, but not including, its end minute. The minutes are
-    folded into one bit mask per track, direction and hour, so overlapping trips never multiply
-    events, however many there are.
+    folded into one bit mask per track, direction and time slot, so overlapping trips never multiply
+    events, however many there are. Events that still have their ``slot`` are not shuffled.
     """
     start, end = due_minute("start_time"), due_minute("end_time")
-    hours = F.sequence((start / 60).cast("int"), ((end - 1) / 60).cast("int"))
+    slots, length = F.sequence(slot_of(start * 60), slot_of(end * 60 - 1)), SLOT_SECONDS // 60
 
     def minutes_before(minute: Column) -> Column:
-        within_hour = F.least(F.greatest(minute - F.col("hour_of_day") * 60, F.lit(0)), F.lit(60))
-        return F.call_function("shiftleft", F.lit(1).cast("long"), within_hour) - 1
+        within_slot = F.least(F.greatest(minute - F.col("slot") * length, F.lit(0)), F.lit(length))
+        return F.call_function("shiftleft", F.lit(1).cast("long"), within_slot) - 1
 
     running = (
         trips.where(start < end)
-        .withColumn("hour_of_day", F.explode(hours))
-        .groupBy(*TRACK, "hour_of_day", "direction")
+        .withColumn("slot", F.explode(slots))
+        .groupBy(*TRACK_SLOT, "direction")
         .agg(F.bit_or(minutes_before(end) - minutes_before(start)).alias("minutes"))
     )
-    due = events.join(running, [*TRACK, "hour_of_day"]).where(F.bit_get("minutes", F.minute("ts")) == 1)
+    minute = (second_of_day("ts") % SLOT_SECONDS / 60).cast("int")
+    due = join_in_slots(with_slot(events), running).where(F.bit_get("minutes", minute) == 1)
     return due.select(*events.columns, "direction")
 
 
@@ -47,8 +58,11 @@ def snap_events_to_stops(directed: DataFrame, stops: DataFrame, radius_m: float
     once, at its smallest distance.
     """
     centres = as_centres(stops, *ROUTE, "stop_id").distinct()
-    near = distance_join(directed, centres, radius_m, on=ROUTE, split_crowded=False)
-    return near.groupBy(*PING_COLUMNS, "direction", "stop_id", "hour_of_day").agg(F.min("metres").alias("distance_m"))
+    near = distance_join(directed, centres, radius_m, on=ROUTE, split_crowded=False, keep_cube=True)
+    # An event lies in one cube and one slot. Naming them lets Spark group the pairs where they are.
+    spread_by = [name for name in (*CUBE, "slot") if name in near.columns]
+    listings = near.groupBy(*PING_COLUMNS, "direction", "stop_id", "hour_of_day", *spread_by)
+    return listings.agg(F.min("metres").alias("distance_m")).drop(*spread_by)
 
 
 def stop_visits(events: DataFrame, trips: DataFrame, stops: DataFrame, radius_m: float = VISIT_RADIUS_M) -> DataFrame:
