@@ -31,9 +31,9 @@ DAILY_STAGES = (
 # These are small beside the pings that they take to compute, and most of their users read them more than once.
 ALWAYS_KEPT = ("daily_lines", "scheduled_trips", "stop_registry", "next_stop_edges", "parsed_zones")
 
-# What is worth keeping when trips are rebuilt, which takes both the visits and the moves. The moves take their
-# pings from the input again: a written copy with speeds is far larger, and would have to be shuffled anew.
-FOR_TRIPS = ("stop_events", "route_endpoints")
+# What is worth keeping when trips are rebuilt, which takes both the visits and the moves. Those share one shuffle of
+# the pings: a written copy of the pings or of their stop events would have to be shuffled anew.
+FOR_TRIPS = ("route_endpoints",)
 
 # What is worth keeping when visits meet the network, since both follow from the pings.
 FOR_VISITS_ON_NETWORK = ("stop_events",)
@@ -171,13 +171,17 @@ class Datasets:
         """Typed pings, repeats included. Those of other days are dropped before they are parsed."""
         return pings.normalize_pings(self.table("gps_pings").where(self._ping_in_range))
 
-    @_dataset
-    def processed_pings(self) -> DataFrame:
-        """Distinct pings with their speed and status."""
+    @cached_property
+    def _ping_tasks(self) -> int | None:
         cores = self.valid_pings.sparkSession.sparkContext.defaultParallelism
         count = self.table("gps_pings").where(self._ping_in_range).count() if self._written else 0
         tasks = math.ceil(count / pings.PINGS_PER_TASK)
-        return pings.process_pings(self.valid_pings, tasks=tasks if tasks > cores else None)
+        return tasks if tasks > cores else None
+
+    @_dataset
+    def processed_pings(self) -> DataFrame:
+        """Distinct pings with their speed and status."""
+        return pings.process_pings(self.valid_pings, tasks=self._ping_tasks)
 
     @_dataset
     def stop_events(self) -> DataFrame:
@@ -207,6 +211,14 @@ class Datasets:
         """The moves that stay on one line and take at most twenty minutes."""
         return moves.moved_to_edges(self.processed_pings)
 
+    @_dataset
+    def moves_to_match(self) -> DataFrame:
+        """The ``moved_to_edges``: the kept ones, or else still in their slots, which saves a shuffle."""
+        if "moved_to_edges" in self.kept:
+            return self.moved_to_edges
+        tasks = None if "processed_pings" in self.kept else self._ping_tasks
+        return moves.moved_to_edges(self.processed_pings, keep_slot=True, tasks=tasks)
+
     @_dataset
     def daily_lines(self) -> DataFrame:
         """The listings of lines per day, and whether the line ran."""
@@ -282,7 +294,7 @@ class Datasets:
     @_dataset
     def observed_trips(self) -> DataFrame:
         """The runs from origin to destination that really took place."""
-        return trips.observed_trips(trips.pair_trip_events(self.end_visits, self.route_endpoints), self.moved_to_edges)
+        return trips.observed_trips(trips.pair_trip_events(self.end_visits, self.route_endpoints), self.moves_to_match)
 
     @_dataset
     def hourly_snapshots(self) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.clock import at_second, second_of_day
-from stopwise.operators.pings import STOPPED, VEHICLE_SLOT, with_slot
+from stopwise.operators.pings import STOPPED, VEHICLE_SLOT, time_slot, with_slot
 
 MAX_GAP_SECONDS = 1_200
+# The ``slot`` of a move that ends in another time slot than it starts in. A track has at most one per slot.
+ACROSS_SLOTS = -1
 
 _MOVE_KEY = ["service_date", "line_code", "vehicle", "start_ts", "end_ts"]
 _MEASURES = ["seconds", "metres", "speed_kmh"]
@@ -25,14 +27,26 @@ def stop_to_stop_moves(processed: DataFrame, include_start: bool = True) -> Data
     return _moves(processed, include_start).select(*_MOVE_KEY, *_MEASURES)
 
 
-def moved_to_edges(processed: DataFrame, max_gap_s: int = MAX_GAP_SECONDS) -> DataFrame:
-    """The moves of at most ``max_gap_s`` that end at a stop event of their own line, with their start position."""
-    moves = _moves(processed, include_start=True)
+def moved_to_edges(
+    processed: DataFrame, max_gap_s: int = MAX_GAP_SECONDS, keep_slot: bool = False, tasks: int | None = None
+) -> DataFrame:
+    """The moves of at most ``max_gap_s`` that end at a stop event of their own line, with their start position.
+
+    They are added up by so many ``tasks``. With ``keep_slot``, Spark still knows how they are spread over those.
+    """
+    moves = _moves(processed, include_start=True, tasks=tasks)
     linked = moves.where(F.col("ends_on_line") & (F.col("seconds") <= max_gap_s))
-    return linked.select(*_MOVE_KEY, "start_lat", "start_lon", *_MEASURES)
+    edges = linked.select(*_MOVE_KEY, "start_lat", "start_lon", *_MEASURES, F.col("own_slot").alias("slot"))
+    return edges if keep_slot else edges.drop("slot")
+
 
+def with_move_slot(moves: DataFrame) -> DataFrame:
+    """Add the ``slot`` that holds all of a move, or ``ACROSS_SLOTS``, unless the moves have kept it."""
+    slot = F.when(time_slot("start_ts") == time_slot("end_ts"), time_slot("start_ts")).otherwise(ACROSS_SLOTS)
+    return moves if "slot" in moves.columns else moves.withColumn("slot", slot)
 
-def _moves(processed: DataFrame, include_start: bool) -> DataFrame:
+
+def _moves(processed: DataFrame, include_start: bool, tasks: int | None = None) -> DataFrame:
     """Add up the pieces of each move. No range join is needed, and ``processed`` is read once.
 
     A move within one time slot is one piece and stays with its slot. Only the pieces that cross a slot's
@@ -42,12 +56,12 @@ def _moves(processed: DataFrame, include_start: bool) -> DataFrame:
     slots = Window.partitionBy(*_VEHICLE_DAY, "own_slot").orderBy("slot")
     halt_before = F.max("start_s").over(slots.rangeBetween(Window.unboundedPreceding, -1))
     halt_after = F.min("end_s").over(slots.rangeBetween(1, Window.unboundedFollowing))
-    pieces = (
-        _pieces(processed, include_start)
-        .withColumn("own_slot", F.when(whole, F.col("slot")))
-        .withColumns({"start_s": F.coalesce("start_s", halt_before), "end_s": F.coalesce("end_s", halt_after)})
-        .where(whole)
-    )
+    own_slot = F.when(whole, F.col("slot")).otherwise(ACROSS_SLOTS)
+    pieces = _pieces(processed, include_start).withColumn("own_slot", own_slot)
+    if tasks:
+        pieces = pieces.repartition(tasks, *_VEHICLE_DAY, "own_slot")
+    ends = {"start_s": F.coalesce("start_s", halt_before), "end_s": F.coalesce("end_s", halt_after)}
+    pieces = pieces.withColumns(ends).where(whole)
     totals = pieces.groupBy(*_VEHICLE_DAY, "own_slot", "line_code", "start_s", "end_s").agg(
         *(F.max(name).alias(name) for name in ("starts_on_line", "ends_on_line", "start_lat", "start_lon")),
         F.coalesce(F.sum("metres"), F.lit(0.0)).alias("metres"),

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.clock import at_second, due_minute, second_of_day, seconds_between
+from stopwise.operators.moves import ACROSS_SLOTS, with_move_slot
 from stopwise.operators.network import LINE_DAY, ROUTE
 from stopwise.operators.ordering import top_k
-from stopwise.operators.pings import TRACK, time_slot
+from stopwise.operators.pings import TRACK, join_in_slots, time_slot
 from stopwise.workspace import materialize
 
 MIN_TRIP_KM = 1.0
@@ -33,11 +34,14 @@ def origin_destination_pairs(visits: DataFrame, endpoints: DataFrame) -> DataFra
     """Each time a vehicle stood at the origin of a direction, with its first later time at the destination.
 
     The direction of the visits themselves is ignored: a terminal is the end of one direction and the
-    start of the next.
+    start of the next. The times of a track at a stop travel as one row.
     """
     at_ends = (
-        visits.select(*TRACK, "stop_id", "ts")
+        visits.groupBy(*TRACK, "stop_id")
+        .agg(F.collect_set("ts").alias("times"))
         .join(end_stops(endpoints), [*LINE_DAY, "stop_id"])
+        .repartition(*TRACK)
+        .select(*RUN, "is_origin", F.explode("times").alias("ts"))
         .groupBy(*RUN, "ts")
         .agg(F.bool_or("is_origin").alias("at_origin"), F.bool_or(~F.col("is_origin")).alias("at_destination"))
     )
@@ -59,12 +63,13 @@ def along_unbroken_moves(spans: DataFrame, moved_to: DataFrame, **aggregates: Co
 
     A move's own times are called ``left_ts`` and ``reached_ts`` here. No path is walked: the moves of
     a track never overlap, so a chain is unbroken exactly if its seconds fill the span. Spans are cut
-    into time slots, so a move meets only the spans around its time.
+    into time slots, so a move meets only the spans around its time. Moves that have kept their ``slot``
+    are not shuffled. The few that cross a slot's border meet all spans of their track.
     """
-    slots = spans.withColumn("slot", F.explode(F.sequence(time_slot("start_ts"), time_slot("end_ts"))))
-    moves = moved_to.withColumnsRenamed({"start_ts": "left_ts", "end_ts": "reached_ts"})
+    slots = F.array_append(F.sequence(time_slot("start_ts"), time_slot("end_ts")), ACROSS_SLOTS)
+    moves = with_move_slot(moved_to).withColumnsRenamed({"start_ts": "left_ts", "end_ts": "reached_ts"})
     inside = (F.col("left_ts") >= F.col("start_ts")) & (F.col("reached_ts") <= F.col("end_ts"))
-    covered = moves.withColumn("slot", time_slot("left_ts")).join(slots, [*TRACK, "slot"]).where(inside)
+    covered = join_in_slots(moves, spans.withColumn("slot", F.explode(slots))).where(inside)
     totals = covered.groupBy(*spans.columns).agg(
         F.sum("seconds").alias("seconds"), *(column.alias(name) for name, column in aggregates.items())
     )
@@ -74,7 +79,7 @@ def along_unbroken_moves(spans: DataFrame, moved_to: DataFrame, **aggregates: Co
 def observed_trips(pairs: DataFrame, moved_to: DataFrame, min_km: float | None = MIN_TRIP_KM) -> DataFrame:
     """Duration, length and mean speed of the candidate trips that are unbroken and longer than ``min_km``."""
     trips = along_unbroken_moves(
-        materialize(pairs, "candidate-trips"),
+        pairs,
         moved_to,
         metres=F.sum("metres"),
         speed_kmh=F.avg("speed_kmh"),

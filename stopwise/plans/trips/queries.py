@@ -64,7 +64,7 @@ def vehicle_day_report(
     Only the pings that the choice needs are processed. With an ``out_dir``, its positions and both kinds of
     trips are also written there as CSV, in time order.
     """
-    data = Datasets.in_folder(spark, data_dir, start, end, keep=FOR_TRIPS).narrowed(lines, vehicles)
+    data = Datasets.in_folder(spark, data_dir, start, end, keep=[*FOR_TRIPS, "stop_events"]).narrowed(lines, vehicles)
     names = ("processed_pings", "stop_visits", "scheduled_trips", "observed_trips")
     chosen = {name: pings.of_tracks(getattr(data, name), lines, vehicles) for name in names}
     if out_dir:

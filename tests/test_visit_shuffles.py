@@ -48,3 +48,9 @@ def test_bunching_shuffles_a_ping_once_for_its_speed_and_once_to_meet_the_stops(
     found, shuffles = run("bus_bunching", "arrivals", "min_headway_s")
     assert found == [(BUSES, 0)] * 31
     assert shuffles < 2.2
+
+
+def test_visits_and_moves_of_trips_share_one_shuffle_of_the_pings(run):
+    found, shuffles = run("observed_trips", "minutes", "event_count")
+    assert found == [(2_947 / 60, 2_948)] * BUSES
+    assert shuffles < 3.2
