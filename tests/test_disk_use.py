@@ -149,3 +149,21 @@ def test_a_distance_join_shuffles_no_coordinates_in_metres(events, table, config
     centres = table("centre_lon double, centre_lat double", [(2.0, 1.0)])
     near = spatial.distance_join(events.select("lon", "lat"), centres, 5_000.0, split_crowded=False)
     assert shuffled_per_ping(stages_of(near.toArrow)) < 25 and near.count() == PINGS
+
+
+def test_late_pings_bring_back_only_the_stored_pings_of_their_own_slots(spark, events, stages_of, tmp_path):
+    store = PingStore(spark, str(tmp_path))
+    assert written_per_ping(stages_of(lambda: store.add(events))) < 20
+    scattered = (pings.time_slot() % VEHICLES == F.col("vehicle").cast("int")) & (F.second("ts") == 30)
+    late = materialize(events.where(scattered))
+    assert full_shuffles(stages_of(lambda: store.add(late))) == 0
+    assert store.read().count() == PINGS
+
+
+def test_segments_with_a_column_per_coordinate_are_still_read(spark, events, tmp_path):
+    store = PingStore(spark, str(tmp_path))
+    store.add(materialize(events.where(F.col("event_time") < "00:00:05")))
+    expected = materialize(store.read())
+    earlier = pings.with_slot(expected).withColumns({"is_new": F.lit(True), "version": F.lit(1).cast("long")})
+    earlier.drop("service_date").write.parquet(str(next(tmp_path.glob("pings/*/segment=0"))), mode="overwrite")
+    assert tuples(store.read()) == tuples(expected)
