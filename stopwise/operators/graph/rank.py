@@ -71,10 +71,22 @@ def _with_out_degree(edges: DataFrame) -> DataFrame:
     return with_group_totals(edges.select("src", "dst").distinct(), ["src"], out_degree=F.count("*"))
 
 
+def _first_step(vertices: DataFrame, shares: DataFrame, slices: Sequence[str], damping: float) -> DataFrame:
+    """The scores after one step. All start equal, so none has to be looked up, and numbering would not pay off."""
+    key = [*slices, "id"]
+    vertices = vertices.select(*key)
+    links = shares.join(vertices.toDF(*slices, "src"), [*slices, "src"])
+    received = links.groupBy(*slices, "dst").agg(F.sum((1 - damping) * F.col("share"))).toDF(*key, "received")
+    score = 1 - damping + damping * F.zeroifnull("received")
+    return vertices.join(received, key, "left").select(*key, score.alias("score"))
+
+
 def _propagate(
     vertices: DataFrame, shares: DataFrame, slices: Sequence[str], iterations: int, damping: float
 ) -> DataFrame:
     """Run the steps on numbered vertices, so that one integer stands for a slice and an id. Links need both ends."""
+    if iterations == 1:
+        return _first_step(vertices, shares, slices, damping)
     key = [*slices, "id"]
     nodes = materialize(vertices.select(*key, F.monotonically_increasing_id().alias("node")), "rank-nodes")
     links = (

@@ -33,8 +33,11 @@ def stop_article_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def visit_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PageRank of the visited bus stops in the graph that links each stop event to the stops it visited."""
     visits = Datasets.in_folder(spark, data_dir).for_matching().stop_visits
-    event = F.concat(F.lit("event "), build.vertex("StopEvent").id)
-    edges = materialize(visits.select(event.alias("src"), F.concat(F.lit("stop "), "stop_id").alias("dst"), "stop_id"))
+    events = visits.groupBy(build.vertex("StopEvent").id).agg(F.collect_set("stop_id").alias("stops"))
+    # A running number is far shorter than an event's id, and the edges are shuffled several times.
+    events = materialize(events.select(F.monotonically_increasing_id().alias("event"), "stops"), compact=True)
+    edges = events.select(F.col("event").cast("string").alias("src"), F.explode("stops").alias("stop_id"))
+    edges = edges.withColumn("dst", F.concat(F.lit("stop "), "stop_id"))
     vertices = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     # Nothing links to an event and no stop links onward, so the scores are final after one step.
     scores = rank.pagerank(vertices, edges, iterations=1)

@@ -54,3 +54,9 @@ def test_visits_and_moves_of_trips_share_one_shuffle_of_the_pings(run):
     found, shuffles = run("observed_trips", "minutes", "event_count")
     assert found == [(2_947 / 60, 2_948)] * BUSES
     assert shuffles < 3.2
+
+
+def test_one_step_of_pagerank_shuffles_a_visit_only_a_few_times(run):
+    found, shuffles = run("visit_pagerank", "score")
+    assert sum(score for score, in found) == pytest.approx(0.15 * (31 + 0.85 * PINGS))
+    assert shuffles < 10
