@@ -53,7 +53,7 @@ def eccentricity(
     vertices: DataFrame, edges: DataFrame, locality: ColumnOrName = "id", tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Per vertex: the others ``reached``, and as ``eccentricity`` the hops to the farthest, or 0; see ``closeness``."""
-    totals, _ = _hop_totals(vertices, edges, locality, MEMBERS_PER_WAVE, tile_size)
+    totals, _ = _hop_totals(vertices, edges, locality, MEMBERS_PER_WAVE, tile_size, reach_only=True)
     return totals.select("id", "reached", F.col("farthest").alias("eccentricity"))
 
 
@@ -71,13 +71,18 @@ def approx_harmonic(vertices: DataFrame, edges: DataFrame, bits: int = BALL_SKET
 
 
 def _hop_totals(
-    vertices: DataFrame, edges: DataFrame, locality: ColumnOrName, members_per_wave: int, tile_size: int
+    vertices: DataFrame,
+    edges: DataFrame,
+    locality: ColumnOrName,
+    members_per_wave: int,
+    tile_size: int,
+    reach_only: bool = False,
 ) -> tuple[DataFrame, int]:
     """The totals of every ``id``, and how many vertices there are."""
     numbers = numbered(vertices, locality)
     ends = edges.select("src", "dst").join(numbers.toDF("src", "one"), "src").join(numbers.toDF("dst", "other"), "dst")
     links = ends.where("one != other").select(F.least("one", "other"), F.greatest("one", "other")).distinct()
-    totals = hop_totals(links.toDF("tail", "head"), tile_size, members_per_wave)
+    totals = hop_totals(links.toDF("tail", "head"), tile_size, members_per_wave, reach_only)
     return numbers.toDF("id", "number").join(totals, "number", "left").fillna(0, totals.columns), numbers.count()
 
 

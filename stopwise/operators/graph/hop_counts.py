@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from stopwise.operators.graph.blocks import LINKS_PER_REGION, split_at_cut_vertices
 from stopwise.operators.graph.links import row_numbers
 from stopwise.operators.graph.searches import SOURCES_PER_BATCH, batch_size, link_tiles, search_from, single_hops
-from stopwise.operators.graph.supersteps import FIXED, visit
-from stopwise.operators.graph.tile_search import settled_hops
+from stopwise.operators.graph.supersteps import FIXED, Step, visit
+from stopwise.operators.graph.tile_search import settled_hops, settled_reach
 from stopwise.operators.ordering import union_all
 from stopwise.shipping import ship_with_tasks
 from stopwise.workspace import LoopState, materialize
@@ -34,11 +34,14 @@ _LINKS_PER_PART = 4096
 _FOUND = "number long, vertex long, hops long, reached long, total_hops long, nearness decimal(38, 18), farthest long"
 
 
-def hop_totals(links: DataFrame, tile_size: int, members_per_wave: int) -> DataFrame:
+def hop_totals(links: DataFrame, tile_size: int, members_per_wave: int, reach_only: bool = False) -> DataFrame:
     """Totals per ``number`` of a vertex with a link, from distinct two-way links (tail, head).
 
     They are the others ``reached``, their ``total_hops``, their ``nearness`` as the sum of one over the hops, and the
     hops to the ``farthest``. Each part is searched from about ``members_per_wave`` of its vertices at a time.
+
+    With ``reach_only``, the totals are just ``reached`` and ``farthest``. A profile is then one row per tile instead
+    of one per number of hops, so what a task holds does not grow with the length of the network.
     """
     parts = split_at_cut_vertices(links, min(tile_size, _LINKS_PER_PART), LINKS_PER_REGION)
     copies = _copies(parts)
@@ -46,9 +49,12 @@ def hop_totals(links: DataFrame, tile_size: int, members_per_wave: int) -> DataF
     per_batch = batch_size(tiles, tile_size, min(copies.count(), members_per_wave), SOURCES_PER_BATCH)
     found = [links.sparkSession.range(0).select(F.inline(F.array().cast(f"array<struct<{_FOUND}>>")))]
 
+    def count(rows: pa.Table) -> pa.Table:
+        return _reaches(tile_size, rows) if reach_only else _profiles(tile_size, rows)
+
     def search(members: DataFrame, sources: DataFrame, waves: int) -> None:
         fixed = tiles.join(_behind_joints(members, union_all(found), tile_size), "tile", "left")
-        found.extend(_search_in_waves(sources, tiles, fixed, tile_size, per_batch, waves))
+        found.extend(_search_in_waves(sources, tiles, fixed, count, tile_size, per_batch, waves))
 
     layers = []
     for leaves, stems, largest in _layers_of_leaves(copies):
@@ -61,7 +67,8 @@ def hop_totals(links: DataFrame, tile_size: int, members_per_wave: int) -> DataF
 
     sums = (F.sum(name).alias(name) for name in ("reached", "total_hops"))
     others = F.sum("nearness").cast("double").alias("nearness"), F.max("farthest").alias("farthest")
-    return union_all(found).groupBy("number").agg(*sums, *others)
+    totals = union_all(found).groupBy("number").agg(*sums, *others)
+    return totals.drop("total_hops", "nearness") if reach_only else totals
 
 
 def _copies(parts: DataFrame) -> DataFrame:
@@ -113,13 +120,9 @@ def _behind_joints(members: DataFrame, found: DataFrame, tile_size: int) -> Data
 
 
 def _search_in_waves(
-    sources: DataFrame, tiles: DataFrame, fixed: DataFrame, tile_size: int, per_batch: int, waves: int
+    sources: DataFrame, tiles: DataFrame, fixed: DataFrame, count: Step, tile_size: int, per_batch: int, waves: int
 ) -> list[DataFrame]:
     """Written tables of what each source reaches through its own part: a row per ``hops`` for a joint, else one."""
-
-    def count(rows: pa.Table) -> pa.Table:
-        return _profiles(tile_size, rows)
-
     hops, reached = F.col("hops"), F.col("reached")
     totals = (
         F.sum(reached).alias("reached"),
@@ -141,8 +144,7 @@ def _search_in_waves(
 def _profiles(tile_size: int, rows: pa.Table) -> pa.Table:
     """Per source of a batch and number of hops: the vertices that lie so far away, in one tile or behind its joints."""
     vertices, searches = settled_hops(tile_size, rows)
-    behind = rows.filter(rows["role"].to_numpy() == FIXED)["behind"].combine_chunks().flatten()
-    joint, hops, reached = (behind.field(name).to_numpy() for name in ("vertex", "hops", "reached"))
+    joint, hops, reached = _behind(rows)
     place = np.searchsorted(vertices, joint)
 
     profiles = []
@@ -153,3 +155,19 @@ def _profiles(tile_size: int, rows: pa.Table) -> pa.Table:
         far = np.flatnonzero(counts)
         profiles.append([np.full_like(far, source), np.full_like(far, copies), far, counts[far]])
     return pa.table(list(np.hstack(profiles)), ["vertex", "copies", "hops", "reached"])
+
+
+def _reaches(tile_size: int, rows: pa.Table) -> pa.Table:
+    """``_profiles`` with all that a source reaches counted at the hops of the farthest."""
+    joint, hops, reached = _behind(rows)
+    found = []
+    for source, copies, in_tile, farthest, to_joint in settled_reach(tile_size, rows, joint):
+        met = to_joint > 0
+        if in_tile:
+            found.append((source, copies, (to_joint + hops)[met].max(initial=farthest), in_tile + reached[met].sum()))
+    return pa.table(list(np.array(found, np.int64).reshape(-1, 4).T), ["vertex", "copies", "hops", "reached"])
+
+
+def _behind(rows: pa.Table) -> list[np.ndarray]:
+    behind = rows.filter(rows["role"].to_numpy() == FIXED)["behind"].combine_chunks().flatten()
+    return [behind.field(name).to_numpy() for name in ("vertex", "hops", "reached")]

@@ -125,6 +125,31 @@ def settled_hops(tile_size: int, rows: pa.Table) -> tuple[np.ndarray, Iterator[t
     return tile.vertices[~tile.abroad], each_source()
 
 
+def settled_reach(
+    tile_size: int, rows: pa.Table, marked: np.ndarray
+) -> Iterator[tuple[int, int, int, int, np.ndarray]]:
+    """``settled_hops`` summed up, for all sources of a word at once.
+
+    A source comes with its weight, how many others of the tile's own vertices it reaches, the hops to the farthest
+    of them, and its hops to the ``marked`` ones.
+    """
+    memory = _messages(rows, MEMORY)
+    offers = memory[memory["kind"] == OFFER]
+    tile, starts = _tile(rows, tile_size, offers), set(offers["source"][offers["depth"] == 0])
+    places = np.searchsorted(tile.vertices[~tile.abroad], marked)
+    for sources, weights, own in _few_sources(offers, _SOURCES_PER_WORD):
+        digits = np.array([digit[~tile.abroad] for digit in _hop_digits(tile, sources, own)])
+        leading, highest = np.bitwise_or.reduce(digits), []
+        words, counts = np.unique(leading, return_counts=True)
+        for digit in digits[::-1]:
+            highest.insert(0, np.bitwise_or.reduce(leading & digit))
+            leading &= digit | ~highest[0]
+        chosen, values = np.column_stack([highest, digits[:, places]]), 1 << np.arange(len(digits))
+        for bit, (source, weight) in enumerate(zip(sources, weights, strict=True)):
+            hops = values @ (chosen >> bit & 1) - 1
+            yield source, weight, counts @ (words >> bit & 1) - (source in starts), hops[0], hops[1:]
+
+
 def _tile(rows: pa.Table, tile_size: int, offers: pd.DataFrame) -> _Tile:
     stored = rows.filter(rows["role"].to_numpy() == FIXED)["links"].combine_chunks().flatten()
     links = {name: stored.field(name).to_numpy() for name in _LINK_FIELDS}

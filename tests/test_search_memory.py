@@ -83,3 +83,18 @@ def test_a_wide_border_makes_the_batches_of_eccentricity_smaller(two_tiles):
     farthest = max(brute_force.cheapest(0, [(*link, 1) for link in far_links(62)]).values())
     assert found == [(stop, 61, farthest) for stop in range(62)]
     assert messages <= 1_100
+
+
+def test_eccentricity_keeps_one_row_per_source_however_long_the_network_is(table, monkeypatch):
+    counts, visit = [], hop_counts.visit
+
+    def recorded(*arguments):
+        rows = visit(*arguments)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(hop_counts, "visit", recorded)
+    ring = table("src long, dst long", [(stop, (stop + 1) % 400) for stop in range(400)])
+    found = closeness.eccentricity(table("id long", [(stop,) for stop in range(400)]), ring)
+    assert tuples(found) == [(stop, 399, 200) for stop in range(400)]
+    assert sum(counts) == 400
