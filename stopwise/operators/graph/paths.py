@@ -114,28 +114,43 @@ def quickest_places(rides: DataFrame, walks: DataFrame, slices: list[str]) -> Da
     ``rides`` has from_stop, to_stop and ``seconds``. Returns place_id (the smallest of tied ones), travel_s, and
     walk_only_s for going on foot at once; each is null if there is no such way. Waiting and changing are free.
     All slices are searched together, backwards from the places, and a stop keeps only its best journey.
+    Only the journeys that have just improved are extended, so a few long ones do not keep all others moving.
     """
-    stop = [*slices, "stop_id"]
-    rides = materialize(rides.select(*slices, "from_stop", "to_stop", "seconds"), "rides")
-    stops = rides.select(*slices, F.explode(F.array("from_stop", "to_stop")).alias("stop_id")).distinct()
-    stays = stops.select(*stop, F.col("stop_id").alias("from_stop"), F.lit(0.0).alias("seconds"))
-    steps = materialize(rides.withColumnRenamed("to_stop", "stop_id").unionByName(stays), "ride-steps")
+    stop = ["stop_id", *slices]
+    rides = materialize(rides.select(*slices, "from_stop", F.col("to_stop").alias("stop_id"), "seconds"), "rides")
+    stops = rides.select(*slices, F.explode(F.array("from_stop", "stop_id")).alias("stop_id")).distinct()
+    stops = materialize(stops, "ride-stops")
 
     walk_s = F.round(WALK_SECONDS_PER_METRE * F.col("metres")).alias("travel_s")
     on_foot = materialize(walks.groupBy("stop_id").agg(F.min(F.struct(walk_s, "place_id")).alias("best")), "walks")
-    offer = F.struct((F.col("best.travel_s") + F.col("seconds")).alias("travel_s"), "best.place_id")
-    known = F.min(F.when(F.col("from_stop") == F.col("stop_id"), offer))
-    state, journeys = LoopState("journeys"), stops.join(on_foot, "stop_id")
-    while True:
-        for _ in range(HOPS_PER_JOB):
-            offers = journeys.join(steps, stop).groupBy(*slices, F.col("from_stop").alias("stop_id"))
-            journeys = offers.agg(F.min(offer).alias("best"), (~F.min(offer).eqNullSafe(known)).alias("improved"))
-        journeys = state.save(journeys)
-        if journeys.where("improved").isEmpty():
-            break
+    state = LoopState("journeys")
+    journeys = state.save(stops.join(on_foot, "stop_id").withColumn("improved", F.lit(True)))
+    while not (news := journeys.where("improved")).isEmpty():
+        known = journeys.select(*stop, "best").toDF("from_stop", *slices, "to_beat")
+        contested = rides.join(known, ["from_stop", *slices], "left")
+        news = _best_journeys(_one_ride_earlier(news, contested, slices).where("improved"), stop)
+        for _ in range(HOPS_PER_JOB - 1):
+            news = _best_journeys(_one_ride_earlier(news, contested, slices), stop)
+        journeys = state.save(_best_journeys(journeys.withColumn("improved", F.lit(False)).unionByName(news), stop))
     walk_only = on_foot.select("stop_id", F.col("best.travel_s").cast("long").alias("walk_only_s"))
     found = stops.join(journeys, stop, "left").join(walk_only, "stop_id", "left")
-    return found.select(*stop, "best.place_id", "best.travel_s", "walk_only_s")
+    return found.select(*slices, "stop_id", "best.place_id", "best.travel_s", "walk_only_s")
+
+
+def _one_ride_earlier(journeys: DataFrame, rides: DataFrame, slices: list[str]) -> DataFrame:
+    """The journeys as they are, and each improved one from the start of a ride, if it is better than ``to_beat``."""
+    offer = F.struct((F.col("best.travel_s") + F.col("seconds")).alias("travel_s"), "best.place_id")
+    kept = F.struct("stop_id", "best", F.lit(False).alias("improved"))
+    longer = F.struct(F.col("from_stop").alias("stop_id"), offer.alias("best"), F.lit(True).alias("improved"))
+    gains = F.col("improved") & F.isnotnull("from_stop") & (F.isnull("to_beat") | (offer < F.col("to_beat")))
+    # Journeys have one small row per stop and slice, so they spread evenly and are the side to hash.
+    met = journeys.hint("shuffle_hash").join(rides, ["stop_id", *slices], "left")
+    return met.select(*slices, F.inline(F.when(gains, F.array(kept, longer)).otherwise(F.array(kept))))
+
+
+def _best_journeys(journeys: DataFrame, stop: list[str]) -> DataFrame:
+    """The best journey per stop. It has ``improved`` unless an equal one was known."""
+    return journeys.groupBy(stop).agg(F.min(F.struct("best", "improved")).alias("first")).select(*stop, "first.*")
 
 
 def _stop(column: str = "stop_id") -> Column:
