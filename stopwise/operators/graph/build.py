@@ -17,7 +17,7 @@ from stopwise.functions.geo import wkt_point
 from stopwise.operators.graph.calendar import ID_LENGTHS, calendar_id
 from stopwise.operators.graph.model import EDGE_COLUMNS, VERTEX_COLUMNS, Graph, id_stem
 from stopwise.operators.network import LINE_ATTRIBUTES, STOP_ATTRIBUTES
-from stopwise.operators.ordering import smallest_numbers, smallest_row
+from stopwise.operators.ordering import probably_among, smallest_numbers, smallest_row, surely_not_among
 from stopwise.operators.pings import PING_KEY
 from stopwise.operators.timetable import TRIP_KEY
 from stopwise.workspace import materialize
@@ -278,12 +278,12 @@ def _event_vertices(events: DataFrame) -> DataFrame:
     numbered = named.withColumn("number", F.xxhash64(_joined("line_code", "vehicle"), "ts"))
     shared = materialize(numbered.groupBy("number").count().where(F.col("count") > 1).drop("count"), "shared-ids")
 
-    rivals = numbered.join(shared, "number", "left_semi").withColumn("cut", F.length("line_code"))
+    rivals = probably_among(numbered, shared).withColumn("cut", F.length("line_code"))
     first = smallest_numbers(rivals, ["vertex_id", "service_date", "ts"], ["lat", "lon", "cut"])
     track = F.left("vertex_id", F.length("vertex_id") - F.length(F.col("ts").cast("string")) - 1)
     first = first.withColumns({"line_code": F.left(track, "cut"), "vehicle": F.substr(track, F.col("cut") + 2)})
 
-    every = numbered.join(shared, "number", "left_anti").unionByName(first, allowMissingColumns=True)
+    every = surely_not_among(numbered, shared).unionByName(first, allowMissingColumns=True)
     dated = every.withColumns({"first_date": F.col("service_date"), "caption": F.lit(None).cast("string")})
     return dated.select(*VERTEX_COLUMNS, "lat", "lon", *VERTEX_KEYS["StopEvent"], "service_date")
 

@@ -241,10 +241,17 @@ def _stacked(tables: dict[str, DataFrame], name_column: str, columns: Sequence[s
 
 
 def _missing_ends(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """One aggregation, where a join would sort all ids or send them to the driver to be broadcast."""
+    """One aggregation, where a join would sort all ids or send them to the driver to be broadcast.
+
+    Ids that end in a time of day travel as one row per ``id_stem``, which has at most the seconds of an hour.
+    """
     mentioned = edges.select(F.inline(F.array(_end("src"), _end("dst"))), F.lit(False).alias("stored"))
     both = mentioned.union(vertices.select("label", "vertex_id", F.col("vertex_id").isNotNull()))
-    return both.groupBy("label", "vertex_id").agg(F.max("stored").alias("stored")).where("NOT stored").drop("stored")
+    stem = F.when(F.substring("vertex_id", -len(":ss"), 1) == ":", id_stem("vertex_id")).otherwise(F.col("vertex_id"))
+    rest = F.coalesce(F.substr("vertex_id", F.length("stem") + 1), F.lit(""))
+    ends, stored = (F.collect_set(F.when(F.col("stored") == side, rest)) for side in (False, True))
+    missing = both.withColumn("stem", stem).groupBy("stem", "label").agg(F.array_except(ends, stored).alias("rests"))
+    return missing.withColumn("rest", F.explode("rests")).select("label", F.concat("stem", "rest").alias("vertex_id"))
 
 
 def _end(side: str) -> Column:

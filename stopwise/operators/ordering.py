@@ -169,7 +169,8 @@ def join_crowded(many: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFr
     which also numbers its rows.
     """
     spark = many.sparkSession
-    numbered = materialize(many.dropna(subset=list(keys)).withColumn("_part", F.monotonically_increasing_id()), "many")
+    numbered = many.dropna(subset=list(keys)).withColumn("_part", F.monotonically_increasing_id())
+    numbered = materialize(numbered, "many", compact=True)
     part_rows = max(_LEAST_PART, numbered.count() // (2 * task_count(spark)))
     crowded = numbered.groupBy(*keys).agg(F.ceil(F.count("*") / part_rows).alias("_parts")).where(F.col("_parts") > 1)
     if not (found := crowded.toArrow()):
@@ -186,11 +187,20 @@ def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     Each key sets one bit of a filter, whose fixed size bounds what is broadcast. The columns must agree in type.
     """
+    return _join_filter(rows, keys, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``probably_among`` leaves out."""
+    return _join_filter(rows, keys, "left_anti")
+
+
+def _join_filter(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     number = F.xxhash64(*keys.columns)
     word, bit = F.pmod(F.shiftright(number, 6), F.lit(_FILTER_WORDS)), F.pmod(number, F.lit(64)).cast("int")
     flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(flag).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1), "left_semi")
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1), how)
 
 
 def with_single_row(rows: DataFrame, single: DataFrame) -> DataFrame:

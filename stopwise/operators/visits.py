@@ -72,7 +72,7 @@ def stop_visits(events: DataFrame, trips: DataFrame, stops: DataFrame, radius_m:
 
 def stops_at_edges(events: DataFrame, registry: DataFrame, radius_m: float = STOPS_AT_RADIUS_M) -> DataFrame:
     """Each stop event with every bus stop at most ``radius_m`` away, whatever the line or the timetable."""
-    near = distance_join(events, as_centres(registry, "stop_id"), radius_m, inclusive=True)
+    near = distance_join(events.select(*PING_KEY), as_centres(registry, "stop_id"), radius_m, inclusive=True)
     return near.select(*PING_KEY, "stop_id", "metres")
 
 

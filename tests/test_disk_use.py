@@ -167,3 +167,10 @@ def test_segments_with_a_column_per_coordinate_are_still_read(spark, events, tmp
     earlier = pings.with_slot(expected).withColumns({"is_new": F.lit(True), "version": F.lit(1).cast("long")})
     earlier.drop("service_date").write.parquet(str(next(tmp_path.glob("pings/*/segment=0"))), mode="overwrite")
     assert tuples(store.read()) == tuples(expected)
+
+
+def test_looking_for_dangling_edges_shuffles_the_events_of_an_hour_as_one_row(graph, stages_of):
+    lost, found = "A|0|2019-05-01 00:12:34", []
+    vertices = graph.vertices | {"StopEvent": graph.vertices["StopEvent"].where(F.col("vertex_id") != lost)}
+    stages = stages_of(lambda: found.extend(tuples(model.dangling_ends(Graph(vertices, graph.edges)))))
+    assert found == [("StopEvent", lost)] and full_shuffles(stages) == 0
