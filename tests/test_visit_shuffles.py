@@ -56,6 +56,12 @@ def test_visits_and_moves_of_trips_share_one_shuffle_of_the_pings(run):
     assert shuffles < 3.2
 
 
+def test_predicting_trips_shuffles_no_more_pings_than_observing_them(run):
+    found, shuffles = run("predict_trip_minutes", "minutes", "predicted_minutes", held_out_from="2019-05-01")
+    assert found == [(2_947 / 60, None)] * BUSES
+    assert shuffles < 3.2
+
+
 def test_one_step_of_pagerank_shuffles_a_visit_only_a_few_times(run):
     found, shuffles = run("visit_pagerank", "score")
     assert sum(score for score, in found) == pytest.approx(0.15 * (31 + 0.85 * PINGS))
