@@ -62,6 +62,12 @@ def test_predicting_trips_shuffles_no_more_pings_than_observing_them(run):
     assert shuffles < 3.2
 
 
+def test_delays_shuffle_no_more_pings_than_the_trips_themselves(run):
+    found, shuffles = run("schedule_adherence", "delay_s")
+    assert found == [(2_947 - 3_000,)] * BUSES
+    assert shuffles < 3.2
+
+
 def test_one_step_of_pagerank_shuffles_a_visit_only_a_few_times(run):
     found, shuffles = run("visit_pagerank", "score")
     assert sum(score for score, in found) == pytest.approx(0.15 * (31 + 0.85 * PINGS))
