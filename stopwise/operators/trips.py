@@ -14,7 +14,6 @@ from stopwise.operators.moves import ACROSS_SLOTS, with_move_slot
 from stopwise.operators.network import LINE_DAY, ROUTE
 from stopwise.operators.ordering import top_k
 from stopwise.operators.pings import TRACK, join_in_slots, time_slot
-from stopwise.workspace import materialize
 
 MIN_TRIP_KM = 1.0
 
@@ -98,7 +97,7 @@ def fastest_paths(visits: DataFrame, endpoints: DataFrame, moved_to: DataFrame)
     from the last origin time before a destination time to that time can be the quickest.
     """
     pairs = origin_destination_pairs(visits, endpoints).groupBy(*RUN, "end_ts").agg(F.max("start_ts").alias("start_ts"))
-    same_hour = materialize(pairs.where(F.hour("start_ts") == F.hour("end_ts")), "candidate-paths")
+    same_hour = pairs.where(F.hour("start_ts") == F.hour("end_ts"))
     # A path stays within one hour, so it has at most 3,600 nodes.
     paths = along_unbroken_moves(same_hour, moved_to, reached=F.sort_array(F.collect_list("reached_ts")))
     hourly = paths.withColumn("hour_of_day", F.hour("start_ts"))

@@ -41,7 +41,7 @@ def observed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quickest run of each direction within every hour, stop event by stop event."""
     data = Datasets.in_folder(spark, data_dir, keep=FOR_TRIPS).for_matching()
-    return trips.fastest_paths(data.end_visits, data.route_endpoints, data.moved_to_edges)
+    return trips.fastest_paths(data.end_visits, data.route_endpoints, data.moves_to_match)
 
 
 def schedule_adherence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,12 @@ def test_delays_shuffle_no_more_pings_than_the_trips_themselves(run):
     assert shuffles < 3.2
 
 
+def test_fastest_paths_meet_the_moves_where_they_are(run):
+    found, shuffles = run("fastest_paths", "vehicle", "cost_s")
+    assert found == [("0", second) for second in range(2_947 - 53 + 1)]
+    assert shuffles < 3.2
+
+
 def test_one_step_of_pagerank_shuffles_a_visit_only_a_few_times(run):
     found, shuffles = run("visit_pagerank", "score")
     assert sum(score for score, in found) == pytest.approx(0.15 * (31 + 0.85 * PINGS))
