@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.clock import at_second, due_minute, second_of_day, seconds_between
+from stopwise.functions.columns import computed_once
 from stopwise.operators.moves import ACROSS_SLOTS, with_move_slot
 from stopwise.operators.network import LINE_DAY, ROUTE
 from stopwise.operators.ordering import top_k
@@ -33,23 +34,27 @@ def origin_destination_pairs(visits: DataFrame, endpoints: DataFrame) -> DataFra
     """Each time a vehicle stood at the origin of a direction, with its first later time at the destination.
 
     The direction of the visits themselves is ignored: a terminal is the end of one direction and the
-    start of the next. The times of a track at a stop travel as one row.
+    start of the next. The times of a track travel as one row and are paired within it. Spark sizes tasks
+    by those packed rows, so a task that sorted the single times would spill.
     """
+    # A mark is a doubled second, plus one at an origin, which so sorts after a destination of the same second.
+    marks = F.transform("seconds", lambda second: second * 2 + F.col("is_origin").cast("int"))
     at_ends = (
         visits.groupBy(*TRACK, "stop_id")
-        .agg(F.collect_set("ts").alias("times"))
+        .agg(F.collect_set(second_of_day("ts")).alias("seconds"))
         .join(end_stops(endpoints), [*LINE_DAY, "stop_id"])
         .repartition(*TRACK)
-        .select(*RUN, "is_origin", F.explode("times").alias("ts"))
-        .groupBy(*RUN, "ts")
-        .agg(F.bool_or("is_origin").alias("at_origin"), F.bool_or(~F.col("is_origin")).alias("at_destination"))
-    )
-    later = Window.partitionBy(*RUN).orderBy(F.desc("ts")).rowsBetween(Window.unboundedPreceding, -1)
-    paired = at_ends.withColumn("end_ts", F.min(F.when(F.col("at_destination"), F.col("ts"))).over(later))
-    return paired.where(F.col("at_origin") & F.col("end_ts").isNotNull()).select(
-        *RUN, F.col("ts").alias("start_ts"), "end_ts"
+        .groupBy(*RUN)
+        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list(marks)))).alias("marks"))
     )
 
+    def time_of(mark: str) -> Column:
+        return at_second("service_date", F.shiftright(mark, 1))
+
+    arrivals = _arrivals(at_ends).withColumn("end_ts", time_of("arrival"))
+    paired = arrivals.select(*RUN, "end_ts", F.explode("origins").alias("origin"))
+    return paired.select(*RUN, time_of("origin").alias("start_ts"), "end_ts")
+
 
 def pair_trip_events(visits: DataFrame, endpoints: DataFrame) -> DataFrame:
     """One candidate trip per arrival at a destination, from the earliest origin time that leads to it."""
@@ -124,3 +129,19 @@ def schedule_adherence(observed: DataFrame, scheduled: DataFrame) -> DataFrame:
         .select(*RUN, "start_ts", "end_ts", at_second("service_date", closest).alias("due_ts"))
         .withColumn("delay_s", seconds_between("due_ts", "end_ts"))
     )
+
+
+def _arrivals(at_ends: DataFrame) -> DataFrame:
+    """Each ``arrival`` among the sorted ``marks``: a destination right after some ``origins``."""
+
+    def changes_end(place: Column) -> Column:
+        return F.get("marks", place) % 2 != F.zeroifnull(F.get("marks", place - 1)) % 2
+
+    # The turns alternate: the first of some origins, then the destination that they lead to.
+    def arrival(place: Column, turn: Column) -> Column:
+        first = F.get("turns", turn - 1)
+        origins = F.slice("marks", first + 1, place - first)
+        return F.when(turn % 2 == 1, F.struct(origins.alias("origins"), F.get("marks", place).alias("arrival")))
+
+    turned = computed_once(at_ends, turns=F.filter(F.sequence(F.lit(0), F.size("marks") - 1), changes_end))
+    return turned.select(*RUN, F.inline(F.array_compact(F.transform("turns", arrival))))

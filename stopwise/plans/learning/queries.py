@@ -21,8 +21,8 @@ def predict_trip_minutes(
 
     The error, beside that of a constant guess, is written to ``out_dir`` as CSV.
     """
-    data = Datasets.in_folder(spark, data_dir, keep=[*FOR_TRIPS, "line_stops", "observed_trips"]).for_matching()
-    trips = data.observed_trips.select(*RUN, "start_ts", "minutes")
+    data = Datasets.in_folder(spark, data_dir, keep=[*FOR_TRIPS, "line_stops"]).for_matching()
+    trips = materialize(data.observed_trips.select(*RUN, "start_ts", "minutes"), "trip-minutes", compact=True)
     held_out = F.col("service_date") >= as_date(held_out_from)
     model = learning.TripTimeModel.fit(trips.where(~held_out), data.line_stops)
     predicted = materialize(model.predict(trips.where(held_out), data.line_stops), "predictions")

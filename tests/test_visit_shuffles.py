@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopwise.plans.directory import ready_made_queries
+from stopwise.sources.parquet import read_table
 from stopwise.sources.schemas import TABLES
 from tests.comparing import tuples
 
@@ -78,3 +79,15 @@ def test_one_step_of_pagerank_shuffles_a_visit_only_a_few_times(run):
     found, shuffles = run("visit_pagerank", "score")
     assert sum(score for score, in found) == pytest.approx(0.15 * (31 + 0.85 * PINGS))
     assert shuffles < 10
+
+
+def test_pings_are_read_in_small_parts_and_the_session_keeps_its_settings(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "128m", "spark.sql.files.openCostInBytes": "128m"})
+    forty_megabytes = spark.range(40_000, numPartitions=1).select(F.lpad("id", 1_000, "0").alias("vehicle"))
+    writer = forty_megabytes.write.option("parquet.block.size", 1 << 20)
+    writer.parquet(str(tmp_path / "gps_pings.parquet"), compression="none")
+    pings = read_table(spark, str(tmp_path), "gps_pings")
+    per_task = [count for count, in tuples(pings.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(per_task) == 40_000 and max(per_task) < 20_000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "128m"
+    assert spark.sql("SELECT count(DISTINCT vehicle) FROM {pings}", pings=pings).first()[0] == 40_000

@@ -1,7 +1,10 @@
+import random
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from stopwise.functions.clock import at_second
 from stopwise.operators import fleet, learning, traffic, trips, visits
 from tests.comparing import tuples
 
@@ -92,6 +95,34 @@ def test_a_trip_runs_from_the_first_origin_time_and_the_fastest_path_from_the_la
     assert tuples(trips.fastest_paths(calls, endpoints, chain), "step", "cost_s") == [(0, 0), (1, 900), (2, 1740)]
 
 
+def test_each_origin_time_is_paired_with_the_first_strictly_later_destination_time(table, visited):
+    ends = {"out": ("ab", "z"), "back": ("z", "ab"), "ring": ("a", "a")}
+    endpoints = table(
+        f"{ON_LINE}, direction string, origin_stop string, destination_stop string",
+        [(DAY, "A", way, first, last) for way, (firsts, lasts) in ends.items() for first in firsts for last in lasts],
+    )
+    pick, times = random.Random(1).choice, ["00:00:00", *(f"06:00:{second:02}" for second in range(20)), "23:59:59"]
+    calls = [(pick("abmz"), pick(times), str(bus)) for bus in range(40) for _ in range(bus)]
+    expected = set()
+    for way, (firsts, lasts) in ends.items():
+        for stop, start, bus in calls:
+            later = [time for end, time, other in calls if other == bus and end in lasts and time > start]
+            if stop in firsts and later:
+                expected.add((way, bus, at(start), at(min(later))))
+    pairs = trips.origin_destination_pairs(visited(*calls), endpoints)
+    assert tuples(pairs, "direction", "vehicle", "start_ts", "end_ts") == sorted(expected)
+
+
+def test_the_times_of_a_long_wait_are_paired_without_spilling(visited, endpoints, configure, stages_of):
+    configure({"spark.sql.windowExec.buffer.spill.threshold": "5000"})
+    waits = visited(("a", "06:00")).withColumn("second", F.explode(F.sequence(F.lit(1), F.lit(20_000))))
+    calls = waits.withColumn("ts", at_second("service_date", "second")).drop("second").union(visited(("z", "06:30")))
+    found = []
+    stages = stages_of(lambda: found.extend(tuples(trips.pair_trip_events(calls, endpoints), "start_ts", "end_ts")))
+    assert found == [(at("00:00:01"), at("06:30"))]
+    assert sum(stage.diskBytesSpilled() for stage in stages) == 0
+
+
 def test_a_broken_chain_or_a_short_way_is_no_trip(visited, moved, endpoints):
     pairs = trips.pair_trip_events(visited(("a", "06:00"), ("z", "06:30")), endpoints)
     assert trips.observed_trips(pairs, moved(("06:00", "06:10"), ("06:11", "06:30"))).isEmpty()
