@@ -289,7 +289,7 @@ class Datasets:
         """The visits at the stops where a direction of their line begins or ends."""
         ends = trips.end_stops(self.route_endpoints)
         stops = self.line_stops.join(ends, [*network.LINE_DAY, "stop_id"], "left_semi")
-        return visits.stop_visits(self.events_to_match, self.scheduled_trips, stops)
+        return visits.stop_visits(self.events_to_match, self.scheduled_trips, stops, few_stops=True)
 
     @_dataset
     def observed_trips(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.clock import SECONDS_PER_DAY, due_minute, second_of_day
+from stopwise.functions.columns import computed_once
 from stopwise.operators.network import ROUTE
 from stopwise.operators.pings import (
     PING_COLUMNS,
@@ -18,7 +19,7 @@ from stopwise.operators.pings import (
     time_slot,
     with_slot,
 )
-from stopwise.operators.spatial import CUBE, as_centres, distance_join
+from stopwise.operators.spatial import CUBE, as_centres, distance_join, metres_to_centre
 from stopwise.operators.timetable import TRIP_KEY
 
 VISIT_RADIUS_M = 60.0
@@ -33,41 +34,40 @@ def with_scheduled_direction(events: DataFrame, trips: DataFrame) -> DataFrame:
     folded into one bit mask per track, direction and time slot, so overlapping trips never multiply
     events, however many there are. Events that still have their ``slot`` are not shuffled.
     """
-    start, end = due_minute("start_time"), due_minute("end_time")
-    slots, length = F.sequence(slot_of(start * 60), slot_of(end * 60 - 1)), SLOT_SECONDS // 60
-
-    def minutes_before(minute: Column) -> Column:
-        within_slot = F.least(F.greatest(minute - F.col("slot") * length, F.lit(0)), F.lit(length))
-        return F.call_function("shiftleft", F.lit(1).cast("long"), within_slot) - 1
-
-    running = (
-        trips.where(start < end)
-        .withColumn("slot", F.explode(slots))
-        .groupBy(*TRACK_SLOT, "direction")
-        .agg(F.bit_or(minutes_before(end) - minutes_before(start)).alias("minutes"))
-    )
     minute = (second_of_day("ts") % SLOT_SECONDS / 60).cast("int")
-    due = join_in_slots(with_slot(events), running).where(F.bit_get("minutes", minute) == 1)
+    due = join_in_slots(with_slot(events), _running_minutes(trips)).where(F.bit_get("minutes", minute) == 1)
     return due.select(*events.columns, "direction")
 
 
-def snap_events_to_stops(directed: DataFrame, stops: DataFrame, radius_m: float = VISIT_RADIUS_M) -> DataFrame:
+def snap_events_to_stops(
+    directed: DataFrame, stops: DataFrame, radius_m: float = VISIT_RADIUS_M, slots: DataFrame | None = None
+) -> DataFrame:
     """One *visit* per event, direction and stop of that direction strictly within ``radius_m``.
 
     Every stop in range is kept, not only the nearest. A stop listed at several positions counts
-    once, at its smallest distance.
+    once, at its smallest distance. Given the ``slots`` in which each track runs in each direction,
+    the stops are sent to those, and events that still have their ``slot`` are not shuffled.
     """
     centres = as_centres(stops, *ROUTE, "stop_id").distinct()
-    near = distance_join(directed, centres, radius_m, on=ROUTE, split_crowded=False, keep_cube=True)
+    if slots is None:
+        near = distance_join(directed, centres, radius_m, on=ROUTE, split_crowded=False, keep_cube=True)
+    else:
+        near = _distance_join_in_slots(directed, centres, radius_m, slots)
     # An event lies in one cube and one slot. Naming them lets Spark group the pairs where they are.
     spread_by = [name for name in (*CUBE, "slot") if name in near.columns]
     listings = near.groupBy(*PING_COLUMNS, "direction", "stop_id", "hour_of_day", *spread_by)
     return listings.agg(F.min("metres").alias("distance_m")).drop(*spread_by)
 
 
-def stop_visits(events: DataFrame, trips: DataFrame, stops: DataFrame, radius_m: float = VISIT_RADIUS_M) -> DataFrame:
-    """Match stop events to their scheduled direction, then to the nearby stops of that direction."""
-    return snap_events_to_stops(with_scheduled_direction(events, trips), stops, radius_m)
+def stop_visits(
+    events: DataFrame, trips: DataFrame, stops: DataFrame, radius_m: float = VISIT_RADIUS_M, few_stops: bool = False
+) -> DataFrame:
+    """Match stop events to their scheduled direction, then to the nearby stops of that direction.
+
+    With ``few_stops`` per direction, such as its ends, the stops travel instead of the events. The visits are the same.
+    """
+    slots = _running_minutes(trips) if few_stops else None
+    return snap_events_to_stops(with_scheduled_direction(events, trips), stops, radius_m, slots)
 
 
 def stops_at_edges(events: DataFrame, registry: DataFrame, radius_m: float = STOPS_AT_RADIUS_M) -> DataFrame:
@@ -118,3 +118,31 @@ def events_in_trips(events: DataFrame, trips: DataFrame, slack_s: int = TRIP_SLA
     )
     counted = trips.join(seen, span, "left").fillna(0, ["event_count", "strict_count"])
     return counted.select(*TRIP_KEY, "end_time", "event_count", "strict_count", "first_ts", "last_ts")
+
+
+def _running_minutes(trips: DataFrame) -> DataFrame:
+    """Per track, direction and time slot, the ``minutes`` in which a trip is due to be running, as a bit mask."""
+    start, end = due_minute("start_time"), due_minute("end_time")
+    slots, length = F.sequence(slot_of(start * 60), slot_of(end * 60 - 1)), SLOT_SECONDS // 60
+
+    def minutes_before(minute: Column) -> Column:
+        within_slot = F.least(F.greatest(minute - F.col("slot") * length, F.lit(0)), F.lit(length))
+        return F.call_function("shiftleft", F.lit(1).cast("long"), within_slot) - 1
+
+    return (
+        trips.where(start < end)
+        .withColumn("slot", F.explode(slots))
+        .groupBy(*TRACK_SLOT, "direction")
+        .agg(F.bit_or(minutes_before(end) - minutes_before(start)).alias("minutes"))
+    )
+
+
+def _distance_join_in_slots(directed: DataFrame, centres: DataFrame, radius_m: float, slots: DataFrame) -> DataFrame:
+    """Each event with the ``centres`` of its direction less than ``radius_m`` away, which each slot gets as one row."""
+    stop = F.struct("stop_id", "centre_lon", "centre_lat")
+    listed = centres.groupBy(*ROUTE).agg(F.collect_list(stop).alias("_stops"))
+    per_slot = slots.join(listed, ROUTE).select(*TRACK_SLOT, F.col("direction").alias("_direction"), "_stops")
+    # Compared in a filter, the direction would become a key of the join, and Spark would shuffle the events for it.
+    own_stops = F.when(F.col("_direction") == F.col("direction"), F.col("_stops"))
+    pairs = join_in_slots(with_slot(directed), per_slot).select(*directed.columns, F.inline(own_stops))
+    return computed_once(pairs, metres=metres_to_centre()).where(F.col("metres") < radius_m)

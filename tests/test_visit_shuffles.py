@@ -69,6 +69,12 @@ def test_delays_shuffle_no_more_pings_than_the_trips_themselves(run):
     assert shuffles < 3.2
 
 
+def test_stop_events_stay_in_their_slots_to_meet_the_ends_of_their_route(run):
+    found, shuffles = run("schedule_adherence", "delay_s")
+    assert found == [(2_947 - 3_000,)] * BUSES
+    assert shuffles < 2.2
+
+
 def test_fastest_paths_meet_the_moves_where_they_are(run):
     found, shuffles = run("fastest_paths", "vehicle", "cost_s")
     assert found == [("0", second) for second in range(2_947 - 53 + 1)]

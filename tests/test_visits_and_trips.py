@@ -87,6 +87,22 @@ def test_every_stop_of_the_direction_in_range_is_visited(table, events, schedule
     assert tuples(found, "stop_id", "distance_m") == [("edge", pytest.approx(59)), ("near", pytest.approx(20))]
 
 
+def test_stops_that_travel_to_the_events_give_the_same_visits(table, events, scheduled):
+    listings = [("out", "near", 20), ("out", "near", 30), ("out", "edge", 59), ("out", "far", 61), ("back", "other", 5)]
+    stops = table(
+        f"{ON_LINE}, direction string, stop_id string, lat double, lon double",
+        [(DAY, "A", way, stop, north * DEGREES_PER_METRE, 1.0) for way, stop, north in listings * 2]
+        + [(DAY, "A", "out", "nowhere", None, None), (DAY, "B", "out", "other line", 0.0, 1.0)],
+    )
+    out = scheduled(("06:00", "06:10"), ("06:02", "06:08"))
+    back = scheduled(("06:09", "06:35")).withColumn("direction", F.lit("back"))
+    due = out.union(back).union(out.withColumn("line_code", F.lit("B")))
+    seen = events("06:05:00", "06:09:30", "06:12:00", "06:20:00", "06:35:00")
+    found, by_grid = visits.stop_visits(seen, due, stops, few_stops=True), visits.stop_visits(seen, due, stops)
+    assert found.columns == by_grid.columns and found.count() == 7
+    assert tuples(found, *found.columns) == tuples(by_grid, *found.columns)
+
+
 def test_a_trip_runs_from_the_first_origin_time_and_the_fastest_path_from_the_last(visited, moved, endpoints):
     calls = visited(("a", "06:00"), ("a", "06:01"), ("z", "06:30"), ("z", "06:31"))
     chain = moved(("06:00", "06:01"), ("06:01", "06:16"), ("06:16", "06:30"), ("06:30", "06:31"))
